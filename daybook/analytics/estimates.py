@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
 from daybook.functions.text import normal_keyword
-from daybook.functions.times import month_of
+from daybook.functions.times import month_of, week_of
 from daybook.operators.cleaning import once_per_id
 from daybook.operators.frames import stack_tables
 from daybook.operators.joins import join, matched
@@ -30,7 +30,7 @@ def active_users(daily_sketches: DataFrame) -> DataFrame:
     """Events and estimated users per day, week, month and overall, from daily sketches alone."""
     starts = {
         "day": F.col("local_day"),
-        "week": F.trunc("local_day", "week"),
+        "week": week_of("local_day"),
         "month": F.trunc("local_day", "month"),
         "all": F.lit(None).cast("date"),
     }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
 from daybook.functions.text import normal_keyword, words_of
+from daybook.functions.times import week_of
 from daybook.operators.cleaning import once_per_id
 from daybook.operators.joins import join, lookup, unmatched
 from daybook.operators.ordered import top_per_group
@@ -17,7 +18,7 @@ _SEGMENTS = 16
 def top_keywords(searches: DataFrame, places: int = 20) -> DataFrame:
     """Each week's most searched keywords, beside their searches in the week before."""
     weekly = searches.groupBy(
-        *named(week_start=F.trunc("local_day", "week"), keyword=normal_keyword("argument"))
+        *named(week_start=week_of("local_day"), keyword=normal_keyword("argument"))
     ).agg(F.count("*").alias("searches"), F.count_distinct("user_id").alias("searchers"))
     by_week = Window.partitionBy("keyword").orderBy(F.unix_date("week_start"))
     previous = F.zeroifnull(F.sum("searches").over(by_week.rangeBetween(-7, -7)))

@@ -43,6 +43,11 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def week_of(time: ColumnOrName) -> Column:
+    """The week's Monday."""
+    return F.trunc(day_of(time), "week")
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The month as `YYYY-MM`."""
     return F.substring(day_of(time).cast("string"), 1, 7)
@@ -65,6 +70,10 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
+def floor_hour(time: ColumnOrName) -> Column:
+    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
 def floor_second(time: ColumnOrName) -> Column:
     """Drop the fraction of a second."""
     time = as_column(time)

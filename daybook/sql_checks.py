@@ -10,13 +10,11 @@ from pathlib import Path
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
-def statement(name: str) -> str:
-    """The self-contained statement stored as `<name>.sql`."""
-    files = list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
+def statement(name: str, *more_folders: Path) -> str:
+    """The self-contained statement stored as `<name>.sql` in the package or in `more_folders`."""
+    folders = [Path(__file__).parent, *more_folders]
+    files = [file for folder in folders for file in folder.rglob(f"{name}.sql")]
     if len(files) != 1:
         raise LookupError(f"expected one statement named {name}, found {len(files)}")
-    return expand_includes(files[0].read_text(encoding="utf-8"))
-
-
-def expand_includes(sql: str) -> str:
-    return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])})", sql)
+    sql = files[0].read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda include: f"(\n{statement(include[1], *more_folders)})", sql)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from daybook.operators.frames import empty_frame
+from daybook.operators.joins import matched, unmatched
 from daybook.storage import FileSystem
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -75,6 +76,16 @@ class Table:
         """Add rows without touching the stored files."""
         self._arrange(rows).write.parquet(self.path, "append", list(self._layout))
 
+    def append_unseen(self, rows: DataFrame, id_column: str) -> list[str]:
+        """Add those distinct `rows` whose id is not stored yet, and return where they all belong.
+
+        A copy lies in the same partition as its original, so only those partitions are searched.
+        """
+        partitions = self.partitions_of(rows)
+        seen = matched(self.read(partitions), rows, id_column)
+        self.append(unmatched(rows, seen, id_column))
+        return partitions
+
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of the table, or of the `partitions` they belong in."""
         if partitions is None:
