@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import named
+from daybook.functions.columns import named, quoted
 from daybook.functions.text import normal_keyword
 from daybook.functions.times import month_of, week_of
 from daybook.operators.cleaning import once_per_id
 from daybook.operators.frames import stack_tables
 from daybook.operators.joins import join, matched
+from daybook.operators.profiling import per_column
 from daybook.storage import materialize
 
 # Distinct-count sketches have 2**14 entries, for a standard error of about 0.8%.
@@ -51,17 +52,16 @@ def active_users(daily_sketches: DataFrame) -> DataFrame:
 def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's non-null values, and an estimate of how many of them differ."""
 
+    def measures(value: str) -> str:
+        # Hashing first admits every type, and the empty string, which the sketch would skip.
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
+        distinct = f"hll_sketch_estimate({sketch})"
+        return f"struct(count({value}) AS filled_values, {distinct} AS approx_distinct)"
+
     def estimate(rows: DataFrame) -> DataFrame:
-        columns = []
-        for name in rows.columns:
-            # Hashing first admits every type, and the empty string, which the sketch would skip.
-            value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
-            measures = named(
-                column_name=F.lit(name), filled_values=F.count(name), approx_distinct=distinct
-            )
-            columns.append(F.struct(*measures))
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        by_name = per_column({name: measures(quoted(name)) for name in rows.columns})
+        columns = rows.agg(by_name.alias("by_name")).select(F.explode("by_name"))
+        return columns.select(*named(column_name="key"), "value.*")
 
     return stack_tables({name: estimate(rows) for name, rows in tables.items()})
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 ColumnOrName = Column | str
 
@@ -33,20 +33,15 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
-def is_missing(field: StructField) -> Column:
-    """Null, or NaN in a floating-point column."""
-    value = F.col(field.name)
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+def quoted(name: str) -> str:
+    """A column name as SQL text. One expression over many columns is built fastest as text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def filled_fields(schema: StructType) -> Column:
     """How many of a row's columns are neither null nor the empty string."""
-
-    def filled(field: StructField) -> Column:
-        value = F.col(field.name)
-        present = value != "" if isinstance(field.dataType, StringType) else value.isNotNull()
-        return F.when(present, 1).otherwise(0)
-
-    return reduce(operator.add, map(filled, schema))
+    tests = [
+        quoted(field.name) + (" <> ''" if field.dataType == StringType() else " IS NOT NULL")
+        for field in schema
+    ]
+    return F.expr(" + ".join(f"if({test}, 1, 0)" for test in tests))

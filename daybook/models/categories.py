@@ -65,7 +65,8 @@ def _classify(examples: DataFrame, cases: DataFrame) -> DataFrame:
     """A word lends nothing to categories it was never seen with, which keeps the join sparse."""
     seen = F.sum(1 / F.col("linked_categories")).alias("seen")
     prior = F.col("seen") / F.sum("seen").over(Window.partitionBy())
-    priors = materialize(examples.groupBy(_CATEGORY).agg(seen).select(_CATEGORY, prior.alias("prior")))
+    sizes = examples.groupBy(_CATEGORY).agg(seen)
+    priors = materialize(sizes.select(_CATEGORY, prior.alias("prior")))
     evidence = F.log1p(F.col("seen") / (SMOOTHING * F.col("prior")))
     model = join(_terms(examples).groupBy(*_TERM, _CATEGORY).agg(seen), priors, _CATEGORY)
 

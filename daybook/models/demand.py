@@ -84,8 +84,8 @@ def _day_shares(sales: DataFrame, weight: Column, last: date) -> DataFrame:
     end = local_frame(sales.sparkSession, [(last, 0)], "day date, units bigint")
     shop = sales.select("day", "units").union(end).groupBy("day").agg(total("units").alias("units"))
     past_units = F.when(weight.isNotNull(), F.col("units"))
+    median = F.median(past_units).over(Window.partitionBy(F.weekday("day")))
     # One extra unit keeps a shop that sells nothing on most days from forecasting nothing at all.
-    usual = F.greatest(F.median(past_units).over(Window.partitionBy(F.weekday("day"))), F.lit(0)) + 1
-    calendar = fill_days(shop, "day").withColumn("usual", usual)
+    calendar = fill_days(shop, "day").withColumn("usual", F.greatest(median, F.lit(0)) + 1)
     exposure = F.sum(weight * F.col("usual")).over(Window.partitionBy())
     return calendar.select("day", F.try_divide("usual", exposure).alias("share"))

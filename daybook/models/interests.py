@@ -95,10 +95,10 @@ def _leading_directions(vectors: DataFrame, axes: list[str], count: int) -> Data
     floor = max(strengths[-1] * 1e-12, np.finfo(float).tiny)
     projection = (directions / np.sqrt(np.maximum(strengths, floor)))[:, -count:]
     coordinates = [
-        " + ".join(f"{weight:.17e} * {axis}" for weight, axis in zip(column, axes)) + f" AS y{index}"
-        for index, column in enumerate(projection.T)
+        " + ".join(f"{weight:.17e} * {axis}" for weight, axis in zip(weights, axes))
+        for weights in projection.T
     ]
-    return vectors.selectExpr("word", *coordinates)
+    return vectors.selectExpr("word", *coordinates).toDF("word", *axes[:count])
 
 
 def _labels(members: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -56,13 +56,21 @@ def predict_probability(
     examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, examples):
         return cases.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    stages = [
-        FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=list(categories), outputCol="hashed"),
-        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-        LogisticRegression(regParam=_REGULARIZATION, tol=1e-4),
-    ]
-    scored = Pipeline(stages=stages).fit(training).transform(cases)
-    return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
+    encoder = PipelineModel(
+        [
+            FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=[*categories], outputCol="hashed"),
+            VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
+        ]
+    )
+    model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(encoder.transform(training))
+
+    # The fitted model holds on to the session, which cannot be sent to tasks once it has observed
+    # a query. Its weights are therefore applied as an expression instead of by `transform`.
+    features = F.col("features")
+    terms = [features[slot] * float(w) for slot, w in enumerate(model.coefficients.toArray()) if w]
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    encoded = encoder.transform(cases).withColumn("features", vector_to_array("features"))
+    return encoded.select(*cases.columns, probability.alias("probability"))
 
 
 def probability_quality(predictions: DataFrame, label: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from daybook.functions.columns import named
 
@@ -26,8 +26,7 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import union_all
@@ -65,28 +65,33 @@ def ambiguous_batches(
     earlier batch inserted. A refused batch inserts nothing, which can clear a later one, so the
     verdicts are revised until they stand. Each pass settles at least the earliest open verdict.
     """
-    copies = changes.dropna(subset=list(key)).groupBy(*key, F.struct(*batch).alias("_batch")).count()
-    repeats, found = stage.keep_and_measure(copies.where(F.col("count") > 1), keys=F.count("*"))
+    keyed = changes.dropna(subset=list(key))
+    copies = keyed.groupBy(*key, F.struct(*batch).alias("_batch")).count()
+    repeats, found = stage.keep_and_measure(copies.where("count > 1"), keys=F.count("*"))
     if not found["keys"]:
         return changes.select(*batch).limit(0)
 
-    appearances = union_all([stored.select(*key), copies.drop("count")])
-    appearances = stage.keep(matched(appearances, repeats, key))
-    # A stored key has no batch, and a struct that holds null sorts before all others.
-    position = F.struct("_batch")
-    refused = repeats.select("_batch", F.lit(True).alias("_was_refused")).limit(0)
+    # A repeated key has one row per batch that holds it, and one without a batch if it is stored.
+    appearances = matched(union_all([stored.select(*key), copies]), repeats, key).distinct()
+    appearances = stage.keep(appearances)
+    own, of_key = F.col("_batch"), Window.partitionBy(*key)
+    refused = repeats.select("_batch").limit(0)
     while True:
-        applied = unmatched(appearances, refused, "_batch")
-        since = applied.groupBy(*key).agg(F.min(position).alias("_since"))
-        verdicts = (
-            lookup(repeats, since, key)
-            .groupBy("_batch")
-            .agg((F.count_if(F.col("_since") < position) > 0).alias("_refused"))
-        )
         verdicts, found = stage.keep_and_measure(
-            lookup(verdicts, refused, "_batch"),
-            revised=F.count_if(F.col("_refused") != F.col("_was_refused").isNotNull()),
+            lookup(appearances, refused.withColumn("_was_refused", F.lit(True)), "_batch")
+            .fillna({"_was_refused": False})
+            .withColumn("_stored", F.some(own.isNull()).over(of_key))
+            .withColumn("_inserted", F.min(F.when(~F.col("_was_refused"), own)).over(of_key) < own)
+            .where("count > 1")
+            .groupBy("_batch", "_was_refused")
+            .agg(
+                F.some("_stored").alias("_certain"),
+                (F.count_if(F.col("_stored") | F.col("_inserted")) > 0).alias("_refused"),
+            ),
+            doubtful=F.count_if(F.col("_refused") & ~F.col("_certain")),
+            revised=F.count_if(F.col("_refused") != F.col("_was_refused")),
+            assumed=F.count_if("_was_refused"),
         )
-        refused = verdicts.where("_refused").select("_batch", F.lit(True).alias("_was_refused"))
-        if not found["revised"]:
+        refused = verdicts.where("_refused").select("_batch")
+        if not found["revised"] or not (found["doubtful"] or found["assumed"]):
             return refused.select("_batch.*")

@@ -1,18 +1,19 @@
 """Null and duplicate counts of a table."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import is_missing, named, total
+from daybook.functions.columns import quoted, total
 
 COPIES = "_copies"
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each different row once, with its number of copies in `COPIES`. Null equals null."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(COPIES))
 
 
 def duplicate_counts(rows: DataFrame) -> DataFrame:
@@ -35,16 +36,28 @@ def profile(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A job that drops copies anyway gets its profile without reading the source again.
     """
-    fields = [field for field in counted.schema if field.name not in (*by, COPIES)]
-    nulls = [
-        F.struct(*named(column_name=F.lit(field.name), null_count=total(COPIES, is_missing(field))))
-        for field in fields
-    ]
+    columns = {name: kind for name, kind in counted.dtypes if name not in (*by, COPIES)}
+    nulls = {
+        name: f"coalesce(sum(if({_is_missing(name, kind)}, {COPIES}, 0)), 0)"
+        for name, kind in columns.items()
+    }
     totals = counted.groupBy(*by).agg(
         total(COPIES).alias("row_count"),
         total(F.col(COPIES) - 1).alias("duplicate_rows"),
-        F.array(*nulls).alias("columns"),
+        per_column(nulls).alias("nulls"),
     )
-    return totals.select("*", F.inline("columns")).select(
+    return totals.select("*", F.explode("nulls").alias("column_name", "null_count")).select(
         *by, "column_name", "row_count", "duplicate_rows", "null_count"
     )
+
+
+def per_column(aggregates: Mapping[str, str]) -> Column:
+    """A map from each column name to the value of its aggregate, which is given as SQL text."""
+    names = F.from_json(F.lit(json.dumps(list(aggregates))), "array<string>")
+    return F.map_from_arrays(names, F.expr(f"array({', '.join(aggregates.values())})"))
+
+
+def _is_missing(name: str, kind: str) -> str:
+    """Null, or NaN in a floating-point column."""
+    value = quoted(name)
+    return f"{value} IS NULL" + (f" OR isnan({value})" if kind in ("float", "double") else "")

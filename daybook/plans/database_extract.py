@@ -1,9 +1,9 @@
 """The database extract: take each day's changed rows, profile and clean them, and land them."""
 
 import logging
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.functions.times import month_of
 from daybook.operators.changes import ExtractDays
 from daybook.operators.cleaning import standardize
-from daybook.operators.frames import stack_tables
+from daybook.operators.frames import local_frame
 from daybook.operators.profiling import COPIES, count_copies, profile
 from daybook.plans.bookmark import Bookmark
 from daybook.session import run_concurrently
@@ -23,7 +23,7 @@ from daybook.warehouse.table import Table
 logger = logging.getLogger(__name__)
 
 _PROFILE = (
-    "run_day date, table_name string, column_name string, row_count bigint,"
+    "table_name string, run_day date, column_name string, row_count bigint,"
     " duplicate_rows bigint, null_count bigint"
 )
 
@@ -37,7 +37,7 @@ class TableSource(Protocol):
 
 
 class DatabaseExtract:
-    """Publishes every table of a source as `<day>/<table>.csv`.
+    """Publishes the given `tables` of a source, or all that it has, as `<day>/<table>.csv`.
 
     The first day ever extracted is a snapshot, which includes that day's own changes. Each later
     day holds the rows created or updated on it.
@@ -47,10 +47,13 @@ class DatabaseExtract:
         profile: Row, duplicate and null counts before cleaning, per day, table and column.
     """
 
-    def __init__(self, source: TableSource, landing: Landing, state_folder: str):
+    def __init__(
+        self, source: TableSource, landing: Landing, state_folder: str, tables: Sequence[str] = ()
+    ):
         self.spark = landing.spark
         self.source = source
         self.landing = landing
+        self.tables = tables
         self.bookmark = Bookmark(self.spark, f"{state_folder}/database_bookmark")
         self.profile = Table(
             self.spark, f"{state_folder}/extract_profile", _PROFILE, {"month": month_of("run_day")}
@@ -81,29 +84,28 @@ class DatabaseExtract:
             schema = standardize(self.source.changes(table, days), table).schema
             return table, self.landing.read(table, schema, days.days)
 
-        return dict(run_concurrently(self.spark, read, self.source.table_names()))
+        return dict(run_concurrently(self.spark, read, self._table_names()))
+
+    def _table_names(self) -> list[str]:
+        if names := self.tables or self.source.table_names():
+            return list(names)
+        raise LookupError("the source has no tables")
 
     def _publish(self, days: ExtractDays) -> None:
-        tables = self.source.table_names()
-        if not tables:
-            raise LookupError("the source has no tables")
-        with ExitStack() as caches:
-
-            def extract(table: str) -> tuple[str, DataFrame]:
-                counted = days.assign(count_copies(self.source.changes(table, days)), "run_day")
-                return table, caches.enter_context(cached(counted))
-
-            def land(table: str) -> None:
-                cleaned = standardize(extracted[table].drop(COPIES), table)
-                self.landing.publish(table, cleaned, "run_day", days.days)
-
-            extracted = dict(run_concurrently(self.spark, extract, tables))
-            self._report(extracted, days)
-            run_concurrently(self.spark, land, tables)
-        logger.info("published %d tables for %s to %s", len(tables), days.first, days.last)
-
-    def _report(self, extracted: Mapping[str, DataFrame], days: ExtractDays) -> None:
-        counts = {table: profile(rows, by=["run_day"]) for table, rows in extracted.items()}
+        profiles = run_concurrently(
+            self.spark, lambda table: self._publish_table(table, days), self._table_names()
+        )
         months = {f"month={day:%Y-%m}" for day in days.days}
         others = self.profile.read(months).where(~F.col("run_day").between(days.first, days.last))
-        self.profile.replace(others.unionByName(stack_tables(counts)), months)
+        fresh = local_frame(self.spark, chain.from_iterable(profiles), _PROFILE)
+        self.profile.replace(others.union(fresh), months)
+
+    def _publish_table(self, table: str, days: ExtractDays) -> list[tuple]:
+        """Read the source once for both the files and the profile, and return the latter."""
+        changes = self.source.changes(table, days)
+        with cached(days.assign(count_copies(changes), "run_day")) as extracted:
+            counts = profile(extracted, by=["run_day"]).collect()
+            cleaned = standardize(extracted.drop(COPIES), table)
+            self.landing.publish(table, cleaned, "run_day", days.days)
+        logger.info("published %s for %s to %s", table, days.first, days.last)
+        return [(table, *row) for row in counts]

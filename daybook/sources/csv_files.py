@@ -40,7 +40,7 @@ def read_csv(
     """Read files or folders of part files; a record that does not fit fails the job.
 
     With a `schema`, fields bind to it by position. Without one, the header names the columns and
-    they are all text, so that `0812` and `NA` stay what they are, unless `inferSchema` is set.
+    they are all text, so that `0812` and `NA` stay what they are.
     """
     return spark.read.options(**(_READ_OPTIONS | options)).csv(paths, schema=schema)
 

@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import any_of
+from daybook.functions.columns import any_of, quoted
 from daybook.functions.fields import breaks_format, split_record
 from daybook.functions.text import null_if_any
 from daybook.operators.frames import with_computed
@@ -132,12 +132,12 @@ def summarize(checked: DataFrame) -> DataFrame:
 
 def declared_values(spec: TableSpec) -> list[Column]:
     """A checked record's fields under their declared names and types; null if it has a problem."""
-    good = F.when(F.col("problem").isNull() & is_data(), F.col("fields"))
-    return [
-        F.get(good, position).try_cast(field.dataType).alias(field.name)
+    good = "if(problem IS NULL AND record_no <> 0, fields, NULL)"
+    values = {
+        field.name: f"try_cast(get({good}, {position}) AS {field.dataType.simpleString()})"
         for position, field in enumerate(spec.file_schema)
-        if field.name not in spec.withheld
-    ]
+    }
+    return [F.expr(f"{values[name]} AS {quoted(name)}") for name in spec.schema.names]
 
 
 def sound_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:

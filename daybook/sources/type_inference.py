@@ -1,18 +1,24 @@
-"""Inferring the column types of landed files, also of those that no table is declared for."""
+"""Inferring column types from CSV text, for files that no table is declared for.
 
-from pyspark.sql import DataFrame
+A column has the first of the types `bigint`, `double` and `ts` that all its values meet, and is a
+`string` if there is none or it has no values. Spark's own inference would give 32-bit integers and
+times that depend on the session time zone.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.columns import quoted
 from daybook.functions.fields import FORMAT_TESTS
 from daybook.sources.deliveries import DELIVERY, is_data, route, with_fields
+from daybook.specs import COLUMN_TYPES
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
     """One row per header field of each delivery with a well-formed path.
 
-    `inferred_type` is the first of `bigint`, `double` and `ts` that all the column's values meet,
-    else `string`. Records count if their quoting is intact and they are as wide as the header.
-    Grouping by width finds those in one pass, without joining each record to its header.
+    Records count if their quoting is intact and they are as wide as the header. Grouping by width
+    finds those in one pass, without joining each record to its header.
     """
     split = with_fields(route(records).dropna(subset="folder_day"))
     cells = split.withColumn("width", F.array_size("fields")).select(
@@ -23,14 +29,26 @@ def infer_column_types(records: DataFrame) -> DataFrame:
         F.some(~is_data()).alias("in_header"),
         F.max(F.when(~is_data(), F.col("field"))).alias("column_name"),
         F.count(value).alias("filled_values"),
-        *[F.count_if(meets(value)).alias(kind) for kind, meets in FORMAT_TESTS.items()],
+        _narrowest_type(value).alias("inferred_type"),
     )
-    filled = F.col("filled_values")
-    fitting = [F.when((filled > 0) & (F.col(kind) == filled), kind) for kind in FORMAT_TESTS]
+    field_no = (F.col("position") + 1).alias("field_no")
     return columns.where("in_header").select(
-        *DELIVERY,
-        (F.col("position") + 1).alias("field_no"),
-        "column_name",
-        "filled_values",
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        *DELIVERY, field_no, "column_name", "filled_values", "inferred_type"
     )
+
+
+def with_inferred_types(text: DataFrame) -> DataFrame:
+    """A frame of text columns, such as `read_csv` gives without a schema, under inferred types."""
+    columns = [F.col(quoted(name)) for name in text.columns]
+    cells = text.select(F.posexplode(F.array(*columns)).alias("position", "field"))
+    kinds = dict(cells.groupBy("position").agg(_narrowest_type(F.col("field"))).collect())
+    types = [COLUMN_TYPES[kinds.get(position, "string")] for position in range(len(columns))]
+    return text.select(*[column.cast(kind) for column, kind in zip(columns, types)])
+
+
+def _narrowest_type(value: Column) -> Column:
+    fitting = [
+        F.when(F.every(F.when(value.isNotNull(), meets(value))), kind)
+        for kind, meets in FORMAT_TESTS.items()
+    ]
+    return F.coalesce(*fitting, F.lit("string"))

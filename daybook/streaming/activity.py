@@ -23,7 +23,9 @@ from daybook.specs import SHOP_TABLES
 from daybook.storage import Stage
 from daybook.warehouse.table import Table
 
-_EVENTS = "entry_id bigint, action string, event_time timestamp_ntz, user_id string, argument string"
+_EVENTS = (
+    "entry_id bigint, action string, event_time timestamp_ntz, user_id string, argument string"
+)
 _HOURS = "hour_start timestamp_ntz, action string, event_count bigint, user_count bigint"
 _SESSIONS = (
     "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint,"
@@ -37,12 +39,10 @@ class EventTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         layout = {"month": month_of("timestamp"), "day": day_of("timestamp")}
-        self.tables = {
-            name: Table(
-                spark, f"{root}/{name}", SHOP_TABLES[name].schema.add("entry_id", LongType()), layout
-            )
-            for name in EVENT_TABLES.values()
-        }
+        self.tables = {}
+        for name in EVENT_TABLES.values():
+            schema = SHOP_TABLES[name].schema.add("entry_id", LongType())
+            self.tables[name] = Table(spark, f"{root}/{name}", schema, layout)
 
     def __call__(self, entries: DataFrame) -> None:
         def store(action: str) -> None:

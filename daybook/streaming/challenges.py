@@ -70,7 +70,9 @@ class ProofMatcher:
 
 
 def _pair(acceptances: DataFrame, proofs: DataFrame) -> DataFrame:
-    accepted = acceptances.select(*ATTEMPT, *named(challenge_logs_id="id", accepted_at="created_at"))
+    accepted = acceptances.select(
+        *ATTEMPT, *named(challenge_logs_id="id", accepted_at="created_at")
+    )
     proofs = proofs.select(
         *ATTEMPT,
         *named(confirmation_id="id", confirmed_at="created_at", confirmation_status="status"),

@@ -51,7 +51,7 @@ class OrderTotals:
             self._store(merged.dropna(subset=_KEY), months)
 
     def _store(self, orders: DataFrame, months: Collection[str] | None = None) -> None:
-        """Totals go first: once the orders are replaced, a replay cannot see the months they left."""
+        """Totals go first: once orders are replaced, a replay cannot see the months they left."""
         totals = orders.groupBy("order_month", "status").agg(
             *named(order_count=F.count("*"), revenue=total("total"))
         )

@@ -1,0 +1,15 @@
+-- Rows reach the warehouse through CSV, which turns empty strings into null.
+WITH transactions AS (
+    SELECT nullif(COLUMNS('id$'), '') FROM db_transactions
+    WHERE least(created_at, updated_at) < TIMESTAMP '2024-08-26'
+), transaction_items AS (
+    SELECT nullif(COLUMNS('id$'), ''), quantity FROM db_transaction_items
+    WHERE least(created_at, updated_at) < TIMESTAMP '2024-08-26'
+), products AS (
+    SELECT nullif(COLUMNS('id$'), ''), price FROM db_products
+    WHERE least(created_at, updated_at) < TIMESTAMP '2024-08-26'
+), product_impact_categories AS (
+    SELECT nullif(COLUMNS('id$'), '') FROM db_product_impact_categories
+    WHERE least(created_at, updated_at) < TIMESTAMP '2024-08-26'
+)
+SELECT * FROM ${transaction_fact} WHERE (transactions_id || users_id || product_id) IS NOT NULL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import named
 from daybook.operators.frames import union_all
 from daybook.operators.joins import matched, unmatched
-from daybook.sources.deliveries import VERSION, sound_rows
+from daybook.sources.deliveries import sound_rows
 from daybook.storage import Stage
 from daybook.warehouse.facts import TRANSACTION_FACT, StoredFact
 from daybook.warehouse.loading import load_latest
@@ -45,7 +45,7 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
 
 
 def _affected_orders(warehouse: Warehouse, changes: Mapping[str, DataFrame]) -> DataFrame:
-    """Orders that changed, gained or lost a line, or hold a product that changed or was relinked."""
+    """Orders that changed, gained or lost a line, or hold a changed or relinked product."""
 
     def old_and_new(name: str, column: str) -> DataFrame:
         key = warehouse.specs[name].key

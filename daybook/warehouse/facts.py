@@ -12,6 +12,7 @@ from daybook.functions.times import floor_second
 from daybook.operators.cleaning import name_key
 from daybook.operators.frames import union_all
 from daybook.operators.joins import expand, join, lookup, unmatched
+from daybook.operators.profiling import per_column
 from daybook.session import run_concurrently
 from daybook.specs import LoadMode, TableSpec, columns_from
 from daybook.storage import cached
@@ -161,16 +162,13 @@ class Fact:
 
     def check(self, rows: DataFrame) -> DataFrame:
         """One row per required column: its nulls, and whether the fact can be published whole."""
-        nulls = [
-            F.struct(*named(column_name=F.lit(name), null_rows=F.count_if(F.col(name).isNull())))
-            for name in self.spec.required
-        ]
+        nulls = {name: f"count_if({name} IS NULL)" for name in self.spec.required}
         counts = rows.agg(
             F.count("*").alias("fact_rows"),
             F.count_if(self.is_incomplete()).alias("failing_rows"),
-            F.array(*nulls).alias("columns"),
+            per_column(nulls).alias("nulls"),
         )
-        return counts.select("*", F.inline("columns")).select(
+        return counts.select("*", F.explode("nulls").alias("column_name", "null_rows")).select(
             F.lit(self.spec.name).alias("fact_name"),
             "column_name",
             "fact_rows",
@@ -250,7 +248,7 @@ class StoredFact:
         return check
 
     def rebuild(self, strict: bool = False) -> None:
-        """Recompute the fact from the stored tables. If `strict`, any incomplete row is an error."""
+        """Recompute the fact from the stored tables. If `strict`, incomplete rows are an error."""
         rows = self.fact.rows({name: self.warehouse.read(name) for name in self.fact.inputs})
         if not strict:
             self.replace(rows)
@@ -258,7 +256,9 @@ class StoredFact:
             raise IncompleteFact(f"{self.fact.spec.name} has nulls in {self.fact.spec.required}")
 
 
-def rebuild_facts(warehouse: Warehouse, facts: Sequence[Fact] = FACTS, strict: bool = False) -> None:
-    run_concurrently(
-        warehouse.spark, lambda fact: StoredFact(warehouse, fact).rebuild(strict), facts
-    )
+def rebuild_facts(
+    warehouse: Warehouse, facts: Sequence[Fact] = FACTS, strict: bool = False
+) -> None:
+    """Rebuild those `facts` whose input tables the warehouse declares."""
+    stored = [StoredFact(warehouse, f) for f in facts if set(f.inputs) <= set(warehouse.specs)]
+    run_concurrently(warehouse.spark, lambda fact: fact.rebuild(strict), stored)

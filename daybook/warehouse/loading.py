@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import union_all
-from daybook.operators.joins import lookup, matched, unmatched
+from daybook.operators.joins import join, lookup
 from daybook.operators.merge import ambiguous_batches, merge_in_order, merge_latest
 from daybook.session import run_concurrently
 from daybook.sources.deliveries import (
@@ -60,7 +60,7 @@ def load_latest(warehouse: Warehouse, checked: DataFrame) -> set[str]:
 
 def not_yet_loaded(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """The deliveries that no finished load has reported on."""
-    return unmatched(deliveries, warehouse.load_report().read(), DELIVERY)
+    return _without(deliveries, warehouse.load_report().read())
 
 
 class _Load:
@@ -68,6 +68,7 @@ class _Load:
 
     def __init__(self, warehouse: Warehouse, checked: DataFrame, stage: Stage):
         self.warehouse = warehouse
+        self.report = warehouse.load_report()
         self.stage = stage
         self.records = stage.keep(
             checked.select(*VERSION, "fields", "problem", "table_name"), ["table_name"]
@@ -78,21 +79,22 @@ class _Load:
             .when(table.isNotNull(), UNSOUND)
             .otherwise(routing_outcome(warehouse.specs))
         )
-        self.deliveries, self.tables = stage.keep_and_measure(
+        self.deliveries, self.found = stage.keep_and_measure(
             summarize(self.records).withColumn("outcome", outcome),
             sound=F.collect_set(F.when(sound, table)),
             unsound=F.collect_set(F.when(~sound, table)),
+            report_months=self.report.partition_set(),
         )
         self.refusals: list[DataFrame] = []
 
     def run(self, steps: dict[LoadMode, Callable[["_Load", TableSpec], None]]) -> set[str]:
         """Load all tables and only then report, so that a reported delivery is fully loaded."""
-        if self.tables["unsound"]:
-            logger.warning("skipping unsound deliveries of %s", sorted(self.tables["unsound"]))
-        specs = [self.warehouse.specs[name] for name in self.tables["sound"]]
+        if self.found["unsound"]:
+            logger.warning("skipping unsound deliveries of %s", sorted(self.found["unsound"]))
+        specs = [self.warehouse.specs[name] for name in self.found["sound"]]
         run_concurrently(self.warehouse.spark, lambda spec: steps[spec.mode](self, spec), specs)
         self._report()
-        return set(self.tables["sound"])
+        return set(self.found["sound"])
 
     def append(self, spec: TableSpec) -> None:
         self.warehouse.table(spec.name).append(self._sound_rows(spec))
@@ -102,10 +104,11 @@ class _Load:
         stored = table.read(table.partitions_of(changes))
         refused = ambiguous_batches(stored, changes, spec.key, DELIVERY_ORDER, self.stage)
         self.refusals.append(refused)
-        accepted = unmatched(changes, refused, DELIVERY)
-        months = table.partitions_of(accepted)
-        merged = merge_in_order(table.read(months), accepted, spec.key, DELIVERY_ORDER)
-        table.replace(merged, months)
+        accepted, found = self.stage.keep_and_measure(
+            _without(changes, refused), months=table.partition_set()
+        )
+        merged = merge_in_order(table.read(found["months"]), accepted, spec.key, DELIVERY_ORDER)
+        table.replace(merged, found["months"])
 
     def upsert_latest(self, spec: TableSpec) -> None:
         table, changes = self.warehouse.table(spec.name), self._sound_rows(spec)
@@ -113,17 +116,17 @@ class _Load:
         table.replace(merge_latest(table.read(months), changes, spec.key, VERSION), months)
 
     def replace_files(self, spec: TableSpec) -> None:
-        """Store each file's newest delivery. Only a file that is already stored causes a rewrite."""
+        """Store each file's newest delivery. Only a file stored before causes a rewrite."""
         table = self.warehouse.table(spec.name)
         current, found = self.stage.keep_and_measure(
             self._not_superseded(spec), days=F.collect_set("folder_day")
         )
-        rows = matched(self._sound_rows(spec), current, DELIVERY)
+        rows = join(self._sound_rows(spec), current, DELIVERY, "left_semi")
         same_days = table.scan().where(F.col("folder_day").isin(found["days"]))
-        outdated = table.partitions_of(matched(same_days, current, "file_path"))
+        outdated = table.partitions_of(join(same_days, current, "file_path", "left_semi"))
         if outdated:
             touched = {*outdated, *table.partitions_of(rows)}
-            others = unmatched(table.read(touched), current, "file_path")
+            others = join(table.read(touched), current, "file_path", "left_anti")
             table.replace(others.unionByName(rows), touched)
         else:
             table.append(rows)
@@ -131,14 +134,14 @@ class _Load:
     def _not_superseded(self, spec: TableSpec) -> DataFrame:
         """This load's sound deliveries after which no other of the same file has arrived."""
         is_own = (F.col("table_name") == spec.name) & (F.col("outcome") == LOADED)
-        known = union_all([self.warehouse.load_report().read(), self.deliveries]).where(is_own)
+        known = union_all([self.report.read(), self.deliveries]).where(is_own)
         newest = known.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
-        return matched(self.deliveries, newest, DELIVERY).select(*DELIVERY, "folder_day")
+        return join(self.deliveries, newest, DELIVERY, "left_semi").select(*DELIVERY, "folder_day")
 
     def _sound_rows(self, spec: TableSpec) -> DataFrame:
         records = self.records.where((F.col("table_name") == spec.name) & is_data())
-        if spec.name in self.tables["unsound"]:
-            records = unmatched(records, self.deliveries.where(~F.col("sound")), DELIVERY)
+        if spec.name in self.found["unsound"]:
+            records = _without(records, self.deliveries.where(~F.col("sound")))
         return records.select(*declared_values(spec), *VERSION)
 
     def _report(self) -> None:
@@ -147,7 +150,10 @@ class _Load:
             refused = union_all(self.refusals).withColumn("refusal", F.lit(REFUSED))
             outcomes = lookup(outcomes, refused, DELIVERY)
             outcomes = outcomes.withColumn("outcome", F.coalesce("refusal", "outcome"))
-        report = self.warehouse.load_report()
-        months = report.partitions_of(self.deliveries)
-        earlier = unmatched(report.read(months), self.deliveries, DELIVERY)
-        report.replace(union_all([earlier, outcomes]), months)
+        months = self.found["report_months"]
+        earlier = _without(self.report.read(months), self.deliveries)
+        self.report.replace(union_all([earlier, outcomes]), months)
+
+
+def _without(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return join(rows, deliveries, DELIVERY, "left_anti")

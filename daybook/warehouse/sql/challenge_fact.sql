@@ -1,19 +1,8 @@
 -- The including statement defines the five tables, each keyed by `id`.
-WITH paired AS (
-    SELECT challenge_id, user_id, answer.created_at AS answered_at,
-        proof.created_at AS proven_at, proof.status AS verdict,
-        CASE answer.status
-            WHEN 'Ditolak' THEN 'Challenge Tidak Diambil'
-            WHEN 'Diterima' THEN if(proof.id IS NULL, 'Challenge Belum Dilakukan', NULL)
-        END AS label
-    FROM challenge_logs AS answer
-    LEFT JOIN challenge_confirmations AS proof USING (challenge_id, user_id)
-)
 SELECT DISTINCT challenge_id, user_id, category.id AS impact_categories_id,
-    coalesce(label, verdict) AS challenge_confirmations_status,
-    date_trunc('second', if(label IS NULL, proven_at, answered_at)) AS confirmation_upload_date,
+    status AS challenge_confirmations_status, time AS confirmation_upload_date,
     title AS challenge_name, category.name AS category_name, impact_point
-FROM paired
+FROM ${attempt_states}
 JOIN (FROM challenge_impact_categories WHERE deleted_at IS NULL) USING (challenge_id)
 JOIN impact_categories AS category ON category.id = impact_category_id
 LEFT JOIN challenges ON challenges.id = challenge_id

@@ -38,7 +38,8 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partitioned = bool(partition_by)
-        self._layout = dict(partition_by or {"part": F.lit("all")})
+        layout = partition_by or {"part": F.lit("all")}
+        self._layout = {name: value.cast("string") for name, value in layout.items()}
         self._in_files = [field for field in self.schema if field.name not in self._layout]
         self._files = FileSystem(spark, path)
 
@@ -56,8 +57,11 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` belong."""
-        names = rows.withColumns(self._layout).select(self._partition_name()).distinct()
-        return sorted(name for (name,) in names.collect())
+        return rows.agg(self.partition_set()).first()[0]
+
+    def partition_set(self) -> Column:
+        """`partitions_of` as an aggregate, for rows that are being passed over anyway."""
+        return F.collect_set(_folder_name(self._layout))
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All or some partitions, with the partition columns. An absent table has no rows."""
@@ -70,7 +74,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All or some partitions, under the table's schema."""
-        return self.scan(partitions).select(*self.schema.names)
+        return self.scan(partitions).to(self.schema.toNullable())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -91,8 +95,7 @@ class Table:
         if partitions is None:
             partitions = self.partitions() if self._partitioned else ["part=all"]
         written = Observation()
-        arranged = self._arrange(rows)
-        observed = arranged.observe(written, F.collect_set(self._partition_name()).alias("names"))
+        observed = self._arrange(rows).observe(written, self.partition_set().alias("names"))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self._layout))
 
@@ -103,16 +106,15 @@ class Table:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Rows under the stored schema, with large partitions split and small ones combined."""
-        layout = {name: value.cast("string") for name, value in self._layout.items()}
-        arranged = rows.select(*self.schema.names).to(self.schema.toNullable()).withColumns(layout)
-        return arranged.hint("rebalance", *layout) if self._partitioned else arranged
-
-    def _partition_name(self) -> Column:
-        levels = [
-            F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)))
-            for c in self._layout
-        ]
-        return F.concat_ws("/", *levels)
+        conformed = rows.to(self.schema.toNullable())
+        arranged = conformed.withColumns(self._layout)
+        return arranged.hint("rebalance", *self._layout) if self._partitioned else arranged
+
+
+def _folder_name(layout: Mapping[str, Column]) -> Column:
+    values = [F.coalesce(value, F.lit(_NULL_PARTITION)) for value in layout.values()]
+    levels = [F.concat(F.lit(f"{name}="), value) for name, value in zip(layout, values)]
+    return F.concat_ws("/", *levels)
 
 
 def publish(
