@@ -13,7 +13,7 @@ from daybook.operators.joins import join, lookup
 
 
 def sessions(
-    events: DataFrame, key: str, time: str, gap: timedelta, **counted: Column
+    events: DataFrame, key: str, time: str, gap: timedelta, /, **counted: Column
 ) -> DataFrame:
     """Cut each key's events wherever more than `gap` passes between two of them.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
 from daybook.operators.frames import union_all
-from daybook.operators.joins import matched, unmatched
+from daybook.operators.joins import join, matched
 from daybook.sources.deliveries import sound_rows
 from daybook.storage import Stage
 from daybook.warehouse.facts import TRANSACTION_FACT, StoredFact
@@ -39,7 +39,9 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
     affected = pending.read()
     old = matched(stored.all_rows(), affected, "transactions_id", nulls_match=True)
     delta = publish(difference(old, _fact_of(affected, warehouse)), f"{root}_delta")
-    stored.replace(apply_difference(stored.all_rows(), delta))
+    incomplete = TRANSACTION_FACT.is_incomplete()
+    _apply(delta.where(incomplete), stored.set_aside)
+    _apply(delta.where(~incomplete), stored.published)
     pending.replace(affected.limit(0))
     return delta
 
@@ -86,7 +88,7 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return net.select(kind.alias("change_kind"), *old.columns)
 
 
-def apply_difference(rows: DataFrame, delta: DataFrame) -> DataFrame:
-    kind = F.col("change_kind")
-    kept = unmatched(rows, delta.where(kind == REMOVED), rows.columns, nulls_match=True)
-    return kept.unionByName(delta.where(kind == ADDED).drop("change_kind"))
+def _apply(delta: DataFrame, table: Table) -> None:
+    removed, added = (delta.where(F.col("change_kind") == kind) for kind in (REMOVED, ADDED))
+    kept = join(table.read(), removed, table.schema.names, "left_anti", nulls_match=True)
+    table.replace(kept.unionByName(added.drop("change_kind")))

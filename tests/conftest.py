@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import Awkward
 from tests.support import local_session
 
 
@@ -15,3 +16,8 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample exports `sf0.001`, `sf0.01` and `sf0.1`."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    return str(Awkward(seed=1).write(tmp_path_factory.mktemp("awkward")))

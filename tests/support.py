@@ -1,9 +1,10 @@
 """What the tests share: a session, comparison of results, and a look at written files."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,7 @@ def local_session(shared_folder: Path) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "10000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(shared_folder),
         },
@@ -87,6 +89,14 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     assert_same_rows(result.collect(), rows)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it was finally run."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().partition("== Initial Plan ==")[0]
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The visible files under a folder with their modification times, to tell what was written."""
     return {
