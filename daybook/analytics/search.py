@@ -32,33 +32,42 @@ def top_keywords(searches: DataFrame, places: int = 20) -> DataFrame:
 def catalog_coverage(searches: DataFrame, products: DataFrame) -> DataFrame:
     """For each keyword, the products whose name holds all its words, and those of them in stock.
 
-    Keywords and names are reduced to their different word sets. A keyword is then compared only
-    with the names that hold its rarest word, so a common word does not pair everything.
+    A keyword is compared only with the names that hold its rarest word, so a common word does not
+    pair everything. Texts with the same words are compared once, and travel as a digest.
     """
-    keywords = materialize(
-        searches.groupBy(normal_keyword("argument").alias("keyword"))
-        .agg(F.count("*").alias("searches"))
-        .withColumn("wanted", F.sort_array(words_of("keyword")))
+    keywords = searches.groupBy(*named(keyword=normal_keyword("argument"))).agg(
+        F.count("*").alias("searches")
     )
+    keywords = materialize(_with_word_set(keywords, "keyword", digest="wanted"))
     names = materialize(
-        once_per_id(products, "name", "stock")
-        .groupBy(F.sort_array(words_of("name")).alias("offered"))
+        _with_word_set(once_per_id(products, "name", "stock"), "name", digest="offered")
+        .groupBy("offered", "words")
         .agg(F.count("*").alias("products"), F.count_if(F.col("stock") > 0).alias("in_stock"))
     )
-    index = names.withColumn("word", F.explode("offered"))
-    wanted_words = keywords.select("wanted", F.explode("wanted").alias("word"))
+    word = F.explode("words").alias("word")
+    index = names.select("offered", "products", "in_stock", word)
+    needs = keywords.select("wanted", F.array_size("words").alias("needed"), word).distinct()
+
     rarest = (
-        lookup(wanted_words, index.groupBy("word").count(), "word")
+        lookup(needs, index.groupBy("word").count(), "word")
         .groupBy("wanted")
         .agg(F.min_by("word", F.struct("count", "word")).alias("word"))
     )
+    candidates = join(join(index, rarest, "word").drop("word"), needs, "wanted")
     matches = (
-        join(index, rarest, "word")
-        .where(F.array_size(F.array_except("wanted", "offered")) == 0)
+        join(candidates, index, ["offered", "word"], "left_semi")
+        .groupBy(candidates.drop("word").columns)
+        .count()
+        .where(F.col("count") == F.col("needed"))
         .groupBy("wanted")
         .agg(*named(matching_products=F.sum("products"), in_stock_products=F.sum("in_stock")))
     )
-    return lookup(keywords, matches, "wanted").drop("wanted").fillna(0)
+    return lookup(keywords, matches, "wanted").drop("wanted", "words").fillna(0)
+
+
+def _with_word_set(rows: DataFrame, text: str, digest: str) -> DataFrame:
+    worded = rows.withColumn("words", F.sort_array(words_of(text)))
+    return worded.withColumn(digest, F.unhex(F.sha2(F.array_join("words", " "), 224)))
 
 
 def spelling_fixes(searches: DataFrame, products: DataFrame, shortest: int = 4) -> DataFrame:

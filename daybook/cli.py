@@ -21,9 +21,10 @@ from daybook.sources.dataset import Dataset
 from daybook.sources.landing import Landing
 from daybook.sources.logs import ENTRY_SCHEMA, read_json_export
 from daybook.specs import SHOP_TABLES, load_specs
-from daybook.streaming.activity import EventTables, HourlyActivity, LiveSessions
+from daybook.streaming.activity import EventTables, HourlyActivity
 from daybook.streaming.arrivals import FileLoader
 from daybook.streaming.runner import follow
+from daybook.streaming.visits import LiveSessions
 from daybook.warehouse.facts import rebuild_facts
 from daybook.warehouse.loading import load_as_delivered, load_latest, not_yet_loaded
 from daybook.warehouse.store import Warehouse

@@ -14,9 +14,14 @@ def trim_space(text: ColumnOrName) -> Column:
 def split_at_space(text: ColumnOrName, pieces: int) -> Column:
     """Split trimmed text at runs of white space; the last piece keeps all the rest.
 
-    Blank text gives null, so no piece is ever empty.
+    Blank text gives null, so no piece is ever empty. ASCII text with single spaces, which is nearly
+    all of a log, takes a path that is several times faster.
     """
-    return F.split(null_if_any(trim_space(text), ""), r"(?U)\s+", pieces)
+    text = as_column(text)
+    is_plain = text.rlike(r"\A[ -~]*+\z") & ~text.contains("  ")
+    plain = F.split(null_if_any(F.trim(text), ""), " ", pieces)
+    general = F.split(null_if_any(trim_space(text), ""), r"(?U)\s+", pieces)
+    return F.when(is_plain, plain).otherwise(general)
 
 
 def null_if_any(text: ColumnOrName, *placeholders: str) -> Column:
@@ -31,9 +36,9 @@ def cut_marked(text: ColumnOrName, start: str, end: str) -> Column:
     The whole text is kept if a marker is missing or the two are out of order.
     """
     text = as_column(text)
-    opens, closes = F.instr(text, start), F.instr(text, end)
-    marked = F.substr(text, opens, closes - opens + len(end))
-    return F.when((closes > opens) & (opens > 0), marked).otherwise(text)
+    head = F.substring_index(text, end, 1)
+    marked = F.concat(F.substr(head, F.instr(head, start)), F.lit(end))
+    return F.when(text.contains(end) & head.contains(start), marked).otherwise(text)
 
 
 def between_tags(text: ColumnOrName) -> Column:

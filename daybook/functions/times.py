@@ -27,7 +27,7 @@ def midnight(day: date) -> datetime:
 
 def wall_clock(moment: date | datetime) -> Column:
     """A time literal; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def before(time: ColumnOrName, moment: date | datetime) -> Column:
@@ -61,8 +61,12 @@ def month_number(time: ColumnOrName) -> Column:
 
 def slot_of(time: ColumnOrName, width: timedelta) -> Column:
     """The number of the slot that a time falls in, when all time is cut into equal slots."""
-    seconds = (as_column(time) - wall_clock(date.min)).cast("bigint")
-    return F.floor(seconds / width.total_seconds())
+    return F.floor(_whole_seconds(time) / width.total_seconds())
+
+
+def _whole_seconds(time: ColumnOrName) -> Column:
+    """Seconds since the year 1. They are never negative, so the cast floors them."""
+    return (as_column(time) - wall_clock(date.min)).cast("bigint")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -76,8 +80,7 @@ def floor_hour(time: ColumnOrName) -> Column:
 
 def floor_second(time: ColumnOrName) -> Column:
     """Drop the fraction of a second."""
-    time = as_column(time)
-    return time - F.make_dt_interval(secs=F.extract(F.lit("second"), time) % 1)
+    return wall_clock(date.min) + _whole_seconds(time).cast("interval second")
 
 
 def ceil_second(time: ColumnOrName) -> Column:

@@ -48,7 +48,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def fill_days(series: DataFrame, day: str) -> DataFrame:
-    """Add rows of zeros for the days that a one-row-per-day series skips."""
+    """Add rows of zeros for the days that a series skips. It has one row per day, so is small."""
     last = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
     days = series.withColumn("_last", last).withColumn("_day", F.explode(F.sequence(day, "_last")))
     measures = [

@@ -13,23 +13,25 @@ from daybook.operators.joins import join, lookup
 
 
 def sessions(
-    events: DataFrame, key: str, time: str, gap: timedelta, /, **counted: Column
+    events: DataFrame, key: str, time: str, gap: timedelta, /, until: str = "", **counted: Column
 ) -> DataFrame:
     """Cut each key's events wherever more than `gap` passes between two of them.
 
-    A row has the key, `session_start`, `session_end`, and for each condition in `counted` the
-    number of events that meet it. No session ends inside a slot as wide as the gap, so events are
-    first reduced to slots, and the window per key is bounded by the calendar.
+    An event is an instant, or lasts from `time` to the column `until`. A result row has the key,
+    `session_start`, `session_end`, and for each condition in `counted` the events that meet it.
+
+    No session ends inside a slot as wide as the gap, so events are first reduced to slots, and the
+    window per key is bounded by the calendar.
     """
     slots = events.groupBy(key, slot_of(time, gap).alias("_slot")).agg(
         F.min(time).alias("_first"),
-        F.max(time).alias("_last"),
+        F.max(until or time).alias("_last"),
         *[F.count_if(condition).alias(name) for name, condition in counted.items()],
     )
     in_order = Window.partitionBy(key).orderBy("_slot")
-    is_break = F.col("_first") > F.lag("_last").over(in_order) + gap
+    reached = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("_break", is_break)
+        slots.withColumn("_break", F.col("_first") > reached + gap)
         .withColumn("_session", F.count_if("_break").over(in_order))
         .groupBy(key, "_session")
         .agg(

@@ -97,7 +97,10 @@ def aggregate_as_of(
 
 
 def rows_before(rows: DataFrame, value: str, name: str, *, descending: bool = False) -> DataFrame:
-    """Each different integer `value`, with the number of rows that sort strictly before it."""
+    """Each different integer `value`, with the number of rows that sort strictly before it.
+
+    This gives exact global ranks from a histogram, of which one task sees at most 2**20 values.
+    """
     histogram = rows.groupBy(value).agg(F.count("*").alias(name))
     chunk = F.shiftright(value, _VALUE_CHUNK_BITS)
     before = accumulate(

@@ -6,7 +6,7 @@ from datetime import date
 from itertools import chain
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.functions.times import month_of
@@ -105,7 +105,18 @@ class DatabaseExtract:
         changes = self.source.changes(table, days)
         with cached(days.assign(count_copies(changes), "run_day")) as extracted:
             counts = profile(extracted, by=["run_day"]).collect()
+            _log_profile(table, counts)
             cleaned = standardize(extracted.drop(COPIES), table)
             self.landing.publish(table, cleaned, "run_day", days.days)
-        logger.info("published %s for %s to %s", table, days.first, days.last)
         return [(table, *row) for row in counts]
+
+
+def _log_profile(table: str, counts: Sequence[Row]) -> None:
+    per_day = {row.run_day: row for row in counts}.values()
+    logger.info(
+        "extracted %s: %d rows, %d duplicates, %d nulls",
+        table,
+        sum(day.row_count for day in per_day),
+        sum(day.duplicate_rows for day in per_day),
+        sum(column.null_count for column in counts),
+    )

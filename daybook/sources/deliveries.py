@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import any_of, quoted
 from daybook.functions.fields import breaks_format, split_record
-from daybook.functions.text import null_if_any
 from daybook.operators.frames import with_computed
 from daybook.operators.joins import unmatched
 from daybook.specs import SHOP_TABLES, LoadMode, Specs, TableSpec, tables_loaded_by
@@ -28,7 +27,7 @@ VERSION = ("folder_day", *ARRIVAL_ORDER)
 
 MISSHAPEN = "shape"
 
-_LANDING_PATH = r"\A(\d{4}-\d\d-\d\d)/([^/]+)\.csv\z"
+_LANDING_PATH = r"\A\d{4}-\d\d-\d\d/([^/]+)\.csv\z"
 
 
 def route(records: DataFrame, specs: Specs = SHOP_TABLES) -> DataFrame:
@@ -37,14 +36,11 @@ def route(records: DataFrame, specs: Specs = SHOP_TABLES) -> DataFrame:
     The longest name wins, so that `product_impact_categories.csv` does not also go to
     `impact_categories`.
     """
-    located = with_computed(
-        records,
-        folder_day=null_if_any(F.regexp_extract("file_path", _LANDING_PATH, 1), ""),
-        _file=F.regexp_extract("file_path", _LANDING_PATH, 2),
-    )
+    located = with_computed(records, _file=F.regexp_extract("file_path", _LANDING_PATH, 1))
+    folder_day = F.when(F.col("_file") != "", F.substring_index("file_path", "/", 1))
     by_preference = sorted(specs, key=lambda name: (-len(name), name))
-    choices = [F.when(_mentions("_file", name), name) for name in by_preference]
-    return with_computed(located, table_name=F.coalesce(*choices)).drop("_file")
+    table = F.coalesce(*[F.when(_mentions("_file", name), name) for name in by_preference])
+    return with_computed(located, folder_day=folder_day, table_name=table).drop("_file")
 
 
 def _mentions(path: str, table: str) -> Column:

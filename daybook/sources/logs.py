@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from daybook.functions.text import between_tags, cut_marked, split_at_space
-from daybook.functions.times import ONE_DAY, day_of, local_time, midnight, parse_utc
+from daybook.functions.times import ONE_DAY, day_of, local_time, parse_utc, wall_clock
 from daybook.operators.frames import with_computed
 from daybook.specs import SHOP_TABLES
 
@@ -102,7 +102,8 @@ def on_local_days(
     Readable times sort as text, so the days become a range on the raw column. That range reaches
     the scan, which skips the row groups of other days.
     """
-    start, end = ((midnight(day) - log.utc_offset).isoformat() for day in (first, last + ONE_DAY))
+    bounds = wall_clock(first) - log.utc_offset, log.utc_day_end(wall_clock(last))
+    start, end = (F.translate(bound.cast("string"), " ", "T") for bound in bounds)
     text = F.col("log_time")
     return entries.where((text >= start) & (text < end) & parse_utc(text).isNotNull())
 
@@ -113,15 +114,15 @@ def marked_entries(entries: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
 
 
 def parse_entries(entries: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
-    """Add `event_time`, `local_day`, `message`, `user_id`, `action` and `argument`.
+    """Add `event_time`, `local_day`, `message`, its `body`, `user_id`, `action` and `argument`.
 
     An unreadable time and the pieces that a message lacks are null.
     """
     message = cut_marked("text_payload", log.start_marker, log.end_marker)
     parsed = with_computed(
-        entries.withColumn("message", message),
+        entries.withColumn("message", message).withColumn("body", between_tags("message")),
         _utc=parse_utc("log_time"),
-        _pieces=split_at_space(between_tags("message"), 3),
+        _pieces=split_at_space("body", 3),
     )
     return parsed.withColumns(
         {

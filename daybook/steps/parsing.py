@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
-from daybook.functions.text import between_tags, null_if_any, trim_space
+from daybook.functions.text import null_if_any, trim_space
 from daybook.functions.times import ONE_DAY
 from daybook.sources import logs
 from daybook.sources.dataset import Dataset
@@ -53,7 +53,7 @@ def cut_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Each message without its tags."""
-    return _parsed(spark, folder).select("entry_id", between_tags("message").alias("body"))
+    return _parsed(spark, folder).select("entry_id", "body")
 
 
 def trimmed_bodies(spark: SparkSession, folder: str) -> DataFrame:

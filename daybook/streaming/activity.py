@@ -1,24 +1,15 @@
 """Jobs for a stream of log entries. Each entry counts once, however often or late it comes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from daybook.analytics.activity import SESSION_GAP, SESSION_KEY
 from daybook.functions.columns import named
-from daybook.functions.times import day_of, floor_hour, month_of, week_of
+from daybook.functions.times import day_of, floor_hour, month_of
 from daybook.operators.frames import stack_tables
-from daybook.operators.intervals import join_within, sessions
-from daybook.operators.joins import join, lookup, matched, unmatched
+from daybook.operators.joins import matched, unmatched
 from daybook.session import run_concurrently
-from daybook.sources.logs import (
-    EVENT_FIELDS,
-    EVENT_TABLES,
-    OPEN_PRODUCT,
-    activity_events,
-    did,
-    event_table_rows,
-)
+from daybook.sources.logs import EVENT_FIELDS, EVENT_TABLES, activity_events, event_table_rows
 from daybook.specs import SHOP_TABLES
 from daybook.storage import Stage
 from daybook.warehouse.table import Table
@@ -27,10 +18,6 @@ _EVENTS = (
     "entry_id bigint, action string, event_time timestamp_ntz, user_id string, argument string"
 )
 _HOURS = "hour_start timestamp_ntz, action string, event_count bigint, user_count bigint"
-_SESSIONS = (
-    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint,"
-    " products_opened bigint"
-)
 
 
 class EventTables:
@@ -50,7 +37,7 @@ class EventTables:
             self.tables[EVENT_TABLES[action]].append_unseen(rows, "entry_id")
 
         with Stage.temporary(self.spark) as stage:
-            events = stage.keep(_distinct_events(entries), ["action"])
+            events = stage.keep(distinct_events(entries), ["action"])
             run_concurrently(self.spark, store, EVENT_TABLES)
 
     def read(self) -> DataFrame:
@@ -67,7 +54,7 @@ class HourlyActivity:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.events = _event_store(spark, root)
+        self.events = event_store(spark, root)
         self.hours = Table(spark, f"{root}/hours", _HOURS, {"month": month_of("hour_start")})
 
     def __call__(self, entries: DataFrame) -> None:
@@ -75,7 +62,7 @@ class HourlyActivity:
             return events.withColumn("hour_start", floor_hour("event_time"))
 
         with Stage.temporary(self.spark) as stage:
-            arrived = with_hour(stage.keep(_distinct_events(entries)))
+            arrived = with_hour(stage.keep(distinct_events(entries)))
             days = self.events.append_unseen(arrived, "entry_id")
             recounted = (
                 matched(with_hour(self.events.read(days)), arrived, "hour_start")
@@ -87,72 +74,10 @@ class HourlyActivity:
             self.hours.replace(others.unionByName(recounted), months)
 
 
-class LiveSessions:
-    """Keeps `sessions`: every user's visits, open ones included.
-
-    New events can extend, merge or fall between only the sessions near them. Those are dropped,
-    and the stretch of time that they and the new events span is cut into sessions again.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.events = _event_store(spark, root)
-        layout = {"end_week": week_of("session_end")}
-        self.sessions = Table(spark, f"{root}/sessions", _SESSIONS, layout)
-
-    def __call__(self, entries: DataFrame) -> None:
-        with Stage.temporary(self.spark) as stage:
-            arrived, found = stage.keep_and_measure(
-                _distinct_events(entries), week=week_of(F.min("event_time") - SESSION_GAP)
-            )
-            if found["week"] is None:
-                return
-            self.events.append_unseen(arrived, "entry_id")
-
-            spans = arrived.groupBy("user_id").agg(*_span("event_time", "event_time"))
-            recent = self.sessions.scan().where(F.col("end_week") >= str(found["week"]))
-            nearby = (F.col("session_end") >= F.col("since") - SESSION_GAP) & (
-                F.col("session_start") <= F.col("until") + SESSION_GAP
-            )
-            outdated = stage.keep(join(recent, spans, "user_id").where(nearby))
-
-            spans = spans.union(outdated.select(*SESSION_KEY, "session_end"))
-            fresh = self._cut_again(spans.groupBy("user_id").agg(*_span("since", "until")), stage)
-            ends = fresh.select("session_end").union(outdated.select("session_end"))
-            weeks = self.sessions.partitions_of(ends)
-            others = unmatched(self.sessions.read(weeks), outdated, SESSION_KEY)
-            self.sessions.replace(others.unionByName(fresh), weeks)
-
-    def _cut_again(self, spans: DataFrame, stage: Stage) -> DataFrame:
-        """The sessions of the stored events that lie within their user's span."""
-        spans, days = stage.keep_and_measure(
-            spans, first=day_of(F.min("since")), last=day_of(F.max("until"))
-        )
-        stored = self.events.scan().where(
-            F.col("day").between(str(days["first"]), str(days["last"]))
-        )
-        in_span = F.col("event_time").between(F.col("since"), F.col("until"))
-        events = join(stored, spans, "user_id").where(in_span)
-
-        found = sessions(events, "user_id", "event_time", SESSION_GAP, event_count=F.lit(True))
-        found = stage.keep(found)
-        bounds = ("session_start", "session_end")
-        opens = events.where(did(OPEN_PRODUCT))
-        products = (
-            join_within(opens, found, ["user_id"], "event_time", bounds, SESSION_GAP)
-            .groupBy(*SESSION_KEY)
-            .agg(F.count_distinct("argument").alias("products_opened"))
-        )
-        return lookup(found, products, SESSION_KEY).fillna({"products_opened": 0})
-
-
-def _distinct_events(entries: DataFrame) -> DataFrame:
+def distinct_events(entries: DataFrame) -> DataFrame:
     return activity_events(entries).select("entry_id", *EVENT_FIELDS, "action").distinct()
 
 
-def _event_store(spark: SparkSession, root: str) -> Table:
+def event_store(spark: SparkSession, root: str) -> Table:
+    """Where a job remembers the events it has seen, by day."""
     return Table(spark, f"{root}/events", _EVENTS, {"day": day_of("event_time")})
-
-
-def _span(start: str, end: str) -> list[Column]:
-    return named(since=F.min(start), until=F.max(end))

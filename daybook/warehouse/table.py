@@ -95,7 +95,8 @@ class Table:
         if partitions is None:
             partitions = self.partitions() if self._partitioned else ["part=all"]
         written = Observation()
-        observed = self._arrange(rows).observe(written, self.partition_set().alias("names"))
+        names = F.collect_set(_folder_name({name: F.col(name) for name in self._layout}))
+        observed = self._arrange(rows).observe(written, names.alias("names"))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self._layout))
 

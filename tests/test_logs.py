@@ -66,7 +66,7 @@ def test_a_days_events_come_from_one_filtered_scan_and_one_parse(spark, awkward_
     assert "GreaterThanOrEqual(log_time,2024-06-18T17:00:00)" in plan
     assert "EqualTo(resource.type,cloud_run_revision)" in plan
     assert "instance_id" not in plan and "Exchange" not in plan
-    assert plan.count("split(") == 1
+    assert plan.count("RLIKE(") == 1
 
 
 def test_the_json_export_is_read_into_entries(spark, tmp_path):

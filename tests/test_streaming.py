@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from daybook.sources.dataset import Dataset
 from daybook.sources.landing import Landing
 from daybook.sql_checks import statement
-from daybook.streaming.activity import EventTables, HourlyActivity, LiveSessions
+from daybook.streaming.activity import EventTables, HourlyActivity
 from daybook.streaming.arrivals import FileLoader, RecordLoader
 from daybook.streaming.challenges import ProofMatcher, attempt_steps
 from daybook.streaming.orders import OrderTotals
 from daybook.streaming.runner import catch_up, follow
+from daybook.streaming.visits import LiveSessions
 from daybook.warehouse.facts import ACCEPTED, TRANSACTION_FACT, StoredFact
 from daybook.warehouse.queries import new_warehouse
 from daybook.warehouse.store import Warehouse
@@ -89,6 +91,22 @@ def test_a_late_event_joins_two_sessions_of_different_weeks(spark, feed, tmp_pat
     )
 
 
+def test_an_endless_session_grows_without_reading_its_old_days(spark, tmp_path):
+    def day_of_activity(day: int):
+        times = [at("2024-06-14") + timedelta(days=day, minutes=30 * step) for step in range(48)]
+        opens = [f"kiosk OPEN-PRODUCT p{day + step % 2}" for step in range(48)]
+        return log_entries(spark, map(activity, count(48 * day), map(str, times), opens))
+
+    job = LiveSessions(spark, str(tmp_path))
+    job(day_of_activity(0).union(day_of_activity(1)).union(day_of_activity(3)))
+    # Corrupted on purpose: reading any stored day again would fail.
+    for file in tmp_path.glob("events/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    job(day_of_activity(2))
+    expected = ("kiosk", at("2024-06-14"), at("2024-06-17 23:30"), 4 * 48, 5)
+    assert bag(job.sessions.read()) == bag([expected])
+
+
 def test_sessions_do_not_depend_on_how_entries_are_batched(spark, awkward_folder, tmp_path):
     entries = Dataset(spark, awkward_folder).log_entries()
     job = LiveSessions(spark, str(tmp_path))
