@@ -14,8 +14,10 @@ from daybook.operators.joins import join, lookup
 from daybook.storage import materialize
 from daybook.warehouse.facts import linked_categories
 
-# A word's categories are estimated as if this many more products, of average kinds, had used it.
-SMOOTHING = 10
+# Shares are estimated as if this many more products had used a word, which mutes rare words.
+SMOOTHING = 2
+# Votes are raised to this power, so that one telling word outweighs many vague ones.
+SHARPNESS = 3
 
 _CATEGORY = "impact_categories_id"
 _TERM = ["field", "word"]
@@ -29,9 +31,10 @@ def suggest_categories(
 ) -> Outcome:
     """Learn from the linked products created before a day, and suggest a category for all others.
 
-    The model is naive Bayes over the words of names and of descriptions. It is a table that is
-    joined to the products' words, so the vocabulary need not fit on one machine. Quality is the
-    share of the other linked products whose suggestion is one of their categories.
+    Every word of a name or description votes for the categories in which it is more common than
+    chance explains. The votes are a table that is joined to the products' words, so the vocabulary
+    need not fit on one machine. Quality is the share of the other linked products whose suggestion
+    is one of their categories.
     """
     links = linked_categories(product_impact_categories, impact_categories, "product_id")
     links = materialize(links.select("product_id", _CATEGORY))
@@ -62,26 +65,34 @@ def suggest_categories(
 
 
 def _classify(examples: DataFrame, cases: DataFrame) -> DataFrame:
-    """A word lends nothing to categories it was never seen with, which keeps the join sparse."""
-    seen = F.sum(1 / F.col("linked_categories")).alias("seen")
-    prior = F.col("seen") / F.sum("seen").over(Window.partitionBy())
-    sizes = examples.groupBy(_CATEGORY).agg(seen)
-    priors = materialize(sizes.select(_CATEGORY, prior.alias("prior")))
-    evidence = F.log1p(F.col("seen") / (SMOOTHING * F.col("prior")))
-    model = join(_terms(examples).groupBy(*_TERM, _CATEGORY).agg(seen), priors, _CATEGORY)
-
+    """The category with the most votes, or the commonest one for a product without any."""
     best = (
-        join(_terms(cases), model, _TERM)
-        .groupBy("product_id", _CATEGORY, "prior")
-        .agg((F.log("prior") + F.sum(evidence)).alias("score"))
+        join(_terms(cases), _votes(examples), _TERM)
+        .groupBy("product_id", _CATEGORY)
+        .agg(F.sum("vote").alias("votes"))
         .groupBy("product_id")
-        .agg(F.max(F.struct("score", _CATEGORY)).alias("best"))
+        .agg(F.max_by(_CATEGORY, F.struct("votes", _CATEGORY)).alias("best"))
     )
-    commonest = priors.agg(F.max(F.struct(F.log("prior").alias("score"), _CATEGORY))).scalar()
-    return lookup(cases, best, "product_id").select(
-        "product_id",
-        "linked_categories",
-        F.greatest("best", commonest)[_CATEGORY].alias("suggested_category_id"),
+    sizes = examples.groupBy(_CATEGORY).count()
+    commonest = sizes.agg(F.max_by(_CATEGORY, F.struct("count", _CATEGORY))).scalar()
+    suggested = F.coalesce("best", commonest).alias("suggested_category_id")
+    return lookup(cases, best, "product_id").select("product_id", "linked_categories", suggested)
+
+
+def _votes(examples: DataFrame) -> DataFrame:
+    """Each term's `vote` per category. Both windows hold at most one row per category."""
+    products = F.sum(1 / F.col("linked_categories")).alias("seen")
+    seen = F.col("seen")
+    prior = seen / F.sum(seen).over(Window.partitionBy())
+    priors = examples.groupBy(_CATEGORY).agg(products).select(_CATEGORY, prior.alias("prior"))
+
+    uses = F.sum(seen).over(Window.partitionBy(*_TERM))
+    surplus = (seen - uses * F.col("prior")) / (uses + SMOOTHING)
+    return (
+        join(_terms(examples).groupBy(*_TERM, _CATEGORY).agg(products), priors, _CATEGORY)
+        .withColumn("surplus", surplus)
+        .where(F.col("surplus") > 0)
+        .select(*_TERM, _CATEGORY, F.pow("surplus", SHARPNESS).alias("vote"))
     )
 
 

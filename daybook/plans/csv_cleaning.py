@@ -6,7 +6,7 @@ from daybook.operators.cleaning import standardize
 from daybook.operators.profiling import COPIES, count_copies, profile
 from daybook.session import run_concurrently
 from daybook.sources.csv_files import read_csv, write_csv
-from daybook.storage import FileSystem, cached
+from daybook.storage import FileSystem, Stage
 
 
 def clean_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -19,7 +19,8 @@ def clean_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     def clean_file(file: str) -> tuple[str, DataFrame]:
         table, target = file.removesuffix(".csv"), f"{folder}/transformed/{file}"
-        with cached(count_copies(read_csv(spark, f"{folder}/{file}"))) as counted:
+        with Stage.temporary(spark) as stage:
+            counted = stage.keep(count_copies(read_csv(spark, f"{folder}/{file}")))
             write_csv(profile(counted), f"{folder}/profile/{file}")
             cleaned = standardize(counted.drop(COPIES), table)
             write_csv(cleaned, target)

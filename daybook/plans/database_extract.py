@@ -17,7 +17,7 @@ from daybook.operators.profiling import COPIES, count_copies, profile
 from daybook.plans.bookmark import Bookmark
 from daybook.session import run_concurrently
 from daybook.sources.landing import Landing
-from daybook.storage import cached
+from daybook.storage import Stage
 from daybook.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
@@ -103,7 +103,8 @@ class DatabaseExtract:
     def _publish_table(self, table: str, days: ExtractDays) -> list[tuple]:
         """Read the source once for both the files and the profile, and return the latter."""
         changes = self.source.changes(table, days)
-        with cached(days.assign(count_copies(changes), "run_day")) as extracted:
+        with Stage.temporary(self.spark) as stage:
+            extracted = days.assign(stage.keep(count_copies(changes)), "run_day")
             counts = profile(extracted, by=["run_day"]).collect()
             _log_profile(table, counts)
             cleaned = standardize(extracted.drop(COPIES), table)

@@ -22,7 +22,7 @@ from daybook.sources.logs import (
     on_local_days,
 )
 from daybook.specs import SHOP_TABLES
-from daybook.storage import cached
+from daybook.storage import Stage
 
 logger = logging.getLogger(__name__)
 
@@ -93,7 +93,8 @@ class LogExtract:
             rows = event_table_rows(parsed, action, "local_day")
             self.landing.publish(EVENT_TABLES[action], rows, "local_day", days)
 
-        with cached(events.select("local_day", "action", *EVENT_FIELDS)) as parsed:
+        with Stage.temporary(self.landing.spark) as stage:
+            parsed = stage.keep(events.select("local_day", *EVENT_FIELDS, "action"), ["action"])
             run_concurrently(self.landing.spark, land, EVENT_TABLES)
 
     def published(self, days: Sequence[date]) -> DataFrame:

@@ -79,7 +79,7 @@ def published_attempts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(Dataset(spark, folder), CHALLENGE_FACT.inputs)
     stored = StoredFact(warehouse, CHALLENGE_FACT)
     stored.rebuild()
-    return stored.published.read()
+    return stored.published()
 
 
 def _loaded(data: Dataset, table: str, specs: Specs = SHOP_TABLES) -> DataFrame:

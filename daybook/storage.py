@@ -110,12 +110,3 @@ class Stage:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for a lazy result that reads them repeatedly."""
     return Stage(new_folder(rows.sparkSession, "checkpoint")).keep(rows)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several actions use them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -57,6 +57,6 @@ def _load_and_refresh(warehouse: Warehouse, checked: DataFrame, facts: Sequence[
     outdated = [
         fact
         for fact in facts
-        if changed & set(fact.inputs) or not StoredFact(warehouse, fact).published.partitions()
+        if changed & set(fact.inputs) or not StoredFact(warehouse, fact).exists()
     ]
     rebuild_facts(warehouse, outdated)

@@ -43,7 +43,7 @@ def followed_order_extracts(
     for day in (last - ONE_DAY, last):
         extract.run_day(day)
         load_arrivals()
-    return StoredFact(warehouse, fact).published.read()
+    return StoredFact(warehouse, fact).published()
 
 
 def _new_follower(

@@ -39,9 +39,7 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
     affected = pending.read()
     old = matched(stored.all_rows(), affected, "transactions_id", nulls_match=True)
     delta = publish(difference(old, _fact_of(affected, warehouse)), f"{root}_delta")
-    incomplete = TRANSACTION_FACT.is_incomplete()
-    _apply(delta.where(incomplete), stored.set_aside)
-    _apply(delta.where(~incomplete), stored.published)
+    stored.replace(apply_difference(stored.all_rows(), delta))
     pending.replace(affected.limit(0))
     return delta
 
@@ -88,7 +86,7 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return net.select(kind.alias("change_kind"), *old.columns)
 
 
-def _apply(delta: DataFrame, table: Table) -> None:
+def apply_difference(rows: DataFrame, delta: DataFrame) -> DataFrame:
     removed, added = (delta.where(F.col("change_kind") == kind) for kind in (REMOVED, ADDED))
-    kept = join(table.read(), removed, table.schema.names, "left_anti", nulls_match=True)
-    table.replace(kept.unionByName(added.drop("change_kind")))
+    kept = join(rows, removed, rows.columns, "left_anti", nulls_match=True)
+    return kept.unionByName(added.drop("change_kind"))

@@ -15,7 +15,6 @@ from daybook.operators.joins import expand, join, lookup, unmatched
 from daybook.operators.profiling import per_column
 from daybook.session import run_concurrently
 from daybook.specs import LoadMode, TableSpec, columns_from
-from daybook.storage import cached
 from daybook.warehouse.store import Warehouse
 from daybook.warehouse.table import Table, publish
 
@@ -216,35 +215,44 @@ FACTS = (TRANSACTION_FACT, CHALLENGE_FACT)
 
 
 class StoredFact:
-    """A fact in a warehouse: the `published` table, and the rows `set_aside` as incomplete."""
+    """A fact in a warehouse, as the folder `facts/table=<name>`.
+
+    Its incomplete rows lie in the sibling `table=<name>_set_aside`. As the two are partitions of
+    one parent, a single pass over the rows writes both and a single commit replaces both.
+    """
 
     def __init__(self, warehouse: Warehouse, fact: Fact):
         self.warehouse = warehouse
         self.fact = fact
-        self._path = f"{warehouse.root}/{fact.spec.name}"
-        self.published = Table(warehouse.spark, self._path, fact.spec.schema)
-        self.set_aside = Table(warehouse.spark, f"{self._path}_set_aside", fact.spec.schema)
+        name, aside = fact.spec.name, f"{fact.spec.name}_set_aside"
+        layout = {"table": F.when(fact.is_incomplete(), aside).otherwise(name)}
+        self._store = Table(warehouse.spark, f"{warehouse.root}/facts", fact.spec.schema, layout)
+        self._published, self._set_aside = f"table={name}", f"table={aside}"
+
+    def exists(self) -> bool:
+        return self._published in self._store.partitions()
+
+    def published(self) -> DataFrame:
+        return self._store.read([self._published])
+
+    def set_aside(self) -> DataFrame:
+        return self._store.read([self._set_aside])
 
     def all_rows(self) -> DataFrame:
-        return self.published.read().unionByName(self.set_aside.read())
+        return self._store.read([self._published, self._set_aside])
 
     def replace(self, rows: DataFrame) -> None:
         """Publish the complete rows and set the others aside. A failure keeps the old table."""
-        incomplete = self.fact.is_incomplete()
-        with cached(rows):
-            self.set_aside.replace(rows.where(incomplete))
-            self.published.replace(rows.where(~incomplete))
+        self._store.replace(rows, [self._published, self._set_aside], rebalance=False)
 
     def replace_if_complete(self, rows: DataFrame) -> DataFrame:
         """Publish all of `rows` or nothing, and return the check that decided it."""
-        with cached(rows):
-            check = publish(self.fact.check(rows), f"{self._path}_check")
-            failing_rows = check.first().failing_rows
-            if failing_rows:
-                logger.warning("%s refused: %d incomplete rows", self.fact.spec.name, failing_rows)
-            else:
-                self.published.replace(rows)
-                self.set_aside.replace(rows.limit(0))
+        name = self.fact.spec.name
+        check = publish(self.fact.check(rows), f"{self.warehouse.root}/{name}_check")
+        if failing_rows := check.first().failing_rows:
+            logger.warning("%s refused: %d incomplete rows", name, failing_rows)
+        else:
+            self.replace(rows)
         return check
 
     def rebuild(self, strict: bool = False) -> None:

@@ -36,7 +36,8 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = schema.toNullable()
         self._partitioned = bool(partition_by)
         layout = partition_by or {"part": F.lit("all")}
         self._layout = {name: value.cast("string") for name, value in layout.items()}
@@ -74,7 +75,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All or some partitions, under the table's schema."""
-        return self.scan(partitions).to(self.schema.toNullable())
+        return self.scan(partitions).to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -90,13 +91,18 @@ class Table:
         self.append(unmatched(rows, seen, id_column))
         return partitions
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make `rows` the whole content of the table, or of the `partitions` they belong in."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, rebalance: bool = True
+    ) -> None:
+        """Make `rows` the whole content of the table, or of the `partitions` they belong in.
+
+        Without `rebalance` there is no shuffle, but every task writes a file to every partition.
+        """
         if partitions is None:
             partitions = self.partitions() if self._partitioned else ["part=all"]
         written = Observation()
         names = F.collect_set(_folder_name({name: F.col(name) for name in self._layout}))
-        observed = self._arrange(rows).observe(written, names.alias("names"))
+        observed = self._arrange(rows, rebalance).observe(written, names.alias("names"))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self._layout))
 
@@ -105,11 +111,10 @@ class Table:
             no_rows = empty_frame(self.spark, StructType(self._in_files))
             no_rows.write.parquet(f"{self.path}/{emptied}", "overwrite")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Rows under the stored schema, with large partitions split and small ones combined."""
-        conformed = rows.to(self.schema.toNullable())
-        arranged = conformed.withColumns(self._layout)
-        return arranged.hint("rebalance", *self._layout) if self._partitioned else arranged
+        rows = rows.to(self.schema).withColumns(self._layout)
+        return rows.hint("rebalance", *self._layout) if rebalance and self._partitioned else rows
 
 
 def _folder_name(layout: Mapping[str, Column]) -> Column:

@@ -22,6 +22,7 @@ def local_session(shared_folder: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={shared_folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "10000",
             "spark.sql.session.timeZone": "America/New_York",

@@ -46,23 +46,23 @@ def stored(spark, tmp_path):
 
 
 def test_equal_lines_collapse_and_incomplete_rows_are_set_aside(stored):
-    assert bag(stored.published.read()) == bag(
+    assert bag(stored.published()) == bag(
         [
             ("t1", "u", None, "p", "a", 1.5, 2, 3.0),
             ("t1", "u", None, "p", "b", 1.5, 2, 3.0),
             ("t1", "u", None, "unknown", None, None, 1, None),
         ]
     )
-    assert bag(stored.set_aside.read()) == bag([("no lines", "u", *[None] * 6)])
+    assert bag(stored.set_aside()) == bag([("no lines", "u", *[None] * 6)])
 
 
 def test_a_strict_rebuild_publishes_everything_or_nothing(stored):
-    before = bag(stored.published.read())
+    before = bag(stored.published())
     products, orders = map(stored.warehouse.table, ("products", "transactions"))
     products.replace(products.read().withColumn("price", F.lit(9.0)))
     with pytest.raises(IncompleteFact):
         stored.rebuild(strict=True)
-    assert bag(stored.published.read()) == before
+    assert bag(stored.published()) == before
 
     orders.replace(orders.read().where("transactions_id = 't1'"))
     stored.rebuild(strict=True)
@@ -84,9 +84,9 @@ def test_an_update_that_stopped_after_loading_can_be_repeated(spark, stored, mon
             ("added", "no lines", "unknown"),
         ]
     )
-    updated = bag(stored.published.read()), bag(stored.set_aside.read())
+    updated = bag(stored.published()), bag(stored.set_aside())
     stored.rebuild()
-    assert updated == (bag(stored.published.read()), bag(stored.set_aside.read()))
+    assert updated == (bag(stored.published()), bag(stored.set_aside()))
 
 
 def test_attempt_states(spark):
