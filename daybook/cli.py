@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from daybook.catalog import all_queries
-from daybook.functions.times import day_range
 from daybook.plans.csv_cleaning import clean_folder
 from daybook.plans.daily_run import run_days
 from daybook.plans.database_extract import DatabaseExtract, TableSource
@@ -26,7 +25,7 @@ from daybook.streaming.arrivals import FileLoader
 from daybook.streaming.runner import follow
 from daybook.streaming.visits import LiveSessions
 from daybook.warehouse.facts import rebuild_facts
-from daybook.warehouse.loading import load_as_delivered, load_latest, not_yet_loaded
+from daybook.warehouse.loading import load_as_delivered, load_latest, pending_records
 from daybook.warehouse.store import Warehouse
 
 PASSWORD_VARIABLE = "DAYBOOK_DATABASE_PASSWORD"
@@ -108,9 +107,8 @@ def load(options: Options) -> None:
     """Load the files of some days that are not loaded yet."""
     spark = start_session("daybook-load")
     landing, warehouse = Landing(spark, options.landing), _warehouse(spark, options)
-    landed = landing.deliveries([str(day) for day in day_range(*_days(options))])
     policy = load_as_delivered if options.as_delivered else load_latest
-    policy(warehouse, landing.records(not_yet_loaded(warehouse, landed), warehouse.specs))
+    policy(warehouse, pending_records(warehouse, landing, *_days(options)))
 
 
 def facts(options: Options) -> None:

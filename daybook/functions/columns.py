@@ -20,10 +20,6 @@ def named(**columns: ColumnOrName) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.functions.columns import ColumnOrName
 from daybook.functions.times import floor_second, parse_time
@@ -27,11 +28,11 @@ def name_key(rows: DataFrame, table: str) -> DataFrame:
 def whole_seconds(rows: DataFrame, time_columns: Collection[str] = TIME_COLUMNS) -> DataFrame:
     """Cut the time columns down to whole seconds, parsing those that hold text."""
     times = {
-        name: floor_second(parse_time(name) if kind == "string" else name)
+        name: parse_time(name) if kind == "string" else F.col(name).cast("timestamp_ntz")
         for name, kind in rows.dtypes
-        if name in time_columns and kind != "date"
+        if name in time_columns
     }
-    return rows.withColumns(times)
+    return rows.withColumns({name: floor_second(time) for name, time in times.items()})
 
 
 def standardize(

@@ -10,12 +10,13 @@ shuffles otherwise. In a shuffled join, adaptive execution splits an oversized p
 `join` secures the first two conditions and `expand` the third.
 """
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import all_of
+from daybook.functions.columns import quoted
 from daybook.operators.frames import union_all
 
 Keys = str | Sequence[str]
@@ -26,23 +27,21 @@ def join(
 ) -> DataFrame:
     """Join on equally named and typed columns, of which the result keeps the left side's.
 
-    A hash of the key, seeded differently for every join of a chain, is an additional join key.
-    No other operator partitions by it, so the join always gets shuffles of its own.
+    A hash of the key, seeded by the column names so that it differs along a chain of joins, is an
+    additional join key. No other operator partitions by it, so the join gets shuffles of its own.
     """
     keys = _as_list(on)
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if unequal := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"join keys differ in type: {unequal}")
 
-    partners = {key: f"_partner_{key}" for key in keys}
-    seed = F.hash(F.lit(",".join([how, *left_types, *right_types])))
-    same_hash = F.xxhash64(seed, *keys) == F.xxhash64(seed, *partners.values())
-    same_key = all_of(
-        F.equal_null(key, partner) if nulls_match else F.col(key) == F.col(partner)
-        for key, partner in partners.items()
-    )
-    joined = left.join(right.withColumnsRenamed(partners), same_hash & same_key, how)
-    return joined.drop(*partners.values())
+    partners = [f"_partner_{key}" for key in keys]
+    own, other = ([quoted(name) for name in names] for names in (keys, partners))
+    seed = zlib.crc32(repr([*left_types, *right_types]).encode())
+    tests = [f"xxhash64({seed}, {', '.join(own)}) = xxhash64({seed}, {', '.join(other)})"]
+    tests += [f"{a} {'<=>' if nulls_match else '='} {b}" for a, b in zip(own, other)]
+    renamed = right.withColumnsRenamed(dict(zip(keys, partners)))
+    return left.join(renamed, F.expr(" AND ".join(tests)), how).drop(*partners)
 
 
 def lookup(

@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import union_all
-from daybook.operators.joins import lookup, matched, unmatched
+from daybook.operators.joins import join, lookup, matched, unmatched
 from daybook.storage import Stage
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest version. Null equals null, and sorts first."""
-    values = [name for name in rows.columns if name not in key]
-    newest = F.max_by(F.struct(*values), F.struct(*version))
-    return rows.groupBy(*key).agg(newest.alias("_row")).select(*key, "_row.*").select(*rows.columns)
+    newest = F.max_by(F.struct("*"), F.struct(*version))
+    return rows.groupBy(*key).agg(newest.alias("_row")).select("_row.*")
 
 
 def merge_latest(
     stored: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """Upsert so that the greatest version of each key wins; null keys match each other.
+    """Upsert one change per key so that the greater version wins; null keys match each other.
 
     Changes can be merged in any order, in any grouping and any number of times. Stored rows that
     no change refers to pass through without being sorted or grouped.
     """
-    rivals = matched(stored, changes, key, nulls_match=True).unionByName(changes)
-    untouched = unmatched(stored, changes, key, nulls_match=True)
+    rivals = join(stored, changes, key, "left_semi", nulls_match=True).unionByName(changes)
+    untouched = join(stored, changes, key, "left_anti", nulls_match=True)
     return untouched.unionByName(latest(rivals, key, version))
 
 

@@ -3,18 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.functions.times import day_range
+from daybook.operators.merge import latest
 from daybook.plans.bookmark import Bookmark
 from daybook.plans.database_extract import DatabaseExtract, TableSource
 from daybook.plans.log_extract import LogExtract
 from daybook.session import run_concurrently
 from daybook.sources.landing import Landing
 from daybook.warehouse.facts import rebuild_facts
-from daybook.warehouse.loading import load_latest, not_yet_loaded
+from daybook.warehouse.loading import UNSOUND, load_latest, pending_records
 from daybook.warehouse.store import Warehouse
 
 
+class UnsoundExtract(ValueError):
+    """An extracted file does not fit its table, usually because the source's columns changed."""
+
+
 def run_days(
     first: date,
     last: date,
@@ -51,8 +56,17 @@ def run_days(
     run_concurrently(spark, lambda stage: stage(), [extract_database, extract_log])
 
     start = run_bookmark.next_day(extract.bookmark.first_day)
-    landed = landing.deliveries([str(day) for day in day_range(min(first, start), last)])
-    load_latest(warehouse, landing.records(not_yet_loaded(warehouse, landed), warehouse.specs))
+    load_latest(warehouse, pending_records(warehouse, landing, min(first, start), last))
+    _require_sound(warehouse, start, last)
     rebuild_facts(warehouse)
     if start <= last:
         run_bookmark.advance(start, last)
+
+
+def _require_sound(warehouse: Warehouse, first: date, last: date) -> None:
+    """A load skips unsound files, but the run must not pass over a day whose data is missing."""
+    report = warehouse.load_report().read()
+    of_days = report.where(F.col("folder_day").between(str(first), str(last)))
+    unsound = latest(of_days, ["file_path"], ["arrived_at"]).where(F.col("outcome") == UNSOUND)
+    if example := unsound.first():
+        raise UnsoundExtract(f"{example.file_path} does not fit its table; see the load report")

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from daybook.functions.columns import named, total
 from daybook.functions.times import month_of
 from daybook.operators.cleaning import once_per_id
-from daybook.operators.joins import matched
-from daybook.operators.merge import merge_latest
+from daybook.operators.joins import join
+from daybook.operators.merge import latest, merge_latest
 from daybook.sources.deliveries import VERSION, landed_rows
 from daybook.storage import Stage
 from daybook.warehouse.store import ORIGIN_FIELDS, without_origin
@@ -41,14 +41,14 @@ class OrderTotals:
         self._store(without_origin(once_per_id(transactions, *values, id_as=_KEY)))
 
     def __call__(self, records: DataFrame) -> None:
-        landed = landed_rows(records, "transactions")
+        landed = landed_rows(records, "transactions").dropna(subset=_KEY)
         landed = landed.withColumn("order_month", month_of("created_at"))
         with Stage.temporary(self.spark) as stage:
-            changes = stage.keep(landed.select(*self.orders.schema.names))
-            former = matched(self.orders.read(), changes, _KEY)
+            changes = stage.keep(latest(landed.to(self.orders.schema), [_KEY], VERSION))
+            former = join(self.orders.read(), changes, _KEY, "left_semi")
             months = self.orders.partitions_of(former.unionByName(changes))
             merged = merge_latest(self.orders.read(months), changes, [_KEY], VERSION)
-            self._store(merged.dropna(subset=_KEY), months)
+            self._store(merged, months)
 
     def _store(self, orders: DataFrame, months: Collection[str] | None = None) -> None:
         """Totals go first: once orders are replaced, a replay cannot see the months they left."""

@@ -10,14 +10,16 @@ had a sound delivery.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.times import day_range
 from daybook.operators.frames import union_all
 from daybook.operators.joins import join, lookup
-from daybook.operators.merge import ambiguous_batches, merge_in_order, merge_latest
+from daybook.operators.merge import ambiguous_batches, latest, merge_in_order, merge_latest
 from daybook.session import run_concurrently
 from daybook.sources.deliveries import (
     DELIVERY,
@@ -28,9 +30,11 @@ from daybook.sources.deliveries import (
     routing_outcome,
     summarize,
 )
+from daybook.sources.landing import Landing
 from daybook.specs import LoadMode, TableSpec
 from daybook.storage import Stage
 from daybook.warehouse.store import Warehouse
+from daybook.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -42,9 +46,20 @@ def load_as_delivered(warehouse: Warehouse, checked: DataFrame) -> set[str]:
 
     A null key matches nothing. A delivery in which two records match one row is refused whole.
     """
-    steps = {LoadMode.UPSERT: _Load.upsert_in_order, LoadMode.APPEND: _Load.append}
+    refusals = []
+
+    def load(spec: TableSpec) -> None:
+        table, rows = warehouse.table(spec.name), batch.sound_rows(spec)
+        if spec.mode is LoadMode.APPEND:
+            table.append(rows)
+        else:
+            refusals.append(_upsert_in_order(table, rows, spec.key, stage))
+
     with Stage.temporary(warehouse.spark) as stage:
-        return _Load(warehouse, checked, stage).run(steps)
+        batch = _Batch(warehouse, checked, stage)
+        run_concurrently(warehouse.spark, load, batch.specs)
+        batch.report(refusals)
+    return {spec.name for spec in batch.specs}
 
 
 def load_latest(warehouse: Warehouse, checked: DataFrame) -> set[str]:
@@ -53,24 +68,37 @@ def load_latest(warehouse: Warehouse, checked: DataFrame) -> set[str]:
     An entity takes the record with the latest folder day, then the last to arrive. An event file
     contributes the records of its last delivery.
     """
-    steps = {LoadMode.UPSERT: _Load.upsert_latest, LoadMode.APPEND: _Load.replace_files}
+
+    def load(spec: TableSpec) -> None:
+        table, rows = warehouse.table(spec.name), batch.sound_rows(spec)
+        if spec.mode is LoadMode.APPEND:
+            _replace_files(table, rows, batch.not_superseded(spec), stage)
+        else:
+            _upsert_latest(table, rows, spec.key, stage)
+
     with Stage.temporary(warehouse.spark) as stage:
-        return _Load(warehouse, checked, stage).run(steps)
+        batch = _Batch(warehouse, checked, stage)
+        run_concurrently(warehouse.spark, load, batch.specs)
+        batch.report()
+    return {spec.name for spec in batch.specs}
 
 
-def not_yet_loaded(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """The deliveries that no finished load has reported on."""
-    return _without(deliveries, warehouse.load_report().read())
+def pending_records(warehouse: Warehouse, landing: Landing, first: date, last: date) -> DataFrame:
+    """The checked records of those deliveries of some days that no finished load has reported."""
+    landed = landing.deliveries([str(day) for day in day_range(first, last)])
+    return landing.records(_without(landed, warehouse.load_report().read()), warehouse.specs)
 
 
-class _Load:
-    """One load. Records are parsed once and staged by table, so each table reads only its own."""
+class _Batch:
+    """The deliveries of one load. They are parsed once and staged by table.
+
+    Attributes:
+        specs: The tables that have a sound delivery.
+    """
 
     def __init__(self, warehouse: Warehouse, checked: DataFrame, stage: Stage):
-        self.warehouse = warehouse
-        self.report = warehouse.load_report()
-        self.stage = stage
-        self.records = stage.keep(
+        self._load_report = warehouse.load_report()
+        self._records = stage.keep(
             checked.select(*VERSION, "fields", "problem", "table_name"), ["table_name"]
         )
         table, sound = F.col("table_name"), F.col("sound")
@@ -79,80 +107,73 @@ class _Load:
             .when(table.isNotNull(), UNSOUND)
             .otherwise(routing_outcome(warehouse.specs))
         )
-        self.deliveries, self.found = stage.keep_and_measure(
-            summarize(self.records).withColumn("outcome", outcome),
+        self._deliveries, found = stage.keep_and_measure(
+            summarize(self._records).withColumn("outcome", outcome),
             sound=F.collect_set(F.when(sound, table)),
             unsound=F.collect_set(F.when(~sound, table)),
-            report_months=self.report.partition_set(),
+            months=self._load_report.partition_set(),
         )
-        self.refusals: list[DataFrame] = []
-
-    def run(self, steps: dict[LoadMode, Callable[["_Load", TableSpec], None]]) -> set[str]:
-        """Load all tables and only then report, so that a reported delivery is fully loaded."""
-        if self.found["unsound"]:
-            logger.warning("skipping unsound deliveries of %s", sorted(self.found["unsound"]))
-        specs = [self.warehouse.specs[name] for name in self.found["sound"]]
-        run_concurrently(self.warehouse.spark, lambda spec: steps[spec.mode](self, spec), specs)
-        self._report()
-        return set(self.found["sound"])
-
-    def append(self, spec: TableSpec) -> None:
-        self.warehouse.table(spec.name).append(self._sound_rows(spec))
-
-    def upsert_in_order(self, spec: TableSpec) -> None:
-        table, changes = self.warehouse.table(spec.name), self._sound_rows(spec)
-        stored = table.read(table.partitions_of(changes))
-        refused = ambiguous_batches(stored, changes, spec.key, DELIVERY_ORDER, self.stage)
-        self.refusals.append(refused)
-        accepted, found = self.stage.keep_and_measure(
-            _without(changes, refused), months=table.partition_set()
-        )
-        merged = merge_in_order(table.read(found["months"]), accepted, spec.key, DELIVERY_ORDER)
-        table.replace(merged, found["months"])
-
-    def upsert_latest(self, spec: TableSpec) -> None:
-        table, changes = self.warehouse.table(spec.name), self._sound_rows(spec)
-        months = table.partitions_of(changes)
-        table.replace(merge_latest(table.read(months), changes, spec.key, VERSION), months)
-
-    def replace_files(self, spec: TableSpec) -> None:
-        """Store each file's newest delivery. Only a file stored before causes a rewrite."""
-        table = self.warehouse.table(spec.name)
-        current, found = self.stage.keep_and_measure(
-            self._not_superseded(spec), days=F.collect_set("folder_day")
-        )
-        rows = join(self._sound_rows(spec), current, DELIVERY, "left_semi")
-        same_days = table.scan().where(F.col("folder_day").isin(found["days"]))
-        outdated = table.partitions_of(join(same_days, current, "file_path", "left_semi"))
-        if outdated:
-            touched = {*outdated, *table.partitions_of(rows)}
-            others = join(table.read(touched), current, "file_path", "left_anti")
-            table.replace(others.unionByName(rows), touched)
-        else:
-            table.append(rows)
+        self.specs = [warehouse.specs[name] for name in found["sound"]]
+        self._unsound_tables, self._report_months = sorted(found["unsound"]), found["months"]
 
-    def _not_superseded(self, spec: TableSpec) -> DataFrame:
-        """This load's sound deliveries after which no other of the same file has arrived."""
-        is_own = (F.col("table_name") == spec.name) & (F.col("outcome") == LOADED)
-        known = union_all([self.report.read(), self.deliveries]).where(is_own)
-        newest = known.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
-        return join(self.deliveries, newest, DELIVERY, "left_semi").select(*DELIVERY, "folder_day")
-
-    def _sound_rows(self, spec: TableSpec) -> DataFrame:
-        records = self.records.where((F.col("table_name") == spec.name) & is_data())
-        if spec.name in self.found["unsound"]:
-            records = _without(records, self.deliveries.where(~F.col("sound")))
+    def sound_rows(self, spec: TableSpec) -> DataFrame:
+        records = self._records.where((F.col("table_name") == spec.name) & is_data())
+        if spec.name in self._unsound_tables:
+            records = _without(records, self._deliveries.where(~F.col("sound")))
         return records.select(*declared_values(spec), *VERSION)
 
-    def _report(self) -> None:
-        outcomes = self.deliveries
-        if self.refusals:
-            refused = union_all(self.refusals).withColumn("refusal", F.lit(REFUSED))
+    def not_superseded(self, spec: TableSpec) -> DataFrame:
+        """A table's sound deliveries after which no other sound one of the same file has come."""
+        is_own = (F.col("table_name") == spec.name) & (F.col("outcome") == LOADED)
+        known = union_all([self._load_report.read(), self._deliveries]).where(is_own)
+        newest = known.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+        return join(self._deliveries, newest, DELIVERY, "left_semi")
+
+    def report(self, refusals: Sequence[DataFrame] = ()) -> None:
+        """Record every outcome. This comes last, so a reported delivery is fully loaded."""
+        if self._unsound_tables:
+            logger.warning("skipped unsound deliveries of %s", ", ".join(self._unsound_tables))
+        outcomes = self._deliveries
+        if refusals:
+            refused = union_all(refusals).withColumn("refusal", F.lit(REFUSED))
             outcomes = lookup(outcomes, refused, DELIVERY)
             outcomes = outcomes.withColumn("outcome", F.coalesce("refusal", "outcome"))
-        months = self.found["report_months"]
-        earlier = _without(self.report.read(months), self.deliveries)
-        self.report.replace(union_all([earlier, outcomes]), months)
+        earlier = _without(self._load_report.read(self._report_months), self._deliveries)
+        self._load_report.replace(union_all([earlier, outcomes]), self._report_months)
+
+
+def _upsert_in_order(table: Table, rows: DataFrame, key: list[str], stage: Stage) -> DataFrame:
+    """Merge into the months that accepted rows belong in, and return the refused deliveries."""
+    stored = table.read(table.partitions_of(rows))
+    refused = ambiguous_batches(stored, rows, key, DELIVERY_ORDER, stage)
+    accepted, found = stage.keep_and_measure(_without(rows, refused), months=table.partition_set())
+    months = found["months"]
+    table.replace(merge_in_order(table.read(months), accepted, key, DELIVERY_ORDER), months)
+    return refused
+
+
+def _upsert_latest(table: Table, rows: DataFrame, key: list[str], stage: Stage) -> None:
+    changes = latest(rows, key, VERSION)
+    if not table.partitions():
+        table.replace(changes)
+        return
+    changes, found = stage.keep_and_measure(changes, months=table.partition_set())
+    months = found["months"]
+    table.replace(merge_latest(table.read(months), changes, key, VERSION), months)
+
+
+def _replace_files(table: Table, rows: DataFrame, current: DataFrame, stage: Stage) -> None:
+    """Store the rows of the `current` deliveries. Only a file stored before causes a rewrite."""
+    current, found = stage.keep_and_measure(current, days=F.collect_set("folder_day"))
+    rows = join(rows, current, DELIVERY, "left_semi")
+    same_days = table.scan().where(F.col("folder_day").isin(found["days"]))
+    outdated = table.partitions_of(join(same_days, current, "file_path", "left_semi"))
+    if outdated:
+        touched = {*outdated, *table.partitions_of(rows)}
+        others = join(table.read(touched), current, "file_path", "left_anti")
+        table.replace(others.unionByName(rows), touched)
+    else:
+        table.append(rows)
 
 
 def _without(rows: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table's declared columns."""
-        return self.table(name).scan().select(*self.specs[name].schema.names)
+        return self.table(name).scan().to(self.specs[name].schema)
 
     def load_report(self) -> Table:
         """One row per delivery that a load has seen, with its outcome."""

@@ -119,8 +119,7 @@ class Table:
 
 def _folder_name(layout: Mapping[str, Column]) -> Column:
     values = [F.coalesce(value, F.lit(_NULL_PARTITION)) for value in layout.values()]
-    levels = [F.concat(F.lit(f"{name}="), value) for name, value in zip(layout, values)]
-    return F.concat_ws("/", *levels)
+    return F.concat_ws("/", *[F.concat(F.lit(f"{c}="), value) for c, value in zip(layout, values)])
 
 
 def publish(

@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 
 from daybook.operators.frames import local_frame
 from daybook.operators.joins import unmatched
-from daybook.operators.merge import ambiguous_batches, merge_in_order, merge_latest
+from daybook.operators.merge import ambiguous_batches, latest, merge_in_order, merge_latest
 from daybook.storage import Stage
 from tests.brute_force import merge_one_by_one
 from tests.support import bag
@@ -45,6 +45,7 @@ def test_the_greatest_version_wins_in_any_order_and_however_often(spark):
         rows = [("a", "seed", None), ("b", "seed", None)]
         for batch in batches:
             stored, changes = (local_frame(spark, each, columns) for each in (rows, batch))
+            changes = latest(changes, ["key"], ["version"])
             rows = merge_latest(stored, changes, ["key"], ["version"]).collect()
         return bag(rows)
 

@@ -1,6 +1,7 @@
 """The batch jobs: bookmarks, reruns, failures and repairs."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from daybook.plans.bookmark import Bookmark
 from daybook.plans.database_extract import DatabaseExtract
 from daybook.plans.log_extract import Backfill, LogExtract
 from daybook.sources.landing import Landing
+from daybook.specs import SHOP_TABLES
 from daybook.warehouse.store import Warehouse
 from tests.builders import activity, at, entry, log_entries, source_table
 from tests.support import bag, data_files
@@ -144,10 +146,29 @@ def test_the_daily_run_restarts_without_loading_a_file_twice(spark, landing, tmp
     loaded = data_files(tmp_path)
     run(SECOND)
     assert loaded.items() <= data_files(tmp_path).items()
-    assert data_files(f"{warehouse.root}/transaction_fact_table")
+    assert data_files(f"{warehouse.root}/facts/table=transaction_fact_table")
 
     LogExtract(log_entries(spark, [*ON_TIME, LATE]), landing).repair()
     run(THIRD)
     assert bag(warehouse.read("users"), "users_id") == bag([("old",), ("new",)])
     opened = bag(warehouse.read("transformed_open_product"), "product_id")
     assert opened == bag([("first",), ("second",), ("late",)])
+
+
+def test_the_daily_run_fails_until_a_changed_source_fits_again(spark, landing, tmp_path):
+    database, state = SmallDatabase(spark), f"{tmp_path}/state"
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", {"users": SHOP_TABLES["users"]})
+    places = {"landing": landing, "warehouse": warehouse, "state_folder": state}
+    run = partial(
+        daily_run.run_days, FIRST, FIRST, database=database, log_entries=log_entries(spark, [])
+    )
+    users = database.tables["users"]
+    database.tables["users"] = users.selectExpr("*", "'new' AS nickname")
+    for _ in range(2):
+        with pytest.raises(daily_run.UnsoundExtract, match="2024-06-15/users.csv"):
+            run(**places)
+
+    database.tables["users"] = users
+    DatabaseExtract(database, landing, state).run_day(FIRST)
+    run(**places)
+    assert warehouse.read("users").count() == 1
