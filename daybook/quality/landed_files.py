@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import named, total
@@ -12,6 +12,7 @@ from daybook.functions.times import day_of, day_range, floor_second
 from daybook.operators.cleaning import once_per_id
 from daybook.operators.frames import local_frame, stack_tables, union_all, with_computed
 from daybook.operators.joins import lookup, unmatched
+from daybook.operators.merge import latest
 from daybook.sources.deliveries import (
     DELIVERY,
     checked_records,
@@ -25,6 +26,8 @@ from daybook.storage import materialize
 
 # A day's file is on time until the end of this many days after it.
 GRACE_DAYS = 1
+# A day's volume is unusual if it is more than this many times above or below the median.
+VOLUME_FACTOR = 2
 
 
 def validate(records: DataFrame, specs: Specs = SHOP_TABLES) -> DataFrame:
@@ -81,6 +84,28 @@ def completeness(
     )
 
 
+def daily_volumes(records: DataFrame, specs: Specs = SHOP_TABLES) -> DataFrame:
+    """Each table's records per folder day, beside its median day, as `low`, `usual` or `high`.
+
+    A file that was cut short between two records is still sound, and only its size gives it away.
+    Of a file that came more than once, the last delivery counts.
+    """
+    deliveries = records.groupBy(*DELIVERY).agg(F.count_if(is_data()).alias("records"))
+    files = route(latest(deliveries, ["file_path"], ["arrived_at"]), specs)
+    days = files.dropna(subset="table_name").groupBy("table_name", "folder_day")
+    volume, median = F.col("data_records"), F.col("median_records")
+    verdict = (
+        F.when(volume * VOLUME_FACTOR < median, "low")
+        .when(volume > median * VOLUME_FACTOR, "high")
+        .otherwise("usual")
+    )
+    return (
+        days.agg(F.sum("records").alias("data_records"))
+        .withColumn("median_records", F.median(volume).over(Window.partitionBy("table_name")))
+        .withColumn("verdict", verdict)
+    )
+
+
 def header_drift(records: DataFrame, specs: Specs = SHOP_TABLES) -> DataFrame:
     """The positions at which a routed delivery's header differs from the declared columns.
 

@@ -1,11 +1,15 @@
-"""An audit of the application log."""
+"""Audits of the application log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
+from daybook.functions.times import seconds_between
+from daybook.operators.frames import union_all
 from daybook.sources.logs import (
     EVENT_TABLES,
+    OPEN_CATEGORY,
+    OPEN_PRODUCT,
     SEARCH_PRODUCT,
     SHOP_LOG,
     LogFormat,
@@ -28,3 +32,54 @@ def parse_outcomes(entries: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
     groups = named(revision="resource.revision", outcome=F.coalesce(*failures, F.lit("event")))
     parsed = parse_entries(entries, log)
     return parsed.groupBy("local_day", *groups).agg(F.count("*").alias("entries"))
+
+
+def completeness_by_wait(events: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
+    """The share of events that a day's run sees if it waits so many whole hours after midnight.
+
+    There is one row per wait that gains any event, which shows when to schedule runs and repairs.
+    """
+    overdue = seconds_between(log.utc_day_end(F.col("local_day")), "received_at")
+    wait = F.greatest(F.floor(overdue / 3600) + 1, F.lit(0))
+    gains = (
+        events.dropna(subset="received_at")
+        .groupBy(wait.alias("wait_hours"))
+        .agg(F.count("*").alias("gained_events"))
+    )
+    gained = F.sum("gained_events")
+    share = gained.over(Window.orderBy("wait_hours")) / gained.over(Window.partitionBy())
+    return gains.withColumn("seen_share", share)
+
+
+def unknown_names(
+    events: DataFrame, users: DataFrame, products: DataFrame, impact_categories: DataFrame
+) -> DataFrame:
+    """The users, products and categories that events name but the database does not have.
+
+    Events are loaded without validation, so these are what a join to the entities would lose.
+    """
+    kind = F.when(did(OPEN_PRODUCT), "product").when(did(OPEN_CATEGORY), "category")
+    mentions = F.array(
+        F.struct(*named(kind=F.lit("user"), name="user_id")),
+        F.struct(*named(kind=kind, name="argument")),
+    )
+    known = [
+        rows.select(*named(kind=F.lit(label), name=column, known=F.lit(True)))
+        for label, rows, column in (
+            ("user", users, "id"),
+            ("product", products, "id"),
+            ("category", impact_categories, "name"),
+        )
+    ]
+    return (
+        union_all([events.select("event_time", F.inline(mentions)).dropna(), *known])
+        .groupBy("kind", "name")
+        .agg(
+            F.count("event_time").alias("events"),
+            F.min("event_time").alias("first_seen_at"),
+            F.max("event_time").alias("last_seen_at"),
+            F.some("known").alias("known"),
+        )
+        .where(F.col("known").isNull())
+        .drop("known")
+    )

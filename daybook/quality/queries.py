@@ -44,6 +44,18 @@ def log_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
     return logs.parse_outcomes(Dataset(spark, folder).log_entries())
 
 
+def log_completeness_by_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a day's events a run sees, by the hours that it waits after midnight."""
+    return logs.completeness_by_wait(Dataset(spark, folder).events())
+
+
+def unknown_event_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The users, products and categories that events name but the database does not have."""
+    data = Dataset(spark, folder)
+    tables = data.tables("users", "products", "impact_categories")
+    return logs.unknown_names(data.events(), **tables)
+
+
 def landing_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every routed delivery, checked against its table's declared schema."""
     return landed_files.validate(Dataset(spark, folder).landed_records())
@@ -56,6 +68,11 @@ def landing_completeness(
     return landed_files.completeness(Dataset(spark, folder).landed_records(), first, last)
 
 
+def landing_volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table's landed records per day beside its usual volume, to spot files cut short."""
+    return landed_files.daily_volumes(Dataset(spark, folder).landed_records())
+
+
 def landing_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The header fields that differ from the declared columns."""
     return landed_files.header_drift(Dataset(spark, folder).landed_records())

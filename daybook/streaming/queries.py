@@ -15,8 +15,8 @@ from daybook.storage import new_folder
 from daybook.streaming.arrivals import FileLoader
 from daybook.streaming.runner import catch_up
 from daybook.warehouse.facts import TRANSACTION_FACT, Fact, StoredFact
-from daybook.warehouse.inventory import stored_events
 from daybook.warehouse.store import Warehouse
+from daybook.warehouse.views import stored_events
 
 
 def followed_log_extracts(

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import named
 from daybook.operators.frames import union_all
 from daybook.operators.joins import join, matched
 from daybook.sources.deliveries import sound_rows
@@ -36,9 +35,10 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
         pending.append(_affected_orders(warehouse, changes))
         load_latest(warehouse, checked)
 
-    affected = pending.read()
-    old = matched(stored.all_rows(), affected, "transactions_id", nulls_match=True)
-    delta = publish(difference(old, _fact_of(affected, warehouse)), f"{root}_delta")
+        affected = pending.read()
+        old = matched(stored.all_rows(), affected, "transactions_id", nulls_match=True)
+        delta = publish(difference(old, _fact_of(affected, warehouse, stage)), f"{root}_delta")
+
     stored.replace(apply_difference(stored.all_rows(), delta))
     pending.replace(affected.limit(0))
     return delta
@@ -65,16 +65,11 @@ def _affected_orders(warehouse: Warehouse, changes: Mapping[str, DataFrame]) ->
     )
 
 
-def _fact_of(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _fact_of(orders: DataFrame, warehouse: Warehouse, stage: Stage) -> DataFrame:
+    """The fact rows of some orders. The fact reads orders and lines twice, so both are staged."""
     tables = {name: warehouse.read(name) for name in TRANSACTION_FACT.inputs}
-    tables["transactions"] = matched(
-        tables["transactions"], orders, "transactions_id", nulls_match=True
-    )
-    tables["transaction_items"] = matched(
-        tables["transaction_items"],
-        orders.select(*named(transaction_id="transactions_id")),
-        "transaction_id",
-    )
+    for name, key in (("transactions", "transactions_id"), ("transaction_items", "transaction_id")):
+        tables[name] = stage.keep(matched(tables[name], orders.toDF(key), key, nulls_match=True))
     return TRANSACTION_FACT.rows(tables)
 
 

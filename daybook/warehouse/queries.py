@@ -17,9 +17,10 @@ from daybook.storage import new_folder
 from daybook.warehouse.fact_delta import update_transaction_fact
 from daybook.warehouse.facts import CHALLENGE_FACT, FACTS, TRANSACTION_FACT, Fact, StoredFact
 from daybook.warehouse.history import change_feed, value_history
-from daybook.warehouse.inventory import row_inventory, stored_events
+from daybook.warehouse.inventory import row_inventory
 from daybook.warehouse.loading import load_as_delivered
 from daybook.warehouse.store import Warehouse
+from daybook.warehouse.views import stored_events
 
 
 def fact_transaction(spark: SparkSession, folder: str) -> DataFrame:

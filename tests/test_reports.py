@@ -1,8 +1,12 @@
 """Reports on rows built by hand, for what the comparison with SQL does not reach."""
 
-from daybook.analytics import search
+from daybook.analytics import activity, search
 from daybook.operators.frames import local_frame
-from tests.builders import source_table
+from daybook.sources.deliveries import checked_records
+from daybook.warehouse.loading import load_latest
+from daybook.warehouse.store import Warehouse
+from daybook.warehouse.views import current_rows, stored_events
+from tests.builders import at, landed, source_table
 from tests.support import bag
 
 
@@ -16,3 +20,27 @@ def test_every_single_edit_of_a_long_word_is_found(spark):
     fixes = search.spelling_fixes(searches, source_table(spark, "products", [{"name": word}]))
     expected = [(typo, word) for typo in typos] + [(text, None) for text in too_far]
     assert bag(fixes, "word", "suggestion") == bag(expected)
+
+
+def test_reports_run_on_the_warehouse(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    outdated = {"id": "t", "user_id": "u", "created_at": at("2024-08-26 10:01")}
+    warehouse.seed({"transactions": source_table(spark, "transactions", [outdated])})
+    records = landed(
+        spark,
+        ("2024-08-26/transactions.csv", 0, ["t,2024-08-26 10:20:00,,,,u,,,,,,"]),
+        ("2024-08-26/transformed_open_product.csv", 0, ["2024-08-26 10:05:00,u,p"]),
+        ("2024-08-26/transformed_search_product.csv", 0, ["2024-08-26 10:00:00,u,bag"]),
+    )
+    load_latest(warehouse, checked_records(records))
+    visits = activity.visits(stored_events(warehouse), current_rows(warehouse, "transactions"))
+    assert bag(visits) == bag([("u", at("2024-08-26 10:00"), at("2024-08-26 10:05"), 0, 1, 1, 1)])
+
+
+def test_very_long_names_and_keywords_are_matched_whole(spark):
+    words = [f"w{number}" for number in range(8000)]
+    products = [{"name": " ".join(words), "stock": 1}, {"name": " ".join(words[:-1]), "stock": 0}]
+    keywords = [" ".join(reversed(words)), " ".join([*words, "absent"]), "w1 w0"]
+    searches = local_frame(spark, [[keyword] for keyword in keywords], "argument string")
+    coverage = search.catalog_coverage(searches, source_table(spark, "products", products))
+    assert bag(coverage) == bag(zip(keywords, [1, 1, 1], [1, 0, 2], [1, 0, 1]))
