@@ -21,7 +21,8 @@ logger = logging.getLogger(__name__)
 
 _CATEGORY_SLOTS = 256
 _REGULARIZATION = 0.01
-_CLUSTERING_STARTS = 4
+# A random start tends to be worse, but unlike the others it always begins with every cluster.
+_CLUSTERING_STARTS = ("k-means||", "k-means||", "k-means||", "random")
 # Probabilities are compared to this many steps when the area under the ROC curve is measured.
 _ROC_STEPS = 10_000
 
@@ -104,10 +105,13 @@ def cluster(points: DataFrame, clusters: int) -> DataFrame:
             return materialize(distinct.select("point", own.alias("cluster")))
         vectors = distinct.withColumn("features", array_to_vector("point"))
 
-        def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-            kmeans = KMeans(k=clusters, seed=seed, maxIter=100, weightCol="weight")
-            model = kmeans.setPredictionCol("cluster").fit(vectors)
-            return (model.summary.clusterSizes.count(0), model.summary.trainingCost), model
+        def fit(seed: int) -> KMeansModel:
+            kmeans = KMeans(k=clusters, weightCol="weight", predictionCol="cluster")
+            kmeans.setParams(seed=seed, initMode=_CLUSTERING_STARTS[seed], maxIter=100, tol=0.005)
+            return kmeans.fit(vectors)
 
-        _, best = min(run_concurrently(spark, fit, range(_CLUSTERING_STARTS)), key=lambda f: f[0])
+        def flaws(model: KMeansModel) -> tuple[int, float]:
+            return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+        best = min(run_concurrently(spark, fit, range(len(_CLUSTERING_STARTS))), key=flaws)
         return materialize(best.transform(vectors).select("point", "cluster"))

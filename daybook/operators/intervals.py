@@ -87,9 +87,10 @@ def trailing_events(
     point = [*keys, "_slot", "_at"]
     ticks = events.select(*keys, *named(_slot=slot_of(time, span), _at=time, _event=time))
     seconds = (
-        union_all([ticks, edges.select(*point)])
+        union_all([ticks, edges.select(*point, "_tail")])
+        .dropna(subset=point)
         .groupBy(*point)
-        .agg(F.count("_event").alias("_count"), F.min("_event").alias("_event"))
+        .agg(*named(_count=F.count("_event"), _event=F.min("_event"), _edges=F.count("_tail")))
     )
 
     def running(order: Column) -> Column:
@@ -97,9 +98,9 @@ def trailing_events(
         aggregates = {"count": F.sum("_count"), "first": F.min("_event"), "last": F.max("_event")}
         return F.struct(*[value.over(window).alias(name) for name, value in aggregates.items()])
 
-    scanned = seconds.select(
-        *point, *named(_until=running(F.asc("_at")), _since=running(F.desc("_at")))
-    )
+    scanned = seconds.withColumns(
+        {"_until": running(F.asc("_at")), "_since": running(F.desc("_at"))}
+    ).where("_edges > 0 AND _until.count + _since.count > 0")
     half = F.when(F.col("_tail"), F.col("_since")).otherwise(F.col("_until"))
     return (
         lookup(edges, scanned, point)

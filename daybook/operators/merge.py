@@ -70,27 +70,42 @@ def ambiguous_batches(
     if not found["keys"]:
         return changes.select(*batch).limit(0)
 
-    # A repeated key has one row per batch that holds it, and one without a batch if it is stored.
-    appearances = matched(union_all([stored.select(*key), copies]), repeats, key).distinct()
-    appearances = stage.keep(appearances)
-    own, of_key = F.col("_batch"), Window.partitionBy(*key)
-    refused = repeats.select("_batch").limit(0)
-    while True:
+    appearances = matched(union_all([stored.select(*key), copies]), repeats, key)
+    appearances = stage.keep(appearances.distinct())
+
+    def revise(refused: DataFrame) -> tuple[DataFrame, dict]:
         verdicts, found = stage.keep_and_measure(
-            lookup(appearances, refused.withColumn("_was_refused", F.lit(True)), "_batch")
-            .fillna({"_was_refused": False})
-            .withColumn("_stored", F.some(own.isNull()).over(of_key))
-            .withColumn("_inserted", F.min(F.when(~F.col("_was_refused"), own)).over(of_key) < own)
-            .where("count > 1")
-            .groupBy("_batch", "_was_refused")
-            .agg(
-                F.some("_stored").alias("_certain"),
-                (F.count_if(F.col("_stored") | F.col("_inserted")) > 0).alias("_refused"),
-            ),
-            doubtful=F.count_if(F.col("_refused") & ~F.col("_certain")),
+            _verdicts(appearances, key, refused),
+            doubtful=F.count_if(F.col("_refused") & ~F.col("_repeats_stored_key")),
             revised=F.count_if(F.col("_refused") != F.col("_was_refused")),
-            assumed=F.count_if("_was_refused"),
         )
-        refused = verdicts.where("_refused").select("_batch")
-        if not found["revised"] or not (found["doubtful"] or found["assumed"]):
-            return refused.select("_batch.*")
+        return verdicts.where("_refused").select("_batch"), found
+
+    refused, found = revise(repeats.select("_batch").limit(0))
+    unsettled = found["doubtful"]
+    while unsettled:
+        refused, found = revise(refused)
+        unsettled = found["revised"]
+    return refused.select("_batch.*")
+
+
+def _verdicts(appearances: DataFrame, key: Sequence[str], refused: DataFrame) -> DataFrame:
+    """Whether each batch that repeats a key is refused, if the `refused` ones insert nothing.
+
+    `appearances` has one row per key and batch that holds it, and one without a batch if the key is
+    stored. So the window over a key is bounded by the number of batches.
+    """
+    own, of_key = F.col("_batch"), Window.partitionBy(*key)
+    first_applied = F.min(F.when(~F.col("_was_refused"), own)).over(of_key)
+    return (
+        lookup(appearances, refused.withColumn("_was_refused", F.lit(True)), "_batch")
+        .fillna({"_was_refused": False})
+        .withColumn("_stored", F.some(own.isNull()).over(of_key))
+        .withColumn("_exists", F.col("_stored") | (first_applied < own))
+        .where("count > 1")
+        .groupBy("_batch", "_was_refused")
+        .agg(
+            F.some("_stored").alias("_repeats_stored_key"),
+            (F.count_if("_exists") > 0).alias("_refused"),
+        )
+    )

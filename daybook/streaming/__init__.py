@@ -2,6 +2,6 @@
 
 No job may drop late data, so none can use a watermark, and without one Spark's state store would
 grow for ever. The jobs keep their state in partitioned tables instead. A micro-batch reads and
-rewrites only the partitions that it touches, and applying it twice equals applying it once, which
-together with the checkpoint makes a stop at any point harmless.
+rewrites only the partitions that it touches. Applying it twice equals applying it once, so a job
+that stopped or failed is simply restarted from its checkpoint.
 """

@@ -26,6 +26,8 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
     spark, root = warehouse.spark, f"{warehouse.root}/{TRANSACTION_FACT.spec.name}"
     stored = StoredFact(warehouse, TRANSACTION_FACT)
     pending = Table(spark, f"{root}_pending", "transactions_id string")
+    if not stored.exists():
+        stored.rebuild()
 
     with Stage.temporary(spark) as stage:
         checked = stage.keep(checked.drop("csv_record"), ["table_name"])

@@ -16,7 +16,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def local_session(shared_folder: Path) -> SparkSession:
-    """Its time zone has daylight saving, which exposes any use of the zone on wall-clock times."""
+    """A session that rejects cross joins, in a zone whose daylight saving exposes any use of it."""
     spark = start_session(
         "daybook-tests",
         {
@@ -24,6 +24,7 @@ def local_session(shared_folder: Path) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={shared_folder}",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.maxMetadataStringLength": "10000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(shared_folder),
