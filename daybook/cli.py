@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or `spark-submit` to call."""
 
 import argparse
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -10,16 +11,18 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from daybook.catalog import all_queries
+from daybook.functions.times import day_range
 from daybook.plans.csv_cleaning import clean_folder
 from daybook.plans.daily_run import run_days
 from daybook.plans.database_extract import DatabaseExtract, TableSource
 from daybook.plans.log_extract import LogExtract
+from daybook.quality.landed_files import header_drift, validate
 from daybook.session import start_session
 from daybook.sources.database import Database
 from daybook.sources.dataset import Dataset
 from daybook.sources.landing import Landing
 from daybook.sources.logs import ENTRY_SCHEMA, read_json_export
-from daybook.specs import SHOP_TABLES, load_specs
+from daybook.specs import SHOP_TABLES, Specs, load_specs
 from daybook.streaming.activity import EventTables, HourlyActivity
 from daybook.streaming.arrivals import FileLoader
 from daybook.streaming.runner import follow
@@ -103,6 +106,17 @@ def clean(options: Options) -> None:
     clean_folder(start_session("daybook-clean"), options.folder)
 
 
+def audit(options: Options) -> None:
+    """Show the files of some days that are unsound or whose header differs from their table's."""
+    landing = Landing(start_session("daybook-audit"), options.landing)
+    days = [str(day) for day in day_range(*_days(options))]
+    records = landing.raw_records(landing.deliveries(days))
+    unsound = validate(records, _specs(options)).where("NOT sound")
+    for findings in (unsound, header_drift(records, _specs(options))):
+        for finding in findings.collect():
+            print(json.dumps(finding.asDict(), default=str))
+
+
 def load(options: Options) -> None:
     """Load the files of some days that are not loaded yet."""
     spark = start_session("daybook-load")
@@ -155,6 +169,7 @@ _COMMANDS: dict[Callable[[Options], None], str] = {
     extract_log: "--first --last --log --landing",
     repair_log: "--log --landing --received-since",
     clean: "folder",
+    audit: "--first --last --landing --specs",
     load: "--first --last --landing --warehouse --specs --as-delivered",
     facts: "--warehouse --specs --strict",
     follow_files: "--landing --warehouse --specs --state --every",
@@ -203,5 +218,8 @@ def _log_extract(spark: SparkSession, options: Options) -> LogExtract:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    specs = load_specs(options.specs) if options.specs else SHOP_TABLES
-    return Warehouse(spark, options.warehouse, specs)
+    return Warehouse(spark, options.warehouse, _specs(options))
+
+
+def _specs(options: Options) -> Specs:
+    return load_specs(options.specs) if options.specs else SHOP_TABLES

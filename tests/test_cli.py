@@ -50,3 +50,14 @@ def test_a_json_export_reaches_the_warehouse_through_extract_and_stream(spark, t
     for folder in ("warehouse", "warehouse/live_events"):
         searches = spark.read.parquet(f"{tmp_path}/{folder}/transformed_search_product")
         assert bag(searches, "keyword") == {("bag",): 1}
+
+
+def test_an_audit_names_bad_records_and_drifted_headers(spark, tmp_path, capsys):
+    (tmp_path / "2024-06-15").mkdir()
+    # Two columns are swapped and the last record is corrupted, on purpose.
+    text = 'timestamp,keyword,user_id\n,"two\nlines",u\n,mid"quote,u\n'
+    (tmp_path / "2024-06-15/transformed_search_product.csv").write_text(text)
+    main(["audit", "--first=2024-06-15", f"--landing={tmp_path}"])
+    unsound, *drifts = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (unsound["data_records"], unsound["first_bad_record_no"]) == (2, 3)
+    assert [drift["drift"] for drift in drifts] == ["moved", "moved"]

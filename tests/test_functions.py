@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions import fields, text, times
 from daybook.operators.frames import local_frame
 from tests.builders import at
-from tests.support import settings
+from tests.support import session_settings
 
 
 def evaluate(spark, function, values, kind="string") -> dict:
@@ -18,7 +18,7 @@ def evaluate(spark, function, values, kind="string") -> dict:
 def test_wall_clock_functions_ignore_the_session_time_zone(spark, zone):
     skipped_in_new_york = times.wall_clock(at("2024-03-10 02:30:15.999999"))
     functions = [times.floor_second, times.ceil_second, times.floor_hour, times.week_of]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         row = spark.range(1).select(
             *[function(skipped_in_new_york) for function in functions],
             times.month_of(times.wall_clock(at("2024-03-31 23:59:59.999999"))),
@@ -66,7 +66,7 @@ def test_only_real_utc_text_is_readable(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_time_text_that_does_not_parse_fails(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, times.parse_time, [None]) == {None: None}
         with pytest.raises(Exception, match="not an ISO 8601 time: soon"):
             evaluate(spark, times.parse_time, ["soon"])

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.frames import local_frame
 from daybook.operators.joins import expand, join, lookup, matched, unmatched
-from tests.support import bag, executed_plan, settings
+from tests.support import bag, executed_plan, session_settings
 
 SHUFFLED_AND_EASILY_SKEWED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,6 +44,6 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, hot_side):
     rows = spark.range(0, 30_000, 1, 8).select(key, F.md5(F.col("id").cast("string")).alias("text"))
     per_key = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
     joined = lookup(rows, per_key, "key") if hot_side == "left" else expand(per_key, rows, "key")
-    with settings(spark, SHUFFLED_AND_EASILY_SKEWED):
+    with session_settings(spark, SHUFFLED_AND_EASILY_SKEWED):
         plan = executed_plan(joined.groupBy("key").agg(F.max("text"), F.sum("count")))
     assert "skew=true" in plan

@@ -1,4 +1,5 @@
 import csv
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from daybook.sources.landing import Landing
 from daybook.sources.quarantine import read_with_quarantine
 from daybook.sources.type_inference import with_inferred_types
 from tests.builders import at, landed
-from tests.support import bag, data_files
+from tests.support import bag, data_files, session_settings
 
 DAYS = [date(2024, 6, day) for day in (15, 16, 17)]
 
@@ -124,3 +125,30 @@ def test_files_in_the_folder_become_checked_deliveries(spark, tmp_path):
         ]
     )
     assert landing.records(landing.deliveries(["2024-06-16"])).isEmpty()
+
+
+@pytest.mark.parametrize("split_bytes", ["64", "128m"])
+def test_raw_records_are_the_same_however_files_are_split(spark, tmp_path, split_bytes):
+    records = ["a,b", *[f'{n},"one\n\n""two""\r\nthree",x,"y\nz"' for n in range(20)], 'c,"d"']
+    # The first data record of the last file is corrupted on purpose.
+    files = {
+        "2024-06-15/unix +.csv": "\n".join(records),
+        "2024-06-15/windows.csv": "\r\n".join(records) + "\r\n\r\n",
+        "2024-06-15/parts.csv/part-0.csv": "\n".join(records[:9]) + "\n",
+        "2024-06-15/parts.csv/part-1.csv": "\n".join(records[:1] + records[9:]) + "\n",
+        "2024-06-15/old/open.csv": 'a,b\n1,"cut\n2,fine\n',
+    }
+    for path, text in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(text.encode())
+    landing = Landing(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        raw = landing.raw_records(landing.deliveries(["2024-06-15"]))
+
+    found = defaultdict(list)
+    for row in raw.sort("record_no").collect():
+        found[row.file_path.removeprefix("2024-06-15/")].append(row.csv_record)
+    assert found.pop("old/open.csv") == ["a,b", '1,"cut', "2,fine"]
+    assert found == dict.fromkeys(["unix +.csv", "windows.csv", "parts.csv"], records)
+    assert bag(raw.where("record_no = 0"), "csv_record") == {("a,b",): 4}
+    assert landing.raw_records(landing.deliveries(["2024-06-16"])).isEmpty()
