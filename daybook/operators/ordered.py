@@ -31,7 +31,8 @@ def accumulate(
 
     `chunk` cuts a key's rows into stretches and must not decrease along `order`. Each stretch is
     scanned by its own window, which starts with one extra row that carries the aggregate of all
-    earlier stretches. The only window over a whole key sees one row per stretch.
+    earlier stretches. The only window over a whole key sees one row per stretch. `rows` are read
+    twice, so materialize them first if they are costly.
 
     Unless `inclusive`, a row gets the aggregate of the rows before it, and the first gets null.
     """

@@ -242,7 +242,10 @@ class StoredFact:
         return self._store.read([self._published, self._set_aside])
 
     def replace(self, rows: DataFrame) -> None:
-        """Publish the complete rows and set the others aside. A failure keeps the old table."""
+        """Check each row's required values, and publish it or set it aside accordingly.
+
+        A failure keeps the previous table.
+        """
         self._store.replace(rows, [self._published, self._set_aside], rebalance=False)
 
     def replace_if_complete(self, rows: DataFrame) -> DataFrame:
