@@ -126,7 +126,8 @@ def product_moves(product_opens: DataFrame) -> DataFrame:
     """A `source` and `target` for each time that a user went on to another product in one visit."""
     order = ["event_time", "entry_id"]
     opens = product_opens.dropna(subset="argument").select("user_id", *order, "argument").distinct()
-    steps = with_previous(materialize(opens), ["user_id"], order, slot_of("event_time", SESSION_GAP))
+    chunk = slot_of("event_time", SESSION_GAP)
+    steps = with_previous(materialize(opens), ["user_id"], order, chunk)
     same_visit = F.col("event_time") <= F.col("previous.event_time") + SESSION_GAP
     moves = steps.where(same_visit).select(*named(source="previous.argument", target="argument"))
     return moves.where(F.col("source") != F.col("target"))

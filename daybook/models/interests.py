@@ -7,7 +7,7 @@ lies in the direction of its words, so rare phrasings land beside common ones.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
@@ -40,13 +40,11 @@ def find_interests(searches: DataFrame, topics: int = 12) -> Outcome:
     with Stage.temporary(searches.sparkSession) as stage:
         edges = stage.keep(usage.select("user_id", spelled.alias("word")).distinct())
         coordinates = _word_coordinates(edges, topics, stage)
-        axes = coordinates.drop("word").columns
-        length = f"greatest(sqrt({' + '.join(f'pow(sum({axis}), 2)' for axis in axes)}), 1e-300)"
-        direction = ", ".join(f"sum({axis}) / {length}" for axis in axes)
+        sums = F.array(*map(F.sum, coordinates.drop("word").columns))
         located = stage.keep(
             join(keywords.withColumn("word", spelled), coordinates, "word")
             .groupBy(*keywords.columns)
-            .agg(F.expr(f"array({direction})").alias("point"))
+            .agg(_unit_length(sums).alias("point"))
         )
         labels = cluster(located.withColumn("weight", F.col("searchers")), topics)
         members = materialize(join(located, labels.toDF("point", "topic"), "point").drop("point"))
@@ -101,6 +99,13 @@ def _leading_directions(vectors: DataFrame, axes: list[str], count: int) -> Data
     return vectors.selectExpr("word", *coordinates).toDF("word", *axes[:count])
 
 
+def _unit_length(vector: Column) -> Column:
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda x: F.zeroifnull(F.try_divide(x, F.sqrt(squares))))
+
+    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, scaled)
+
+
 def _labels(members: DataFrame) -> DataFrame:
     leading = top_per_group(members, ["topic"], [F.desc("searchers"), "keyword"], LABEL_KEYWORDS)
     in_order = F.sort_array(F.collect_list(F.struct("place", "keyword")))["keyword"]
