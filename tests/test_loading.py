@@ -95,8 +95,9 @@ def test_upserts_equal_one_merge_per_delivery(spark, awkward_folder, query, tabl
     assert bag(stored) == bag(table_after_deliveries(awkward_folder, spec))
 
 
-def test_loading_all_entities_equals_one_merge_per_delivery(spark, data_root):
-    folder = str(data_root / "sf0.01")
+@pytest.mark.parametrize("exports", ["sample", "awkward"])
+def test_all_entities_equal_one_merge_per_delivery(spark, data_root, awkward_folder, exports):
+    folder = awkward_folder if exports == "awkward" else str(data_root / "sf0.01")
     assert bag(queries.load_entity_files(spark, folder)) == bag(
         (table, *row[:4], sum(value not in (None, "") for value in row))
         for table in tables_loaded_by(LoadMode.UPSERT)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from daybook.functions.times import before
+from daybook.models import queries
 from daybook.models.categories import suggest_categories
 from daybook.models.demand import forecast_units
 from daybook.models.interests import find_interests
@@ -22,7 +23,7 @@ from daybook.sources.dataset import Dataset
 from daybook.sql_checks import statement
 from tests.brute_force import area_under_roc
 from tests.builders import at, source_table
-from tests.support import assert_same_rows, bag, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, bag, run_sql
 
 ORDERS = ("transactions", "transaction_items")
 CATEGORIES = ("product_impact_categories", "impact_categories")
@@ -52,21 +53,31 @@ def assert_same_predictions(partial, full) -> None:
     assert early and early == pytest.approx({key: late[key] for key in early}, abs=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("query", "known_columns", "is_valid"),
+    [
+        (queries.challenge_completion_model, "proof_outcomes", lambda share: 0 <= share <= 1),
+        (queries.repeat_purchase_model, "repeat_outcomes", lambda share: 0 <= share <= 1),
+        (queries.user_segments, "activity_counts", lambda segment: segment in range(4)),
+        (queries.category_demand_forecast, "actual_units", lambda units: 0 <= units < np.inf),
+        (queries.product_category_suggestion, "products_to_classify", bool),
+    ],
+)
+def test_every_odd_case_gets_a_prediction(spark, awkward_folder, query, known_columns, is_valid):
+    result = query(spark, awkward_folder)
+    predictions = [row[-1] for row in result.collect()]
+    assert predictions and all(map(is_valid, predictions))
+    assert_matches_sql(result.drop(result.columns[-1]), awkward_folder, statement(known_columns))
+
+
 def test_challenge_completion(sample):
     steps = ("challenge_logs", "challenge_confirmations")
     tables = sample.tables(*steps, "challenges", "users")
     days = {"first": date(2024, 7, 22), "last": date(2024, 8, 18)}
     outcome = challenge_completion(**tables, **days)
     assert_good_probabilities(outcome, least_auc=0.62)
-    _, truth = run_sql(
-        sample.folder,
-        f"""SELECT DISTINCT id, coalesce(wait_seconds <= 7 * 86400, false)
-        FROM ({statement("challenge_time_to_confirm")})
-        JOIN db_challenge_logs ON id = challenge_logs_id
-        WHERE (user_id || challenge_id) IS NOT NULL
-            AND created_at::DATE BETWEEN DATE '2024-07-22' AND DATE '2024-08-18'""",
-    )
-    assert bag(outcome.predictions, "challenge_logs_id", "confirmed") == bag(truth)
+    outcomes = outcome.predictions.drop("probability")
+    assert_matches_sql(outcomes, sample.folder, statement("proof_outcomes"))
     first_day_only = as_of(tables, date(2024, 7, 23), *steps)
     assert_same_predictions(challenge_completion(**first_day_only, **days), outcome)
 
@@ -75,13 +86,8 @@ def test_repeat_purchase(sample):
     tables = sample.tables("transactions", "challenge_logs", "users")
     outcome = repeat_purchase(**tables, today=HOLDOUT_START)
     assert_good_probabilities(outcome, least_auc=0.72)
-    _, truth = run_sql(
-        sample.folder,
-        """SELECT user_id, bool_or(created_at::DATE BETWEEN DATE '2024-07-29' AND DATE '2024-08-25')
-        FROM db_transactions WHERE user_id IS NOT NULL
-        GROUP BY ALL HAVING min(created_at) < TIMESTAMP '2024-07-29'""",
-    )
-    assert bag(outcome.predictions, "user_id", "ordered_again") == bag(truth)
+    outcomes = outcome.predictions.drop("probability")
+    assert_matches_sql(outcomes, sample.folder, statement("repeat_outcomes"))
     past = as_of(tables, HOLDOUT_START, "transactions", "challenge_logs")
     assert_same_predictions(repeat_purchase(**past, today=HOLDOUT_START), outcome)
 
