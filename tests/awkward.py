@@ -37,6 +37,8 @@ PARENTS = {
 # The first is a time that New York skips; the others lie on or whole periods from default days.
 MOMENTS = ["03-10 02:30", "03-01", "03-29", "04-26", "06-15", "06-16", "06-17", "06-19", "06-22"]
 MOMENTS += ["06-26", "07-01", "07-22", "07-29", "08-12", "08-23", "08-24", "08-25", "08-26"]
+# Some products are this old, so that there are examples to learn categories from.
+LAUNCH = datetime(2024, 1, 1)
 SECONDS = [0, 0, 0, 1e-6, -1e-6, 0.5, 1, 1800, 1800.000001, 1801, 3600, 3601, 5400, 43200]
 TEXTS = ["", "NA", " padded ", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", "🌱", "0"]
 NAMES = ["Steel bottle", "steel  STRAW", "Café mug", "bottle, steel [xl]", "竹の箸 set", "straws", ""]
@@ -65,6 +67,8 @@ class Awkward:
 
     def write(self, folder: Path) -> Path:
         self.stored = {table: self._rows(table, count) for table, count in ROWS.items()}
+        for product in self.stored["products"][-4:]:
+            product[1] = LAUNCH
         for table, rows in self.stored.items():
             _, *others = SHOP_TABLES[table].columns.items()
             schema = pa.schema([("id", pa.string()), *[(n, ARROW_TYPES[k]) for n, k in others]])

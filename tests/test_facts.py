@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import wall_clock
 from daybook.sources.deliveries import checked_records
+from daybook.storage import materialize
 from daybook.warehouse import fact_delta
 from daybook.warehouse.facts import (
     ACCEPTED,
@@ -124,4 +125,5 @@ def test_many_answers_and_proofs_of_one_attempt_are_not_paired(spark):
         F.lit(ACCEPTED).alias("status"),
         (wall_clock(PROVEN) + F.make_dt_interval(secs="id")).alias("created_at"),
     )
+    steps = materialize(steps)
     assert attempt_states(steps, steps).count() == 100_000
