@@ -28,8 +28,8 @@ class _Decoder:
 
     def __init__(self, model: PieceModel):
         self.surfaces = pa.array([self._surface(piece) for piece in model.pieces], pa.binary())
-        self.kinds = np.array([piece.kind for piece in model.pieces])
-        self.unknown = int(np.argmax(self.kinds == UNKNOWN))
+        self.pieces = model.pieces
+        self.unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
         self.dummy_prefix, self.squeeze_spaces = model.dummy_prefix, model.squeeze_spaces
 
     @staticmethod
@@ -41,19 +41,20 @@ class _Decoder:
 
     def texts(self, lists: pa.ListArray) -> pa.Array:
         ids, offsets = Lists.from_arrow(lists)
-        ids = np.where((ids >= 0) & (ids < len(self.kinds)), ids, self.unknown).astype(np.int32)
+        ids = np.where((ids >= 0) & (ids < len(self.pieces)), ids, self.unknown).astype(np.int32)
         joined = pc.binary_join(Lists(self.surfaces.take(ids), offsets).to_arrow(), b"")
-        each_kinds = Lists(self.kinds[ids], offsets).each()
-        texts = list(map(self._text, joined.to_pylist(), each_kinds))
+        texts = list(map(self._text, joined.to_pylist(), Lists(ids, offsets).each()))
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    def _text(self, surface: bytes, kinds: np.ndarray) -> str:
-        text = surface.decode(errors="replace")
-        if next((kind for kind in kinds if kind != CONTROL), None) != NORMAL:
-            return text
-        if self.squeeze_spaces:
-            return text.lstrip(" ")
-        return text.removeprefix(" ") if self.dummy_prefix else text
+    def _text(self, surface: bytes, ids: np.ndarray) -> str:
+        """Without the spaces that the normaliser would have put before the text."""
+        added = 0
+        for piece in (self.pieces[each] for each in ids if self.pieces[each].kind != CONTROL):
+            if self.dummy_prefix or self.squeeze_spaces:
+                added += piece.kind == NORMAL and piece.text.startswith(SPACE_MARK)
+            if piece.text != SPACE_MARK or not self.squeeze_spaces:
+                break
+        return surface[added:].decode(errors="replace")
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, *, text: str = "text") -> DataFrame:
