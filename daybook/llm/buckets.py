@@ -9,17 +9,20 @@
 5. A tile returns one row per linked item: its number of links and one edge of a spanning forest.
 
 Counting links exactly takes time in the square of the number of different items at one anchor.
-That time is spread over tiles, whose memory and output are bounded by the block size.
+That time is spread over tiles, whose memory and output are bounded by the block size. If only the
+groups are wanted, pairs that are known to be in one group are skipped: every block first meets just
+one other, and then only the items that this leaves outside the anchor's main group meet the rest.
+A crowd of near copies then takes linear time.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import named
+from daybook.functions.columns import ColumnOrName, as_column, named, total
 from daybook.llm.arrays import Lists, overlaps
 from daybook.llm.components import least_connected
 from daybook.llm.ids import one_per_id
@@ -31,7 +34,9 @@ from daybook.storage import Stage, materialize
 Similar = Callable[[pa.ChunkedArray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def linked_groups(items: DataFrame, similar: Similar, block_items: int) -> DataFrame:
+def linked_groups(
+    items: DataFrame, similar: Similar, block_items: int, count_links: bool = True
+) -> DataFrame:
     """One row per `id` with `n_links`, `component_id` (the least id it reaches) and `kept`.
 
     The columns of `items` are:
@@ -41,7 +46,8 @@ def linked_groups(items: DataFrame, similar: Similar, block_items: int) -> DataF
     * `buckets`, the keys under which the item is filed, and `probes`, where else it looks;
     * `load`, the share of a block's memory that the item takes.
 
-    A block holds about `block_items` items at most, and about a load of 1.
+    A block holds about `block_items` items at most, and about a load of 1. Without `count_links`,
+    the groups are the same but `n_links` is left out.
     """
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -53,19 +59,27 @@ def linked_groups(items: DataFrame, similar: Similar, block_items: int) -> DataF
     with Stage.temporary(items.sparkSession) as stage:
         sketches = stage.keep(one_per_id(sketches, "id", "version").drop("version"))
         originals = stage.keep(_originals(sketches))
-        visitors = stage.keep(_visitors(originals))
-        found = stage.keep(
-            _tiles(visitors, contents, block_items)
-            .groupBy("anchor", "left_block", "right_block")
-            .applyInArrow(verify, "id long, links long, root long")
-        )
-        edges = found.select(*named(source="id", target="root"))
-        groups = _groups(originals, found, least_connected(edges, stage))
+        visits = _visits(stage.keep(_visitors(originals)), block_items)
+
+        def compare(assigned: DataFrame) -> DataFrame:
+            tiles = _tiles(assigned, contents).groupBy("anchor", "left_block", "right_block")
+            return stage.keep(tiles.applyInArrow(verify, "source long, target long, links long"))
+
+        meets_all = F.lit(count_links) | (F.col("block") == 0)
+        meets = F.when(meets_all, _up_to("blocks")).otherwise(F.array(F.lit(0), "block"))
+        found = compare(visits.withColumn("meets", meets))
+        components = least_connected(found, stage)
+        if not count_links and not (unfinished := visits.where("blocks > 2")).isEmpty():
+            more = compare(_outsiders_against_all(unfinished, components, stage))
+            found, stars = found.union(more), components.toDF("source", "target")
+            components = least_connected(union_all([stars, more]), stage)
+
+        groups = _groups(originals, found, components)
         component = F.coalesce("component", "id")
         return materialize(
             lookup(sketches.select("id", "fingerprint"), groups, "fingerprint").select(
                 "id",
-                F.zeroifnull("links").alias("n_links"),
+                *(named(n_links=F.zeroifnull("links")) if count_links else []),
                 *named(component_id=component, kept=component == F.col("id")),
             )
         )
@@ -98,31 +112,61 @@ def _visitors(originals: DataFrame) -> DataFrame:
     return anchors.join(originals.select("id", "copies", "load"), "id")
 
 
-def _tiles(visitors: DataFrame, contents: DataFrame, block_items: int) -> DataFrame:
-    """Each visitor with its content, once for every tile that its block is part of."""
-    visit = F.posexplode("anchors").alias("place", "anchor")
-    load = F.greatest("load", F.lit(1 / block_items))
-    crowded = (
-        visitors.select("load", visit)
-        .groupBy("anchor")
-        .agg(F.ceil(F.sum(load.cast("decimal(18, 9)"))).cast("long").alias("blocks"))
-        .where("blocks > 1")
+def _visits(visitors: DataFrame, block_items: int) -> DataFrame:
+    """Each visitor at each `anchor`, with its `earlier` ones, and in which `block` of `blocks`."""
+    visits = visitors.select(
+        *("id", "copies", "anchors"),
+        F.greatest("load", F.lit(1 / block_items)).cast("decimal(18, 9)").alias("load"),
+        F.posexplode("anchors").alias("place", "anchor"),
     )
-    visits = visitors.select("id", "copies", "anchors", visit)
+    crowded = visits.groupBy("anchor").agg(_blocks_for(F.lit(True)).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
-    visits = lookup(visits, crowded, "anchor").select(
-        "id",
-        "copies",
-        "anchor",
+    return lookup(visits, crowded.where("blocks > 1"), "anchor").select(
+        *("id", "copies", "load", "anchor"),
         F.slice("anchors", 1, F.col("place")).alias("earlier"),
-        *named(blocks=blocks, block=F.pmod(F.xxhash64("id"), blocks)),
+        *named(blocks=blocks, block=_one_of(blocks)),
+    )
+
+
+def _outsiders_against_all(visits: DataFrame, components: DataFrame, stage: Stage) -> DataFrame:
+    """New blocks, in which those of an anchor's largest component do not meet each other."""
+    visits = stage.keep(lookup(visits, components.withColumnRenamed("node", "id"), "id"))
+    sizes = visits.dropna(subset=["component"]).groupBy("anchor", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"]
+    visits = lookup(visits, sizes.groupBy("anchor").agg(largest.alias("largest")), "anchor")
+
+    inside = (F.col("component") == F.col("largest")).eqNullSafe(True)
+    blocks = visits.groupBy("anchor").agg(*named(outer=_blocks_for(~inside), inner=_blocks_for(inside)))
+    outer, inner = F.col("outer"), F.col("inner")
+    return join(visits, blocks.where(outer > 0), "anchor").withColumns(
+        {
+            "block": F.when(inside, outer + _one_of(inner)).otherwise(_one_of(outer)),
+            "meets": _up_to(F.when(inside, outer).otherwise(outer + inner)),
+        }
     )
+
+
+def _blocks_for(visitors: Column) -> Column:
+    return F.ceil(total("load", visitors)).cast("long")
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def _up_to(blocks: ColumnOrName) -> Column:
+    return F.sequence(F.lit(0), as_column(blocks) - 1)
+
+
+def _tiles(visits: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each visitor with its content, once for every block that its own `meets`."""
     return (
         visits.join(contents, "id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("left_block", F.least("block", "other"))
-        .withColumn("right_block", F.greatest("block", "other"))
-        .drop("blocks", "other")
+        .withColumn("other", F.explode("meets"))
+        .select(
+            *("anchor", "id", "copies", "earlier", "block", "content"),
+            *named(left_block=F.least("block", "other"), right_block=F.greatest("block", "other")),
+        )
     )
 
 
@@ -143,7 +187,7 @@ def _verified(tile: pa.Table, similar: Similar) -> pa.Table:
     links[right] += copies[left] @ linked
     rows, columns = np.nonzero(linked)
     roots = ids[_roots(len(ids), left[rows], right[columns])]
-    return pa.table({"id": ids[links > 0], "links": links[links > 0], "root": roots[links > 0]})
+    return pa.table({"source": ids, "target": roots, "links": links}).filter(links > 0)
 
 
 def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -161,7 +205,7 @@ def _groups(originals: DataFrame, found: DataFrame, components: DataFrame) -> Da
     """The `links` and `component` that hold for every item of each `fingerprint`."""
     facts = [
         originals.select("id", "fingerprint", *named(links=F.col("copies") - 1, component="id")),
-        found.select("id", "links"),
+        found.select(F.col("source").alias("id"), "links"),
         components.withColumnRenamed("node", "id"),
     ]
     merged = named(

@@ -94,6 +94,7 @@ def jaccard_join(
     recall: float = 0.9999,
     max_hashes: int = 128,
     block_documents: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose n-gram sets have a Jaccard similarity of `threshold` or more.
 
@@ -101,7 +102,8 @@ def jaccard_join(
     `component_id` (the least id that links lead to) and `kept` (whether that is its own). A pair at
     the threshold is found with chance `recall`, and closer pairs more surely. Every candidate is
     verified on its full sets, so no pair below the threshold is linked. `buckets` explains how
-    crowded buckets are split into blocks of `block_documents`.
+    crowded buckets are split into blocks of `block_documents`, and what it saves not to
+    `count_links`.
 
     Words lie between white space and compare in lower case. A text of fewer than `words` words is
     one n-gram. A null text or one without words links with nothing. Repeated ids count once, rows
@@ -115,14 +117,15 @@ def jaccard_join(
         F.array().cast("array<long>").alias("probes"),
         (F.octet_length(text) / _BLOCK_BYTES).alias("load"),
     )
-    return linked_groups(items, banding.similar, block_documents).withColumnRenamed("id", id_column)
+    groups = linked_groups(items, banding.similar, block_documents, count_links)
+    return groups.withColumnRenamed("id", id_column)
 
 
 def drop_near_copies(
     docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", **settings
 ) -> DataFrame:
     """Of each group that `jaccard_join` finds, one row with the least id, in all its columns."""
-    groups = jaccard_join(docs, id_column=id_column, text=text, **settings)
+    groups = jaccard_join(docs, id_column=id_column, text=text, count_links=False, **settings)
     copies = groups.where(~F.col("kept")).select(id_column)
     different = one_per_id(docs, id_column, F.xxhash64(readable(text)))
     return different.join(copies, id_column, "left_anti").select(*map(quoted, docs.columns))

@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from daybook.llm import queries
+from daybook.llm.buckets import linked_groups
 from daybook.llm.jaccard import choose_bands, drop_near_copies, jaccard_join
 from tests.llm.corpus import (
     documents,
@@ -52,8 +54,26 @@ def test_a_crowded_group_has_every_link_once_however_it_is_split(spark, block_do
         return " ".join(f"x{generator.random()}" if n in changed else w for n, w in enumerate(words))
 
     texts = {key: edited() for key in range(150)} | {key: prose(40, key) for key in range(150, 170)}
-    found = jaccard_join(documents(spark, texts.items()), block_documents=block_documents)
-    assert bag(found) == bag(by_brute_force(texts))
+    docs, expected = documents(spark, texts.items()), by_brute_force(texts)
+    assert bag(jaccard_join(docs, block_documents=block_documents)) == bag(expected)
+    uncounted = jaccard_join(docs, block_documents=block_documents, count_links=False)
+    assert bag(uncounted) == bag((key, *group) for key, _, *group in expected)
+
+
+def test_grouping_a_crowd_of_near_copies_takes_linear_work(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def all_but_the_last(contents, left, right):
+        compared.add(len(left) * len(right))
+        return np.outer(*(contents.to_numpy()[side] < 999 for side in (left, right)))
+
+    items = spark.range(1000).selectExpr(
+        *("id", "id AS content", "id AS fingerprint", "0D AS load"),
+        *("array(1L) AS buckets", "array(2L) AS probes"),
+    )
+    groups = linked_groups(items, all_but_the_last, block_items=10, count_links=False)
+    assert bag(groups, "component_id") == {(0,): 999, (999,): 1}
+    assert compared.value < 40 * 1000
 
 
 def test_a_chain_of_links_is_one_group_and_the_threshold_is_inclusive(spark):
