@@ -145,11 +145,12 @@ def identify_language(
 
 
 def is_known_language(
-    text: str, profiles: Profiles, *, min_score: float = 0.25, document_size: int = 300
+    text: str, profiles: Profiles, *, min_score: float = 0.35, document_size: int = 300
 ) -> Column:
     """A filter that passes the texts whose score in `identify_language` is above `min_score`.
 
-    Even a single word of a learned language scores about 0.5, and another script about 0.
+    With profiles of 1,000 n-grams, even a word of a learned language scores about 0.5. Random
+    letters score about 0.3, and another script about 0.
     """
     return _identified(text, profiles, document_size)["score"] > min_score
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import Lists, offsets_of
+from daybook.llm.arrays import Lists
 from daybook.llm.batches import Texts, map_texts, slices, with_fields
 from daybook.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel
 from daybook.llm.transducer import SPACE_MARK, Transducer

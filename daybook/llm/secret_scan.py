@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import named
 from daybook.llm.automata import Automaton, infer_automaton
 from daybook.llm.batches import Texts, map_texts, readable
+from daybook.llm.sampling import first_per_group
 from daybook.llm.spans import SPANS, Span, redacted
-from daybook.operators.ordered import top_per_group
 
 # By kind: a pattern whose last group is the secret itself, and the least length of that group.
 RULES = {
@@ -143,7 +143,7 @@ def learn_formats(
     """
     usable = examples.select(*named(format="format", value=readable("value")))
     usable = usable.where(F.length("value").between(1, max_length)).distinct()
-    drawn = top_per_group(usable, ["format"], [F.xxhash64("value"), "value"], max_examples)
+    drawn = first_per_group(usable, "format", [F.xxhash64("value"), "value"], max_examples)
     values = dict(drawn.groupBy("format").agg(F.collect_list("value")).take(max_formats + 2))
     ordinary = infer_automaton(values.pop(None, []))
     if len(values) > max_formats:
