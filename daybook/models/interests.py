@@ -2,10 +2,13 @@
 
 Words get coordinates from the leading directions of the graph between users and the words they
 search (regularized spectral embedding). Those are found by passing random vectors from words to
-users and back a few times, which costs two joins per pass and never pairs a user's words. A keyword
-lies in the direction of its words, so rare phrasings land beside common ones.
+users and back until they settle, which costs two joins per pass and never pairs a user's words. A
+keyword lies in the direction of its words, so rare phrasings land beside common ones.
 """
 
+import json
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +16,16 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import named
 from daybook.functions.text import normal_keyword, words_of
 from daybook.models.learning import Outcome, cluster
+from daybook.operators.frames import with_computed
 from daybook.operators.joins import join
 from daybook.operators.ordered import top_per_group
 from daybook.storage import Stage, materialize
 
-PASSES = 5
+logger = logging.getLogger(__name__)
+
+# Passes end when no direction's strength changes by more than this share of the greatest.
+TOLERANCE = 0.01
+MAX_PASSES = 50
 # How many keywords name an interest.
 LABEL_KEYWORDS = 5
 
@@ -28,7 +36,8 @@ _SPARE_VECTORS = 16
 def find_interests(searches: DataFrame, topics: int = 12) -> Outcome:
     """Every keyword with its `topic`, a `topic_label` and its own searches and searchers.
 
-    Quality describes each topic by its label, keywords, searches and searchers.
+    Quality describes each topic by its label, keywords, searches and searchers, and says whether
+    the coordinates `converged`.
     """
     usage = materialize(
         searches.groupBy("user_id", normal_keyword("argument").alias("keyword")).count()
@@ -39,7 +48,7 @@ def find_interests(searches: DataFrame, topics: int = 12) -> Outcome:
 
     with Stage.temporary(searches.sparkSession) as stage:
         edges = stage.keep(usage.select("user_id", spelled.alias("word")).distinct())
-        coordinates = _word_coordinates(edges, topics, stage)
+        coordinates, converged = _word_coordinates(edges, topics, stage)
         sums = F.array(*map(F.sum, coordinates.drop("word").columns))
         located = stage.keep(
             join(keywords.withColumn("word", spelled), coordinates, "word")
@@ -59,11 +68,12 @@ def find_interests(searches: DataFrame, topics: int = 12) -> Outcome:
             F.count_distinct("user_id").alias("searchers"),
         )
     )
-    return Outcome(described.select("topic", "topic_label", *keywords.columns), summary)
+    quality = summary.withColumn("converged", F.lit(converged))
+    return Outcome(described.select("topic", "topic_label", *keywords.columns), quality)
 
 
-def _word_coordinates(edges: DataFrame, dimensions: int, stage: Stage) -> DataFrame:
-    """Each `word` with one column per dimension."""
+def _word_coordinates(edges: DataFrame, dimensions: int, stage: Stage) -> tuple[DataFrame, bool]:
+    """Each `word` with one column per dimension, and whether they have converged."""
     weighted = edges.withColumn("weight", F.lit(1.0))
     for end in ("user_id", "word"):
         # Adding the mean degree keeps a lone user's private words from forming a direction.
@@ -77,26 +87,37 @@ def _word_coordinates(edges: DataFrame, dimensions: int, stage: Stage) -> DataFr
     noise = [f"xxhash64('{axis}', word) / pow(2, 63) AS {axis}" for axis in axes]
     vectors = edges.select("word").distinct().selectExpr("word", *noise)
     sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-    for _ in range(PASSES):
+    strengths = np.zeros(dimensions)
+    for _ in range(MAX_PASSES):
         users = join(weighted, vectors, "word").groupBy("user_id").agg(*sums)
-        vectors = stage.keep(join(weighted, users, "user_id").groupBy("word").agg(*sums))
-    return _leading_directions(vectors, axes, dimensions)
+        passed = stage.keep(join(weighted, users, "user_id").groupBy("word").agg(*sums))
+        vectors, found = _orthonormal(passed, axes)
+        earlier, strengths = strengths, found[:dimensions]
+        if converged := bool(np.abs(strengths - earlier).max() <= TOLERANCE * strengths[0]):
+            break
+    else:
+        logger.warning("the word coordinates did not converge in %d passes", MAX_PASSES)
+    return vectors.select("word", *axes[:dimensions]), converged
 
 
-def _leading_directions(vectors: DataFrame, axes: list[str], count: int) -> DataFrame:
-    """Project onto the strongest directions, scaled alike. Only the Gram matrix is collected."""
+def _orthonormal(vectors: DataFrame, axes: list[str]) -> tuple[DataFrame, np.ndarray]:
+    """The vectors' directions, scaled alike and the strongest first, and their strengths.
+
+    Only the Gram matrix is collected.
+    """
     gram = np.zeros((len(axes), len(axes)))
     products = vectors.select("*", F.posexplode(F.array(*axes))).groupBy("pos")
     for position, *sums in products.agg(*[F.expr(f"sum(col * {x})") for x in axes]).collect():
         gram[position] = sums
-    strengths, directions = np.linalg.eigh(gram)
-    floor = max(strengths[-1] * 1e-12, np.finfo(float).tiny)
-    projection = (directions / np.sqrt(np.maximum(strengths, floor)))[:, -count:]
-    coordinates = [
-        " + ".join(f"{weight:.17e} * {axis}" for weight, axis in zip(weights, axes))
-        for weights in projection.T
-    ]
-    return vectors.selectExpr("word", *coordinates).toDF("word", *axes[:count])
+    directions, squares, _ = np.linalg.svd(gram)
+    present = squares > squares[0] * 1e-12
+    projection = directions * present / np.sqrt(np.where(present, squares, 1))
+    weights = F.from_json(F.lit(json.dumps(projection.T.tolist())), "array<array<double>>")
+    dot = " + ".join(f"weight[{position}] * {axis}" for position, axis in enumerate(axes))
+    turned = vectors.withColumn("weights", weights)
+    turned = with_computed(turned, point=F.expr(f"transform(weights, weight -> {dot})"))
+    coordinates = [f"point[{position}] AS {axis}" for position, axis in enumerate(axes)]
+    return turned.selectExpr("word", *coordinates), np.sqrt(squares)
 
 
 def _unit_length(vector: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import named, total
+from daybook.operators.ordered import accumulate
 from daybook.session import run_concurrently
 from daybook.storage import Stage, materialize
 from daybook.warehouse.table import publish
@@ -23,8 +24,9 @@ _CATEGORY_SLOTS = 256
 _REGULARIZATION = 0.01
 # A random start tends to be worse, but unlike the others it always begins with every cluster.
 _CLUSTERING_STARTS = ("k-means||", "k-means||", "k-means||", "random")
-# Probabilities are compared to this many steps when the area under the ROC curve is measured.
-_ROC_STEPS = 10_000
+_CLUSTERING_STEPS = 1000
+# Running counts over all probabilities are summed in so many stretches.
+_PROBABILITY_CHUNKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -76,12 +78,13 @@ def predict_probability(
 
 def probability_quality(predictions: DataFrame, label: str) -> DataFrame:
     """One row: the cases, their true and predicted shares, and the area under the ROC curve."""
-    steps = predictions.groupBy(F.floor(F.col("probability") * _ROC_STEPS).alias("step")).agg(
+    steps = predictions.groupBy("probability").agg(
         *named(yes=F.count_if(label), no=F.count_if(~F.col(label)), expected=F.sum("probability"))
     )
     yes, no = F.col("yes"), F.col("no")
-    outranked = F.sum(no).over(Window.orderBy("step")) - no / 2
-    return steps.withColumn("outranked", outranked).agg(
+    chunk = F.floor(F.col("probability") * _PROBABILITY_CHUNKS)
+    steps = accumulate(steps.withColumn("up_to", no), {"up_to": F.sum}, [], ["probability"], chunk)
+    return steps.withColumn("outranked", F.col("up_to") - no / 2).agg(
         total(yes + no).alias("cases"),
         F.try_divide(F.sum(yes), F.sum(yes + no)).alias("true_share"),
         F.try_divide(F.sum("expected"), F.sum(yes + no)).alias("mean_probability"),
@@ -93,7 +96,8 @@ def cluster(points: DataFrame, clusters: int) -> DataFrame:
     """Each different `point` (an array) with its `cluster`, by k-means over their `weight`.
 
     k-means can settle in a poor optimum or leave a cluster empty, so the best of several starts is
-    kept. With no more different points than clusters, each is a cluster of its own.
+    kept. With no more different points than clusters, each is a cluster of its own. It runs until
+    its centres stand still, and warns if they never do.
     """
     spark = points.sparkSession
     with Stage.temporary(spark) as stage:
@@ -107,11 +111,13 @@ def cluster(points: DataFrame, clusters: int) -> DataFrame:
 
         def fit(seed: int) -> KMeansModel:
             kmeans = KMeans(k=clusters, weightCol="weight", predictionCol="cluster")
-            kmeans.setParams(seed=seed, initMode=_CLUSTERING_STARTS[seed], maxIter=100, tol=0.005)
-            return kmeans.fit(vectors)
+            kmeans.setParams(seed=seed, initMode=_CLUSTERING_STARTS[seed], tol=0.005)
+            return kmeans.setMaxIter(_CLUSTERING_STEPS).fit(vectors)
 
         def flaws(model: KMeansModel) -> tuple[int, float]:
             return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
         best = min(run_concurrently(spark, fit, range(len(_CLUSTERING_STARTS))), key=flaws)
+        if best.summary.numIter >= _CLUSTERING_STEPS:
+            logger.warning("k-means did not converge in %d steps", _CLUSTERING_STEPS)
         return materialize(best.transform(vectors).select("point", "cluster"))

@@ -7,8 +7,9 @@ them the best that any of these lists gives it.
 """
 
 from datetime import date
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.analytics.baskets import product_pairs
@@ -19,7 +20,8 @@ from daybook.models.learning import Outcome
 from daybook.operators.frames import union_all
 from daybook.operators.joins import join, lookup, matched, unmatched
 from daybook.operators.ordered import accumulate, top_per_group
-from daybook.storage import materialize
+from daybook.session import run_concurrently
+from daybook.storage import Stage, materialize
 
 _PURCHASE = ["user_id", "product_id"]
 _ID_PREFIX = 3
@@ -40,9 +42,14 @@ def recommend(
     known, later = lines.where("known"), lines.where(~F.col("known"))
     owned = materialize(known.select(*_PURCHASE).distinct())
 
-    candidates = _candidates(_ranked_lists(known, owned), owned, places)
-    predictions = materialize(_best(candidates, places))
-    popular = _best(candidates.where(F.col("because").isNull()), places)
+    lists = _ranked_lists(known, owned)
+    general = owned.select("user_id", F.lit(None).cast("string").alias("because"))
+    general = materialize(general.distinct())
+    predictions, popular = run_concurrently(
+        lines.sparkSession,
+        lambda followed: _best_new(lists, followed, owned, places),
+        [general.union(owned), general],
+    )
     return Outcome(predictions, _hit_rates(later, owned, model=predictions, popularity=popular))
 
 
@@ -67,27 +74,33 @@ def _ranked_lists(lines: DataFrame, owned: DataFrame) -> DataFrame:
     return ranked.drop("cost")
 
 
-def _candidates(lists: DataFrame, owned: DataFrame, places: int) -> DataFrame:
-    """The entries that can reach a user's best `places`.
+def _best_new(lists: DataFrame, followed: DataFrame, owned: DataFrame, places: int) -> DataFrame:
+    """Each user's best `places` new products on the lists that they follow.
 
-    Those lie among the first `places` products new to the user on some list, so no deeper than
-    `places` plus the number they own. That bound is exact. Lists are joined in pages of doubling
-    length, so a long list is not paired with every one of its followers.
+    Lists are read in pages of doubling length. A user turns a list's page only while its next entry
+    could still enter their best, so the result is exact and the work ends long before the lists do.
     """
-    depths = owned.groupBy("user_id").agg((F.count("*") + places).alias("depth"))
-    own_lists = join(owned.withColumnRenamed("product_id", "because"), depths, "user_id")
-    followed = union_all([own_lists, depths])
-
-    def page(position: str) -> Column:
-        return F.floor(F.log2(F.ceil(F.col(position) / places)))
-
-    entries = join(
-        followed.withColumn("page", F.explode(F.sequence(F.lit(0), page("depth")))),
-        lists.withColumn("page", page("position")),
-        ["because", "page"],
-        nulls_match=True,
-    )
-    return unmatched(entries.where(F.col("position") <= F.col("depth")), owned, _PURCHASE)
+    paged = lists.withColumn("page", F.floor(F.log2(F.ceil(F.col("position") / (2 * places)))))
+    standing = F.struct(*named(cost=-F.col("score"), product_id="product_id"))
+    with Stage.temporary(lists.sparkSession) as stage:
+        paged, best = stage.keep(paged, ["page"]), []
+        for page in count():
+            entries = join(
+                followed, paged.where(F.col("page") == page), "because", nulls_match=True
+            )
+            so_far = union_all([*best, unmatched(entries, owned, _PURCHASE)])
+            best = [stage.keep(_best(so_far, places))]
+
+            last = best[0].where(F.col("place") == places).select("user_id", standing.alias("last"))
+            following = paged.where(F.col("page") == page + 1).groupBy("because")
+            heads = following.agg(F.min(standing).alias("head"))
+            hopeful = lookup(join(followed, heads, "because", nulls_match=True), last, "user_id")
+            followed, left = stage.keep_and_measure(
+                hopeful.where("last IS NULL OR head < last").select("user_id", "because"),
+                lists=F.count("*"),
+            )
+            if not left["lists"]:
+                return materialize(best[0])
 
 
 def _best(candidates: DataFrame, places: int) -> DataFrame:

@@ -44,7 +44,7 @@ def assert_good_probabilities(outcome, least_auc: float) -> None:
     auc = area_under_roc(outcomes, probabilities)
     assert auc >= least_auc and 0 <= min(probabilities) <= max(probabilities) <= 1
     assert np.mean(probabilities) == pytest.approx(np.mean(outcomes), abs=0.1)
-    assert outcome.quality.first().auc == pytest.approx(auc, abs=0.001)
+    assert outcome.quality.first().auc == pytest.approx(auc, abs=1e-9)
 
 
 def assert_same_predictions(partial, full) -> None:
@@ -226,3 +226,4 @@ def test_interests_recover_planted_groups_despite_a_user_who_searches_everything
     expected = [{*groups[0], "🌱🌱🌱"}, {*groups[1], "bike1 cheap"}, set(groups[2])]
     assert [topics[label] for label in sorted(topics)] == expected
     assert sum(row.searches for row in outcome.quality.collect()) == len(searches)
+    assert outcome.quality.first().converged
