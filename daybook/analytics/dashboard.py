@@ -3,77 +3,63 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.analytics import sales
 from daybook.functions.columns import ColumnOrName, as_column, named
 from daybook.functions.text import normal_keyword
 from daybook.functions.times import month_of
-from daybook.operators.cleaning import once_per_id
 from daybook.operators.frames import union_all
-from daybook.operators.joins import join, lookup
-from daybook.operators.ordered import top_per_group
+from daybook.operators.joins import lookup
 from daybook.sources.logs import OPEN_CATEGORY, OPEN_PRODUCT, SEARCH_PRODUCT, did
-from daybook.warehouse.facts import ACCEPTED, ATTEMPT
+from daybook.warehouse.facts import ACCEPTED, ATTEMPT, CHALLENGE_FACT, StoredFact
+from daybook.warehouse.store import Warehouse
+from daybook.warehouse.views import current_rows, stored_events
 
-# How many bars a ranking shows.
-RANKING_SIZE = 10
-
-_AMOUNT = "price_per_transaction_items"
 _STATUS = "challenge_confirmations_status"
+_SALES_TABLES = (
+    "transactions",
+    "transaction_items",
+    "products",
+    "product_impact_categories",
+    "impact_categories",
+)
 
 
-def charts(
-    transaction_fact: DataFrame,
-    challenge_fact: DataFrame,
-    events: DataFrame,
-    products: DataFrame,
-    product_impact_categories: DataFrame,
-    impact_categories: DataFrame,
-) -> DataFrame:
-    """One `chart`, `label` and `value` per bar, point or headline figure.
+def charts(warehouse: Warehouse) -> DataFrame:
+    """One `chart`, `item`, `label` and `value` per bar, point or headline figure.
 
-    Charts named `top_...` are rankings and keep their largest values; the others are complete.
+    `item` identifies a bar and `label` is its caption, which two products or challenges may share.
+    Every chart is complete, so a ranking picks its own top. Sales come from the order lines rather
+    than from the transaction fact, in which equal lines have collapsed.
     """
-    names = once_per_id(products, *named(product_name="name"), id_as="product_id")
-    links = once_per_id(
-        product_impact_categories, "impact_category_id", id_as="product_impact_categories_id"
-    )
-    categories = once_per_id(impact_categories, "name", id_as="impact_category_id")
-    points = union_all(
+    tables = {name: current_rows(warehouse, name) for name in _SALES_TABLES}
+    names = tables["products"].select(*named(product_id="id", product_name="name"))
+    return union_all(
         [
-            *_sales(transaction_fact, names, join(links, categories, "impact_category_id")),
-            *_challenges(challenge_fact),
-            *_activity(events, names),
+            *_sales(tables, current_rows(warehouse, "users")),
+            *_challenges(StoredFact(warehouse, CHALLENGE_FACT).published()),
+            *_activity(stored_events(warehouse), names),
         ]
     )
-    # Every point of a complete chart is a group of its own, so all of them stay.
-    group = F.when(~F.col("chart").startswith("top_"), F.col("label"))
-    ranked = top_per_group(
-        points.withColumn("group", group),
-        ["chart", "group"],
-        [F.desc("value"), "label"],
-        RANKING_SIZE,
-    )
-    return ranked.select("chart", "label", "value")
 
 
-def _sales(fact: DataFrame, names: DataFrame, categories: DataFrame) -> list[DataFrame]:
-    """The fact repeats a line for each category link, so lines are made distinct before summing."""
-    line = ["transactions_id", "product_id", "quantity", _AMOUNT]
-    lines = lookup(fact.select(*line).distinct(), names, "product_id")
-    per_category = join(fact, categories, "product_impact_categories_id").select(*line, "name")
-    with_voucher = F.when(F.col("voucher_id") != "", F.col("transactions_id"))
+def _sales(tables: dict[str, DataFrame], users: DataFrame) -> list[DataFrame]:
+    with_voucher = F.when(F.col("voucher_id") != "", F.col("id"))
     return [
         _sums(
-            lines,
-            _point("headline", F.lit("sales_amount"), _AMOUNT),
-            _point("headline", F.lit("units_sold"), "quantity"),
-            _point("top_products_sold", _product_label(), "quantity"),
+            sales.star_table(**tables, users=users),
+            _headline("sales_amount", "amount"),
+            _headline("units_sold", "quantity"),
+            _point("products_sold", "product_id", "quantity", "product_name"),
+        ),
+        _sums(
+            sales.category_revenue(**tables),
+            _point("sales_by_category", "impact_categories_id", "revenue", "category_name"),
         ),
-        _sums(per_category.distinct(), _point("sales_by_category", "name", _AMOUNT)),
         _distinct_counts(
-            fact,
-            _point("headline", F.lit("orders"), "transactions_id"),
-            _point("headline", F.lit("orders_with_voucher"), with_voucher),
-            _point("headline", F.lit("buyers"), "users_id"),
+            tables["transactions"],
+            _headline("orders", "id"),
+            _headline("orders_with_voucher", with_voucher),
+            _headline("buyers", "user_id"),
         ),
     ]
 
@@ -84,15 +70,15 @@ def _challenges(fact: DataFrame) -> list[DataFrame]:
     return [
         _distinct_counts(
             fact,
-            _point("headline", F.lit("challenge_users"), "user_id"),
+            _headline("challenge_users", "user_id"),
             _point("challenge_users_by_status", _STATUS, "user_id"),
             _point("challenge_users_by_month", month_of("confirmation_upload_date"), "user_id"),
-            _point("top_challenges", F.coalesce("challenge_name", "challenge_id"), "user_id"),
+            _point("users_by_challenge", "challenge_id", "user_id", "challenge_name"),
         ),
         _sums(
             earned.distinct(),
-            _point("headline", F.lit("impact_points"), "impact_point"),
-            _point("impact_by_category", "category_name", "impact_point"),
+            _headline("impact_points", "impact_point"),
+            _point("impact_by_category", "impact_categories_id", "impact_point", "category_name"),
         ),
     ]
 
@@ -105,30 +91,31 @@ def _activity(events: DataFrame, names: DataFrame) -> list[DataFrame]:
     return [
         _distinct_counts(
             events,
-            _point("headline", F.lit("active_users"), "user_id"),
+            _headline("active_users", "user_id"),
             _point("active_users_by_day", "local_day", "user_id"),
         ),
         _sums(
             events,
             _point("events_by_action", "action", F.lit(1)),
-            _point("top_categories_opened", "argument", one_if(OPEN_CATEGORY)),
-            _point("top_keywords", normal_keyword("argument"), one_if(SEARCH_PRODUCT)),
+            _point("categories_opened", "argument", one_if(OPEN_CATEGORY)),
+            _point("keywords_searched", normal_keyword("argument"), one_if(SEARCH_PRODUCT)),
         ),
         _sums(
             lookup(opens, names, "product_id"),
-            _point("top_products_opened", _product_label(), "count"),
+            _point("products_opened", "product_id", "count", "product_name"),
         ),
     ]
 
 
-def _product_label() -> Column:
-    return F.coalesce("product_name", "product_id")
+def _headline(name: str, value: ColumnOrName) -> Column:
+    return _point("headline", F.lit(name), value)
 
 
-def _point(chart: str, label: ColumnOrName, value: ColumnOrName) -> Column:
+def _point(chart: str, item: ColumnOrName, value: ColumnOrName, label: str | None = None) -> Column:
     """What a row contributes to a chart; nothing if the value is null."""
-    text = F.coalesce(as_column(label).cast("string"), F.lit("(unknown)"))
-    return F.struct(*named(chart=F.lit(chart), label=text, value=value))
+    item = as_column(item).cast("string")
+    caption = F.coalesce(label or item, item, F.lit("(unknown)"))
+    return F.struct(*named(chart=F.lit(chart), item=item, label=caption, value=value))
 
 
 def _sums(rows: DataFrame, *points: Column) -> DataFrame:
@@ -142,4 +129,5 @@ def _distinct_counts(rows: DataFrame, *points: Column) -> DataFrame:
 def _aggregated(rows: DataFrame, points: tuple[Column, ...], measure: Column) -> DataFrame:
     """Several charts from one pass over `rows`."""
     contributions = rows.select(F.inline(F.array(*points))).dropna(subset="value")
-    return contributions.groupBy("chart", "label").agg(measure.cast("double").alias("value"))
+    measures = named(label=F.min("label"), value=measure.cast("double"))
+    return contributions.groupBy("chart", "item").agg(*measures)

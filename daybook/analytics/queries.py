@@ -16,12 +16,12 @@ from daybook.analytics import (
 )
 from daybook.functions.times import ONE_DAY, month_of
 from daybook.operators.merge import latest
-from daybook.session import run_concurrently
 from daybook.sources.dataset import LAST_EXPORTED_DAY, Dataset
 from daybook.sources.deliveries import VERSION, landed_rows
 from daybook.sources.logs import OPEN_CATEGORY, OPEN_PRODUCT, SEARCH_PRODUCT
-from daybook.storage import Stage, new_folder
-from daybook.warehouse.facts import FACTS
+from daybook.storage import new_folder
+from daybook.warehouse.facts import CHALLENGE_FACT, rebuild_facts
+from daybook.warehouse.queries import new_warehouse
 from daybook.warehouse.table import publish
 
 _ORDERS = ("transactions", "transaction_items")
@@ -214,11 +214,9 @@ def approx_category_audience_overlap(spark: SparkSession, folder: str) -> DataFr
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the facts' complete rows and the events, and publish every chart's data from them."""
+    """Fill a warehouse from the database copy and the log, and publish every chart from it."""
     data = Dataset(spark, folder)
-    facts = [fact.rows(data.tables(*fact.inputs)).where(~fact.is_incomplete()) for fact in FACTS]
-    events = data.events().select("local_day", "user_id", "action", "argument")
-    with Stage.temporary(spark) as stage:
-        star_schema = run_concurrently(spark, stage.keep, [*facts, events])
-        charts = dashboard.charts(*star_schema, **data.tables(*_CATALOG))
-        return publish(charts, new_folder(spark, "dashboard"))
+    warehouse = new_warehouse(data, data.table_names())
+    warehouse.seed_events(data.events())
+    rebuild_facts(warehouse, [CHALLENGE_FACT])
+    return publish(dashboard.charts(warehouse), f"{warehouse.root}/dashboard")

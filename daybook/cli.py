@@ -10,29 +10,36 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from daybook.analytics.dashboard import charts
 from daybook.catalog import all_queries
 from daybook.functions.times import day_range
 from daybook.plans.csv_cleaning import clean_folder
 from daybook.plans.daily_run import run_days
-from daybook.plans.database_extract import DatabaseExtract, TableSource
+from daybook.plans.database_extract import DatabaseExtract
 from daybook.plans.log_extract import LogExtract
 from daybook.quality.landed_files import header_drift, validate
 from daybook.session import start_session
 from daybook.sources.database import Database
 from daybook.sources.dataset import Dataset
 from daybook.sources.landing import Landing
-from daybook.sources.logs import ENTRY_SCHEMA, read_json_export
+from daybook.sources.logs import ENTRY_SCHEMA, SHOP_LOG, LogFormat, read_json_export
 from daybook.specs import SHOP_TABLES, Specs, load_specs
+from daybook.storage import Stage, new_folder
 from daybook.streaming.activity import EventTables, HourlyActivity
 from daybook.streaming.arrivals import FileLoader
 from daybook.streaming.runner import follow
 from daybook.streaming.visits import LiveSessions
+from daybook.warehouse import drift
 from daybook.warehouse.facts import rebuild_facts
-from daybook.warehouse.loading import load_as_delivered, load_latest, pending_records
+from daybook.warehouse.loading import load_as_delivered, load_latest, load_pending
 from daybook.warehouse.store import Warehouse
+from daybook.warehouse.table import publish
+
+logger = logging.getLogger(__name__)
 
 PASSWORD_VARIABLE = "DAYBOOK_DATABASE_PASSWORD"
 
+_SHOWN_ROWS = 20
 _LOG_JOBS = {"events": EventTables, "hours": HourlyActivity, "sessions": LiveSessions}
 
 _ARGUMENTS = {
@@ -40,6 +47,10 @@ _ARGUMENTS = {
     "--last": {"type": date.fromisoformat, "help": "last day; by default the first"},
     "--database": {"required": True, "help": "JDBC URL, or a folder of db_<table>.parquet exports"},
     "--user": {"help": f"database user; the password is read from ${PASSWORD_VARIABLE}"},
+    "--connections": {"type": int, "default": 8, "help": "parallel reads of one database table"},
+    "--copied-on": {"type": date.fromisoformat, "required": True, "help": "first unloaded day"},
+    "--zone": {"default": SHOP_LOG.zone, "help": "name of the local time zone; by default UTC+7"},
+    "--since": {"type": date.fromisoformat, "help": "first day to watch; by default all"},
     "--log": {"required": True, "help": "JSON-lines export, or Parquet entries (*.parquet)"},
     "--landing": {"required": True, "help": "folder of the dated CSV files"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
@@ -56,7 +67,7 @@ _ARGUMENTS = {
         "type": lambda seconds: timedelta(seconds=float(seconds)),
         "help": "keep running, and look for new data at this interval in seconds",
     },
-    "--output": {"help": "new folder to write the result to, in place of showing its first rows"},
+    "--output": {"help": "new folder to write the whole result to"},
     "table": {"choices": list(_LOG_JOBS), "help": "what to keep current"},
     "name": {"help": "a name that the queries command lists"},
     "folder": {"help": "folder of the input files"},
@@ -75,6 +86,7 @@ def run(options: Options) -> None:
         landing=Landing(spark, options.landing),
         warehouse=_warehouse(spark, options),
         state_folder=options.state,
+        log=LogFormat(zone=options.zone),
     )
 
 
@@ -107,14 +119,18 @@ def clean(options: Options) -> None:
 
 
 def audit(options: Options) -> None:
-    """Show the files of some days that are unsound or whose header differs from their table's."""
-    landing = Landing(start_session("daybook-audit"), options.landing)
-    days = [str(day) for day in day_range(*_days(options))]
-    records = landing.raw_records(landing.deliveries(days))
-    unsound = validate(records, _specs(options)).where("NOT sound")
-    for findings in (unsound, header_drift(records, _specs(options))):
-        for finding in findings.collect():
-            print(json.dumps(finding.asDict(), default=str))
+    """Store the files of some days that are unsound or whose header has drifted, and show some."""
+    spark = start_session("daybook-audit")
+    landing, output = Landing(spark, options.landing), options.output or new_folder(spark, "audit")
+    with Stage.temporary(spark) as stage:
+        records = landing.raw_records(landing.deliveries(_day_folders(options)).collect(), stage)
+        findings = {
+            "unsound": validate(records, _specs(options)).where("NOT sound"),
+            "header_drift": header_drift(records, _specs(options)),
+        }
+        for name, rows in findings.items():
+            _show(publish(rows, f"{output}/{name}"))
+    logger.info("all findings are in %s", output)
 
 
 def load(options: Options) -> None:
@@ -122,7 +138,30 @@ def load(options: Options) -> None:
     spark = start_session("daybook-load")
     landing, warehouse = Landing(spark, options.landing), _warehouse(spark, options)
     policy = load_as_delivered if options.as_delivered else load_latest
-    policy(warehouse, pending_records(warehouse, landing, *_days(options)))
+    load_pending(warehouse, landing, _day_folders(options), policy)
+
+
+def reconcile(options: Options) -> None:
+    """Store the ids at which the warehouse and the database disagree, and show some."""
+    _show(drift.reconcile(*_against_database(start_session("daybook-reconcile"), options)))
+
+
+def resync(options: Options) -> None:
+    """Make the warehouse equal to the database, hard deletes included, and refresh the facts."""
+    _show(drift.resync(*_against_database(start_session("daybook-resync"), options)))
+
+
+def compact(options: Options) -> None:
+    """Merge the small files that loads have left in the warehouse's tables."""
+    warehouse = _warehouse(start_session("daybook-compact"), options)
+    for name in warehouse.specs:
+        warehouse.table(name).compact()
+
+
+def dashboard(options: Options) -> None:
+    """Refresh the data behind the dashboard's charts from the warehouse."""
+    warehouse = Warehouse(start_session("daybook-dashboard"), options.warehouse)
+    publish(charts(warehouse), f"{warehouse.root}/dashboard")
 
 
 def facts(options: Options) -> None:
@@ -134,14 +173,15 @@ def follow_files(options: Options) -> None:
     """Load files as they land, and keep the facts current."""
     spark = start_session("daybook-follow-files")
     landing = Landing(spark, options.landing)
-    job = FileLoader(_warehouse(spark, options), landing)
-    follow(landing.arrivals(), job, f"{options.state}/files", options.every).awaitTermination()
+    loader = FileLoader(_warehouse(spark, options), landing, since=options.since)
+    loader.follow(f"{options.state}/files", options.every).awaitTermination()
 
 
 def follow_log(options: Options) -> None:
     """Keep events, hourly counts or sessions current from a growing log export."""
     spark = start_session("daybook-follow-log")
-    job = _LOG_JOBS[options.table](spark, f"{options.warehouse}/live_{options.table}")
+    root = f"{options.warehouse}/live_{options.table}"
+    job = _LOG_JOBS[options.table](spark, root, LogFormat(zone=options.zone))
     entries = _log_entries(spark.readStream, options.log)
     follow(entries, job, f"{options.state}/{options.table}", options.every).awaitTermination()
 
@@ -163,17 +203,22 @@ def queries(options: Options) -> None:
         print(f"{name}: {function.__doc__}")
 
 
+_DATABASE = "--database --user --connections"
 _COMMANDS: dict[Callable[[Options], None], str] = {
-    run: "--first --last --database --user --log --landing --warehouse --specs --state",
-    extract_database: "--first --last --database --user --landing --state",
-    extract_log: "--first --last --log --landing",
-    repair_log: "--log --landing --received-since",
+    run: f"--first --last {_DATABASE} --log --zone --landing --warehouse --specs --state",
+    extract_database: f"--first --last {_DATABASE} --landing --state",
+    extract_log: "--first --last --log --zone --landing",
+    repair_log: "--log --zone --landing --received-since",
     clean: "folder",
-    audit: "--first --last --landing --specs",
+    audit: "--first --last --landing --specs --output",
     load: "--first --last --landing --warehouse --specs --as-delivered",
     facts: "--warehouse --specs --strict",
-    follow_files: "--landing --warehouse --specs --state --every",
-    follow_log: "table --log --warehouse --state --every",
+    reconcile: f"{_DATABASE} --copied-on --warehouse --specs",
+    resync: f"{_DATABASE} --copied-on --warehouse --specs",
+    compact: "--warehouse --specs",
+    dashboard: "--warehouse",
+    follow_files: "--landing --warehouse --specs --state --since --every",
+    follow_log: "table --log --zone --warehouse --state --every",
     query: "name folder --output",
     queries: "",
 }
@@ -200,11 +245,27 @@ def _days(options: Options) -> tuple[date, date]:
     return options.first, options.last or options.first
 
 
-def _source(spark: SparkSession, options: Options) -> TableSource:
+def _day_folders(options: Options) -> list[str]:
+    return [str(day) for day in day_range(*_days(options))]
+
+
+def _show(rows: DataFrame) -> None:
+    for row in rows.take(_SHOWN_ROWS):
+        print(json.dumps(row.asDict(), default=str))
+
+
+def _against_database(spark: SparkSession, options: Options) -> tuple[Warehouse, dict, date]:
+    source, warehouse = _source(spark, options), _warehouse(spark, options)
+    names = [name for name in source.table_names() if name in warehouse.specs]
+    return warehouse, {name: source.table(name) for name in names}, options.copied_on
+
+
+def _source(spark: SparkSession, options: Options) -> Database | Dataset:
     if not options.database.startswith("jdbc:"):
         return Dataset(spark, options.database)
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return Database(spark, options.database, {name: text for name, text in login.items() if text})
+    properties = {name: text for name, text in login.items() if text}
+    return Database(spark, options.database, properties, options.connections)
 
 
 def _log_entries(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -214,7 +275,8 @@ def _log_entries(reader: DataFrameReader | DataStreamReader, path: str) -> DataF
 
 
 def _log_extract(spark: SparkSession, options: Options) -> LogExtract:
-    return LogExtract(_log_entries(spark.read, options.log), Landing(spark, options.landing))
+    entries, landing = _log_entries(spark.read, options.log), Landing(spark, options.landing)
+    return LogExtract(entries, landing, LogFormat(zone=options.zone))
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:

@@ -13,6 +13,13 @@ from daybook.functions.columns import ColumnOrName, as_column
 
 ONE_DAY = timedelta(days=1)
 
+# A name such as "Europe/Berlin", or a fixed offset from UTC.
+Zone = str | timedelta
+
+_ISO_TEXT = (
+    r"\A((?!0000)\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?))"
+    r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 _UTC_TEXT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?)Z\z"
 
 
@@ -88,11 +95,19 @@ def ceil_second(time: ColumnOrName) -> Column:
     return floor_second(as_column(time) + timedelta(microseconds=999_999))
 
 
+def try_parse_time(text: ColumnOrName) -> Column:
+    """ISO 8601 text as the wall clock that it shows; null for any other text.
+
+    The shape is checked first, as Spark's cast also takes `12345` or `2024-6-5 1:2` for a time.
+    """
+    return F.regexp_extract(text, _ISO_TEXT, 1).try_cast("timestamp_ntz")
+
+
 def parse_time(text: ColumnOrName) -> Column:
-    """ISO 8601 text as a time. Null stays null; other text fails the job, ANSI mode or not."""
+    """Like `try_parse_time`, but text that is no time fails the job, ANSI mode or not."""
     text = as_column(text)
     failure = F.raise_error(F.concat(F.lit("not an ISO 8601 time: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast("timestamp_ntz"), failure))
+    return F.when(text.isNotNull(), F.coalesce(try_parse_time(text), failure))
 
 
 def parse_utc(text: ColumnOrName) -> Column:
@@ -100,6 +115,15 @@ def parse_utc(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, _UTC_TEXT, 1).try_cast("timestamp_ntz")
 
 
-def local_time(utc: ColumnOrName, utc_offset: timedelta) -> Column:
-    """The local wall clock, in whole seconds, at a UTC wall clock."""
-    return floor_second(as_column(utc) + utc_offset)
+def to_local(utc: ColumnOrName, zone: Zone) -> Column:
+    """The wall clock in a zone at a UTC wall clock."""
+    if isinstance(zone, timedelta):
+        return as_column(utc) + zone
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def to_utc(local: ColumnOrName, zone: Zone) -> Column:
+    """The first UTC wall clock at which a zone shows a time, or would have but for a gap."""
+    if isinstance(zone, timedelta):
+        return as_column(local) - zone
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), local)

@@ -56,6 +56,23 @@ def expand(parents: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
     return union_all([join(parents, children, on), unmatched(parents, children, on)])
 
 
+def pair_up(left: DataFrame, right: DataFrame, on: Keys, block_rows: int = 1000) -> DataFrame:
+    """Left join in which one key may have many rows on both sides.
+
+    Adaptive execution sees only the few bytes of such a key, not its many pairs. So its right rows
+    are dealt into blocks of about `block_rows`, and its left rows meet each block in another task.
+    """
+    keys = _as_list(on)
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    crowded, blocks = sizes.where("_blocks > 1"), F.coalesce("_blocks", F.lit(1))
+    block = F.pmod(F.xxhash64(*map(quoted, right.columns)), blocks)
+    right = lookup(right, crowded, keys).withColumns({"_block": block, "_found": F.lit(True)})
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    left = lookup(left, crowded, keys).withColumn("_block", every_block)
+    pairs = lookup(left, right.drop("_blocks"), [*keys, "_block"])
+    return pairs.where("_found OR _blocks IS NULL").drop("_blocks", "_block", "_found")
+
+
 def matched(rows: DataFrame, other: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in `other`."""
     keys = other.select(*_as_list(on)).distinct()

@@ -1,4 +1,9 @@
-"""Upserts as DataFrame transformations. A change supplies the whole row, nulls included."""
+"""Upserts as lists of edits. A change supplies the whole row, nulls included.
+
+Stored rows take part with only their key, their version and a `PLACE` that says where they lie. An
+edit that has a place removes that stored row, and one without is a row to add. So the wide rows of
+a table are not read, let alone shuffled, to find out what changes.
+"""
 
 from collections.abc import Sequence
 
@@ -9,6 +14,8 @@ from daybook.operators.frames import union_all
 from daybook.operators.joins import join, lookup, matched, unmatched
 from daybook.storage import Stage
 
+PLACE = "_place"
+
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest version. Null equals null, and sorts first."""
@@ -19,40 +26,44 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
 def merge_latest(
     stored: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """Upsert one change per key so that the greater version wins; null keys match each other.
+    """The edits that leave each changed key with its greatest version; null keys match each other.
 
-    Changes can be merged in any order, in any grouping and any number of times. Stored rows that
-    no change refers to pass through without being sorted or grouped.
+    Changes can be merged in any order and grouping. Merging one again gives no edit.
     """
-    rivals = join(stored, changes, key, "left_semi", nulls_match=True).unionByName(changes)
-    untouched = join(stored, changes, key, "left_anti", nulls_match=True)
-    return untouched.unionByName(latest(rivals, key, version))
+    rivals = matched(stored.select(*key, *version, PLACE), changes, key, nulls_match=True)
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, (*version, PLACE)))
+    return (
+        union_all([latest(changes, key, version), rivals])
+        .withColumn("_wins", F.row_number().over(newest_first) == 1)
+        .where(F.col("_wins") == F.col(PLACE).isNull())
+        .drop("_wins")
+    )
 
 
 def merge_in_order(
     stored: DataFrame, changes: DataFrame, key: Sequence[str], batch: Sequence[str]
 ) -> DataFrame:
-    """What one SQL `MERGE` per batch would leave, in the order of the `batch` columns.
+    """The edits that one SQL `MERGE` per batch would make, in the order of the `batch` columns.
 
     A null key matches nothing, and unmatched changes are all inserted, even if they repeat each
     other. So a key keeps as many rows as it had when it first appeared, and they all hold its last
     change; that takes one pass, however many batches there are. Batches that `ambiguous_batches`
     names must be left out of `changes`.
     """
-    row = F.struct(*stored.columns)
-    changes = changes.select(*stored.columns, F.struct(*batch).alias("_batch"))
+    row, own = F.struct(*changes.columns), F.struct(*batch)
+    first, last, newest = F.col("_first"), F.col("_last"), F.col("_newest")
     history = changes.groupBy(*key).agg(
-        F.min("_batch").alias("_first"),
-        F.max("_batch").alias("_last"),
-        F.max_by(row, "_batch").alias("_newest"),
+        F.min(own).alias("_first"), F.max(own).alias("_last"), F.max_by(row, own).alias("_newest")
     )
-    rows = lookup(union_all([stored, unmatched(changes, stored, key)]), history, key)
-
-    own, first, last = F.col("_batch"), F.col("_first"), F.col("_last")
-    has_own_row = own.isNull() | first.isNull() | (own == first)
-    overwritten = last.isNotNull() & (own.isNull() | (own < last))
-    final = F.when(overwritten, F.col("_newest")).otherwise(row)
-    return rows.where(has_own_row).select(final.alias("_row")).select("_row.*")
+    # A stored row that is overwritten gives two edits: with its place, and without.
+    both = F.explode(F.array(F.col(PLACE), F.lit(None))).alias(PLACE)
+    overwritten = join(stored.select(*key, PLACE), history, key).select("_newest.*", both)
+    inserted = (
+        lookup(unmatched(changes, stored, key), history, key)
+        .where(first.isNull() | (own == first))
+        .select(F.when(own < last, newest).otherwise(row).alias("_row"))
+    )
+    return union_all([overwritten, inserted.select("_row.*")])
 
 
 def ambiguous_batches(

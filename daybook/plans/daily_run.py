@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.times import day_range
 from daybook.operators.merge import latest
 from daybook.plans.bookmark import Bookmark
 from daybook.plans.database_extract import DatabaseExtract, TableSource
 from daybook.plans.log_extract import LogExtract
 from daybook.session import run_concurrently
 from daybook.sources.landing import Landing
-from daybook.warehouse.facts import rebuild_facts
-from daybook.warehouse.loading import UNSOUND, load_latest, pending_records
+from daybook.sources.logs import SHOP_LOG, LogFormat
+from daybook.warehouse.facts import refresh_facts
+from daybook.warehouse.loading import UNSOUND, load_pending
 from daybook.warehouse.store import Warehouse
 
 
@@ -29,6 +31,7 @@ def run_days(
     landing: Landing,
     warehouse: Warehouse,
     state_folder: str,
+    log: LogFormat = SHOP_LOG,
 ) -> None:
     """Bring the landing folder and the warehouse up to the end of `last`.
 
@@ -50,15 +53,16 @@ def run_days(
     def extract_log() -> None:
         start = log_bookmark.next_day(first)
         if start <= last:
-            LogExtract(log_entries, landing).run(start, last)
+            LogExtract(log_entries, landing, log).run(start, last)
             log_bookmark.advance(start, last)
 
     run_concurrently(spark, lambda stage: stage(), [extract_database, extract_log])
 
     start = run_bookmark.next_day(extract.bookmark.first_day)
-    load_latest(warehouse, pending_records(warehouse, landing, min(first, start), last))
-    _require_sound(warehouse, start, last)
-    rebuild_facts(warehouse)
+    earliest = min(first, start)
+    load_pending(warehouse, landing, [str(day) for day in day_range(earliest, last)])
+    _require_sound(warehouse, earliest, last)
+    refresh_facts(warehouse)
     if start <= last:
         run_bookmark.advance(start, last)
 

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +36,21 @@ class Backfill:
     unreadable_entries: int
 
 
+@dataclass(frozen=True)
 class LogExtract:
     """Publishes days of a log. Publishing a day replaces its files and touches no other day's."""
 
-    def __init__(self, entries: DataFrame, landing: Landing, log: LogFormat = SHOP_LOG):
-        self.entries = entries
-        self.landing = landing
-        self.log = log
+    entries: DataFrame
+    landing: Landing
+    log: LogFormat = SHOP_LOG
+    parsed: DataFrame | None = None
+
+    def parsed_once(self, stage: Stage) -> Self:
+        """The same extract for several jobs on the whole log, which then share one parse."""
+        return replace(self, parsed=stage.keep(self._events(), ["action"]))
+
+    def days_with_events(self) -> list[date]:
+        return _days_of(self._events())
 
     def run(self, first: date, last: date) -> None:
         """Publish the local days `first` through `last`."""
@@ -62,16 +71,15 @@ class LogExtract:
 
         Returns those days. `received_since` (UTC) leaves out events that an earlier repair saw.
         """
-        recent = self.entries.where(~before("received_at", received_since))
-        late = activity_events(recent, self.log).where(self._is_late())
-        days = sorted(day for (day,) in late.select("local_day").distinct().collect())
+        recent = self._events().where(~before("received_at", received_since))
+        days = _days_of(recent.where(self._is_late()))
         self.publish(days)
         return days
 
     def lateness(self) -> DataFrame:
         """Per local day and action, the events that were received by the day's end and after it."""
         return (
-            activity_events(self.entries, self.log)
+            self._events()
             .groupBy("local_day", "action")
             .agg(
                 F.count_if(~self._is_late()).alias("on_time_events"),
@@ -84,17 +92,17 @@ class LogExtract:
         """Publish `days` from one parse of the log, optionally as each stood at its midnight."""
         if not days:
             return
-        entries = on_local_days(self.entries, min(days), max(days), self.log)
-        events = activity_events(entries, self.log)
+        events = self._events(days)
         if on_time_only:
             events = events.where(~self._is_late())
 
         def land(action: str) -> None:
-            rows = event_table_rows(parsed, action, "local_day")
+            rows = event_table_rows(events, action, "local_day")
             self.landing.publish(EVENT_TABLES[action], rows, "local_day", days)
 
         with Stage.temporary(self.landing.spark) as stage:
-            parsed = stage.keep(events.select("local_day", *EVENT_FIELDS, "action"), ["action"])
+            if self.parsed is None:
+                events = stage.keep(events.select("local_day", *EVENT_FIELDS, "action"), ["action"])
             run_concurrently(self.landing.spark, land, EVENT_TABLES)
 
     def published(self, days: Sequence[date]) -> DataFrame:
@@ -108,5 +116,16 @@ class LogExtract:
 
         return stack_tables(dict(run_concurrently(self.landing.spark, read, EVENT_TABLES)))
 
+    def _events(self, days: Sequence[date] = ()) -> DataFrame:
+        """The events of at least the given days, or of all. No other day is parsed for them."""
+        if self.parsed is not None:
+            return self.parsed
+        entries = on_local_days(self.entries, days, self.log) if days else self.entries
+        return activity_events(entries, self.log)
+
     def _is_late(self) -> Column:
         return F.col("received_at") >= self.log.utc_day_end(F.col("local_day"))
+
+
+def _days_of(events: DataFrame) -> list[date]:
+    return sorted(day for (day,) in events.select("local_day").distinct().collect())

@@ -15,7 +15,7 @@ from daybook.plans.log_extract import LogExtract
 from daybook.sources.dataset import FIRST_RUN_DAY, LAST_EXPORTED_DAY, Dataset
 from daybook.sources.landing import Landing
 from daybook.sources.logs import EVENT_FIELDS, EVENT_TABLES
-from daybook.storage import materialize, new_folder
+from daybook.storage import Stage, materialize, new_folder
 from daybook.warehouse.inventory import row_inventory, table_sizes
 from daybook.warehouse.store import Warehouse
 
@@ -79,11 +79,11 @@ def log_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_log_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each day as its run at midnight saw it, repair late days, and count the events."""
-    extract = _new_log_extract(spark, folder)
-    lateness = materialize(extract.lateness())
-    days = [day for (day,) in lateness.select("local_day").distinct().collect()]
-    extract.publish(days, on_time_only=True)
-    extract.repair()
+    with Stage.temporary(spark) as stage:
+        extract = _new_log_extract(spark, folder).parsed_once(stage)
+        lateness, days = materialize(extract.lateness()), extract.days_with_events()
+        extract.publish(days, on_time_only=True)
+        extract.repair()
 
     in_files = extract.published(days).groupBy(*named(local_day="landing_day"), "action").count()
     return lookup(lateness, in_files, ["local_day", "action"]).select(

@@ -15,6 +15,7 @@ from daybook.storage import FileSystem
 # Default days of the ready-made queries: when extracts began, and when the database was copied.
 FIRST_RUN_DAY = date(2024, 6, 15)
 LAST_EXPORTED_DAY = date(2024, 8, 25)
+LATER_COPY_DAY = date(2024, 9, 3)
 
 _TABLE_FILE = re.compile(r"db_(\w+)\.parquet")
 
@@ -59,9 +60,19 @@ class Dataset:
         entries = self.log_entries()
         return events_of(entries, action) if action else activity_events(entries)
 
-    def landed_records(self) -> DataFrame:
-        path = f"{self.folder}/landed_records.parquet"
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(path)
+    def landed_records(self, name: str = "landed_records") -> DataFrame:
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.folder}/{name}.parquet")
+
+    def later_tables(self) -> dict[str, DataFrame]:
+        """A later copy of each database table, from the rows of `later_rows` that name it."""
+        rows = self.spark.read.parquet(f"{self.folder}/later_rows.parquet")
+        own = {name: rows.where(rows.table_name == name) for name in self.table_names()}
+        return {name: copy.select(source_schema(name).names) for name, copy in own.items()}
+
+    def past_prices(self) -> DataFrame:
+        """The `price` that each `product_id` was given, and when it was `set_at`."""
+        columns = "product_id string, set_at timestamp_ntz, price double"
+        return self.spark.read.schema(columns).parquet(f"{self.folder}/past_prices.parquet")
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/db_{table}.parquet"

@@ -6,7 +6,7 @@ fits the declared columns, by position. Record 0 is the header.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from daybook.functions.fields import breaks_format, split_record
 from daybook.operators.frames import with_computed
 from daybook.operators.joins import unmatched
 from daybook.specs import SHOP_TABLES, LoadMode, Specs, TableSpec, tables_loaded_by
+from daybook.storage import materialize
 
 RECORD_SCHEMA = "file_path string, arrived_at timestamp_ntz, record_no bigint, csv_record string"
 
@@ -143,6 +144,12 @@ def sound_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:
     return sound.select(*declared_values(spec), *VERSION)
 
 
-def landed_rows(records: DataFrame, table: str, specs: Specs = SHOP_TABLES) -> DataFrame:
-    """`sound_rows` of one table, straight from raw records."""
-    return sound_rows(checked_records(records, [table], specs), specs[table])
+def landed_rows(
+    records: DataFrame,
+    table: str,
+    specs: Specs = SHOP_TABLES,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """`sound_rows` of one table from raw records, which are parsed once and then kept."""
+    checked = checked_records(records, [table], specs).drop("csv_record")
+    return sound_rows(keep(checked), specs[table])

@@ -4,6 +4,7 @@ The app logs `[LOG_DE_START] <user id> <ACTION> <argument> [LOG_DE_END]` amid it
 Parsing needs no shuffle and no state, so it serves batch and streaming DataFrames alike.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -11,8 +12,18 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from daybook.functions.columns import any_of
 from daybook.functions.text import between_tags, cut_marked, split_at_space
-from daybook.functions.times import ONE_DAY, day_of, local_time, parse_utc, wall_clock
+from daybook.functions.times import (
+    ONE_DAY,
+    Zone,
+    day_of,
+    floor_second,
+    parse_utc,
+    to_local,
+    to_utc,
+    wall_clock,
+)
 from daybook.operators.frames import with_computed
 from daybook.specs import SHOP_TABLES
 
@@ -36,16 +47,17 @@ EVENT_TABLES = {
     SEARCH_PRODUCT: "transformed_search_product",
 }
 EVENT_FIELDS = ("event_time", "user_id", "argument")
+_ENTRY_FIELDS = ("entry_id", "received_at", "utc_time")
 
 
 @dataclass(frozen=True)
 class LogFormat:
-    """How the app marks its activity messages. The default offset is Jakarta's, all year."""
+    """How the app marks its activity messages. The default zone is Jakarta's offset."""
 
     resource_type: str = "cloud_run_revision"
     start_marker: str = "[LOG_DE_START]"
     end_marker: str = "[LOG_DE_END]"
-    utc_offset: timedelta = timedelta(hours=7)
+    zone: Zone = timedelta(hours=7)
     shortest_keyword: int = 3
 
     def from_app(self) -> Column:
@@ -58,23 +70,26 @@ class LogFormat:
         return F.length("argument") >= self.shortest_keyword
 
     def local_day(self) -> Column:
-        return day_of(parse_utc("log_time") + self.utc_offset)
+        return day_of(to_local(parse_utc("log_time"), self.zone))
 
     def utc_day_end(self, local_day: Column) -> Column:
         """The UTC wall clock at which a local day is over."""
-        return local_day.cast("timestamp_ntz") + (ONE_DAY - self.utc_offset)
+        return to_utc(local_day.cast("timestamp_ntz") + ONE_DAY, self.zone)
 
 
 SHOP_LOG = LogFormat()
 
 
 def read_json_export(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Entries from the log service's JSON-lines export, by `spark.read` or `spark.readStream`."""
+    """Entries from the log service's JSON-lines export, by `spark.read` or `spark.readStream`.
+
+    The service's ids are opaque, so `entry_id` is text.
+    """
     return (
         reader.schema(_EXPORT_SCHEMA)
         .json(path, mode="FAILFAST")
         .select(
-            F.col("insertId").cast("bigint").alias("entry_id"),
+            F.col("insertId").alias("entry_id"),
             F.col("timestamp").alias("log_time"),
             parse_utc("receiveTimestamp").alias("received_at"),
             "resource",
@@ -95,17 +110,21 @@ def typed_entries(entries: DataFrame) -> DataFrame:
 
 
 def on_local_days(
-    entries: DataFrame, first: date, last: date, log: LogFormat = SHOP_LOG
+    entries: DataFrame, days: Collection[date], log: LogFormat = SHOP_LOG
 ) -> DataFrame:
-    """The entries of the local days `first` through `last`.
+    """The entries of some local days.
 
-    Readable times sort as text, so the days become a range on the raw column. That range reaches
-    the scan, which skips the row groups of other days.
+    Readable times sort as text, so each run of days becomes a range on the raw column. The ranges
+    reach the scan, which skips the row groups of other days.
     """
-    bounds = wall_clock(first) - log.utc_offset, log.utc_day_end(wall_clock(last))
-    start, end = (F.translate(bound.cast("string"), " ", "T") for bound in bounds)
-    text = F.col("log_time")
-    return entries.where((text >= start) & (text < end) & parse_utc(text).isNotNull())
+
+    def midnight_text(day: date) -> Column:
+        return F.translate(to_utc(wall_clock(day), log.zone).cast("string"), " ", "T")
+
+    days, text = set(days), F.col("log_time")
+    bounds = [midnight_text(day) for day in sorted(days ^ {day + ONE_DAY for day in days})]
+    runs = ((text >= start) & (text < end) for start, end in zip(bounds[::2], bounds[1::2]))
+    return entries.where(any_of(runs) & parse_utc(text).isNotNull())
 
 
 def marked_entries(entries: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
@@ -116,6 +135,7 @@ def marked_entries(entries: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
 def parse_entries(entries: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
     """Add `event_time`, `local_day`, `message`, its `body`, `user_id`, `action` and `argument`.
 
+    `event_time` is local and `utc_time` is the same in UTC, both in whole seconds.
     An unreadable time and the pieces that a message lacks are null.
     """
     message = cut_marked("text_payload", log.start_marker, log.end_marker)
@@ -126,8 +146,9 @@ def parse_entries(entries: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
     )
     return parsed.withColumns(
         {
-            "event_time": local_time("_utc", log.utc_offset),
-            "local_day": day_of(F.col("_utc") + log.utc_offset),
+            "utc_time": floor_second("_utc"),
+            "event_time": floor_second(to_local("_utc", log.zone)),
+            "local_day": day_of(to_local("_utc", log.zone)),
             "user_id": F.get("_pieces", 0),
             "action": F.get("_pieces", 1),
             "argument": F.get("_pieces", 2),
@@ -147,7 +168,7 @@ def activity_events(entries: DataFrame, log: LogFormat = SHOP_LOG) -> DataFrame:
     """
     is_event = did(OPEN_CATEGORY) | did(OPEN_PRODUCT) | (did(SEARCH_PRODUCT) & log.has_keyword())
     events = marked_messages(entries, log).where(is_event)
-    return events.select("entry_id", "received_at", "local_day", "action", *EVENT_FIELDS)
+    return events.select(*_ENTRY_FIELDS, "local_day", "action", *EVENT_FIELDS)
 
 
 def events_of(entries: DataFrame, action: str, log: LogFormat = SHOP_LOG) -> DataFrame:

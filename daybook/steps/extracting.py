@@ -1,11 +1,12 @@
 """The steps of the database extract."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.times import ONE_DAY, midnight, parse_time
+from daybook.functions.columns import named
+from daybook.functions.times import ONE_DAY, day_of, midnight, try_parse_time
 from daybook.operators.changes import CHANGE_TIMES, ExtractDays, snapshot_at
 from daybook.operators.cleaning import clean, name_key, whole_seconds
 from daybook.operators.frames import stack_tables
@@ -52,11 +53,10 @@ def products_with_named_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_order_times(spark: SparkSession, folder: str) -> DataFrame:
-    """The creation time of each good landed order record, as text and parsed."""
+    """The creation time of every landed order record, as text and parsed; null if it is no time."""
     records = checked_records(Dataset(spark, folder).landed_records(), ["transactions"])
     text = F.get("fields", 1)
-    good = records.where(is_data() & F.col("problem").isNull())
-    return good.select(text.alias("text"), parse_time(text).alias("created_at"))
+    return records.where(is_data()).select(*named(text=text, created_at=try_parse_time(text)))
 
 
 def proofs_in_whole_seconds(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,13 +77,16 @@ def exported_answers(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, answers.schema)
 
 
-def landed_week_of_lines(spark: SparkSession, folder: str, day: date = FIRST_RUN_DAY) -> DataFrame:
-    """Publish each day's changed order lines for a week, and list them by the day they lie in."""
-    table, week = "transaction_items", ExtractDays(day, day + timedelta(days=6))
-    lines = Dataset(spark, folder).changes(table, week)
+def landed_days_of_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the order lines under every day that changed them, and list them by that day."""
+    table = "transaction_items"
+    lines = Dataset(spark, folder).table(table)
+    changed_on = F.array_distinct(F.array_compact(F.array(*map(day_of, CHANGE_TIMES))))
+    dated = lines.withColumn("day", F.explode(changed_on))
+    days = sorted(day for (day,) in dated.select("day").distinct().collect())
     landing = Landing(spark, new_folder(spark, "landing"))
-    landing.publish(table, week.assign(lines, "day"), "day", week.days)
-    return landing.read(table, lines.schema, week.days).select("landing_day", "id", *CHANGE_TIMES)
+    landing.publish(table, dated, "day", days)
+    return landing.read(table, lines.schema, days).select("landing_day", "id", *CHANGE_TIMES)
 
 
 def first_two_order_extracts(

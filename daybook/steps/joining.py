@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import named
 from daybook.operators.cleaning import name_key, once_per_id
-from daybook.operators.joins import expand, join, lookup
+from daybook.operators.joins import expand, join, lookup, pair_up
 from daybook.sources.dataset import Dataset
 from daybook.warehouse.facts import ATTEMPT, attempt_states, line_amount, live_challenge_categories
 
@@ -36,12 +35,11 @@ def collapsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table("transaction_items").select(*_LINE).distinct()
 
 
-def attempts_with_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each answered pair of challenge and user with every proof for it, or with nulls."""
+def answers_with_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each answer with every proof of the same challenge and user, or once with null."""
     data = Dataset(spark, folder)
-    attempts = _answers(data).groupBy(*ATTEMPT).agg(*named(answers=F.count("*")))
     proofs = once_per_id(data.table("challenge_confirmations"), *ATTEMPT, id_as="proof_id")
-    return expand(attempts, proofs, ATTEMPT)
+    return pair_up(_answers(data), proofs, ATTEMPT)
 
 
 def answers_with_live_links(spark: SparkSession, folder: str) -> DataFrame:

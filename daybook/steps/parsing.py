@@ -29,7 +29,7 @@ def entries_with_marker(spark: SparkSession, folder: str) -> DataFrame:
 
 def entries_of_day(spark: SparkSession, folder: str, day: date = date(2024, 6, 19)) -> DataFrame:
     """The entries of one local day, with their UTC times."""
-    entries = logs.on_local_days(Dataset(spark, folder).log_entries(), day, day)
+    entries = logs.on_local_days(Dataset(spark, folder).log_entries(), [day])
     return logs.typed_entries(entries).select("entry_id", "utc_time")
 
 

@@ -3,4 +3,4 @@ SELECT * FROM (
         id, created_at, updated_at
     FROM db_transaction_items
 )
-WHERE landing_day BETWEEN DATE '2024-06-15' AND DATE '2024-06-21'
+WHERE landing_day IS NOT NULL

@@ -25,6 +25,11 @@ class FileSystem:
             return []
         return sorted(each.getPath().getName() for each in self._fs.listStatus(self._path(folder)))
 
+    def data_sizes(self, folder: str) -> list[int]:
+        """The bytes of each file in a folder that Spark would read."""
+        listed = self._fs.listStatus(self._path(folder))
+        return [each.getLen() for each in listed if each.getPath().getName()[0] not in "._"]
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, as Spark's file listings report it."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -46,6 +51,17 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def supersede(self, path: str, new: str, kept_as: str) -> None:
+        """Move `new` to `path`. What was there is kept under another name, or stays on failure."""
+        if not self.exists(path):
+            return self.move(new, path)
+        self.move(path, kept_as)
+        try:
+            self.move(new, path)
+        except BaseException:
+            self.move(kept_as, path)
+            raise
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder under `parent`, hidden from Spark's listings and removed on exit."""

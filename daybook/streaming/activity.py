@@ -2,48 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import StringType, TimestampNTZType
 
 from daybook.functions.columns import named
 from daybook.functions.times import day_of, floor_hour, month_of
 from daybook.operators.frames import stack_tables
 from daybook.operators.joins import matched, unmatched
 from daybook.session import run_concurrently
-from daybook.sources.logs import EVENT_FIELDS, EVENT_TABLES, activity_events, event_table_rows
+from daybook.sources.logs import (
+    EVENT_FIELDS,
+    EVENT_TABLES,
+    SHOP_LOG,
+    LogFormat,
+    activity_events,
+    event_table_rows,
+)
 from daybook.specs import SHOP_TABLES
 from daybook.storage import Stage
 from daybook.warehouse.table import Table
 
 _EVENTS = (
-    "entry_id bigint, action string, event_time timestamp_ntz, user_id string, argument string"
+    "entry_id string, action string, event_time timestamp_ntz, user_id string, argument string"
 )
 _HOURS = "hour_start timestamp_ntz, action string, event_count bigint, user_count bigint"
 
 
 class EventTables:
-    """Appends each activity event, with its `entry_id`, to the event table of its action."""
+    """Appends each activity event to the event table of its action.
+
+    Its `entry_id` is stored too, and its `utc_time`, since local times repeat when clocks go back.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: LogFormat = SHOP_LOG):
         self.spark = spark
+        self.log = log
         layout = {"month": month_of("timestamp"), "day": day_of("timestamp")}
         self.tables = {}
         for name in EVENT_TABLES.values():
-            schema = SHOP_TABLES[name].schema.add("entry_id", LongType())
+            schema = SHOP_TABLES[name].schema.add("entry_id", StringType())
+            schema.add("utc_time", TimestampNTZType())
             self.tables[name] = Table(spark, f"{root}/{name}", schema, layout)
 
     def __call__(self, entries: DataFrame) -> None:
         def store(action: str) -> None:
-            rows = event_table_rows(events, action, "entry_id")
+            rows = event_table_rows(events, action, "entry_id", "utc_time")
             self.tables[EVENT_TABLES[action]].append_unseen(rows, "entry_id")
 
         with Stage.temporary(self.spark) as stage:
-            events = stage.keep(distinct_events(entries), ["action"])
+            events = stage.keep(distinct_events(entries, self.log), ["action"])
             run_concurrently(self.spark, store, EVENT_TABLES)
 
     def read(self) -> DataFrame:
         """The rows of all three tables in one shape."""
-        events = {name: t.read().toDF(*EVENT_FIELDS, "entry_id") for name, t in self.tables.items()}
-        return stack_tables(events).select("entry_id", "table_name", *EVENT_FIELDS)
+        columns = [*EVENT_FIELDS, "entry_id", "utc_time"]
+        events = {name: table.read().toDF(*columns) for name, table in self.tables.items()}
+        return stack_tables(events).select("entry_id", "table_name", "utc_time", *EVENT_FIELDS)
 
 
 class HourlyActivity:
@@ -52,8 +65,9 @@ class HourlyActivity:
     An hour is counted again from the stored events whenever one of its events arrives.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: LogFormat = SHOP_LOG):
         self.spark = spark
+        self.log = log
         self.events = event_store(spark, root)
         self.hours = Table(spark, f"{root}/hours", _HOURS, {"month": month_of("hour_start")})
 
@@ -62,7 +76,7 @@ class HourlyActivity:
             return events.withColumn("hour_start", floor_hour("event_time"))
 
         with Stage.temporary(self.spark) as stage:
-            arrived = with_hour(stage.keep(distinct_events(entries)))
+            arrived = with_hour(stage.keep(distinct_events(entries, self.log)))
             days = self.events.append_unseen(arrived, "entry_id")
             recounted = (
                 matched(with_hour(self.events.read(days)), arrived, "hour_start")
@@ -74,8 +88,10 @@ class HourlyActivity:
             self.hours.replace(others.unionByName(recounted), months)
 
 
-def distinct_events(entries: DataFrame) -> DataFrame:
-    return activity_events(entries).select("entry_id", *EVENT_FIELDS, "action").distinct()
+def distinct_events(entries: DataFrame, log: LogFormat) -> DataFrame:
+    """Each event once. Its `entry_id` is opaque text, whatever type the log gives it."""
+    events = activity_events(entries, log).withColumn("entry_id", F.col("entry_id").cast("string"))
+    return events.select("entry_id", *EVENT_FIELDS, "utc_time", "action").distinct()
 
 
 def event_store(spark: SparkSession, root: str) -> Table:

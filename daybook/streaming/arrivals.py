@@ -1,62 +1,77 @@
-"""Loading the warehouse from arriving files, and refreshing the facts that depend on them."""
+"""Loading the warehouse from arriving files, and refreshing the facts that depend on them.
+
+Facts are refreshed once, after all that has arrived is loaded. Whether a fact is out of date shows
+in the warehouse itself, so a stop before the refresh is made good by the next start.
+"""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from daybook.sources.deliveries import checked_records
 from daybook.sources.landing import Landing
-from daybook.warehouse.facts import FACTS, Fact, StoredFact, rebuild_facts
-from daybook.warehouse.loading import load_latest
+from daybook.streaming import runner
+from daybook.warehouse.facts import FACTS, Fact, refresh_facts
+from daybook.warehouse.loading import load_latest, load_pending
 from daybook.warehouse.store import Warehouse
 
 
+@dataclass(frozen=True)
 class RecordLoader:
     """A job for a stream of raw landed records in which every micro-batch holds whole deliveries.
 
-    Args:
+    Attributes:
         tables: The tables to load. By default all, and files without a table are reported too.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        tables: Collection[str] | None = None,
-        facts: Sequence[Fact] = FACTS,
-    ):
-        self.warehouse = warehouse
-        self.tables = tables
-        self.facts = facts
+    warehouse: Warehouse
+    tables: Collection[str] | None = None
+    facts: Sequence[Fact] = FACTS
 
     def __call__(self, records: DataFrame) -> None:
-        checked = checked_records(records, self.tables, self.warehouse.specs)
-        _load_and_refresh(self.warehouse, checked, self.facts)
+        load_latest(self.warehouse, checked_records(records, self.tables, self.warehouse.specs))
+
+    def catch_up(self, records: DataFrame, checkpoint: str) -> None:
+        """Load what the stream has brought since the checkpoint, then refresh the facts."""
+        runner.catch_up(records, self, checkpoint)
+        refresh_facts(self.warehouse, self.facts)
 
 
+@dataclass(frozen=True)
 class FileLoader:
-    """A job for `Landing.arrivals`.
+    """Follows a landing folder.
+
+    Spark's file source knows files by name and remembers all of them, so it would miss a file that
+    is overwritten and would grow with history. Here the load report is the memory instead: on each
+    trigger, paths and modification times are compared with it.
 
-    A delivery is read in full whenever one of its files appears. So a folder that was caught half
-    written, or that is published again, ends up stored exactly once.
+    Attributes:
+        since: The first day to watch. By default everything in the folder is watched.
+        folders_per_listing: How many days are listed at once.
+        deliveries_per_load: How many files are loaded at once.
     """
 
-    def __init__(self, warehouse: Warehouse, landing: Landing, facts: Sequence[Fact] = FACTS):
-        self.warehouse = warehouse
-        self.landing = landing
-        self.facts = facts
-
-    def __call__(self, arrivals: DataFrame) -> None:
-        if paths := [path for (path,) in arrivals.distinct().collect()]:
-            checked = self.landing.records(self.landing.deliveries(paths), self.warehouse.specs)
-            _load_and_refresh(self.warehouse, checked, self.facts)
-
-
-def _load_and_refresh(warehouse: Warehouse, checked: DataFrame, facts: Sequence[Fact]) -> None:
-    """Facts are rebuilt within the micro-batch, so it counts as done only once they are."""
-    changed = load_latest(warehouse, checked)
-    outdated = [
-        fact
-        for fact in facts
-        if changed & set(fact.inputs) or not StoredFact(warehouse, fact).exists()
-    ]
-    rebuild_facts(warehouse, outdated)
+    warehouse: Warehouse
+    landing: Landing
+    facts: Sequence[Fact] = FACTS
+    since: date | None = None
+    folders_per_listing: int = 100
+    deliveries_per_load: int = 1000
+
+    def catch_up(self) -> None:
+        """Load everything that has landed, then refresh the facts."""
+        names = [name for name in self.landing.names() if name >= str(self.since or "")]
+        for first in range(0, len(names), self.folders_per_listing):
+            listed = names[first : first + self.folders_per_listing]
+            load_pending(
+                self.warehouse, self.landing, listed, load_latest, self.deliveries_per_load
+            )
+        refresh_facts(self.warehouse, self.facts)
+
+    def follow(self, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+        """Start a stream that catches up at an interval, or else once."""
+        ticks = self.landing.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return runner.follow(ticks, lambda _: self.catch_up(), checkpoint, every)

@@ -1,7 +1,5 @@
 """Order counts and revenue per month and status, kept current from arriving order files."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,8 +7,7 @@ from pyspark.sql.types import StructType
 from daybook.functions.columns import named, total
 from daybook.functions.times import month_of
 from daybook.operators.cleaning import once_per_id
-from daybook.operators.joins import join
-from daybook.operators.merge import latest, merge_latest
+from daybook.operators.merge import merge_latest
 from daybook.sources.deliveries import VERSION, landed_rows
 from daybook.storage import Stage
 from daybook.warehouse.store import ORIGIN_FIELDS, without_origin
@@ -25,7 +22,8 @@ class OrderTotals:
     """A job for a stream of whole deliveries. Keeps `totals` over each order's newest version.
 
     A change can move an order to another month or status. The months that orders leave or enter
-    are summed afresh, so no rounding error builds up as it would from adding and subtracting.
+    are summed afresh, so no rounding error builds up as it would from adding and subtracting. The
+    merge is worked out once, from the ids and versions of the stored orders alone.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -38,22 +36,21 @@ class OrderTotals:
     def seed(self, transactions: DataFrame) -> None:
         """Start from a copy of the database's orders."""
         values = [month_of("created_at").alias("order_month"), "status", "total"]
-        self._store(without_origin(once_per_id(transactions, *values, id_as=_KEY)))
+        self.orders.replace(without_origin(once_per_id(transactions, *values, id_as=_KEY)))
+        self.totals.replace(_totals(self.orders.read()))
 
     def __call__(self, records: DataFrame) -> None:
-        landed = landed_rows(records, "transactions").dropna(subset=_KEY)
-        landed = landed.withColumn("order_month", month_of("created_at"))
-        with Stage.temporary(self.spark) as stage:
-            changes = stage.keep(latest(landed.to(self.orders.schema), [_KEY], VERSION))
-            former = join(self.orders.read(), changes, _KEY, "left_semi")
-            months = self.orders.partitions_of(former.unionByName(changes))
-            merged = merge_latest(self.orders.read(months), changes, [_KEY], VERSION)
-            self._store(merged, months)
-
-    def _store(self, orders: DataFrame, months: Collection[str] | None = None) -> None:
         """Totals go first: once orders are replaced, a replay cannot see the months they left."""
-        totals = orders.groupBy("order_month", "status").agg(
-            *named(order_count=F.count("*"), revenue=total("total"))
-        )
-        self.totals.replace(totals, months)
-        self.orders.replace(orders, months)
+        with Stage.temporary(self.spark) as stage:
+            landed = landed_rows(records, "transactions", keep=stage.keep).dropna(subset=_KEY)
+            dated = landed.withColumn("order_month", month_of("created_at"))
+            changes = dated.to(self.orders.schema)
+            edits = merge_latest(self.orders.located(), changes, [_KEY], VERSION)
+            edit = self.orders.edit(edits, stage)
+            self.totals.replace(_totals(edit.result()), edit.partitions)
+            edit.commit()
+
+
+def _totals(orders: DataFrame) -> DataFrame:
+    measures = named(order_count=F.count("*"), revenue=total("total"))
+    return orders.groupBy("order_month", "status").agg(*measures)

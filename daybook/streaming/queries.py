@@ -6,44 +6,41 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.times import ONE_DAY
+from daybook.operators.frames import stack_tables
 from daybook.plans.database_extract import DatabaseExtract
 from daybook.plans.log_extract import LogExtract
 from daybook.sources.dataset import LAST_EXPORTED_DAY, Dataset
 from daybook.sources.landing import Landing
 from daybook.sources.logs import EVENT_FIELDS
-from daybook.storage import new_folder
+from daybook.storage import Stage, new_folder
 from daybook.streaming.arrivals import FileLoader
-from daybook.streaming.runner import catch_up
-from daybook.warehouse.facts import TRANSACTION_FACT, Fact, StoredFact
+from daybook.warehouse.facts import FACTS, Fact, StoredFact
 from daybook.warehouse.store import Warehouse
 from daybook.warehouse.views import stored_events
 
 
-def followed_log_extracts(
-    spark: SparkSession, folder: str, last: date = LAST_EXPORTED_DAY
-) -> DataFrame:
-    """Follow two days of log extracts, the second of which repairs the first; list the events."""
+def followed_log_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow every day's log extract and then the repair of the late days; list the events."""
     landing, warehouse, load_arrivals = _new_follower(spark, facts=())
-    extract = LogExtract(Dataset(spark, folder).log_entries(), landing)
-    extract.publish([last - ONE_DAY], on_time_only=True)
-    load_arrivals()
-    extract.run(last - ONE_DAY, last)
-    load_arrivals()
+    with Stage.temporary(spark) as stage:
+        extract = LogExtract(Dataset(spark, folder).log_entries(), landing).parsed_once(stage)
+        extract.publish(extract.days_with_events(), on_time_only=True)
+        load_arrivals()
+        extract.repair()
+        load_arrivals()
     return stored_events(warehouse).select("table_name", "file_path", *EVENT_FIELDS)
 
 
-def followed_order_extracts(
+def followed_database_extracts(
     spark: SparkSession, folder: str, last: date = LAST_EXPORTED_DAY
 ) -> DataFrame:
-    """Follow a snapshot and a daily extract of the order tables; list the published fact."""
-    fact = TRANSACTION_FACT
-    landing, warehouse, load_arrivals = _new_follower(spark, facts=[fact])
-    state = new_folder(spark, "state")
-    extract = DatabaseExtract(Dataset(spark, folder), landing, state, fact.inputs)
+    """Follow a snapshot and a daily extract of the database; list both published facts."""
+    landing, warehouse, load_arrivals = _new_follower(spark, FACTS)
+    extract = DatabaseExtract(Dataset(spark, folder), landing, new_folder(spark, "state"))
     for day in (last - ONE_DAY, last):
         extract.run_day(day)
         load_arrivals()
-    return StoredFact(warehouse, fact).published()
+    return stack_tables({fact.spec.name: StoredFact(warehouse, fact).published() for fact in FACTS})
 
 
 def _new_follower(
@@ -52,5 +49,5 @@ def _new_follower(
     """An empty landing folder and warehouse, and a function that restarts the stream between."""
     root = new_folder(spark, "follower")
     landing, warehouse = Landing(spark, f"{root}/landing"), Warehouse(spark, f"{root}/warehouse")
-    job = FileLoader(warehouse, landing, facts)
-    return landing, warehouse, lambda: catch_up(landing.arrivals(), job, f"{root}/progress")
+    loader = FileLoader(warehouse, landing, facts)
+    return landing, warehouse, lambda: loader.follow(f"{root}/progress").awaitTermination()

@@ -1,4 +1,3 @@
 SELECT table_name, local_day || '/' || table_name || '.csv' AS file_path, event_time, user_id,
     argument
 FROM ${activity_events}
-WHERE local_day IN (DATE '2024-08-24', DATE '2024-08-25')

@@ -1,14 +1,17 @@
 """Users' visits, kept current from a stream of log entries."""
 
+from collections.abc import Collection, Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.analytics.activity import SESSION_GAP
 from daybook.functions.columns import named
-from daybook.functions.times import day_of, week_of
+from daybook.functions.times import ONE_DAY, day_of
 from daybook.operators.intervals import join_within, sessions
-from daybook.operators.joins import join, lookup
-from daybook.sources.logs import OPEN_PRODUCT, did
+from daybook.operators.joins import join, matched, unmatched
+from daybook.sources.logs import OPEN_PRODUCT, SHOP_LOG, LogFormat, did
 from daybook.storage import Stage
 from daybook.streaming.activity import distinct_events, event_store
 from daybook.warehouse.table import Table
@@ -26,50 +29,59 @@ class LiveSessions:
     one row per opened product. A micro-batch reads the stored events of only the days that it
     touches, and takes the rest of each nearby session from its parts. So even a session that never
     ends, such as a kiosk's, does not make the job read old days again.
+
+    Both tables are divided by the days on which a session starts and ends, so a late event reads
+    and rewrites only the sessions that reach its own day or a neighbouring one.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: LogFormat = SHOP_LOG):
         self.spark = spark
+        self.log = log
         self.events = event_store(spark, root)
-        by_end = {"end_week": week_of("session_end")}
-        self.parts = Table(spark, f"{root}/parts", _PARTS, by_end)
-        self.sessions = Table(spark, f"{root}/sessions", _SESSIONS, by_end)
+        by_days = {"days": F.concat_ws("_", day_of("session_start"), day_of("session_end"))}
+        self.parts = Table(spark, f"{root}/parts", _PARTS, by_days)
+        self.sessions = Table(spark, f"{root}/sessions", _SESSIONS, by_days)
 
     def __call__(self, entries: DataFrame) -> None:
         with Stage.temporary(self.spark) as stage:
-            arrived = stage.keep(distinct_events(entries))
+            arrived = stage.keep(distinct_events(entries, self.log))
             days = self.events.append_unseen(arrived, "entry_id")
             if not days:
                 return
             touched, found = stage.keep_and_measure(
                 arrived.select("user_id", day_of("event_time").alias("day")).distinct(),
-                week=week_of(F.date_sub(F.min("day"), 1)),
+                days=F.collect_set("day"),
             )
-            recent = self.parts.scan().where(F.col("end_week") >= str(found["week"]))
-            nearby = _mark_nearby(recent, touched).where("nearby")
-            their_weeks = self.parts.partition_set()
-            outdated, old = stage.keep_and_measure(nearby, weeks=their_weeks)
+            around = self.parts.read(_reaching(self.parts.partitions(), found["days"]))
+            their_spans = self.parts.partition_set()
+            outdated, old = stage.keep_and_measure(_nearby(around, touched), spans=their_spans)
             evidence = stage.keep(_evidence(outdated, self.events.read(days), touched))
-            fresh, new = stage.keep_and_measure(_regroup(evidence), weeks=their_weeks)
+            fresh, new = stage.keep_and_measure(_regroup(evidence), spans=their_spans)
 
-            weeks = {*old["weeks"], *new["weeks"]}
-            others = _mark_nearby(self.parts.read(weeks), touched).where(~F.col("nearby"))
-            self._store(fresh.unionByName(others.select(*fresh.columns)), weeks)
+            spans = {*old["spans"], *new["spans"]}
+            others = unmatched(self.parts.read(spans), outdated, _SESSION)
+            self._store(fresh.unionByName(others), spans)
 
-    def _store(self, parts: DataFrame, weeks: set[str]) -> None:
-        """Sessions go first: once parts are replaced, a replay cannot see the weeks they left."""
+    def _store(self, parts: DataFrame, spans: set[str]) -> None:
+        """Sessions go first: once parts are replaced, a replay cannot see the days they left."""
         measures = named(event_count=F.sum("events"), products_opened=F.count("product_id"))
-        self.sessions.replace(parts.groupBy(*_SESSION).agg(*measures), weeks)
-        self.parts.replace(parts, weeks)
+        self.sessions.replace(parts.groupBy(*_SESSION).agg(*measures), spans)
+        self.parts.replace(parts, spans)
 
 
-def _mark_nearby(parts: DataFrame, touched: DataFrame) -> DataFrame:
-    """Add `nearby`: whether the session comes within the gap of its user's touched days."""
-    spans = touched.groupBy("user_id").agg(*named(first_day=F.min("day"), last_day=F.max("day")))
-    nearby = (day_of(F.col("session_end") + SESSION_GAP) >= F.col("first_day")) & (
-        day_of(F.col("session_start") - SESSION_GAP) <= F.col("last_day")
-    )
-    return lookup(parts, spans, "user_id").withColumn("nearby", nearby.eqNullSafe(True))
+def _reaching(partitions: Iterable[str], days: Collection[date]) -> list[str]:
+    """The partitions whose sessions reach one of the days, or the day before or after."""
+    near = {str(day + step * ONE_DAY) for day in days for step in (-1, 0, 1)}
+    spans = {name: name.removeprefix("days=").split("_") for name in partitions}
+    return [name for name, (first, last) in spans.items() if any(first <= d <= last for d in near)]
+
+
+def _nearby(parts: DataFrame, touched: DataFrame) -> DataFrame:
+    """The parts of the sessions that come within the gap of a day that their user has touched."""
+    start, end = F.col("session_start") - SESSION_GAP, F.col("session_end") + SESSION_GAP
+    reached = F.explode(F.sequence(day_of(start), day_of(end))).alias("day")
+    days = parts.select(*_SESSION).distinct().select("*", reached)
+    return matched(parts, join(days, touched, ["user_id", "day"], "left_semi"), _SESSION)
 
 
 def _evidence(outdated: DataFrame, events: DataFrame, touched: DataFrame) -> DataFrame:

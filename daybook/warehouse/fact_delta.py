@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import union_all
-from daybook.operators.joins import join, matched
+from daybook.operators.joins import matched
+from daybook.operators.merge import PLACE
 from daybook.sources.deliveries import sound_rows
 from daybook.storage import Stage
 from daybook.warehouse.facts import TRANSACTION_FACT, StoredFact
@@ -21,13 +22,15 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
     """Load checked records, bring the stored fact in line and return the rows that changed.
 
     The affected orders are written down before the load overwrites the values that point to them,
-    and are forgotten last. A run that stopped anywhere in between can therefore be repeated.
+    and are forgotten last. A run that stopped anywhere in between can therefore be repeated. Only
+    the parts of the fact in which a row changes are written again.
     """
     spark, root = warehouse.spark, f"{warehouse.root}/{TRANSACTION_FACT.spec.name}"
     stored = StoredFact(warehouse, TRANSACTION_FACT)
     pending = Table(spark, f"{root}_pending", "transactions_id string")
     if not stored.exists():
         stored.rebuild()
+    was_current = stored.is_current()
 
     with Stage.temporary(spark) as stage:
         checked = stage.keep(checked.drop("csv_record"), ["table_name"])
@@ -38,10 +41,15 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
         load_latest(warehouse, checked)
 
         affected = pending.read()
-        old = matched(stored.all_rows(), affected, "transactions_id", nulls_match=True)
-        delta = publish(difference(old, _fact_of(affected, warehouse, stage)), f"{root}_delta")
-
-    stored.replace(apply_difference(stored.all_rows(), delta))
+        old = stage.keep(matched(stored.located(), affected, "transactions_id", nulls_match=True))
+        new = _fact_of(affected, warehouse, stage)
+        edit = stored.store.edit(difference(old, new), stage)
+        kind = F.when(F.col(PLACE).isNull(), ADDED).otherwise(REMOVED).alias("change_kind")
+        delta = publish(edit.edits.select(kind, *new.columns), f"{root}_delta")
+        edit.commit()
+
+    if was_current:
+        stored.mark_current()
     pending.replace(affected.limit(0))
     return delta
 
@@ -76,14 +84,6 @@ def _fact_of(orders: DataFrame, warehouse: Warehouse, stage: Stage) -> DataFrame
 
 
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that are in only one of two sets of distinct rows, after their `change_kind`."""
-    signed = union_all([old.withColumn("_sign", F.lit(-1)), new.withColumn("_sign", F.lit(1))])
-    net = signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_net")).where("_net <> 0")
-    kind = F.when(F.col("_net") > 0, ADDED).otherwise(REMOVED)
-    return net.select(kind.alias("change_kind"), *old.columns)
-
-
-def apply_difference(rows: DataFrame, delta: DataFrame) -> DataFrame:
-    removed, added = (delta.where(F.col("change_kind") == kind) for kind in (REMOVED, ADDED))
-    kept = join(rows, removed, rows.columns, "left_anti", nulls_match=True)
-    return kept.unionByName(added.drop("change_kind"))
+    """The edits that turn distinct stored rows into distinct `new` ones."""
+    sides = union_all([old, new]).groupBy(*new.columns).agg(F.max(PLACE).alias(PLACE), F.count("*"))
+    return sides.toDF(*new.columns, PLACE, "_sides").where("_sides = 1").drop("_sides")

@@ -1,5 +1,6 @@
 """The two fact tables of the star schema, and how they are checked and published."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from daybook.operators.joins import expand, join, lookup, unmatched
 from daybook.operators.profiling import per_column
 from daybook.session import run_concurrently
 from daybook.specs import LoadMode, TableSpec, columns_from
+from daybook.storage import FileSystem
 from daybook.warehouse.store import Warehouse
 from daybook.warehouse.table import Table, publish
 
@@ -145,11 +147,15 @@ class IncompleteFact(ValueError):
 
 @dataclass(frozen=True)
 class Fact:
-    """A derived table: its fixed schema, the tables it reads and the function that computes it."""
+    """A derived table: its fixed schema, the tables it reads and the function that computes it.
+
+    Its published rows are stored in `parts`, by a hash of the first column.
+    """
 
     spec: TableSpec
     inputs: tuple[str, ...]
     compute: Callable[..., DataFrame]
+    parts: int = 1
 
     def rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """All rows of the fact, from source tables or warehouse tables."""
@@ -189,6 +195,7 @@ TRANSACTION_FACT = Fact(
     ),
     ("transactions", "transaction_items", "products", "product_impact_categories"),
     transaction_fact,
+    parts=16,
 )
 
 CHALLENGE_FACT = Fact(
@@ -218,35 +225,55 @@ class StoredFact:
     """A fact in a warehouse, as the folder `facts/table=<name>`.
 
     Its incomplete rows lie in the sibling `table=<name>_set_aside`. As the two are partitions of
-    one parent, a single pass over the rows writes both and a single commit replaces both.
+    one parent, `store`, a single pass over the rows writes both and a single commit replaces both.
     """
 
     def __init__(self, warehouse: Warehouse, fact: Fact):
         self.warehouse = warehouse
         self.fact = fact
         name, aside = fact.spec.name, f"{fact.spec.name}_set_aside"
-        layout = {"table": F.when(fact.is_incomplete(), aside).otherwise(name)}
-        self._store = Table(warehouse.spark, f"{warehouse.root}/facts", fact.spec.schema, layout)
+        part = F.pmod(F.xxhash64(fact.spec.schema.names[0]), F.lit(fact.parts))
+        layout = {
+            "table": F.when(fact.is_incomplete(), aside).otherwise(name),
+            "part": F.when(fact.is_incomplete(), 0).otherwise(part),
+        }
+        self.store = Table(warehouse.spark, f"{warehouse.root}/facts", fact.spec.schema, layout)
         self._published, self._set_aside = f"table={name}", f"table={aside}"
+        self._files = FileSystem(warehouse.spark, warehouse.root)
 
     def exists(self) -> bool:
-        return self._published in self._store.partitions()
+        return bool(self._partitions())
 
     def published(self) -> DataFrame:
-        return self._store.read([self._published])
+        return self.store.read([self._published])
 
     def set_aside(self) -> DataFrame:
-        return self._store.read([self._set_aside])
+        return self.store.read([self._set_aside])
 
     def all_rows(self) -> DataFrame:
-        return self._store.read([self._published, self._set_aside])
+        return self.located().to(self.store.schema)
+
+    def located(self) -> DataFrame:
+        """All rows with their places, for an edit of `store`."""
+        return self.store.located([self._published, self._set_aside])
+
+    def is_current(self) -> bool:
+        """Whether neither the fact nor any of its inputs has changed since `mark_current`."""
+        return self._files.exists(self._marker(self._input_files()))
+
+    def mark_current(self, input_files: Sequence[str] | None = None) -> None:
+        """Record that the fact follows from these files of its inputs, or from the present ones."""
+        marker = self._marker(self._input_files() if input_files is None else input_files)
+        if not self._files.exists(marker):
+            self._files.create(marker)
 
     def replace(self, rows: DataFrame) -> None:
         """Check each row's required values, and publish it or set it aside accordingly.
 
         A failure keeps the previous table.
         """
-        self._store.replace(rows, [self._published, self._set_aside], rebalance=False)
+        always = {f"{table}/part=0" for table in (self._published, self._set_aside)}
+        self.store.replace(rows, {*always, *self._partitions()}, rebalance=self.fact.parts > 1)
 
     def replace_if_complete(self, rows: DataFrame) -> DataFrame:
         """Publish all of `rows` or nothing, and return the check that decided it."""
@@ -260,16 +287,44 @@ class StoredFact:
 
     def rebuild(self, strict: bool = False) -> None:
         """Recompute the fact from the stored tables. If `strict`, incomplete rows are an error."""
+        input_files = self._input_files()
         rows = self.fact.rows({name: self.warehouse.read(name) for name in self.fact.inputs})
         if not strict:
             self.replace(rows)
         elif not self.replace_if_complete(rows).first().publishable:
             raise IncompleteFact(f"{self.fact.spec.name} has nulls in {self.fact.spec.required}")
+        self.mark_current(input_files)
+
+    def _partitions(self) -> list[str]:
+        own = (self._published, self._set_aside)
+        return [name for name in self.store.partitions() if name.partition("/")[0] in own]
+
+    def _input_files(self) -> list[str]:
+        return [f for name in self.fact.inputs for f in self.warehouse.read(name).inputFiles()]
+
+    def _marker(self, input_files: Sequence[str]) -> str:
+        """An empty file for this state. Every write makes new file names, so no state recurs."""
+        listing = "\n".join(sorted([*input_files, *self.all_rows().inputFiles()]))
+        digest = hashlib.sha256(listing.encode()).hexdigest()
+        return f"{self.store.path}/_current/{self.fact.spec.name}-{digest}"
 
 
 def rebuild_facts(
     warehouse: Warehouse, facts: Sequence[Fact] = FACTS, strict: bool = False
 ) -> None:
     """Rebuild those `facts` whose input tables the warehouse declares."""
-    stored = [StoredFact(warehouse, f) for f in facts if set(f.inputs) <= set(warehouse.specs)]
-    run_concurrently(warehouse.spark, lambda fact: fact.rebuild(strict), stored)
+    run_concurrently(warehouse.spark, lambda fact: fact.rebuild(strict), _stored(warehouse, facts))
+
+
+def refresh_facts(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> None:
+    """Rebuild only those that are out of date, also if the load that outdated them has stopped."""
+
+    def refresh(fact: StoredFact) -> None:
+        if not (fact.exists() and fact.is_current()):
+            fact.rebuild()
+
+    run_concurrently(warehouse.spark, refresh, _stored(warehouse, facts))
+
+
+def _stored(warehouse: Warehouse, facts: Sequence[Fact]) -> list[StoredFact]:
+    return [StoredFact(warehouse, f) for f in facts if set(f.inputs) <= set(warehouse.specs)]

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
 from daybook.functions.text import null_if_any
+from daybook.functions.times import day_of
 from daybook.operators.cleaning import clean, once_per_id
 from daybook.operators.frames import union_all
-from daybook.operators.joins import matched
+from daybook.operators.joins import lookup, matched
 from daybook.operators.merge import latest
 from daybook.operators.ordered import with_previous
-from daybook.sources.deliveries import ARRIVAL_ORDER, DELIVERY, DELIVERY_ORDER
+from daybook.sources.deliveries import ARRIVAL_ORDER, DELIVERY, DELIVERY_ORDER, VERSION
 from daybook.specs import TableSpec
-from daybook.storage import materialize
 
 _RECORD_CHUNK_BITS = 16
 
@@ -28,7 +28,7 @@ def change_feed(source: DataFrame, landed: DataFrame, spec: TableSpec) -> DataFr
     """
     key = spec.id_column
     values = {name: kind for name, kind in spec.columns.items() if name != key}
-    landed = materialize(landed.dropna(subset=key).drop("folder_day"))
+    landed = landed.dropna(subset=key).drop("folder_day")
     starting = clean(matched(source, landed.select(*named(id=key)), "id"), spec.name).withColumns(
         {name: null_if_any(name, "") for name, kind in values.items() if kind == "string"}
     )
@@ -75,3 +75,46 @@ def value_history(
     return changes.where(~F.col("same")).select(
         key, "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), column
     )
+
+
+def newest_rows(source: DataFrame, landed: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
+    """Each id with `columns` from its newest landed row, or else from the `source` table."""
+    key = spec.id_column
+    versions = [
+        source.select(F.col("id").alias(key), *columns), landed.select(key, *columns, *VERSION)
+    ]
+    return latest(union_all(versions).dropna(subset=key), [key], VERSION).drop(*VERSION)
+
+
+def at_historical_prices(lines: DataFrame, history: DataFrame, past_prices: DataFrame) -> DataFrame:
+    """Add to order lines the `price` on their `order_date`, its `price_from`, and both amounts.
+
+    `history` is the `value_history` of the prices. Before a product's first range, its last entry
+    in `past_prices` up to the end of the day counts.
+
+    Lines are never paired with prices. The days with a sale and the days with a new price are
+    merged into one timeline, so the window over a product has a few rows per day at most.
+    """
+    day = F.col("order_date")
+    dated = past_prices.withColumns({"order_date": day_of("set_at"), "tracked": F.lit(False)})
+    past = latest(dated, ["product_id", "order_date"], ["set_at"])
+    tracked = history.withColumnsRenamed({"products_id": "product_id", "valid_from": "order_date"})
+    quote = F.struct("tracked", day.alias("price_from"), "price")
+    quotes = union_all([past, tracked.withColumn("tracked", F.lit(True))])
+    sold = lines.select("product_id", "order_date").dropna().distinct()
+
+    so_far = Window.partitionBy("product_id").orderBy("order_date")
+    prices = (
+        union_all([sold, quotes.select("product_id", "order_date", quote.alias("quote"))])
+        .withColumn("valid", F.max("quote").over(so_far))
+        .where(F.col("quote").isNull())
+        .select("product_id", "order_date", "valid.price", "valid.price_from")
+    )
+    current = tracked.where("valid_to IS NULL").select("product_id", F.col("price").alias("today"))
+    quantity = F.col("quantity")
+    return (
+        lookup(lookup(lines, prices, ["product_id", "order_date"]), current, "product_id")
+        .withColumn("amount", quantity * F.col("price"))
+        .withColumn("current_amount", quantity * F.col("today"))
+        .drop("today")
+    )

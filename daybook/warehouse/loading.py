@@ -1,24 +1,24 @@
 """Loading checked records into the warehouse.
 
 There are two policies. `load_as_delivered` treats every delivery as an instruction to carry out, so
-a late file overwrites newer values and a repeated event file doubles its rows. `load_latest` treats
-deliveries as versions, so their order and repetition do not matter; restartable jobs use it.
+a late file overwrites newer values and an event file that arrives twice doubles its rows.
+`load_latest` treats deliveries as versions, so their order does not matter; streams use it.
 
 Under both, an unsound delivery changes nothing, and the load report gets every delivery's outcome:
-`loaded`, `unsound`, `refused`, `no_table` or `bad_path`. Both return the names of the tables that
-had a sound delivery.
+`loaded`, `unsound`, `refused`, `no_table` or `bad_path`. A load that stopped midway can be run
+again. Both return the names of the tables that had a sound delivery.
 """
 
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.times import day_range
+from daybook.functions.columns import named
+from daybook.functions.times import wall_clock
 from daybook.operators.frames import union_all
-from daybook.operators.joins import join, lookup
+from daybook.operators.joins import join
 from daybook.operators.merge import ambiguous_batches, latest, merge_in_order, merge_latest
 from daybook.session import run_concurrently
 from daybook.sources.deliveries import (
@@ -40,30 +40,47 @@ logger = logging.getLogger(__name__)
 
 LOADED, UNSOUND, REFUSED = "loaded", "unsound", "refused"
 
+Policy = Callable[[Warehouse, DataFrame], set[str]]
+
 
 def load_as_delivered(warehouse: Warehouse, checked: DataFrame) -> set[str]:
-    """Apply sound deliveries in arrival order: upsert entities and append events.
+    """Apply the sound deliveries that are not reported yet, in arrival order.
 
-    A null key matches nothing. A delivery in which two records match one row is refused whole.
+    Entities are upserted and events appended. A null key matches nothing. A delivery in which two
+    records match one row is refused whole. Refusals are reported before any table changes, since a
+    second try could not work them out again afterwards.
     """
-    refusals = []
 
-    def load(spec: TableSpec) -> None:
-        table, rows = warehouse.table(spec.name), batch.sound_rows(spec)
+    def prepare(spec: TableSpec) -> tuple[TableSpec, DataFrame, DataFrame]:
+        table = warehouse.table(spec.name)
+        rows = batch.sound_rows(spec)
+        stored = table.located(table.partitions_of(rows) if table.exists() else ())
+        return spec, _not_yet_stored(rows, stored, batch.deliveries), stored
+
+    def refusals(spec: TableSpec, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return ambiguous_batches(stored, rows, spec.key, DELIVERY_ORDER, stage)
+
+    def apply(spec: TableSpec, rows: DataFrame, stored: DataFrame) -> None:
+        table = warehouse.table(spec.name)
         if spec.mode is LoadMode.APPEND:
             table.append(rows)
         else:
-            refusals.append(_upsert_in_order(table, rows, spec.key, stage))
-
-    with Stage.temporary(warehouse.spark) as stage:
-        batch = _Batch(warehouse, checked, stage)
-        run_concurrently(warehouse.spark, load, batch.specs)
-        batch.report(refusals)
+            accepted = join(rows, batch.deliveries, DELIVERY, "left_semi")
+            table.edit(merge_in_order(stored, accepted, spec.key, DELIVERY_ORDER), stage).commit()
+
+    spark = warehouse.spark
+    with Stage.temporary(spark) as stage:
+        batch = _Batch(warehouse, _without(checked, warehouse.load_report().read()), stage)
+        loads = run_concurrently(spark, prepare, batch.specs)
+        if upserts := [load for load in loads if load[0].mode is LoadMode.UPSERT]:
+            batch.refuse(union_all(run_concurrently(spark, lambda load: refusals(*load), upserts)))
+        run_concurrently(spark, lambda load: apply(*load), loads)
+        batch.report()
     return {spec.name for spec in batch.specs}
 
 
 def load_latest(warehouse: Warehouse, checked: DataFrame) -> set[str]:
-    """Bring the tables up to the newest sound deliveries, in a way that is safe to repeat.
+    """Bring the tables up to the newest sound deliveries.
 
     An entity takes the record with the latest folder day, then the last to arrive. An event file
     contributes the records of its last delivery.
@@ -73,8 +90,11 @@ def load_latest(warehouse: Warehouse, checked: DataFrame) -> set[str]:
         table, rows = warehouse.table(spec.name), batch.sound_rows(spec)
         if spec.mode is LoadMode.APPEND:
             _replace_files(table, rows, batch.not_superseded(spec), stage)
+        elif table.exists():
+            stored = table.located(table.partitions_of(rows))
+            table.edit(merge_latest(stored, rows, spec.key, VERSION), stage).commit()
         else:
-            _upsert_latest(table, rows, spec.key, stage)
+            table.replace(latest(rows, spec.key, VERSION))
 
     with Stage.temporary(warehouse.spark) as stage:
         batch = _Batch(warehouse, checked, stage)
@@ -83,21 +103,39 @@ def load_latest(warehouse: Warehouse, checked: DataFrame) -> set[str]:
     return {spec.name for spec in batch.specs}
 
 
-def pending_records(warehouse: Warehouse, landing: Landing, first: date, last: date) -> DataFrame:
-    """The checked records of those deliveries of some days that no finished load has reported."""
-    landed = landing.deliveries([str(day) for day in day_range(first, last)])
-    return landing.records(_without(landed, warehouse.load_report().read()), warehouse.specs)
+def load_pending(
+    warehouse: Warehouse,
+    landing: Landing,
+    paths: Sequence[str],
+    policy: Policy = load_latest,
+    deliveries_per_load: int = 1000,
+) -> None:
+    """Load every delivery at or under some paths that the load report does not know.
+
+    A delivery is a path and a time of arrival, so a file that was overwritten is a new one. A
+    backlog is worked off in arrival order, `deliveries_per_load` at a time.
+    """
+    landed = landing.deliveries(paths)
+    while True:
+        pending = _without(landed, warehouse.load_report().read())
+        oldest = pending.sort(*DELIVERY_ORDER).take(deliveries_per_load)
+        if oldest:
+            with Stage.temporary(warehouse.spark) as stage:
+                policy(warehouse, landing.records(oldest, stage, warehouse.specs))
+        if len(oldest) < deliveries_per_load:
+            return
 
 
 class _Batch:
     """The deliveries of one load. They are parsed once and staged by table.
 
     Attributes:
+        deliveries: One row per delivery that is still to be reported.
         specs: The tables that have a sound delivery.
     """
 
     def __init__(self, warehouse: Warehouse, checked: DataFrame, stage: Stage):
-        self._load_report = warehouse.load_report()
+        self._load_report, self._stage = warehouse.load_report(), stage
         self._records = stage.keep(
             checked.select(*VERSION, "fields", "problem", "table_name"), ["table_name"]
         )
@@ -107,7 +145,7 @@ class _Batch:
             .when(table.isNotNull(), UNSOUND)
             .otherwise(routing_outcome(warehouse.specs))
         )
-        self._deliveries, found = stage.keep_and_measure(
+        self.deliveries, found = stage.keep_and_measure(
             summarize(self._records).withColumn("outcome", outcome),
             sound=F.collect_set(F.when(sound, table)),
             unsound=F.collect_set(F.when(~sound, table)),
@@ -119,47 +157,43 @@ class _Batch:
     def sound_rows(self, spec: TableSpec) -> DataFrame:
         records = self._records.where((F.col("table_name") == spec.name) & is_data())
         if spec.name in self._unsound_tables:
-            records = _without(records, self._deliveries.where(~F.col("sound")))
+            records = _without(records, self.deliveries.where(~F.col("sound")))
         return records.select(*declared_values(spec), *VERSION)
 
     def not_superseded(self, spec: TableSpec) -> DataFrame:
         """A table's sound deliveries after which no other sound one of the same file has come."""
         is_own = (F.col("table_name") == spec.name) & (F.col("outcome") == LOADED)
-        known = union_all([self._load_report.read(), self._deliveries]).where(is_own)
+        known = union_all([self._load_report.read(), self.deliveries]).where(is_own)
         newest = known.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
-        return join(self._deliveries, newest, DELIVERY, "left_semi")
+        return join(self.deliveries, newest, DELIVERY, "left_semi")
+
+    def refuse(self, refused: DataFrame) -> None:
+        """Report some deliveries as refused, and take them out of the batch."""
+        if not refused.isEmpty():
+            outcomes = join(self.deliveries, refused, DELIVERY, "left_semi")
+            self._load_report.append(outcomes.withColumn("outcome", F.lit(REFUSED)))
+            self.deliveries = self._stage.keep(_without(self.deliveries, refused))
 
-    def report(self, refusals: Sequence[DataFrame] = ()) -> None:
+    def report(self) -> None:
         """Record every outcome. This comes last, so a reported delivery is fully loaded."""
         if self._unsound_tables:
             logger.warning("skipped unsound deliveries of %s", ", ".join(self._unsound_tables))
-        outcomes = self._deliveries
-        if refusals:
-            refused = union_all(refusals).withColumn("refusal", F.lit(REFUSED))
-            outcomes = lookup(outcomes, refused, DELIVERY)
-            outcomes = outcomes.withColumn("outcome", F.coalesce("refusal", "outcome"))
-        earlier = _without(self._load_report.read(self._report_months), self._deliveries)
-        self._load_report.replace(union_all([earlier, outcomes]), self._report_months)
-
-
-def _upsert_in_order(table: Table, rows: DataFrame, key: list[str], stage: Stage) -> DataFrame:
-    """Merge into the months that accepted rows belong in, and return the refused deliveries."""
-    stored = table.read(table.partitions_of(rows))
-    refused = ambiguous_batches(stored, rows, key, DELIVERY_ORDER, stage)
-    accepted, found = stage.keep_and_measure(_without(rows, refused), months=table.partition_set())
-    months = found["months"]
-    table.replace(merge_in_order(table.read(months), accepted, key, DELIVERY_ORDER), months)
-    return refused
-
-
-def _upsert_latest(table: Table, rows: DataFrame, key: list[str], stage: Stage) -> None:
-    changes = latest(rows, key, VERSION)
-    if not table.partitions():
-        table.replace(changes)
-        return
-    changes, found = stage.keep_and_measure(changes, months=table.partition_set())
-    months = found["months"]
-    table.replace(merge_latest(table.read(months), changes, key, VERSION), months)
+        earlier = _without(self._load_report.read(self._report_months), self.deliveries)
+        self._load_report.replace(union_all([earlier, self.deliveries]), self._report_months)
+
+
+def _not_yet_stored(rows: DataFrame, stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Without the deliveries that a load has applied before it stopped short of its report.
+
+    A table takes a load in one write. So if it holds rows of one of these `deliveries`, it has also
+    taken all that came before, even those of which no row is left.
+    """
+    arrival = F.struct(*DELIVERY_ORDER)
+    (last,) = join(stored, deliveries, DELIVERY, "left_semi").agg(F.max(arrival)).first()
+    if last is None:
+        return rows
+    reached = named(arrived_at=wall_clock(last.arrived_at), file_path=F.lit(last.file_path))
+    return rows.where(arrival > F.struct(*reached))
 
 
 def _replace_files(table: Table, rows: DataFrame, current: DataFrame, stage: Stage) -> None:

@@ -7,18 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.columns import named
+from daybook.functions.times import day_of
 from daybook.operators.frames import union_all
+from daybook.operators.joins import join
 from daybook.session import run_concurrently
-from daybook.sources.dataset import LAST_EXPORTED_DAY, Dataset
+from daybook.sources.dataset import LAST_EXPORTED_DAY, LATER_COPY_DAY, Dataset
 from daybook.sources.deliveries import checked_records, landed_rows
 from daybook.sources.logs import EVENT_FIELDS
 from daybook.specs import SHOP_TABLES, LoadMode, Specs, tables_loaded_by
 from daybook.storage import new_folder
+from daybook.warehouse.drift import reconcile, resync
 from daybook.warehouse.fact_delta import update_transaction_fact
 from daybook.warehouse.facts import CHALLENGE_FACT, FACTS, TRANSACTION_FACT, Fact, StoredFact
-from daybook.warehouse.history import change_feed, value_history
+from daybook.warehouse.history import at_historical_prices, change_feed, newest_rows, value_history
 from daybook.warehouse.inventory import row_inventory
-from daybook.warehouse.loading import load_as_delivered
+from daybook.warehouse.loading import load_as_delivered, load_latest
 from daybook.warehouse.store import Warehouse
 from daybook.warehouse.views import stored_events
 
@@ -109,6 +112,38 @@ def product_price_history(
     return value_history(products, copied_on, landed, SHOP_TABLES["products"], "price")
 
 
+def sales_at_historical_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order line at the price of the day of its order, next to its value at today's price."""
+    data = Dataset(spark, folder)
+
+    def newest(name: str, *columns: str) -> DataFrame:
+        landed = landed_rows(data.landed_records(), name)
+        return newest_rows(data.table(name), landed, SHOP_TABLES[name], *columns)
+
+    lines = newest("transaction_items", "transaction_id", "product_id", "quantity")
+    lines = lines.withColumnRenamed("transaction_id", "transactions_id")
+    orders = newest("transactions", "created_at")
+    days = orders.select("transactions_id", day_of("created_at").alias("order_date"))
+    history = product_price_history(spark, folder)
+    return at_historical_prices(join(lines, days, "transactions_id"), history, data.past_prices())
+
+
+def warehouse_source_reconciliation(
+    spark: SparkSession, folder: str, copied_on: date = LATER_COPY_DAY
+) -> DataFrame:
+    """Load the landed files, and list the ids at which a later copy of the database disagrees."""
+    data = Dataset(spark, folder)
+    return reconcile(_loaded_warehouse(data), data.later_tables(), copied_on)
+
+
+def warehouse_resync(
+    spark: SparkSession, folder: str, copied_on: date = LATER_COPY_DAY
+) -> DataFrame:
+    """Load the landed files, repair every table from a later copy, and count the repairs."""
+    data = Dataset(spark, folder)
+    return resync(_loaded_warehouse(data), data.later_tables(), copied_on)
+
+
 def new_warehouse(
     data: Dataset, seeded: Collection[str] = (), specs: Specs = SHOP_TABLES
 ) -> Warehouse:
@@ -118,6 +153,12 @@ def new_warehouse(
     return warehouse
 
 
+def _loaded_warehouse(data: Dataset) -> Warehouse:
+    warehouse = new_warehouse(data, data.table_names())
+    load_latest(warehouse, checked_records(data.landed_records(), data.table_names()))
+    return warehouse
+
+
 def _rebuilt(data: Dataset, fact: Fact) -> DataFrame:
     stored = StoredFact(new_warehouse(data), fact)
     stored.replace(fact.rows(data.tables(*fact.inputs)))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from daybook.functions.times import month_of
+from daybook.functions.times import day_of, month_of
 from daybook.operators.cleaning import clean
 from daybook.session import run_concurrently
+from daybook.sources.logs import EVENT_FIELDS, EVENT_TABLES, event_table_rows
 from daybook.specs import SHOP_TABLES, LoadMode, Specs
+from daybook.storage import Stage
 from daybook.warehouse.table import Table
 
 # Every stored row names the landed record it came from; a seeded row has nulls here.
@@ -22,7 +24,8 @@ ORIGIN_FIELDS = [
 
 _LOAD_REPORT = (
     "file_path string, arrived_at timestamp_ntz, folder_day string, table_name string,"
-    " outcome string, data_records bigint, misshapen_records bigint, mistyped_records bigint"
+    " outcome string, data_records bigint, misshapen_records bigint, mistyped_records bigint,"
+    " first_bad_record_no bigint"
 )
 
 
@@ -40,13 +43,15 @@ class Warehouse:
         self.specs = specs
 
     def table(self, name: str) -> Table:
-        """A declared table, stored by `month` if it has a month field.
+        """A declared table, stored by `month` and perhaps by `day` if it has a month field.
 
         Event tables are divided further by `folder_day`, so that replacing one file's rows does
         not rewrite the whole month.
         """
         spec = self.specs[name]
         layout = {"month": month_of(spec.month_field)} if spec.month_field else {}
+        if spec.by_day:
+            layout["day"] = day_of(spec.month_field)
         if spec.mode is LoadMode.APPEND:
             layout["folder_day"] = F.col("folder_day")
         schema = StructType([*spec.schema, *ORIGIN_FIELDS])
@@ -68,3 +73,14 @@ class Warehouse:
             self.table(name).replace(without_origin(clean(source_tables[name], name)))
 
         run_concurrently(self.spark, store, source_tables)
+
+    def seed_events(self, events: DataFrame) -> None:
+        """Start the event tables off with the activity events of a log."""
+
+        def store(action: str) -> None:
+            rows = without_origin(event_table_rows(parsed, action))
+            self.table(EVENT_TABLES[action]).replace(rows)
+
+        with Stage.temporary(self.spark) as stage:
+            parsed = stage.keep(events.select(*EVENT_FIELDS, "action"), ["action"])
+            run_concurrently(self.spark, store, EVENT_TABLES)

@@ -1,16 +1,25 @@
 """A Parquet table under a fixed schema whose partitions can be read and replaced alone."""
 
+import math
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from daybook.functions.columns import named
 from daybook.operators.frames import empty_frame
 from daybook.operators.joins import matched, unmatched
-from daybook.storage import FileSystem
+from daybook.operators.merge import PLACE
+from daybook.session import run_concurrently
+from daybook.storage import FileSystem, Stage
+
+# The size that compaction aims for.
+FILE_BYTES = 256 * 2**20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PLACE_TYPE = "struct<file: string, row: bigint>"
 
 
 class Table:
@@ -44,6 +53,10 @@ class Table:
         self._in_files = [field for field in self.schema if field.name not in self._layout]
         self._files = FileSystem(spark, path)
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return any("=" in name for name in self._files.names(self.path))
+
     def partitions(self) -> list[str]:
         """The partitions that exist."""
         folders = [self.path]
@@ -66,12 +79,18 @@ class Table:
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All or some partitions, with the partition columns. An absent table has no rows."""
+        return self.located(partitions).drop(PLACE)
+
+    def located(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `scan`, and with each row's file and position as its `PLACE`, for `edit`."""
         schema = StructType(self._in_files + [StructField(c, StringType()) for c in self._layout])
         paths = [self.path] if partitions is None else [f"{self.path}/{p}" for p in partitions]
         present = [path for path in paths if self._files.exists(path)]
         if not present:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+            return empty_frame(self.spark, schema).withColumn(PLACE, F.lit(None).cast(_PLACE_TYPE))
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        place = F.struct("_metadata.file_path", "_metadata.row_index").cast(_PLACE_TYPE)
+        return rows.withColumn(PLACE, place)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All or some partitions, under the table's schema."""
@@ -79,7 +98,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
-        self._arrange(rows).write.parquet(self.path, "append", list(self._layout))
+        self.arrange(rows).write.parquet(self.path, "append", list(self._layout))
 
     def append_unseen(self, rows: DataFrame, id_column: str) -> list[str]:
         """Add those distinct `rows` whose id is not stored yet, and return where they all belong.
@@ -102,7 +121,7 @@ class Table:
             partitions = self.partitions() if self._partitioned else ["part=all"]
         written = Observation()
         names = F.collect_set(_folder_name({name: F.col(name) for name in self._layout}))
-        observed = self._arrange(rows, rebalance).observe(written, names.alias("names"))
+        observed = self.arrange(rows, rebalance).observe(written, names.alias("names"))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self._layout))
 
@@ -111,12 +130,78 @@ class Table:
             no_rows = empty_frame(self.spark, StructType(self._in_files))
             no_rows.write.parquet(f"{self.path}/{emptied}", "overwrite")
 
-    def _arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    def edit(self, edits: DataFrame, stage: Stage) -> "Edit":
+        """Prepare to add the `edits` that have no `PLACE`, and to remove the rows at the others'."""
+        folder = F.regexp_replace(F.col(PLACE)["file"], r"/[^/]*\z", "")
+        lies_in = F.substring_index(folder, "/", -len(self._layout))
+        partitions = F.collect_set(F.coalesce(lies_in, _folder_name(self._layout)))
+        edits, found = stage.keep_and_measure(edits, partitions=partitions, removals=F.count(PLACE))
+        return Edit(self, edits, found["partitions"], found["removals"])
+
+    def data_files(self) -> dict[str, list[int]]:
+        """The bytes of each data file, by partition."""
+        return {name: self._files.data_sizes(f"{self.path}/{name}") for name in self.partitions()}
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the files of each partition that has more than its bytes call for.
+
+        Merged files are smaller than their parts together, so this goes on until nothing changes.
+        """
+
+        def merge(partition: str) -> None:
+            while len(sizes := self._files.data_sizes(f"{self.path}/{partition}")) > (
+                wanted := math.ceil(sum(sizes) / file_bytes)
+            ):
+                self.replace(self.read([partition]).coalesce(wanted), [partition], rebalance=False)
+
+        run_concurrently(self.spark, merge, self.partitions())
+
+    def arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Rows under the stored schema, with large partitions split and small ones combined."""
         rows = rows.to(self.schema).withColumns(self._layout)
         return rows.hint("rebalance", *self._layout) if rebalance and self._partitioned else rows
 
 
+@dataclass(frozen=True)
+class Edit:
+    """Staged changes to some `partitions` of a table."""
+
+    table: Table
+    edits: DataFrame
+    partitions: list[str]
+    removals: int
+
+    def result(self) -> DataFrame:
+        """What the partitions will hold.
+
+        Removals become one bitmap per file. Stored rows pass by it without a shuffle if the bitmaps
+        are small enough to broadcast, and with one that keeps each file together if not. Either way
+        they need no rebalancing, which only the added rows get.
+        """
+        file, row = F.col(PLACE)["file"], F.col(PLACE)["row"] + 1
+        page, bit = F.bitmap_bucket_number(row), F.bitmap_bit_position(row)
+        bitmaps = (
+            self.edits.dropna(subset=PLACE)
+            .groupBy(*named(_file=file, page=page))
+            .agg(F.bitmap_construct_agg(bit).alias("bits"))
+            .groupBy("_file")
+            .agg(F.map_from_entries(F.collect_list(F.struct("page", "bits"))).alias("_pages"))
+        )
+        byte = F.substring(F.try_element_at("_pages", page), (bit / 8).cast("int") + 1, 1)
+        removed = F.getbit(F.ascii(F.decode(byte, "ISO-8859-1")), (bit % 8).cast("int")) == 1
+        stored = self.table.located(self.partitions)
+        kept = stored.join(bitmaps, (file == F.col("_file")) & removed, "left_anti")
+        added = self.table.arrange(self.edits.where(F.col(PLACE).isNull()))
+        return kept.to(self.table.schema).union(added.to(self.table.schema))
+
+    def commit(self) -> None:
+        """Apply all changes in one write. Without removals, no stored file is touched."""
+        if self.removals:
+            self.table.replace(self.result(), self.partitions, rebalance=False)
+        elif self.partitions:
+            self.table.append(self.edits)
+
+
 def _folder_name(layout: Mapping[str, Column]) -> Column:
     values = [F.coalesce(value, F.lit(_NULL_PARTITION)) for value in layout.values()]
     return F.concat_ws("/", *[F.concat(F.lit(f"{c}="), value) for c, value in zip(layout, values)])

@@ -77,8 +77,35 @@ class Awkward:
         entries = self._with_copies([self._log_entry(number) for number in range(1500)])
         pq.write_table(pa.Table.from_pylist(entries), folder / "app_logs.parquet")
         pq.write_table(pa.Table.from_pylist(self._landed()), folder / "landed_records.parquet")
+        republished = pa.Table.from_pylist(self._landed(datetime(2024, 9, 6), times=2))
+        pq.write_table(republished, folder / "republished_records.parquet")
+        pq.write_table(pa.Table.from_pylist(self._past_prices()), folder / "past_prices.parquet")
+        pq.write_table(self._later_rows(), folder / "later_rows.parquet")
         return folder
 
+    def _past_prices(self) -> list[dict]:
+        changes = sorted({(self._id_of("products"), self._time()) for _ in range(60)})
+        prices = [(*change, self._value("price", "double")) for change in changes]
+        names = ("product_id", "set_at", "price")
+        return [dict(zip(names, row)) for row in self._with_copies(prices)]
+
+    def _later_rows(self) -> pa.Table:
+        """Most stored rows again, some of them changed, and a few new ones."""
+        kinds, rows = {"id": "string", "table_name": "string"}, []
+        for table, stored in self.stored.items():
+            _, *columns = SHOP_TABLES[table].columns.items()
+            kinds.update(columns)
+            for row in [*stored[1:], *self._rows(table, len(stored) + 3)[-3:]]:
+                values = dict(zip(["id", *dict(columns)], row), table_name=table)
+                if self._sometimes(0.3):
+                    name, kind = self.pick(columns)
+                    values[name] = self._value(name, kind)
+                if self._sometimes(0.1):
+                    values["updated_at"] = datetime(2024, 9, 3) + timedelta(0, self.pick(SECONDS))
+                rows.append(values)
+        schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in kinds.items()])
+        return pa.Table.from_pylist(self._with_copies(rows), schema)
+
     def _sometimes(self, chance: float) -> bool:
         return self.random.random() < chance
 
@@ -135,13 +162,13 @@ class Awkward:
             "text_payload": None if self._sometimes(0.02) else payload.format(body),
         }
 
-    def _landed(self) -> list[dict]:
+    def _landed(self, start: datetime = datetime(2024, 8, 27), times: int = 7) -> list[dict]:
         deliveries = {}
-        for table in [*SHOP_TABLES] * 7:
+        for table in [*SHOP_TABLES] * times:
             day = self.pick(["2024-08-25", "2024-08-26", "2024-08-27", "2024-09-02", "2024-13-41"])
             names = [table] * 6
             names += [table.replace("_", "-"), f"{table}_0001", f"old/{table}", "carts"]
-            arrived_at = datetime(2024, 8, 27) + timedelta(hours=12 * self.random.randrange(16))
+            arrived_at = start + timedelta(hours=12 * self.random.randrange(16))
             deliveries[f"{day}/{self.pick(names)}.csv", arrived_at] = self._file(table)
         return [
             {"file_path": path, "arrived_at": arrived_at, "record_no": number, "csv_record": text}

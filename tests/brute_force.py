@@ -70,3 +70,20 @@ def area_under_roc(outcomes: Sequence[bool], probabilities: Sequence[float]) ->
     outcomes, probabilities = np.array(outcomes), np.array(probabilities)
     margins = probabilities[outcomes][:, None] - probabilities[~outcomes]
     return float(np.mean((np.sign(margins) + 1) / 2))
+
+
+def split_into_records(text: str) -> list[str]:
+    """The records of CSV text that ends in a line feed."""
+    records, state = [""], "field start"
+    for character in text.removesuffix("\n"):
+        if state == "quoted":
+            state = "just closed" if character == '"' else state
+        elif character == '"' and state != "plain":
+            state = "quoted"
+        else:
+            state = "field start" if character in ",\n" else "plain"
+        if character == "\n" and state != "quoted":
+            records.append("")
+        else:
+            records[-1] += character
+    return records

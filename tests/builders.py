@@ -1,13 +1,16 @@
 """Short ways to build a few rows of each input. All content is made up for the tests."""
 
+import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.frames import local_frame
 from daybook.sources.dataset import source_schema
 from daybook.sources.deliveries import RECORD_SCHEMA
+from daybook.sources.landing import Landing
 from daybook.sources.logs import ENTRY_SCHEMA, SHOP_LOG
 
 at = datetime.fromisoformat
@@ -28,7 +31,7 @@ def entry(entry_id: int, log_time: str | None, payload: str | None, received: da
 
 def activity(entry_id: int, local_time: str, message: str, received: str | None = None) -> tuple:
     """A well-formed entry. Both times are given in local time."""
-    logged, received = (at(t) - SHOP_LOG.utc_offset for t in (local_time, received or local_time))
+    logged, received = (at(t) - SHOP_LOG.zone for t in (local_time, received or local_time))
     payload = f"{SHOP_LOG.start_marker} {message} {SHOP_LOG.end_marker}"
     return entry(entry_id, f"{logged.isoformat()}Z", payload, received)
 
@@ -45,3 +48,15 @@ def landed(spark: SparkSession, *deliveries: tuple[str, int, Sequence[str]]) ->
         for number, text in enumerate(["header", *lines])
     ]
     return local_frame(spark, records, RECORD_SCHEMA)
+
+
+def write_files(
+    spark: SparkSession, root: Path, texts: Mapping[str, str], hour: int = 0
+) -> Landing:
+    """A landing folder in which files have arrived, each at once and all at the same hour."""
+    for path, text in texts.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / "_draft").write_bytes(text.encode())
+        os.utime(root / "_draft", (0, datetime(2024, 9, 1, hour, tzinfo=UTC).timestamp()))
+        (root / "_draft").replace(root / path)
+    return Landing(spark, str(root))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from daybook.storage import Stage
 from tests.awkward import Awkward
 from tests.support import local_session
 
@@ -12,6 +13,12 @@ def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("shared"))
 
 
+@pytest.fixture
+def stage(spark):
+    with Stage.temporary(spark) as temporary:
+        yield temporary
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample exports `sf0.001`, `sf0.01` and `sf0.1`."""

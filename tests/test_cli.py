@@ -3,6 +3,7 @@ import json
 import pytest
 
 from daybook.cli import main
+from daybook.specs import SHOP_TABLES
 from tests.support import bag
 
 
@@ -34,7 +35,7 @@ def test_files_of_other_tables_load_under_their_own_specifications(spark, tmp_pa
 
 def test_a_json_export_reaches_the_warehouse_through_extract_and_stream(spark, tmp_path):
     logged = {
-        "insertId": 1,
+        "insertId": "66725f1a000b",
         "timestamp": "2024-06-15T01:00:00Z",
         "resource": {"type": "cloud_run_revision"},
         "textPayload": "[LOG_DE_START] u SEARCH-PRODUCT bag [LOG_DE_END]",
@@ -59,5 +60,21 @@ def test_an_audit_names_bad_records_and_drifted_headers(spark, tmp_path, capsys)
     (tmp_path / "2024-06-15/transformed_search_product.csv").write_text(text)
     main(["audit", "--first=2024-06-15", f"--landing={tmp_path}"])
     unsound, *drifts = map(json.loads, capsys.readouterr().out.splitlines())
-    assert (unsound["data_records"], unsound["first_bad_record_no"]) == (2, 3)
+    assert (unsound["data_records"], unsound["first_bad_record_no"]) == (2, 2)
     assert [drift["drift"] for drift in drifts] == ["moved", "moved"]
+
+
+def test_an_empty_warehouse_is_reconciled_and_repaired(spark, awkward_folder, tmp_path, capsys):
+    name = "product_impact_categories"
+    specs = {name: {"columns": SHOP_TABLES[name].columns, "month_field": "created_at"}}
+    (tmp_path / "specs.json").write_text(json.dumps(specs))
+    warehouse = [f"--warehouse={tmp_path}/warehouse", f"--specs={tmp_path}/specs.json"]
+
+    def printed(command: str) -> list[dict]:
+        main([command, f"--database={awkward_folder}", "--copied-on=2025-01-01", *warehouse])
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    assert {finding["finding"] for finding in printed("reconcile")} == {"missing"}
+    assert {row["table_name"]: row["inserted_rows"] for row in printed("resync")}[name] == 30
+    main(["compact", *warehouse])
+    assert printed("reconcile") == []

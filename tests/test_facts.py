@@ -17,7 +17,7 @@ from daybook.warehouse.facts import (
 )
 from daybook.warehouse.store import Warehouse
 from tests.builders import at, landed, source_table
-from tests.support import bag
+from tests.support import bag, data_files
 
 ANSWERED, PROVEN = at("2024-06-02"), at("2024-06-01")
 
@@ -90,6 +90,25 @@ def test_an_update_that_stopped_after_loading_can_be_repeated(spark, stored, mon
     assert updated == (bag(stored.published()), bag(stored.set_aside()))
 
 
+def test_a_change_to_one_order_rewrites_only_its_part_of_the_fact(spark, tmp_path):
+    orders = [{"user_id": "u"}] * 60
+    lines = [
+        {"transaction_id": str(order), "product_id": "p", "quantity": 1} for order in range(60)
+    ]
+    tables = SHOP | {"transactions": orders, "transaction_items": lines}
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.seed({name: source_table(spark, name, rows) for name, rows in tables.items()})
+    stored = StoredFact(warehouse, TRANSACTION_FACT)
+    stored.rebuild()
+    before = data_files(stored.store.path)
+
+    changed_line = landed(spark, ("2024-08-26/transaction_items.csv", 0, ["7,,,,7,p,5"]))
+    delta = fact_delta.update_transaction_fact(warehouse, checked_records(changed_line))
+    assert bag(delta, "change_kind", "quantity") == {("removed", 1): 2, ("added", 5): 2}
+    assert bag(stored.published(), "quantity") == {(1,): 118, (5,): 2} and stored.is_current()
+    assert len(before) > 10 and len(before.items() - data_files(stored.store.path).items()) == 1
+
+
 def test_attempt_states(spark):
     cases = {
         "declined": (DECLINED, ["1", "2"], [(NOT_TAKEN, ANSWERED)]),

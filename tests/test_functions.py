@@ -72,6 +72,20 @@ def test_time_text_that_does_not_parse_fails(spark, ansi):
             evaluate(spark, times.parse_time, ["soon"])
 
 
+def test_only_text_of_the_iso_shape_is_a_time(spark):
+    expected = {
+        "2024-03-10": at("2024-03-10"),
+        "2024-03-10T02:30": at("2024-03-10 02:30"),
+        "2024-03-10 02:30:01.123456789+07:00": at("2024-03-10 02:30:01.123456"),
+        **dict.fromkeys(
+            ["12345", "2024-6-5 1:2", "2024-06", " 2024-06-05", "2024-06-05T", "epoch"]
+        ),
+    }
+    assert evaluate(spark, times.try_parse_time, expected) == expected
+    with pytest.raises(Exception, match="not an ISO 8601 time: 12345"):
+        evaluate(spark, times.parse_time, ["12345"])
+
+
 def test_text_is_split_at_unicode_white_space(spark):
     expected = {
         "　a\tb c  d \n": ["a", "b", "c  d"],

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import local_frame
-from daybook.operators.joins import expand, join, lookup, matched, unmatched
+from daybook.operators.joins import expand, join, lookup, matched, pair_up, unmatched
 from tests.support import bag, executed_plan, session_settings
 
 SHUFFLED_AND_EASILY_SKEWED = {
@@ -21,12 +21,24 @@ def sides(spark):
     return left, right
 
 
-@pytest.mark.parametrize("left_join", [lookup, expand])
+@pytest.mark.parametrize("left_join", [lookup, expand, pair_up])
 def test_left_joins_keep_rows_without_a_partner(sides, left_join):
     expected = [("a", 1, 10), ("a", 1, 11), ("b", 2, None), (None, 3, None)]
     assert bag(left_join(*sides, "key")) == bag(expected)
 
 
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_many_tasks(spark, stage):
+    left = spark.range(50).select(F.lit("kiosk").alias("key"), F.col("id").alias("answer"))
+    right = spark.range(400).select(F.lit("kiosk").alias("key"), (F.col("id") % 25).alias("proof"))
+    with session_settings(
+        spark, SHUFFLED_AND_EASILY_SKEWED | {"spark.sql.adaptive.enabled": "false"}
+    ):
+        pairs = pair_up(stage.keep(left), stage.keep(right), "key", block_rows=10)
+        rows = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[1:3] for row in rows) == {(a, p): 16 for a in range(50) for p in range(25)}
+    assert len({row.task for row in rows}) > 10
+
+
 def test_null_keys_match_only_on_request(sides):
     assert bag(matched(*sides, "key")) == bag([("a", 1)])
     assert bag(unmatched(*sides, "key")) == bag([("b", 2), (None, 3)])

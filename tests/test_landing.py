@@ -1,18 +1,23 @@
 import csv
+import random
 from collections import defaultdict
 from datetime import date
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daybook.operators.frames import local_frame
+from daybook.sources import raw_records
 from daybook.sources.csv_files import read_csv, write_csv
 from daybook.sources.deliveries import route, routing_outcome, summarize
-from daybook.sources.landing import Landing
+from daybook.sources.landing import SUPERSEDED, Landing
 from daybook.sources.quarantine import read_with_quarantine
 from daybook.sources.type_inference import with_inferred_types
-from tests.builders import at, landed
+from daybook.storage import FileSystem
+from tests.brute_force import split_into_records
+from tests.builders import at, landed, write_files
 from tests.support import bag, data_files, session_settings
 
 DAYS = [date(2024, 6, day) for day in (15, 16, 17)]
@@ -67,7 +72,25 @@ def test_publishing_replaces_exactly_the_given_days(spark, tmp_path):
     assert bag(published) == bag([("old", DAYS[0]), (' "new",\n', DAYS[1])])
     assert data_files(tmp_path / str(DAYS[0])) == untouched
     assert [f.read_text() for f in tmp_path.glob(f"{DAYS[2]}/notes.csv/*.csv")] == ["text\n"]
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == [str(day) for day in DAYS]
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == [*map(str, DAYS), SUPERSEDED]
+
+
+@pytest.mark.parametrize("fails_in", ["write", "rename"])
+def test_a_failed_rerun_keeps_the_published_day(spark, tmp_path, monkeypatch, fails_in):
+    landing, day = Landing(spark, str(tmp_path)), DAYS[:1]
+    rows = local_frame(spark, [("old", *day)], "text string, day date")
+    landing.publish("notes", rows, "day", day)
+
+    def move_all_but_staged(files, source, target, move=FileSystem.move):
+        if "_staging" in source:
+            raise OSError("disk full")
+        move(files, source, target)
+
+    text = F.raise_error("disk full").cast("string") if fails_in == "write" else F.lit("new")
+    monkeypatch.setattr(FileSystem, "move", move_all_but_staged)
+    with pytest.raises(Exception, match="disk full"):
+        landing.publish("notes", rows.withColumn("text", text), "day", day)
+    assert bag(landing.read("notes", rows.drop("day").schema, day)) == bag([("old", *day)])
 
 
 def test_paths_are_routed_to_the_longest_declared_name(spark):
@@ -99,22 +122,20 @@ def test_bad_records_are_quarantined_with_their_text(spark, tmp_path):
     assert quarantined == bag([("timestamp", "noon,u,p"), ("shape", ',"u,p')])
 
 
-def test_files_in_the_folder_become_checked_deliveries(spark, tmp_path):
+def test_files_in_the_folder_become_checked_deliveries(spark, tmp_path, stage):
     name = "2024-06-15/transformed_open_product"
     files = {
         f"{name}.csv/part-0.csv": 'h\n,u,"two\nlines"\n',
         f"{name}.csv/part-1.csv": "h\n,u,p\n",
         f"{name} [1]+%20.csv": "h\n,u,p\n",
         f"{name}_empty.csv": "h\n",
+        f"{name}_no_bytes.csv": "",
         f"{name}_short.csv": "h\n,u\n,u,p,extra\nnoon,u,p\n",
         "2024-06-15/carts.csv": "h\nx\n",
     }
-    root = tmp_path / "landing zone"
-    for path, text in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_text(text)
-    landing = Landing(spark, str(root))
-    report = summarize(landing.records(landing.deliveries(["2024-06-15", "2024-06-16"])))
+    landing = write_files(spark, tmp_path / "landing zone", files)
+    deliveries = landing.deliveries(["2024-06-15", "2024-06-16"]).collect()
+    report = summarize(landing.records(deliveries, stage))
     assert bag(report, "file_path", "data_records", "misshapen_records", "sound") == bag(
         [
             (f"{name}.csv", 2, 0, True),
@@ -124,31 +145,52 @@ def test_files_in_the_folder_become_checked_deliveries(spark, tmp_path):
             ("2024-06-15/carts.csv", 0, 0, False),
         ]
     )
-    assert landing.records(landing.deliveries(["2024-06-16"])).isEmpty()
+    assert landing.records(landing.deliveries(["2024-06-16"]).collect(), stage).isEmpty()
+
+
+def records_by_file(landing, stage, split_bytes="128m") -> dict[str, list[str]]:
+    with session_settings(landing.spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        raw = landing.raw_records(landing.deliveries(landing.names()).collect(), stage)
+    found = defaultdict(list)
+    for row in raw.sort("record_no").collect():
+        assert row.record_no == len(found[row.file_path])
+        found[row.file_path].append(row.csv_record)
+    return found
 
 
 @pytest.mark.parametrize("split_bytes", ["64", "128m"])
-def test_raw_records_are_the_same_however_files_are_split(spark, tmp_path, split_bytes):
+def test_raw_records_are_the_same_however_files_are_split(spark, tmp_path, stage, split_bytes):
     records = ["a,b", *[f'{n},"one\n\n""two""\r\nthree",x,"y\nz"' for n in range(20)], 'c,"d"']
     # The first data record of the last file is corrupted on purpose.
     files = {
-        "2024-06-15/unix +.csv": "\n".join(records),
-        "2024-06-15/windows.csv": "\r\n".join(records) + "\r\n\r\n",
-        "2024-06-15/parts.csv/part-0.csv": "\n".join(records[:9]) + "\n",
-        "2024-06-15/parts.csv/part-1.csv": "\n".join(records[:1] + records[9:]) + "\n",
-        "2024-06-15/old/open.csv": 'a,b\n1,"cut\n2,fine\n',
+        "unix +.csv": "\n".join(records),
+        "windows.csv": "\r\n".join(records) + "\r\n",
+        "parts.csv/part-0.csv": "\n".join(records[:9]) + "\n",
+        "parts.csv/part-1.csv": "\n".join(records[:1] + records[9:]) + "\n",
+        "old/open.csv": 'a,b\n1,"cut\n2,fine\n',
     }
-    for path, text in files.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(text.encode())
-    landing = Landing(spark, str(tmp_path))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        raw = landing.raw_records(landing.deliveries(["2024-06-15"]))
-
-    found = defaultdict(list)
-    for row in raw.sort("record_no").collect():
-        found[row.file_path.removeprefix("2024-06-15/")].append(row.csv_record)
-    assert found.pop("old/open.csv") == ["a,b", '1,"cut', "2,fine"]
+    found = records_by_file(write_files(spark, tmp_path, files), stage, split_bytes)
+    assert found.pop("old/open.csv") == ["a,b", '1,"cut\n2,fine']
     assert found == dict.fromkeys(["unix +.csv", "windows.csv", "parts.csv"], records)
-    assert bag(raw.where("record_no = 0"), "csv_record") == {("a,b",): 4}
-    assert landing.raw_records(landing.deliveries(["2024-06-16"])).isEmpty()
+
+
+def test_random_quotes_split_as_when_read_character_by_character(spark, tmp_path, stage):
+    generator = random.Random(0)
+    texts = ["".join(generator.choices('a,,"""\n\n', k=300)) + "a\n" for _ in range(6)]
+    landing = write_files(spark, tmp_path, {f"{n}.csv": f"h\n{t}" for n, t in enumerate(texts)})
+    expected = {f"{n}.csv": ["h", *split_into_records(text)] for n, text in enumerate(texts)}
+    assert records_by_file(landing, stage, split_bytes="23") == expected
+
+
+@pytest.mark.parametrize("longest", [20, 2**20])
+def test_size_never_decides_where_a_record_ends(spark, tmp_path, stage, monkeypatch, longest):
+    monkeypatch.setattr(raw_records, "LONGEST_RECORD_BYTES", longest)
+    # The first and last search have stray quotes on purpose.
+    searches = [',u,24" tv', *[",u,radio"] * 98, ',u,32" tv']
+    name, long = "2024-06-15/transformed_search_product", ',u,"' + "line\n" * 9 + '"'
+    files = {f"{name}.csv": ["h", *searches], f"{name}_long.csv": ["h", long, ",u,radio"]}
+    landing = write_files(
+        spark, tmp_path, {path: "\n".join(lines) for path, lines in files.items()}
+    )
+    report = summarize(landing.records(landing.deliveries(landing.names()).collect(), stage))
+    assert bag(report, "data_records", "misshapen_records") == bag([(100, 2), (2, longest < 50)])

@@ -6,11 +6,12 @@ import pytest
 from daybook.sources.deliveries import checked_records
 from daybook.specs import SHOP_TABLES, LoadMode, TableSpec, columns_from, tables_loaded_by
 from daybook.steps import storing
-from daybook.warehouse import queries
-from daybook.warehouse.loading import load_as_delivered, load_latest
+from daybook.warehouse import loading, queries
+from daybook.warehouse.inventory import file_accounts
+from daybook.warehouse.loading import load_as_delivered, load_latest, load_pending
 from daybook.warehouse.store import Warehouse
 from tests.brute_force import table_after_deliveries
-from tests.builders import landed
+from tests.builders import landed, write_files
 from tests.support import bag, data_files
 
 SPECS = {
@@ -70,6 +71,58 @@ def test_a_refused_delivery_is_reported_and_touches_no_month(warehouse):
     assert (ambiguous[0], "refused") in bag(warehouse.load_report().read(), "file_path", "outcome")
 
 
+def test_a_load_that_stopped_before_its_report_doubles_nothing(warehouse, monkeypatch):
+    unkeyed = ("2024-08-25/notes.csv", 0, [",,no key,", f"c,{MAY},twin,", f"c,{MAY},twin,"])
+    ambiguous = ("2024-08-28/notes.csv", 1, [f"c,{MAY},one,", f"c,{MAY},two,"])
+    deliveries = [*DELIVERIES, unkeyed, ambiguous]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loading._Batch, "report", lambda batch: 1 / 0)
+        load(load_as_delivered, warehouse, deliveries)
+    for _ in range(2):
+        load(load_as_delivered, warehouse, deliveries)
+    notes = ["first day but late", "no key", "other month", "twin", "twin"]
+    assert texts(warehouse, "notes") == notes
+    assert texts(warehouse, "clicks") == ["corrected", "sibling", "withdrawn", "x", "x"]
+    outcomes = dict(warehouse.load_report().read().groupBy("outcome").count().collect())
+    assert outcomes == {"loaded": 8, "refused": 1, "unsound": 2, "no_table": 1, "bad_path": 1}
+
+
+@pytest.mark.parametrize("policy", [load_latest, load_as_delivered])
+def test_an_upsert_rewrites_only_the_days_that_it_changes(spark, tmp_path, policy):
+    warehouse = Warehouse(spark, str(tmp_path), {"notes": replace(SPECS["notes"], by_day=True)})
+    days = [f"{key},2024-05-0{day} 10:00:00,old," for day, key in enumerate("abc", start=1)]
+    load(policy, warehouse, [("2024-08-26/notes.csv", 1, days)])
+    before = data_files(f"{warehouse.root}/notes")
+    load(policy, warehouse, [("2024-08-27/notes.csv", 2, [days[1].replace("old", "new")])])
+    assert texts(warehouse, "notes") == ["new", "old", "old"]
+    (rewritten,) = before.items() - data_files(f"{warehouse.root}/notes").items()
+    assert rewritten[0].startswith("month=2024-05/day=2024-05-02/")
+
+
+def test_every_real_file_is_loaded_whole_or_not_at_all(spark, warehouse, tmp_path):
+    larger = "".join(f"n{number},{MAY},filler,\n" for number in range(50))
+    # The clicks are corrupted on purpose.
+    files = {
+        "2024-08-26/notes.csv/part-00000.csv": f"h\na,{MAY},earlier part,\n",
+        "2024-08-26/notes.csv/part-00001.csv": f"h\na,{MAY},later part,\n{larger}",
+        "2024-08-26/clicks.csv": f'h\n{MAY},"two\nlines"\n{MAY},"cut\n{MAY},x\n{MAY},y\n',
+        "2024-08-26/carts.csv": "h\nx\n",
+        "notes.csv": "h\nx\n",
+    }
+    landing = write_files(spark, tmp_path / "landing", files)
+    for _ in range(2):
+        load_pending(warehouse, landing, landing.names(), deliveries_per_load=2)
+    assert set(texts(warehouse, "notes")) == {"filler", "later part"}
+    assert bag(file_accounts(warehouse)) == bag(
+        [
+            ("2024-08-26/notes.csv", "notes", "loaded", None, 52, 51),
+            ("2024-08-26/clicks.csv", "clicks", "unsound", 2, 0, 0),
+            ("2024-08-26/carts.csv", None, "no_table", None, 0, 0),
+            ("notes.csv", None, "bad_path", None, 0, 0),
+        ]
+    )
+
+
 @pytest.mark.parametrize("hours", [["12345"], ["1", "2345"], ["2345", "1", "12345"]])
 def test_the_latest_versions_win_in_any_order_and_grouping(warehouse, hours):
     for group in hours:

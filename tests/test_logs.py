@@ -47,7 +47,7 @@ def test_payloads_give_the_expected_events(spark):
 
 
 def test_markers_and_offset_can_be_changed(spark):
-    log = LogFormat(start_marker="[GO]", end_marker="[STOP]", utc_offset=timedelta(hours=-3))
+    log = LogFormat(start_marker="[GO]", end_marker="[STOP]", zone=timedelta(hours=-3))
     logged = entry(1, "2024-06-19T02:00:00Z", "[GO] u OPEN-PRODUCT p [STOP]", at("2024-06-19"))
     events = activity_events(log_entries(spark, [logged]), log)
     assert bag(events, "event_time", "argument") == bag([(at("2024-06-18 23:00"), "p")])
@@ -57,12 +57,34 @@ def test_a_local_day_runs_from_17_to_17_utc(spark):
     inside = ["2024-06-18T17:00:00Z", "2024-06-18T17:00:00.000Z", "2024-06-19T16:59:59.999999999Z"]
     outside = ["2024-06-18T16:59:59.9Z", "2024-06-19T17:00:00Z", "2024-06-18T99:00:00Z", None]
     entries = log_entries(spark, [entry(1, t, "", at("2024-06-19")) for t in inside + outside])
-    assert bag(on_local_days(entries, DAY, DAY), "log_time") == bag([time] for time in inside)
+    assert bag(on_local_days(entries, [DAY]), "log_time") == bag([time] for time in inside)
+
+
+def test_days_in_a_named_zone_follow_its_clocks(spark):
+    """In Berlin, 31 March 2024 had 23 hours and 27 October had 25."""
+    local_times = {
+        "2024-03-30T22:59:59Z": None,
+        "2024-03-30T23:00:00Z": at("2024-03-31 00:00"),
+        "2024-03-31T21:59:59Z": at("2024-03-31 23:59:59"),
+        "2024-03-31T22:00:00Z": None,
+        "2024-06-19T12:00:00Z": None,
+        "2024-10-27T00:30:00Z": at("2024-10-27 02:30"),
+        "2024-10-27T01:30:00Z": at("2024-10-27 02:30"),
+        "2024-10-27T23:00:00Z": None,
+    }
+    log, payload = LogFormat(zone="Europe/Berlin"), "[LOG_DE_START] u OPEN-PRODUCT p [LOG_DE_END]"
+    entries = log_entries(
+        spark, [entry(1, time, payload, at("2024-11-01")) for time in local_times]
+    )
+    events = activity_events(
+        on_local_days(entries, [date(2024, 3, 31), date(2024, 10, 27)], log), log
+    )
+    assert bag(events, "event_time") == bag([time] for time in local_times.values() if time)
 
 
 def test_a_days_events_come_from_one_filtered_scan_and_one_parse(spark, awkward_folder):
     entries = Dataset(spark, awkward_folder).log_entries()
-    plan = executed_plan(activity_events(on_local_days(entries, DAY, DAY)))
+    plan = executed_plan(activity_events(on_local_days(entries, [DAY])))
     assert "GreaterThanOrEqual(log_time,2024-06-18T17:00:00)" in plan
     assert "EqualTo(resource.type,cloud_run_revision)" in plan
     assert "instance_id" not in plan and "Exchange" not in plan
@@ -71,7 +93,7 @@ def test_a_days_events_come_from_one_filtered_scan_and_one_parse(spark, awkward_
 
 def test_the_json_export_is_read_into_entries(spark, tmp_path):
     full = {
-        "insertId": "7",
+        "insertId": "66725f1a000b",
         "timestamp": "2024-06-18T17:00:00Z",
         "receiveTimestamp": "2024-06-18T17:00:01.5Z",
         "resource": {"type": "job", "revision": "r1"},
@@ -81,5 +103,8 @@ def test_the_json_export_is_read_into_entries(spark, tmp_path):
     (tmp_path / "export.json").write_text(f'{json.dumps(full)}\n{{"insertId": 8}}\n')
     received = at("2024-06-18 17:00:01.5")
     assert bag(read_json_export(spark.read, str(tmp_path))) == bag(
-        [(7, full["timestamp"], received, ("job", "r1"), "m1", 'two\n"lines"'), (8, *[None] * 5)]
+        [
+            ("66725f1a000b", full["timestamp"], received, ("job", "r1"), "m1", 'two\n"lines"'),
+            ("8", *[None] * 5),
+        ]
     )

@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 
 from daybook.operators.frames import local_frame
 from daybook.operators.joins import unmatched
-from daybook.operators.merge import ambiguous_batches, latest, merge_in_order, merge_latest
+from daybook.operators.merge import PLACE, ambiguous_batches, merge_in_order, merge_latest
 from daybook.storage import Stage
 from tests.brute_force import merge_one_by_one
 from tests.support import bag
@@ -13,6 +13,16 @@ ROWS = st.lists(
 )
 
 
+def placed(spark, rows, columns: str):
+    return local_frame(spark, [(*row, n) for n, row in enumerate(rows)], f"{columns}, {PLACE} int")
+
+
+def edited(rows, edits, *columns: str) -> list[tuple]:
+    edits = edits.select(PLACE, *columns).collect()
+    kept = [row for place, row in enumerate(rows) if place not in {edit[0] for edit in edits}]
+    return kept + [edit[1:] for edit in edits if edit[0] is None]
+
+
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(stored=ROWS, batches=st.lists(ROWS, min_size=1, max_size=5))
 @example(stored=[("a", 1), (None, 1)], batches=[[("a", None), (None, 2)], [("b", 1), ("b", 2)]])
@@ -27,7 +37,7 @@ ROWS = st.lists(
     ],
 )
 def test_one_pass_equals_one_merge_per_batch(spark, stored, batches):
-    table = local_frame(spark, stored, "key string, value int")
+    table = placed(spark, stored, "key string, value int")
     numbered = [(*row, number) for number, batch in enumerate(batches) for row in batch]
     changes = local_frame(spark, numbered, "key string, value int, batch int")
     expected_rows, expected_refusals = merge_one_by_one(stored, batches, key=lambda row: row[:1])
@@ -35,8 +45,8 @@ def test_one_pass_equals_one_merge_per_batch(spark, stored, batches):
     with Stage.temporary(spark) as stage:
         refused = ambiguous_batches(table, changes, ["key"], ["batch"], stage)
         assert sorted(row.batch for row in refused.collect()) == expected_refusals
-        merged = merge_in_order(table, unmatched(changes, refused, "batch"), ["key"], ["batch"])
-        assert bag(merged) == bag(expected_rows)
+        edits = merge_in_order(table, unmatched(changes, refused, "batch"), ["key"], ["batch"])
+        assert bag(edited(stored, edits, "key", "value")) == bag(expected_rows)
 
 
 def test_the_greatest_version_wins_in_any_order_and_however_often(spark):
@@ -44,9 +54,10 @@ def test_the_greatest_version_wins_in_any_order_and_however_often(spark):
         columns = "key string, value string, version int"
         rows = [("a", "seed", None), ("b", "seed", None)]
         for batch in batches:
-            stored, changes = (local_frame(spark, each, columns) for each in (rows, batch))
-            changes = latest(changes, ["key"], ["version"])
-            rows = merge_latest(stored, changes, ["key"], ["version"]).collect()
+            stored, changes = placed(spark, rows, columns), local_frame(spark, batch, columns)
+            rows = edited(
+                rows, merge_latest(stored, changes, ["key"], ["version"]), *changes.columns
+            )
         return bag(rows)
 
     older, newer = [("a", "old", 1), (None, "old", 1)], [("a", None, 2), (None, "new", 2)]

@@ -141,7 +141,7 @@ def test_the_daily_run_restarts_without_loading_a_file_twice(spark, landing, tmp
         )
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(daily_run, "rebuild_facts", lambda warehouse: 1 / 0)
+        patch.setattr(daily_run, "refresh_facts", lambda warehouse: 1 / 0)
         run(SECOND)
     loaded = data_files(tmp_path)
     run(SECOND)
@@ -172,3 +172,9 @@ def test_the_daily_run_fails_until_a_changed_source_fits_again(spark, landing, t
     DatabaseExtract(database, landing, state).run_day(FIRST)
     run(**places)
     assert warehouse.read("users").count() == 1
+
+    # An earlier day that is published again, and no longer fits, is not passed over either.
+    database.tables["users"] = users.selectExpr("*", "'new' AS nickname")
+    DatabaseExtract(database, landing, state).run_day(FIRST)
+    with pytest.raises(daily_run.UnsoundExtract, match="2024-06-15/users.csv"):
+        run(**places)

@@ -1,14 +1,118 @@
 """Reports on rows built by hand, for what the comparison with SQL does not reach."""
 
-from daybook.analytics import activity, search
+from datetime import date
+
+from daybook.analytics import activity, dashboard, sales, search
 from daybook.operators.frames import local_frame
 from daybook.sources.deliveries import checked_records
+from daybook.warehouse.facts import ACCEPTED, CHALLENGE_FACT, rebuild_facts
+from daybook.warehouse.history import at_historical_prices
 from daybook.warehouse.loading import load_latest
 from daybook.warehouse.store import Warehouse
 from daybook.warehouse.views import current_rows, stored_events
 from tests.builders import at, landed, source_table
 from tests.support import bag
 
+MONDAY, WEDNESDAY = at("2024-06-03 09:00"), at("2024-06-05 09:00")
+# Two products share a name, two challenges share a title, and the first order has two equal lines.
+SHOP = {
+    "transactions": [
+        {"id": "t1", "user_id": "u", "created_at": MONDAY, "total": 12.0, "voucher_id": "v"},
+        {"id": "t2", "user_id": "u", "created_at": WEDNESDAY, "total": 10.0, "voucher_id": ""},
+    ],
+    "transaction_items": [
+        *[{"transaction_id": "t1", "product_id": "p", "quantity": 2}] * 2,
+        {"transaction_id": "t2", "product_id": "q", "quantity": 1},
+    ],
+    "products": [
+        {"id": "p", "name": "Mug", "price": 3.0, "stock": 2},
+        {"id": "q", "name": "Mug", "price": 10.0, "stock": -1},
+    ],
+    "impact_categories": [{"id": "air", "name": "Air", "impact_point": 5}, {"id": "sea"}],
+    "product_impact_categories": [
+        {"product_id": "p", "impact_category_id": category} for category in ("air", "sea", "sea")
+    ],
+    "challenges": [{"id": key, "title": "Walk"} for key in "cd"],
+    "challenge_impact_categories": [
+        {"challenge_id": key, "impact_category_id": "air"} for key in "cd"
+    ],
+    "challenge_logs": [
+        {"challenge_id": key, "user_id": user, "status": ACCEPTED}
+        for key, user in ("cu", "cv", "dw")
+    ],
+    "challenge_confirmations": [{"challenge_id": "c", "user_id": "u", "status": ACCEPTED}] * 2,
+}
+
+
+def shop(spark, *names: str) -> dict:
+    return {name: source_table(spark, name, SHOP[name]) for name in names or SHOP}
+
+
+def test_the_dashboard_keeps_equal_lines_and_namesakes_apart(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.seed(shop(spark))
+    searches = [f"2024-06-03 09:00:00,u,word {number}" for number in range(25)]
+    records = landed(spark, ("2024-06-03/transformed_search_product.csv", 0, searches))
+    load_latest(warehouse, checked_records(records))
+    rebuild_facts(warehouse, [CHALLENGE_FACT])
+
+    points = bag(dashboard.charts(warehouse))
+    assert sum(chart == "keywords_searched" for chart, *_ in points) == 25
+    assert {item: value for chart, item, _, value in points if chart == "headline"} == {
+        "sales_amount": 22,
+        "units_sold": 5,
+        "orders": 2,
+        "orders_with_voucher": 1,
+        "buyers": 1,
+        "challenge_users": 3,
+        "impact_points": 5,
+        "active_users": 1,
+    }
+    assert set(points) >= {
+        ("products_sold", "p", "Mug", 4),
+        ("products_sold", "q", "Mug", 1),
+        ("users_by_challenge", "c", "Walk", 2),
+        ("users_by_challenge", "d", "Walk", 1),
+        ("sales_by_category", "air", "Air", 6),
+        ("sales_by_category", "sea", "sea", 6),
+        ("sales_by_category", None, "(unknown)", 10),
+    }
+
+
+def test_the_daily_trend_fills_days_without_orders(spark):
+    assert sorted(sales.daily_trend(**shop(spark, "transactions")).collect()) == [
+        (date(2024, 6, 3), 1, 1, 12, 12, 12),
+        (date(2024, 6, 4), 0, 0, 0, 12, 12),
+        (date(2024, 6, 5), 1, 1, 10, 22, 22),
+    ]
+
+
+def test_stock_lasts_by_the_sales_of_the_last_four_weeks(spark):
+    tables = shop(spark, "transactions", "transaction_items", "products")
+    for day, expected in ((date(2024, 6, 30), 14), (date(2024, 7, 1), None)):
+        cover = sales.stock_cover(**tables, as_of=day)
+        assert bag(cover, "product_id", "days_of_cover") == bag([("p", expected), ("q", 0)])
+
+
+def test_lines_take_the_price_that_held_at_the_end_of_their_day(spark):
+    june = [None, *(date(2024, 6, day) for day in range(1, 9))]
+    lines = [("p", 2, day) for day in june]
+    ranges = [("p", june[5], june[7], None), ("p", june[7], None, 9.0)]
+    past = [("02 08:00", 1.0), ("02 23:59:59", 2.0), ("04 00:00", 3.0), ("06 12:00", 4.0)]
+    priced = at_historical_prices(
+        local_frame(spark, lines, "product_id string, quantity bigint, order_date date"),
+        local_frame(
+            spark, ranges, "products_id string, valid_from date, valid_to date, price double"
+        ),
+        local_frame(
+            spark,
+            [("p", at(f"2024-06-{time}"), price) for time, price in past * 2],
+            "product_id string, set_at timestamp_ntz, price double",
+        ),
+    ).sort("order_date")
+    assert [row.amount for row in priced.collect()] == [None, None, 4, 4, 6, None, None, 18, 18]
+    assert bag(priced, "current_amount") == {(18,): 9}
+
 
 def test_every_single_edit_of_a_long_word_is_found(spark):
     word = "竹" + "abcdefghijklmnopqrstuvwxyz" * 2

@@ -1,6 +1,6 @@
 """The streaming jobs: late data, restarts and replays."""
 
-import os
+import time
 from datetime import timedelta
 from itertools import count
 
@@ -9,18 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from daybook.sources.dataset import Dataset
-from daybook.sources.landing import Landing
 from daybook.sql_checks import statement
 from daybook.streaming.activity import EventTables, HourlyActivity
 from daybook.streaming.arrivals import FileLoader, RecordLoader
 from daybook.streaming.challenges import ProofMatcher, attempt_steps
 from daybook.streaming.orders import OrderTotals
-from daybook.streaming.runner import catch_up, follow
+from daybook.streaming.runner import catch_up
 from daybook.streaming.visits import LiveSessions
-from daybook.warehouse.facts import ACCEPTED, TRANSACTION_FACT, StoredFact
+from daybook.warehouse.facts import ACCEPTED, CHALLENGE_FACT, TRANSACTION_FACT, StoredFact
 from daybook.warehouse.queries import new_warehouse
 from daybook.warehouse.store import Warehouse
-from tests.builders import activity, at, landed, log_entries, source_table
+from tests.builders import activity, at, landed, log_entries, source_table, write_files
 from tests.support import assert_matches_sql, bag, data_files
 
 EARLY = [
@@ -58,7 +57,7 @@ def test_each_log_entry_is_stored_once(spark, feed, tmp_path):
     job = EventTables(spark, f"{tmp_path}/tables")
     feed(job, log_entries(spark, EARLY * 2))
     feed(job, log_entries(spark, LATE), crash=True)
-    assert sorted(row.entry_id for row in job.read().collect()) == [1, 2, 3, 4, 5]
+    assert sorted(row.entry_id for row in job.read().collect()) == list("12345")
     assert job.tables["transformed_search_product"].partitions() == ["month=2024-06/day=2024-06-17"]
 
 
@@ -107,6 +106,21 @@ def test_an_endless_session_grows_without_reading_its_old_days(spark, tmp_path):
     assert bag(job.sessions.read()) == bag([expected])
 
 
+def test_a_late_event_touches_only_the_sessions_around_its_day(spark, tmp_path):
+    job = LiveSessions(spark, str(tmp_path))
+    days = [activity(day, f"2024-06-{day} 12:00", "u OPEN-PRODUCT p") for day in (17, 19, 21, 28)]
+    job(log_entries(spark, days))
+    untouched = {
+        name: time for name, time in data_files(job.sessions.path).items() if "-19/" not in name
+    }
+    # Corrupted on purpose: reading the parts of any other day would fail.
+    for file in tmp_path.glob("parts/*[!9]/*.parquet"):
+        file.write_bytes(b"unreadable")
+    job(log_entries(spark, [activity(1, "2024-06-19 12:10", "u OPEN-PRODUCT q")]))
+    assert bag(job.sessions.read(), "event_count") == {(1,): 3, (2,): 1}
+    assert len(untouched) == 3 and untouched.items() < data_files(job.sessions.path).items()
+
+
 def test_sessions_do_not_depend_on_how_entries_are_batched(spark, awkward_folder, tmp_path):
     entries = Dataset(spark, awkward_folder).log_entries()
     job = LiveSessions(spark, str(tmp_path))
@@ -162,32 +176,70 @@ def test_a_changed_order_moves_between_totals(spark, feed, tmp_path):
     assert bag(job.totals.read()) == bag([("2024-06", "paid", 1, 7.5), (None, None, 1, 0.0)])
 
 
-def test_the_fact_is_right_when_deliveries_are_read_out_of_order(spark, feed, awkward_folder):
-    data, fact = Dataset(spark, awkward_folder), TRANSACTION_FACT
-    warehouse = new_warehouse(data, fact.inputs)
-    job = RecordLoader(warehouse, fact.inputs, [fact])
+@pytest.mark.parametrize(
+    ("fact", "sql"),
+    [(TRANSACTION_FACT, "latest_transaction_fact"), (CHALLENGE_FACT, "latest_challenge_fact")],
+)
+def test_a_fact_is_right_when_deliveries_come_out_of_order(
+    spark, awkward_folder, tmp_path, fact, sql
+):
+    data = Dataset(spark, awkward_folder)
+    records = data.landed_records()
+    job = RecordLoader(new_warehouse(data, fact.inputs), fact.inputs, [fact])
     for hour in (12, 0):
-        feed(job, data.landed_records().where(F.hour("arrived_at") == hour))
-    rows = StoredFact(warehouse, fact).all_rows()
-    assert_matches_sql(rows, awkward_folder, statement("latest_transaction_fact"))
-
-
-def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
-    def land(day: str, record: str) -> None:
-        (tmp_path / "landing" / day).mkdir(parents=True)
-        (tmp_path / "draft.csv").write_text(f"header\n{record}\n")
-        os.replace(tmp_path / "draft.csv", tmp_path / "landing" / day / "products.csv")
-
-    land("2024-08-26", "p,2024-05-01 00:00:00,,,Mug,,1.5,,\nq,2024-06-01 00:00:00,,,Jar,,1.5,,")
-    landing, warehouse = Landing(spark, f"{tmp_path}/landing"), Warehouse(spark, f"{tmp_path}/w")
-    job = FileLoader(warehouse, landing, facts=())
-    stream = follow(landing.arrivals(), job, f"{tmp_path}/progress", timedelta(seconds=0.5))
+        records.where(F.hour("arrived_at") == hour).write.parquet(f"{tmp_path}/inbox", "append")
+        stream = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/inbox")
+        job.catch_up(stream, f"{tmp_path}/progress")
+    assert_matches_sql(StoredFact(job.warehouse, fact).all_rows(), awkward_folder, statement(sql))
+
+
+def test_many_batches_cause_one_rebuild_even_after_a_stop_before_it(spark, tmp_path, monkeypatch):
+    files = {"transactions": "t,,,,,u,,,,,,", "transaction_items": "i,,,,t,p,2", "carts": "x"}
+    files |= {"products": "p,,,,,,1.5,,", "transformed_open_product": ",u,p"}
+    for name, record in files.items():
+        records = landed(spark, (f"2024-08-26/{name}.csv", 0, [record]))
+        records.coalesce(1).write.parquet(f"{tmp_path}/inbox", "append")
+    reader = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 2)
+    job = RecordLoader(Warehouse(spark, f"{tmp_path}/warehouse"))
+
+    def start(rebuild) -> None:
+        monkeypatch.setattr(StoredFact, "rebuild", rebuild)
+        job.catch_up(reader.parquet(f"{tmp_path}/inbox"), f"{tmp_path}/progress")
+
+    rebuild, rebuilt = StoredFact.rebuild, []
+    with pytest.raises(ZeroDivisionError):
+        start(lambda stored: 1 / 0)
+    for _ in range(2):
+        start(lambda stored: rebuilt.append(stored.fact.spec.name) or rebuild(stored))
+    assert sorted(rebuilt) == ["challenge_fact_table", "transaction_fact_table"]
+    published = StoredFact(job.warehouse, TRANSACTION_FACT).published()
+    assert bag(published) == bag([("t", "u", None, "p", None, 1.5, 2, 3.0)])
+    assert bag(job.warehouse.load_report().read(), "outcome") == {("loaded",): 4, ("no_table",): 1}
+
+
+def test_a_running_stream_loads_new_and_overwritten_files_once(spark, tmp_path):
+    def wait_for_deliveries(count: int) -> None:
+        reached = stream.lastProgress["batchId"] if stream.lastProgress else -1
+        while not stream.lastProgress or stream.lastProgress["batchId"] < reached + 2:
+            assert stream.isActive
+            time.sleep(0.1)
+        assert warehouse.load_report().read().count() == count
+
+    mug, jar = "p,2024-05-01 00:00:00,,,Mug,,{},,", "q,2024-06-01 00:00:00,,,Jar,,1.5,,"
+    products, opens = "2024-08-26/products.csv", "2024-08-27/transformed_open_product.csv"
+    first = {products: f"h\n{mug.format(1.5)}\n{jar}\n", opens: "h\n,u,wrong\n"}
+    landing = write_files(spark, tmp_path / "landing", first)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    loader = FileLoader(warehouse, landing, facts=(), folders_per_listing=1)
+    stream = loader.follow(f"{tmp_path}/progress", timedelta(seconds=0.5))
     try:
-        stream.processAllAvailable()
+        wait_for_deliveries(2)
         june = data_files(f"{warehouse.root}/products/month=2024-06")
-        land("2024-08-27", "p,2024-05-01 00:00:00,,,Mug,,2.5,,")
-        stream.processAllAvailable()
+        corrected = {products: f"h\n{mug.format(2.5)}\n", opens: "h\n,u,right\n"}
+        write_files(spark, tmp_path / "landing", corrected, hour=1)
+        wait_for_deliveries(4)
     finally:
         stream.stop()
     assert bag(warehouse.read("products"), "name", "price") == bag([("Mug", 2.5), ("Jar", 1.5)])
+    assert bag(warehouse.read("transformed_open_product"), "product_id") == {("right",): 1}
     assert data_files(f"{warehouse.root}/products/month=2024-06") == june

@@ -1,11 +1,14 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.functions.times import month_of
-from daybook.operators.frames import local_frame
+from daybook.operators.frames import local_frame, union_all
+from daybook.operators.merge import PLACE
 from daybook.warehouse.table import Table
 from tests.builders import at
-from tests.support import bag, data_files
+from tests.support import bag, data_files, executed_plan, session_settings
 
 COLUMNS = "id bigint, time timestamp_ntz"
 MAY, JUNE, UNDATED = (1, at("2024-05-31 23:59:59.9")), (2, at("2024-06-01")), (3, None)
@@ -54,3 +57,37 @@ def test_partitions_are_read_and_replaced_alone(spark, table):
     table.replace(local_frame(spark, [(9, None)], COLUMNS), partitions)
     assert bag(table.scan(), "id", "month") == bag([(2, "2024-06"), (9, None)])
     assert data_files(f"{table.path}/month=2024-06") == june
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [("10m", 0), ("-1", 1)])
+def test_an_edit_shuffles_stored_rows_once_at_most(
+    spark, tmp_path, stage, broadcast_bytes, shuffles
+):
+    table = Table(spark, str(tmp_path), "id bigint, wide string", {"half": F.col("id") % 2})
+    table.append(spark.range(150_000).withColumn("wide", F.lit("old")))
+    removed = table.located().where("id % 7 = 0 OR id > 140000").select("id", PLACE)
+    added = spark.range(0, 150_000, 49).withColumn("wide", F.lit("new"))
+    edit = table.edit(union_all([removed, added]), stage)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        plan = executed_plan(edit.result())
+        edit.commit()
+    above_the_stored_rows = plan[: plan.index(str(tmp_path))]
+    assert len(re.findall(r"\bExchange ", above_the_stored_rows)) == shuffles
+    kept = [(n, "old") for n in range(140_001) if n % 7]
+    assert bag(table.read()) == bag(kept + [(n, "new") for n in range(0, 150_000, 49)])
+
+
+@by_month
+def test_compaction_merges_files_and_leaves_compact_months_alone(spark, table):
+    for _ in range(3):
+        table.append(local_frame(spark, [MAY], COLUMNS))
+    rows, june = bag(table.read()), data_files(f"{table.path}/month=2024-06")
+    table.compact(file_bytes=1)
+    assert len(table.data_files()["month=2024-05"]) == 4
+
+    table.compact()
+    compacted = data_files(table.path)
+    table.compact()
+    assert len(compacted) == 3 and data_files(table.path) == compacted
+    assert bag(table.read()) == rows and data_files(f"{table.path}/month=2024-06") == june
