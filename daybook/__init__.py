@@ -1,3 +1,3 @@
 """Daily extracts, a Parquet warehouse and analytics for a shop app, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
