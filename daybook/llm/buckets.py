@@ -136,7 +136,9 @@ def _outsiders_against_all(visits: DataFrame, components: DataFrame, stage: Stag
     visits = lookup(visits, sizes.groupBy("anchor").agg(largest.alias("largest")), "anchor")
 
     inside = (F.col("component") == F.col("largest")).eqNullSafe(True)
-    blocks = visits.groupBy("anchor").agg(*named(outer=_blocks_for(~inside), inner=_blocks_for(inside)))
+    blocks = visits.groupBy("anchor").agg(
+        *named(outer=_blocks_for(~inside), inner=_blocks_for(inside))
+    )
     outer, inner = F.col("outer"), F.col("inner")
     return join(visits, blocks.where(outer > 0), "anchor").withColumns(
         {

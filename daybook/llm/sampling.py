@@ -10,7 +10,9 @@ from daybook.operators.ordered import top_per_group
 _HEATS = 1024
 
 
-def first_per_group(rows: DataFrame, group: str, order: list[ColumnOrName], count: int) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, group: str, order: list[ColumnOrName], count: int
+) -> DataFrame:
     """The first `count` rows of each of a few large groups; a sample, if ordered by a hash.
 
     Every task sends on its own first rows. So that no task has to read those of all the others,

@@ -64,7 +64,9 @@ def token_graph(tokens: Tokens) -> Graph:
     # An outline is a mark itself, or the classes of a word and of its first character. It also
     # tells whether white space comes before the token. A shape adds the length.
     outlines = classes.astype(np.int64) << 4 | tokens.classes[tokens.starts]
-    outlines = np.where(classes == MARK, tokens.codes[tokens.starts].astype(np.int64) << 8, outlines)
+    outlines = np.where(
+        classes == MARK, tokens.codes[tokens.starts].astype(np.int64) << 8, outlines
+    )
     outlines = outlines << 1 | (tokens.classes[tokens.starts - 1] == 0)
     shapes = outlines << 5 | np.minimum(tokens.ends - tokens.starts, _LONGEST_SHAPE)
     traits = {"word": words.values, "outline": scrambled(outlines), "shape": scrambled(shapes)}

@@ -24,7 +24,9 @@ CLASHING = (
 
 def prose(words: int, seed, language: str = "en") -> str:
     generator, syllables = random.Random(seed), SYLLABLES[language]
-    spelled = ("".join(generator.choices(syllables, k=generator.randint(1, 4))) for _ in range(words))
+    spelled = (
+        "".join(generator.choices(syllables, k=generator.randint(1, 4))) for _ in range(words)
+    )
     return " ".join(spelled)
 
 
@@ -44,7 +46,7 @@ def table_rows(folder: str, name: str) -> list[dict]:
 
 
 def groups_by_brute_force(items: Mapping[int, object], linked: Callable[..., bool]) -> list[tuple]:
-    """Each id with its links, the least id it reaches and whether that is itself, from all pairs."""
+    """Each id with its links, the least id it reaches and whether that is itself."""
     partners = {key: set() for key in items}
     for one, other in combinations(items, 2):
         if linked(items[one], items[other]):

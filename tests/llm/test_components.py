@@ -10,11 +10,14 @@ from tests.support import bag
 def test_chains_hubs_and_random_edges_get_their_least_node(spark):
     generator = random.Random(5)
     edges = [(generator.randrange(200), generator.randrange(200)) for _ in range(120)]
-    edges += [(node, node + 1) for node in range(300, 340)] + [(999, tip) for tip in range(500, 600)]
+    edges += [(node, node + 1) for node in range(300, 340)]
+    edges += [(999, tip) for tip in range(500, 600)]
     nodes, known = {node: node for edge in edges for node in edge}, set(edges)
     groups = groups_by_brute_force(nodes, lambda a, b: (a, b) in known or (b, a) in known)
 
-    table = local_frame(spark, [*edges, *edges[:9], (1, None), (777, 777)], "source int, target int")
+    table = local_frame(
+        spark, [*edges, *edges[:9], (1, None), (777, 777)], "source int, target int"
+    )
     with Stage.temporary(spark) as stage:
         found = bag(least_connected(table, stage))
         assert found == bag((node, least) for node, links, least, _ in groups if links)

@@ -51,7 +51,9 @@ def test_a_crowded_group_has_every_link_once_however_it_is_split(spark, block_do
 
     def edited() -> str:
         changed = generator.sample(range(len(words)), generator.randint(0, 3))
-        return " ".join(f"x{generator.random()}" if n in changed else w for n, w in enumerate(words))
+        return " ".join(
+            f"x{generator.random()}" if n in changed else w for n, w in enumerate(words)
+        )
 
     texts = {key: edited() for key in range(150)} | {key: prose(40, key) for key in range(150, 170)}
     docs, expected = documents(spark, texts.items()), by_brute_force(texts)

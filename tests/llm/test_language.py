@@ -50,7 +50,9 @@ def test_profiles_and_distances_equal_counting_by_hand(spark, profiles):
         )
         return name, 1 - distance / (120 * len(own))
 
-    texts = [prose(size, -size, name).title() + ", 42!" for name in SYLLABLES for size in (1, 9, 200)]
+    texts = [
+        prose(size, -size, name).title() + ", 42!" for name in SYLLABLES for size in (1, 9, 200)
+    ]
     found = identify_language(documents(spark, enumerate(texts)), profiles, document_size=50)
     expected = [(number, *closest(text)) for number, text in enumerate(texts)]
     assert_same_rows(found.select("doc_id", "lang_pred", "score").collect(), expected)
@@ -58,10 +60,12 @@ def test_profiles_and_distances_equal_counting_by_hand(spark, profiles):
 
 def test_odd_rows(spark, profiles):
     mostly_late = prose(2000, 1, "en") + " " + prose(200_000, 2, "de")
-    rows = [(1, None), (2, ""), (3, "12 + 3 = 🌱"), (None, mostly_late), (4, "Привет"), (4, "Привет")]
+    rows = [
+        (1, None), (2, ""), (3, "12 + 3 = 🌱"), (None, mostly_late), (4, "Привет"), (4, "Привет")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     found = identify_language(docs, profiles)
-    assert bag(found.withColumn("score", F.col("score") > 0), "doc_id", "lang_pred", "score") == bag(
+    assert bag(found.select("doc_id", "lang_pred", F.col("score") > 0)) == bag(
         [*[(key, "und", False) for key in (1, 2, 3)], (None, "de", True), *[(4, "de", False)] * 2]
     )
     assert bag(docs.where(is_known_language("text", profiles)), "doc_id") == {(None,): 1}

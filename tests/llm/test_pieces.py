@@ -16,7 +16,9 @@ from daybook.operators.frames import local_frame
 from tests.llm.corpus import documents, prose, table_rows, with_clashing_columns
 from tests.support import bag
 
-FRAGMENTS = [" ", "    ", "▁", "the", "in", "g", "a", "-", "=", "\n", "\t", "1", "é", "語", "🌱", "<s>"]
+FRAGMENTS = [
+    " ", "    ", "▁", "the", "in", "g", "a", "-", "=", "\n", "\t", "1", "é", "語", "🌱", "<s>"
+]
 SMALL_SCORES = {"▁": 1, "a": 2, "b": 3, "ab": 5, "ba": 7, "▁a": 11, "aba": 13, "bb": 17, "b▁": 19}
 
 
@@ -32,7 +34,9 @@ def transducer(model):
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+    return sentencepiece.SentencePieceProcessor(
+        str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    )
 
 
 def small_model(folder: Path, model_type: int, squeeze: bool, prefix: bool, kind=NORMAL) -> Path:
@@ -76,7 +80,9 @@ def test_the_shortest_path_is_the_segmentation_of_the_library(transducer, librar
 def test_other_kinds_of_model_agree_with_the_library(spark, tmp_path, model_type, squeeze, prefix):
     path = small_model(tmp_path, model_type, squeeze, prefix)
     small, theirs = read_piece_model(path), sentencepiece.SentencePieceProcessor(str(path))
-    texts = ["", " ", "  ab  ba ", "abab", "abba b", "b a", "xy", "z", "axyb", "ab" * 6 + "a", "bb" * 40]
+    texts = [
+        "", " ", "  ab  ba ", "abab", "abba b", "b a", "xy", "z", "axyb", "ab" * 6 + "a", "bb" * 40
+    ]
     ids = theirs.encode(texts)
     for found, wanted in zip(encoded(Transducer(small), texts), ids):
         # Under a unigram model the same pieces in another order are an equally short path.

@@ -27,11 +27,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = decode_pieces(result, read_piece_model()).sort("sequence").collect()
 
     key, text, *others = WITH_ADDRESS
-    survivors = documents(spark, [*CLEAN, (key, text.replace("someone@example.org", "[EMAIL]"), *others)])
+    survivors = documents(
+        spark, [*CLEAN, (key, text.replace("someone@example.org", "[EMAIL]"), *others)]
+    )
     mixed = mix_sources(survivors, standard_curriculum(survivors)).collect()
     assert [(row.doc_id, row.decoded) for row in rows] == [(row.doc_id, row.text) for row in mixed]
     assert [row.sequence for row in rows] == list(range(len(rows)))
-    assert all((row.n_chars, row.n_tokens) == (len(row.decoded), len(row.token_ids)) for row in rows)
+    assert all(
+        (row.n_chars, row.n_tokens) == (len(row.decoded), len(row.token_ids)) for row in rows
+    )
     assert Counter(row.doc_id for row in rows)[key] == 2
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("_staging*"))
 
@@ -55,7 +59,9 @@ def test_the_filters_keep_clean_documents_as_they_are(spark):
 def test_odd_rows_in_each_stage(spark, name, kept):
     stage = dict(corpus_pipeline.STAGES)[name]
     rows = [(1, None, None, None), (2, ""), *[(3, prose(20, 3), None, None)] * 2]
-    docs = with_clashing_columns(documents(spark, [*rows, (4, prose(60_000, 4)), (None, prose(9, 5))]))
+    docs = with_clashing_columns(
+        documents(spark, [*rows, (4, prose(60_000, 4)), (None, prose(9, 5))])
+    )
     result = stage(spark, docs, "unused")
     assert bag(result, "doc_id") == bag([key] for key in kept)
     assert name == "pieces" or result.dtypes == docs.dtypes

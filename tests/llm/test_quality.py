@@ -53,7 +53,8 @@ def test_odd_rows(spark):
     late_junk = prose(200, 1) + " " + prose(100_000, 2).replace(" ", "!! ")
     odd = [(100, None), (101, ""), (102, late_junk), (None, prose(60, 99)), good[0]]
     docs = with_clashing_columns(documents(spark, junk + good + odd))
-    marks = [(n, int(n >= 30)) for n in range(60)] + [(0, 1), (1, None), (None, 1), (2, 7), (999, 1)]
+    marks = [(n, int(n >= 30)) for n in range(60)]
+    marks += [(0, 1), (1, None), (None, 1), (2, 7), (999, 1)]
     labels = with_clashing_columns(local_frame(spark, marks, LABELS))
 
     model = fit_quality(docs, labels)

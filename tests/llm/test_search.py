@@ -17,7 +17,9 @@ VECTORS = "id bigint, terms array<bigint>, weights array<bigint>"
 def sparse_vectors(count: int, seed: int) -> list[tuple]:
     generator = random.Random(seed)
     terms = [generator.sample(range(12), generator.randint(0, 5)) for _ in range(count)]
-    return [(97 * n, each, [generator.randint(-2, 2) for _ in each]) for n, each in enumerate(terms)]
+    return [
+        (97 * n, each, [generator.randint(-2, 2) for _ in each]) for n, each in enumerate(terms)
+    ]
 
 
 def best_by_brute_force(documents, query, k: int) -> list[tuple]:

@@ -24,7 +24,9 @@ from tests.llm.corpus import documents, prose, table_rows, with_clashing_columns
 from tests.support import bag
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+]
 FRAGMENTS = ["token", "API_Key", "paſſword", "toKen", "=", ": ", '"', " ", "abc", "é", "🌱", "\n"]
 FRAGMENTS += ["AKIA", "Z9" * 4, "0f" * 6, "İ", "passwd'"]
 
@@ -84,7 +86,8 @@ def test_labelled_formats_are_recognised_without_any_keyword(spark):
     examples = [("live", key) for key in live_keys(200)] + [("serial", key) for key in serials(200)]
     examples += [(None, word) for word in long_words(200)] + [("live", None), ("other", "")]
     formats = learn_formats(local_frame(spark, examples, "format string, value string"))
-    kinds = {key: "like_live" for key in live_keys(50, 1)} | dict.fromkeys(serials(50, 1), "like_serial")
+    kinds = dict.fromkeys(live_keys(50, 1), "like_live")
+    kinds |= dict.fromkeys(serials(50, 1), "like_serial")
     kinds |= dict.fromkeys([*long_words(100, 1), "some_very_long_identifier_name_2", "1x" * 16])
 
     docs = documents(spark, [(n, f"🌱 see {token}.") for n, token in enumerate(kinds)])

@@ -23,7 +23,7 @@ def test_the_query_matches_its_sql(spark, sample):
 def test_the_longest_fitting_rule_decides(spark):
     deep = "a." * 50_000 + "net"
     expected = {
-        "https://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "x://WWW.Example.com/en/?x#y": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -44,10 +44,11 @@ def test_a_block_reaches_all_aliases_but_those_that_a_rule_allows(spark):
         return f'<head><LINK href="{href}" rel="Canonical"></head>'
 
     blocked = "https://shop.net/es/offer?a=1&b=2"
+    refresh = "<meta content='0; URL=//mirror.org/deep/2' http-equiv=refresh>"
     pages = {
         ("http://mirror.org/1", canonical(blocked.replace("&", "&amp;"))): "block",
         ("http://mirror.org/deep/2", canonical("../1#top")): "block",
-        ("http://old.org/", "<meta content='0; URL=//mirror.org/deep/2' http-equiv=refresh>"): "block",
+        ("http://old.org/", refresh): "block",
         ("http://based.org/", '<base href="http://mirror.org/deep/">' + canonical("2")): "block",
         ("http://short.org/x", None): "block",
         ("http://trusted.com/copy", canonical(blocked)): "allow",
@@ -57,7 +58,9 @@ def test_a_block_reaches_all_aliases_but_those_that_a_rule_allows(spark):
         ("http://broken.org/", canonical("http://[no-address") + canonical("")): "allow",
         (None, canonical(blocked)): "allow",
     }
-    hops = [("http://short.org/x", "http://uncrawled.org/"), ("http://uncrawled.org", "http://old.org")]
+    hops = [
+        ("http://short.org/x", "http://uncrawled.org/"), ("http://uncrawled.org", "http://old.org")
+    ]
     redirects = local_frame(spark, [*hops, (None, blocked)], "source string, target string")
     found = judged(spark, pages, redirects=redirects)
     assert [row.verdict for row in found] == list(pages.values())
@@ -69,6 +72,8 @@ def test_odd_rules_and_rows(spark):
     rows = [(1, "http://a.org/x", "")] * 2 + [(None, "http://b.org/", "<link " * 100_000)]
     pages = local_frame(spark, rows, PAGES)
     found = judge_urls(pages, rule_table(spark, rules))
-    assert bag(found, "page_id", "rule", "verdict") == {(1, "a.org/", "allow"): 2, (None, None, "allow"): 1}
+    assert bag(found, "page_id", "rule", "verdict") == {
+        (1, "a.org/", "allow"): 2, (None, None, "allow"): 1
+    }
     assert judge_urls(pages, rule_table(spark, [])).count() == 3
     assert judged(spark, []) == []
