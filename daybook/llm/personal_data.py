@@ -24,6 +24,8 @@ from daybook.operators.ordered import top_per_group
 # The log potential that a rule adds to its kind where a match passes, and takes where it fails.
 _EVIDENCE = 30.0
 _BATCH_DOCUMENTS = 16
+# Dates, versions, prices and host names: what is most easily taken for personal data.
+_LOOK_ALIKE = r"[.,:/@-](?<=\w.)\w"
 
 
 def _covered(tokens: Tokens, number: int, span: Span) -> slice:
@@ -105,18 +107,19 @@ def fit_tagger(
     """Fit the field on texts with an array of `spans`, each with `kind`, `start` and `end`.
 
     The sample is bounded: of the different texts of up to `max_characters`, it draws by hash at
-    most `documents_per_kind` for each kind of first span, and as many without spans. More than
-    `max_kinds` kinds are an error. Null texts and spans with a null are ignored. Without labelled
-    spans the field adds nothing, and only the rules apply.
+    most `documents_per_kind` for each kind of first span, and as many of two sorts without spans:
+    with look-alikes such as dates, and plain. More than `max_kinds` kinds are an error. Null texts
+    and spans with a null are ignored. Without labelled spans only the rules apply.
     """
     spans = F.transform("spans", lambda each: F.struct(*(each[name] for name in Span._fields[:3])))
     spans = spans.cast("array<struct<kind: string, start: int, end: int>>")
     spans = F.filter(spans, lambda each: each["kind"].isNotNull() & (each["start"] < each["end"]))
     usable = labelled.where(F.length(text).between(1, max_characters))
     usable = usable.select(*named(text=readable(text), spans=spans, lot=F.xxhash64(text)))
-    usable = usable.withColumn("kind", F.get("spans", 0)["kind"])
+    look_alike = F.when(F.col("text").rlike(_LOOK_ALIKE), "")
+    usable = usable.withColumn("kind", F.coalesce(F.get("spans", 0)["kind"], look_alike))
     drawn = top_per_group(usable, ["kind"], ["lot", "spans"], documents_per_kind)
-    sample = drawn.take(documents_per_kind * (max_kinds + 1) + 1)
+    sample = drawn.take(documents_per_kind * (max_kinds + 2) + 1)
     sample = {row.text: row.spans or [] for row in sorted(sample, key=lambda row: row.lot)}
     kinds = tuple(sorted({span.kind for spans in sample.values() for span in spans}))
     if len(kinds) > max_kinds:
@@ -127,6 +130,15 @@ def fit_tagger(
     return Tagger(kinds, fit_skip_chain(batches, len(kinds) + 1, steps if kinds else 0), confidence)
 
 
+def self_taught_tagger(docs: DataFrame, *, text: str = "text") -> Tagger:
+    """A tagger for a corpus without annotations.
+
+    Rules give few examples of what is only nearly personal data, so it adds a span only when very
+    sure, which usually takes another mention in the same document.
+    """
+    return fit_tagger(label_by_rules(docs, text=text), text=text, confidence=0.95)
+
+
 def _batch(examples: Sequence[tuple[str, Iterable[Span]]], kinds: Sequence[str]):
     tokens = tokenize([text for text, _ in examples], marks_apart=True)
     labels = np.zeros(len(tokens.starts), int)

@@ -15,7 +15,7 @@ from daybook.llm.embeddings import near_duplicate_vectors
 from daybook.llm.jaccard import jaccard_join
 from daybook.llm.language import identify_language, learn_profiles
 from daybook.llm.mixing import Curriculum, plan_mix
-from daybook.llm.personal_data import find_personal_data, fit_tagger, label_by_rules
+from daybook.llm.personal_data import find_personal_data, self_taught_tagger
 from daybook.llm.piece_model import read_piece_model
 from daybook.llm.pieces import round_trip_pieces
 from daybook.llm.quality import fit_quality, score_quality
@@ -121,7 +121,7 @@ def document_pieces(spark: SparkSession, folder: str, model_path: str | None = N
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data. The field is fitted on what the rules find."""
     docs = read_table(spark, folder, "documents")
-    found = find_personal_data(docs, fit_tagger(label_by_rules(docs)))
+    found = find_personal_data(docs, self_taught_tagger(docs))
     return _span_report(found, personal_rules.KINDS, order=("kind", "start"))
 
 

@@ -16,6 +16,7 @@ from daybook.llm.personal_data import (
     fit_tagger,
     label_by_rules,
     redact_personal_data,
+    self_taught_tagger,
 )
 from daybook.llm.personal_rules import rule_matches
 from daybook.llm.skip_chain import SkipChain, token_graph
@@ -126,6 +127,12 @@ def test_the_field_adds_a_number_that_no_rule_matches(tagger):
     ]
 
 
+def test_a_self_taught_tagger_leaves_look_alikes_alone(spark, sample):
+    tagger = self_taught_tagger(queries.read_table(spark, sample, "documents"))
+    texts = ["version 1.2.3 of 2024-01-05", "it cost 1,234.56 at 12:30", "see www.example.com/en"]
+    assert tagger.scan(texts) == [[], [], []]
+
+
 def test_overlapping_spans_are_masked_as_one():
     spans = [Span("ip", 4, 6), Span("phone", 2, 5), Span("card", 2, 3), Span("email", 7, 8)]
     assert masked("0123456789", spans) == "01[PHONE]6[EMAIL]89"
