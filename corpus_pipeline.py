@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybook.llm.jaccard import drop_near_copies
 from daybook.llm.language import is_known_language, learn_profiles
 from daybook.llm.mixing import mix_sources
-from daybook.llm.personal_data import fit_tagger, label_by_rules, redact_personal_data
+from daybook.llm.personal_data import redact_personal_data, self_taught_tagger
 from daybook.llm.piece_model import read_piece_model
 from daybook.llm.pieces import encode_pieces
 from daybook.llm.queries import read_table, standard_curriculum
@@ -42,7 +42,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with its kind, and count `n_chars` anew. Every row stays."""
-    masked = redact_personal_data(docs, fit_tagger(label_by_rules(docs)))
+    masked = redact_personal_data(docs, self_taught_tagger(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
