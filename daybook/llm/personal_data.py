@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import named
 from daybook.llm.arrays import opens_run
 from daybook.llm.batches import Texts, map_texts, readable
-from daybook.llm.personal_rules import rule_matches, titled_names
+from daybook.llm.personal_rules import could_be, rule_matches, titled_names
 from daybook.llm.skip_chain import SkipChain, fit_skip_chain, token_graph
 from daybook.llm.spans import SPANS, Span, redacted
 from daybook.llm.tokens import MARK, Tokens, tokenize
@@ -58,7 +58,8 @@ class Tagger:
                     found[number].append(span)
                     news[covered] = False
         for number, span in self._entities(tokens, self.field.marginals(graph, scores), news):
-            found[number].append(span)
+            if could_be(span.kind, texts[number][span.start : span.end]):
+                found[number].append(span)
         return found
 
     def _entities(

@@ -14,6 +14,7 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_ESSENTIALS = {"email": ("@", 1), "ip": ("[.:]", 3), "card": ("[0-9]", 12), "phone": ("[0-9]", 7)}
 
 # Titles in English, German, French and Spanish, and one or two words that may be a name.
 _TITLED = re.compile(r"\b(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? ([^\W\d_]+)(?: ([^\W\d_]+))?")
@@ -30,6 +31,12 @@ def rule_matches(text: str) -> Iterator[tuple[Span, bool]]:
                 yield Span(kind, *match.span()), passes(match[0])
 
 
+def could_be(kind: str, text: str) -> bool:
+    """Whether a text has the least that any spelling of its kind has. Other kinds have no such."""
+    mark, least = _ESSENTIALS.get(kind, ("", 0))
+    return len(re.findall(mark, text)) >= least
+
+
 def titled_names(text: str) -> list[Span]:
     """Capitalised words that follow a title somewhere in the text, at all their mentions."""
     names = set()
