@@ -12,7 +12,7 @@ from daybook.functions.columns import any_of, named
 from daybook.functions.times import floor_second
 from daybook.operators.cleaning import name_key
 from daybook.operators.frames import union_all
-from daybook.operators.joins import expand, join, lookup, unmatched
+from daybook.operators.joins import expand, join, lookup
 from daybook.operators.profiling import per_column
 from daybook.session import run_concurrently
 from daybook.specs import LoadMode, TableSpec, columns_from
@@ -80,27 +80,34 @@ def attempt_states(challenge_logs: DataFrame, challenge_confirmations: DataFrame
     ================  ===============  ==============  =============
 
     No state needs values from both an answer and a proof, so the two are never paired: a user who
-    answered and confirmed many times costs the sum of those rows and not their product.
+    answered and confirmed many times costs the sum of those rows and not their product. Each row
+    only looks up a summary of its attempt.
     """
-    state = [*ATTEMPT, "status", floor_second("created_at").alias("time")]
-    answers = challenge_logs.select(*state)
-    has_id = F.col("challenge_confirmations_id").isNotNull()
-    proofs = challenge_confirmations.select(*state, has_id.alias("has_id"))
-    status = F.col("status")
-
-    declined = answers.where(status == DECLINED).withColumn("status", F.lit(NOT_TAKEN))
-
-    proven = proofs.groupBy(*ATTEMPT).agg(F.every("has_id").alias("proven")).where("proven")
-    waiting = unmatched(answers.where(is_accepted()), proven, ATTEMPT)
-    waiting = waiting.withColumn("status", F.lit(NOT_YET_DONE))
-
-    open_attempts = (
-        answers.where(~status.eqNullSafe(DECLINED))
-        .groupBy(*ATTEMPT)
-        .agg(F.some(~status.eqNullSafe(ACCEPTED)).alias("undecided"))
+    step = [*ATTEMPT, "status", floor_second("created_at").alias("time")]
+    with_id = F.col("challenge_confirmations_id").isNotNull().alias("has_id")
+    steps = union_all(
+        [challenge_logs.select(*step), challenge_confirmations.select(*step, with_id)]
     )
-    reviewed = expand(open_attempts, proofs, ATTEMPT).where(F.col("undecided") | F.col("has_id"))
-    return union_all([declined, waiting, reviewed.select(*answers.columns)]).distinct()
+
+    status, has_id = F.col("status"), F.col("has_id")
+    is_answer = has_id.isNull()
+    declined, accepted = (is_answer & status.eqNullSafe(each) for each in (DECLINED, ACCEPTED))
+    undecided = is_answer & ~declined & ~accepted
+    attempts = steps.groupBy(*ATTEMPT).agg(
+        *named(accepted=F.some(accepted), undecided=F.some(undecided), proven=F.every(has_id))
+    )
+    proven = F.col("proven")
+    gives_a_state = (
+        declined
+        | (accepted & ~proven.eqNullSafe(True))
+        | (undecided & proven.isNull())
+        | (~is_answer & (F.col("undecided") | (F.col("accepted") & has_id)))
+    )
+    state = named(
+        status=F.when(declined, NOT_TAKEN).when(accepted, NOT_YET_DONE).when(~is_answer, status),
+        time=F.when(~undecided, F.col("time")),
+    )
+    return lookup(steps, attempts, ATTEMPT).where(gives_a_state).select(*ATTEMPT, *state).distinct()
 
 
 def challenge_fact(

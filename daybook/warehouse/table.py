@@ -131,7 +131,7 @@ class Table:
             no_rows.write.parquet(f"{self.path}/{emptied}", "overwrite")
 
     def edit(self, edits: DataFrame, stage: Stage) -> "Edit":
-        """Prepare to add the `edits` that have no `PLACE`, and to remove the rows at the others'."""
+        """Prepare to add the `edits` without a `PLACE`, and to remove the rows at the others'."""
         folder = F.regexp_replace(F.col(PLACE)["file"], r"/[^/]*\z", "")
         lies_in = F.substring_index(folder, "/", -len(self._layout))
         partitions = F.collect_set(F.coalesce(lies_in, _folder_name(self._layout)))
