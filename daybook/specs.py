@@ -38,10 +38,11 @@ class TableSpec:
     Attributes:
         columns: Names and types (keys of `COLUMN_TYPES`), in the order that files hold them.
         month_field: The time column by whose month the table is stored, if any.
-        by_day: Whether each month is divided into days, so that a load rewrites only those that it
-            changes. This suits a large table whose old rows keep changing.
         required: Columns that must not be null in a published row.
         withheld: Columns that files carry but the warehouse must not store.
+        by_day_from: An upserted table that starts with this many rows divides its months into days,
+            so that a load rewrites only the days that it changes. A smaller one would have tiny
+            files. Use 0 for a table that starts small but will grow.
     """
 
     name: str
@@ -50,15 +51,13 @@ class TableSpec:
     month_field: str | None = None
     required: tuple[str, ...] = ()
     withheld: tuple[str, ...] = ()
-    by_day: bool = False
+    by_day_from: int = 1_000_000
 
     def __post_init__(self):
         if unknown := set(self.columns.values()) - set(COLUMN_TYPES):
             raise ValueError(f"{self.name}: unknown column types {sorted(unknown)}")
         if self.month_field and self.columns.get(self.month_field) != "ts":
             raise ValueError(f"{self.name}: month field {self.month_field} is not a time column")
-        if self.by_day and not self.month_field:
-            raise ValueError(f"{self.name}: storing by day needs a month field")
         if absent := {*self.key, *self.required, *self.withheld} - set(self.columns):
             raise ValueError(f"{self.name}: no such columns {sorted(absent)}")
         if needed := {*self.key, *self.required, self.month_field} & set(self.withheld):
@@ -94,9 +93,9 @@ def columns_from(text: str) -> dict[str, str]:
     return {name: kind.strip() or "string" for name, _, kind in pairs}
 
 
-def _entity(name: str, columns: str, month_field: str | None = "created_at", **more) -> TableSpec:
+def _entity(name: str, columns: str, month_field: str | None = "created_at") -> TableSpec:
     shared = {f"{name}_id": "string", **dict.fromkeys(AUDIT_TIMES, "ts")}
-    return TableSpec(name, shared | columns_from(columns), LoadMode.UPSERT, month_field, **more)
+    return TableSpec(name, shared | columns_from(columns), LoadMode.UPSERT, month_field)
 
 
 def _event(name: str, argument: str) -> TableSpec:
@@ -131,7 +130,6 @@ SHOP_TABLES: Specs = {
             "transactions",
             "voucher_id, user_id, address, total double, status, payment_method, snap_url,"
             " coin bigint",
-            by_day=True,
         ),
         _entity(
             "users",
@@ -154,18 +152,17 @@ def load_specs(path: str) -> Specs:
     """Read table specifications from JSON, or from YAML if PyYAML is installed.
 
     The file maps each table name to its `columns` and, optionally, its `mode` (`upsert` or
-    `append`), `month_field`, `by_day` and `withheld` columns.
+    `append`), `month_field`, `by_day_from` and `withheld` columns.
     """
     text = Path(path).read_text(encoding="utf-8")
     tables = json.loads(text) if path.endswith(".json") else _parse_yaml(text)
     return {name: _spec_from(name, **entry) for name, entry in tables.items()}
 
 
-def _spec_from(name, columns, mode="upsert", month_field=None, by_day=False, withheld=()):
+def _spec_from(name, columns, mode="upsert", withheld=(), **storage) -> TableSpec:
     if mode not in (LoadMode.UPSERT, LoadMode.APPEND):
         raise ValueError(f"{name}: files are loaded by upsert or append, not by {mode}")
-    storage = {"month_field": month_field, "by_day": by_day, "withheld": tuple(withheld)}
-    return TableSpec(name, columns, LoadMode(mode), **storage)
+    return TableSpec(name, columns, LoadMode(mode), withheld=tuple(withheld), **storage)
 
 
 def _parse_yaml(text: str) -> dict:

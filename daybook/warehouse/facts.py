@@ -16,7 +16,6 @@ from daybook.operators.joins import expand, join, lookup
 from daybook.operators.profiling import per_column
 from daybook.session import run_concurrently
 from daybook.specs import LoadMode, TableSpec, columns_from
-from daybook.storage import FileSystem
 from daybook.warehouse.store import Warehouse
 from daybook.warehouse.table import Table, publish
 
@@ -246,7 +245,6 @@ class StoredFact:
         }
         self.store = Table(warehouse.spark, f"{warehouse.root}/facts", fact.spec.schema, layout)
         self._published, self._set_aside = f"table={name}", f"table={aside}"
-        self._files = FileSystem(warehouse.spark, warehouse.root)
 
     def exists(self) -> bool:
         return bool(self._partitions())
@@ -266,13 +264,13 @@ class StoredFact:
 
     def is_current(self) -> bool:
         """Whether neither the fact nor any of its inputs has changed since `mark_current`."""
-        return self._files.exists(self._marker(self._input_files()))
+        return self.warehouse.files.exists(self._marker(self._inputs()))
 
-    def mark_current(self, input_files: Sequence[str] | None = None) -> None:
-        """Record that the fact follows from these files of its inputs, or from the present ones."""
-        marker = self._marker(self._input_files() if input_files is None else input_files)
-        if not self._files.exists(marker):
-            self._files.create(marker)
+    def mark_current(self, inputs: Mapping[str, DataFrame] | None = None) -> None:
+        """Record that the fact follows from these readings of its inputs, or from the present."""
+        marker = self._marker(inputs or self._inputs())
+        if not self.warehouse.files.exists(marker):
+            self.warehouse.files.create(marker)
 
     def replace(self, rows: DataFrame) -> None:
         """Check each row's required values, and publish it or set it aside accordingly.
@@ -294,24 +292,25 @@ class StoredFact:
 
     def rebuild(self, strict: bool = False) -> None:
         """Recompute the fact from the stored tables. If `strict`, incomplete rows are an error."""
-        input_files = self._input_files()
-        rows = self.fact.rows({name: self.warehouse.read(name) for name in self.fact.inputs})
+        inputs = self._inputs()
+        rows = self.fact.rows(inputs)
         if not strict:
             self.replace(rows)
         elif not self.replace_if_complete(rows).first().publishable:
             raise IncompleteFact(f"{self.fact.spec.name} has nulls in {self.fact.spec.required}")
-        self.mark_current(input_files)
+        self.mark_current(inputs)
 
     def _partitions(self) -> list[str]:
         own = (self._published, self._set_aside)
         return [name for name in self.store.partitions() if name.partition("/")[0] in own]
 
-    def _input_files(self) -> list[str]:
-        return [f for name in self.fact.inputs for f in self.warehouse.read(name).inputFiles()]
+    def _inputs(self) -> dict[str, DataFrame]:
+        return {name: self.warehouse.read(name) for name in self.fact.inputs}
 
-    def _marker(self, input_files: Sequence[str]) -> str:
+    def _marker(self, inputs: Mapping[str, DataFrame]) -> str:
         """An empty file for this state. Every write makes new file names, so no state recurs."""
-        listing = "\n".join(sorted([*input_files, *self.all_rows().inputFiles()]))
+        tables = [*inputs.values(), self.located()]
+        listing = "\n".join(sorted(file for rows in tables for file in rows.inputFiles()))
         digest = hashlib.sha256(listing.encode()).hexdigest()
         return f"{self.store.path}/_current/{self.fact.spec.name}-{digest}"
 

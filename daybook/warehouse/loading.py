@@ -11,6 +11,7 @@ again. Both return the names of the tables that had a sound delivery.
 
 import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,15 @@ LOADED, UNSOUND, REFUSED = "loaded", "unsound", "refused"
 Policy = Callable[[Warehouse, DataFrame], set[str]]
 
 
+class _Load(NamedTuple):
+    """The `rows` for a table, and those `stored` in their partitions. Appends have no `key`."""
+
+    table: Table
+    key: list[str]
+    rows: DataFrame
+    stored: DataFrame
+
+
 def load_as_delivered(warehouse: Warehouse, checked: DataFrame) -> set[str]:
     """Apply the sound deliveries that are not reported yet, in arrival order.
 
@@ -51,30 +61,31 @@ def load_as_delivered(warehouse: Warehouse, checked: DataFrame) -> set[str]:
     second try could not work them out again afterwards.
     """
 
-    def prepare(spec: TableSpec) -> tuple[TableSpec, DataFrame, DataFrame]:
-        table = warehouse.table(spec.name)
-        rows = batch.sound_rows(spec)
-        stored = table.located(table.partitions_of(rows) if table.exists() else ())
-        return spec, _not_yet_stored(rows, stored, batch.deliveries), stored
-
-    def refusals(spec: TableSpec, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        return ambiguous_batches(stored, rows, spec.key, DELIVERY_ORDER, stage)
-
-    def apply(spec: TableSpec, rows: DataFrame, stored: DataFrame) -> None:
-        table = warehouse.table(spec.name)
-        if spec.mode is LoadMode.APPEND:
-            table.append(rows)
+    def prepare(spec: TableSpec) -> _Load:
+        table, rows = batch.table(spec), batch.sound_rows(spec)
+        if not table.exists():
+            return _Load(table, spec.key, rows, table.located())
+        stored = table.located(table.partitions_of(rows))
+        return _Load(table, spec.key, _not_yet_stored(rows, stored, batch.deliveries), stored)
+
+    def refusals(load: _Load) -> DataFrame:
+        return ambiguous_batches(load.stored, load.rows, load.key, DELIVERY_ORDER, stage)
+
+    def apply(load: _Load) -> None:
+        if load.key:
+            accepted = join(load.rows, batch.deliveries, DELIVERY, "left_semi")
+            edits = merge_in_order(load.stored, accepted, load.key, DELIVERY_ORDER)
+            load.table.edit(edits, stage).commit()
         else:
-            accepted = join(rows, batch.deliveries, DELIVERY, "left_semi")
-            table.edit(merge_in_order(stored, accepted, spec.key, DELIVERY_ORDER), stage).commit()
+            load.table.append(load.rows)
 
     spark = warehouse.spark
     with Stage.temporary(spark) as stage:
         batch = _Batch(warehouse, _without(checked, warehouse.load_report().read()), stage)
         loads = run_concurrently(spark, prepare, batch.specs)
-        if upserts := [load for load in loads if load[0].mode is LoadMode.UPSERT]:
-            batch.refuse(union_all(run_concurrently(spark, lambda load: refusals(*load), upserts)))
-        run_concurrently(spark, lambda load: apply(*load), loads)
+        if upserts := [load for load in loads if load.key]:
+            batch.refuse(union_all(run_concurrently(spark, refusals, upserts)))
+        run_concurrently(spark, apply, loads)
         batch.report()
     return {spec.name for spec in batch.specs}
 
@@ -87,7 +98,7 @@ def load_latest(warehouse: Warehouse, checked: DataFrame) -> set[str]:
     """
 
     def load(spec: TableSpec) -> None:
-        table, rows = warehouse.table(spec.name), batch.sound_rows(spec)
+        table, rows = batch.table(spec), batch.sound_rows(spec)
         if spec.mode is LoadMode.APPEND:
             _replace_files(table, rows, batch.not_superseded(spec), stage)
         elif table.exists():
@@ -135,7 +146,7 @@ class _Batch:
     """
 
     def __init__(self, warehouse: Warehouse, checked: DataFrame, stage: Stage):
-        self._load_report, self._stage = warehouse.load_report(), stage
+        self._warehouse, self._load_report, self._stage = warehouse, warehouse.load_report(), stage
         self._records = stage.keep(
             checked.select(*VERSION, "fields", "problem", "table_name"), ["table_name"]
         )
@@ -145,14 +156,20 @@ class _Batch:
             .when(table.isNotNull(), UNSOUND)
             .otherwise(routing_outcome(warehouse.specs))
         )
+        records = [f"sum(if(table_name = {name!r}, data_records, 0))" for name in warehouse.specs]
         self.deliveries, found = stage.keep_and_measure(
             summarize(self._records).withColumn("outcome", outcome),
             sound=F.collect_set(F.when(sound, table)),
+            records=F.expr(f"array({', '.join(records)})"),
             unsound=F.collect_set(F.when(~sound, table)),
             months=self._load_report.partition_set(),
         )
         self.specs = [warehouse.specs[name] for name in found["sound"]]
         self._unsound_tables, self._report_months = sorted(found["unsound"]), found["months"]
+        self._record_counts = dict(zip(warehouse.specs, found["records"]))
+
+    def table(self, spec: TableSpec) -> Table:
+        return self._warehouse.table(spec.name, first_rows=self._record_counts[spec.name])
 
     def sound_rows(self, spec: TableSpec) -> DataFrame:
         records = self._records.where((F.col("table_name") == spec.name) & is_data())

@@ -11,7 +11,7 @@ from daybook.operators.cleaning import clean
 from daybook.session import run_concurrently
 from daybook.sources.logs import EVENT_FIELDS, EVENT_TABLES, event_table_rows
 from daybook.specs import SHOP_TABLES, LoadMode, Specs
-from daybook.storage import Stage
+from daybook.storage import FileSystem, Stage
 from daybook.warehouse.table import Table
 
 # Every stored row names the landed record it came from; a seeded row has nulls here.
@@ -41,21 +41,22 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = specs
+        self.files = FileSystem(spark, root)
 
-    def table(self, name: str) -> Table:
-        """A declared table, stored by `month` and perhaps by `day` if it has a month field.
+    def table(self, name: str, first_rows: int = 0) -> Table:
+        """A declared table, stored by `month` if it has a month field.
 
-        Event tables are divided further by `folder_day`, so that replacing one file's rows does
+        An entity table that is created with enough `first_rows` is divided further by `day`, and
+        stays so. Event tables are divided by `folder_day`, so that replacing one file's rows does
         not rewrite the whole month.
         """
-        spec = self.specs[name]
+        spec, path = self.specs[name], f"{self.root}/{name}"
         layout = {"month": month_of(spec.month_field)} if spec.month_field else {}
-        if spec.by_day:
-            layout["day"] = day_of(spec.month_field)
         if spec.mode is LoadMode.APPEND:
             layout["folder_day"] = F.col("folder_day")
-        schema = StructType([*spec.schema, *ORIGIN_FIELDS])
-        return Table(self.spark, f"{self.root}/{name}", schema, layout)
+        elif layout and self._has_days(path, if_new=first_rows >= spec.by_day_from):
+            layout["day"] = day_of(spec.month_field)
+        return Table(self.spark, path, StructType([*spec.schema, *ORIGIN_FIELDS]), layout)
 
     def read(self, name: str) -> DataFrame:
         """A table's declared columns."""
@@ -70,7 +71,8 @@ class Warehouse:
         """Start tables off with a cleaned copy of the database."""
 
         def store(name: str) -> None:
-            self.table(name).replace(without_origin(clean(source_tables[name], name)))
+            source = source_tables[name]
+            self.table(name, source.count()).replace(without_origin(clean(source, name)))
 
         run_concurrently(self.spark, store, source_tables)
 
@@ -84,3 +86,9 @@ class Warehouse:
         with Stage.temporary(self.spark) as stage:
             parsed = stage.keep(events.select(*EVENT_FIELDS, "action"), ["action"])
             run_concurrently(self.spark, store, EVENT_TABLES)
+
+    def _has_days(self, path: str, if_new: bool) -> bool:
+        months = [name for name in self.files.names(path) if name.startswith("month=")]
+        if not months:
+            return if_new
+        return any(name.startswith("day=") for name in self.files.names(f"{path}/{months[0]}"))

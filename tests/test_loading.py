@@ -89,7 +89,7 @@ def test_a_load_that_stopped_before_its_report_doubles_nothing(warehouse, monkey
 
 @pytest.mark.parametrize("policy", [load_latest, load_as_delivered])
 def test_an_upsert_rewrites_only_the_days_that_it_changes(spark, tmp_path, policy):
-    warehouse = Warehouse(spark, str(tmp_path), {"notes": replace(SPECS["notes"], by_day=True)})
+    warehouse = Warehouse(spark, str(tmp_path), {"notes": replace(SPECS["notes"], by_day_from=3)})
     days = [f"{key},2024-05-0{day} 10:00:00,old," for day, key in enumerate("abc", start=1)]
     load(policy, warehouse, [("2024-08-26/notes.csv", 1, days)])
     before = data_files(f"{warehouse.root}/notes")
