@@ -32,13 +32,14 @@ class PieceModel:
     by_merges: bool
     dummy_prefix: bool
     squeeze_spaces: bool
+    character_map: bytes
 
 
 def read_piece_model(path: str | Path | None = None) -> PieceModel:
     """A BPE or unigram model; by default `DEFAULT_MODEL` in the folder named by TOKENIZER_DIR.
 
-    A model that would not be encoded exactly is refused: one with a character map such as NFKC,
-    with user-defined or unused pieces, or with another way of marking spaces.
+    A model that would not be encoded exactly is refused: one with user-defined or unused pieces, or
+    with another way of marking spaces.
     """
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     fields = list(_fields(path.read_bytes()))
@@ -49,7 +50,6 @@ def read_piece_model(path: str | Path | None = None) -> PieceModel:
     obstacles = {
         "pieces with characters that are no pieces": set("".join(texts)) - texts,
         "a type other than BPE or unigram": trainer.get(_MODEL_TYPE, _UNIGRAM) > _BPE,
-        "a character map": normaliser.get(_CHARACTER_MAP),
         "spaces at the ends of pieces": trainer.get(_SPACE_AS_SUFFIX),
         "unmarked spaces": not normaliser.get(_ESCAPE_SPACES, True),
         "user-defined or unused pieces": {USER_DEFINED, UNUSED} & {each.kind for each in pieces},
@@ -61,6 +61,7 @@ def read_piece_model(path: str | Path | None = None) -> PieceModel:
         by_merges=trainer.get(_MODEL_TYPE) == _BPE,
         dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
         squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
     )
 
 

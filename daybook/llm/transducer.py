@@ -2,7 +2,7 @@
 
 Three machines are composed with the input:
 
-* the *normaliser* marks spaces, adds the leading one, and squeezes runs of them;
+* the *normaliser* applies the character map, marks spaces, adds the leading one and squeezes runs;
 * the *lexicon* has an arc for each piece, which weighs the negative of its score, and a fallback
   arc that spells any other character as bytes;
 * the *merge filter* remembers the last piece, and has no arc for a piece that byte-pair merging
@@ -22,6 +22,7 @@ import numpy as np
 
 from daybook.llm.arrays import Lists, offsets_of, ranges
 from daybook.llm.batches import Texts
+from daybook.llm.character_map import CharacterMap
 from daybook.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 from daybook.llm.tokens import code_points
 
@@ -65,11 +66,12 @@ class _Normaliser:
         squeezing = {_START: (prefix, 0), _IN_TEXT: (0, 0), _AFTER_SPACE: (1, 0)}
         keeping = {_START: (prefix, prefix + 1), _IN_TEXT: (0, 1), _AFTER_SPACE: (0, 1)}
         self.marks = np.array(list((squeezing if self.squeezes else keeping).values()), np.int8)
+        self.mapped = CharacterMap(model.character_map).apply if model.character_map else str
 
     def run(self, texts: Texts) -> Lists:
         # Outer spaces are loops without output on the first and the last state.
         trim = (lambda text: text.lstrip(" ").rstrip(" " + SPACE_MARK)) if self.squeezes else str
-        texts = [trim(text or "") for text in texts]
+        texts = [trim(self.mapped(text or "")) for text in texts]
         read = Lists(code_points("".join(texts)), offsets_of([len(text) for text in texts]))
         is_space = read.values == ord(" ")
         states = np.where(np.roll(is_space, 1), np.int8(_AFTER_SPACE), np.int8(_IN_TEXT))

@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import struct
 from pathlib import Path
 
@@ -91,6 +92,25 @@ def test_other_kinds_of_model_agree_with_the_library(spark, tmp_path, model_type
     assert [row.decoded for row in decode_pieces(rows, small).collect()] == theirs.decode(ids)
 
 
+def test_a_character_map_is_applied_as_by_the_library(tmp_path):
+    """The default model's pieces, behind the normaliser that most other models have."""
+    rules = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    pieces = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
+    path = tmp_path / "mapped.model"
+    path.write_bytes(pieces + rules.serialized_model_proto())
+
+    generator = random.Random(0)
+    alphabet = "ae  \t\n\x01\u00a0\u0301\u0308\u200bﬁ½Ａｶﾞ한\u1112\u1161\u11ab㍿¨🌱"
+    texts = ["".join(generator.choices(alphabet, k=size % 20)) for size in range(2000)]
+    theirs = sentencepiece.SentencePieceProcessor(str(path))
+    assert encoded(Transducer(read_piece_model(path)), texts) == theirs.encode(texts)
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
     with pytest.raises(ValueError, match="user-defined"):
         read_piece_model(small_model(tmp_path, 2, False, True, USER_DEFINED))
