@@ -126,19 +126,21 @@ class SkipChain:
     def messages(self, graph: Graph, scores: np.ndarray) -> np.ndarray:
         """The log messages that arrive at each token, by edge.
 
-        They start as if every sender were surely outside, which nearly all are. The tokens that
-        doubt it send first, and after that those whose news changed by more than a tolerance.
+        They start as if every sender were surely outside, which nearly all are. A token sends if
+        its doubt could move a message by more than a tolerance, and again whenever it hears news.
         Loopy propagation need not settle, so it ends after `_MAX_SWEEPS` sweeps at the latest.
         """
         potentials = np.exp([self.chain, self.chain.T, self.skip, self.skip.T])
-        from_outside = np.log(potentials[:, :1] / potentials[:, :1, :1])
+        arriving = potentials[[edge ^ 1 for edge in _EDGES]]
+        from_outside = np.log(arriving[:, :1] / arriving[:, :1, :1])
         inbox = (graph.neighbours >= 0)[:, :, None] * from_outside
-        senders = np.flatnonzero(_softmax(scores + inbox.sum(axis=0))[:, 0] < 1 - _TOLERANCE**2)
+        doubt = 1 - _softmax(scores + inbox.sum(axis=0))[:, 0]
+        senders = np.flatnonzero(doubt * (potentials / potentials[:, :1]).max() > _TOLERANCE)
 
         for _ in range(_MAX_SWEEPS):
             if not len(senders):
                 break
-            surprised = []
+            surprised = np.zeros(len(scores), bool)
             for edge in _EDGES:
                 sources = senders[graph.neighbours[edge, senders] >= 0]
                 targets = graph.neighbours[edge, sources]
@@ -147,8 +149,8 @@ class SkipChain:
                 sent -= sent[:, :1].copy()
                 change = np.abs(sent - inbox[edge ^ 1, targets]).max(axis=1)
                 inbox[edge ^ 1, targets] = sent
-                surprised.append(targets[change > _TOLERANCE])
-            senders = np.unique(np.concatenate(surprised))
+                surprised[targets[change > _TOLERANCE]] = True
+            senders = np.flatnonzero(surprised)
         return inbox
 
 

@@ -101,6 +101,15 @@ def test_beliefs_are_the_marginals_of_a_chain_and_near_those_of_a_loop(text, err
     assert beliefs == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=error)
 
 
+def test_tokens_that_never_send_still_count_as_outside():
+    chain, sure = np.array([[0.0, 2.0], [-1.0, 0.0]]), [20.0, 0.0]
+    field, graph = SkipChain(None, chain, np.eye(2)), token_graph(
+        tokenize(["a b"], marks_apart=True)
+    )
+    inbox = field.messages(graph, np.array([sure, sure]))
+    assert inbox.sum(axis=0) == pytest.approx(np.array([[0, -1], [0, 2]]))
+
+
 def test_skip_edges_carry_a_name_to_its_distant_mentions(tagger):
     def exactly_masked(scan) -> float:
         texts, people = zip(*map(letter, range(1000, 1100)))
