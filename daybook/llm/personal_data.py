@@ -16,10 +16,10 @@ from daybook.functions.columns import named
 from daybook.llm.arrays import opens_run
 from daybook.llm.batches import Texts, map_texts, readable
 from daybook.llm.personal_rules import could_be, rule_matches, titled_names
+from daybook.llm.sampling import first_per_group
 from daybook.llm.skip_chain import SkipChain, fit_skip_chain, token_graph
 from daybook.llm.spans import SPANS, Span, redacted
 from daybook.llm.tokens import MARK, Tokens, tokenize
-from daybook.operators.ordered import top_per_group
 
 # The log potential that a rule adds to its kind where a match passes, and takes where it fails.
 _EVIDENCE = 30.0
@@ -119,7 +119,7 @@ def fit_tagger(
     usable = usable.select(*named(text=readable(text), spans=spans, lot=F.xxhash64(text)))
     look_alike = F.when(F.col("text").rlike(_LOOK_ALIKE), "")
     usable = usable.withColumn("kind", F.coalesce(F.get("spans", 0)["kind"], look_alike))
-    drawn = top_per_group(usable, ["kind"], ["lot", "spans"], documents_per_kind)
+    drawn = first_per_group(usable, "kind", ["lot", "spans"], documents_per_kind)
     sample = drawn.take(documents_per_kind * (max_kinds + 2) + 1)
     sample = {row.text: row.spans or [] for row in sorted(sample, key=lambda row: row.lot)}
     kinds = tuple(sorted({span.kind for spans in sample.values() for span in spans}))
