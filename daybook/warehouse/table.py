@@ -149,10 +149,12 @@ class Table:
         """
 
         def merge(partition: str) -> None:
-            while len(sizes := self._files.data_sizes(f"{self.path}/{partition}")) > (
-                wanted := math.ceil(sum(sizes) / file_bytes)
-            ):
-                self.replace(self.read([partition]).coalesce(wanted), [partition], rebalance=False)
+            had = math.inf
+            while len(sizes := self._files.data_sizes(f"{self.path}/{partition}")) < had:
+                had, wanted = len(sizes), math.ceil(sum(sizes) / file_bytes)
+                if wanted < had:
+                    merged = self.read([partition]).coalesce(wanted)
+                    self.replace(merged, [partition], rebalance=False)
 
         run_concurrently(self.spark, merge, self.partitions())
 

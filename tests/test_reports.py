@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from daybook.analytics import activity, dashboard, sales, search
+from daybook.analytics import accounts, activity, challenges, dashboard, sales, search
 from daybook.operators.frames import local_frame
 from daybook.sources.deliveries import checked_records
-from daybook.warehouse.facts import ACCEPTED, CHALLENGE_FACT, rebuild_facts
+from daybook.warehouse.facts import ACCEPTED, CHALLENGE_FACT, DECLINED, rebuild_facts
 from daybook.warehouse.history import at_historical_prices
 from daybook.warehouse.loading import load_latest
 from daybook.warehouse.store import Warehouse
@@ -94,6 +94,55 @@ def test_stock_lasts_by_the_sales_of_the_last_four_weeks(spark):
         assert bag(cover, "product_id", "days_of_cover") == bag([("p", expected), ("q", 0)])
 
 
+def test_participation_counts_users_and_keeps_challenges_of_one_title_apart(spark):
+    tables = shop(spark, "challenge_logs", "challenge_confirmations", "challenges")
+    assert bag(challenges.participation(**tables)) == bag(
+        [("c", "Walk", None, 2, 0, 2, 1, 1, 0.5), ("d", "Walk", None, 1, 0, 1, 0, 0, 0)]
+    )
+
+
+def test_equal_points_share_a_place_and_a_challenge_counts_once(spark):
+    proofs = [
+        {"user_id": user, "challenge_id": key, "status": ACCEPTED}
+        for user, key in ("uc", "ud", "vc", "vc", "wd", "xz")
+    ]
+    board = challenges.leaderboard(
+        source_table(spark, "challenge_confirmations", proofs),
+        **shop(spark, "challenge_impact_categories", "impact_categories"),
+    )
+    assert bag(board) == bag([("u", 2, 10, 1), ("v", 1, 5, 2), ("w", 1, 5, 2), ("x", 1, 0, 4)])
+
+
+def test_a_declined_day_breaks_a_streak(spark):
+    answers = [
+        {"user_id": "u", "created_at": at(f"2024-06-0{day}"), "status": status}
+        for days, status in (("1334678", ACCEPTED), ("25", DECLINED))
+        for day in days
+    ]
+    streaks = challenges.streaks(source_table(spark, "challenge_logs", answers))
+    assert bag(streaks) == bag([("u", 6, 3, 3, date(2024, 6, 6))])
+
+
+def test_retention_counts_each_account_once_per_month_from_its_signup(spark):
+    users = [{"id": key, "created_at": at("2024-05-31 23:59")} for key in "uv"]
+    answers = [{"user_id": "v", "created_at": at("2024-04-01")}]
+    retention = accounts.cohort_retention(
+        source_table(spark, "users", users),
+        challenge_logs=source_table(spark, "challenge_logs", answers),
+        **shop(spark, "transactions"),
+    )
+    assert bag(retention) == bag([("2024-05", 1, 2, 1, 0.5)])
+
+
+def test_accounts_are_linked_through_chains_of_contacts_but_not_by_blanks(spark):
+    # The addresses and numbers are made up for the test.
+    contacts = [(" A@x.test", "1"), ("a@x.test", "(08) 2"), ("", "082"), ("", "none"), (None, "-")]
+    users = source_table(spark, "users", [{"email": e, "phone": p} for e, p in contacts])
+    assert bag(accounts.linked_groups(users)) == bag(
+        [("0", "0", 3), ("1", "0", 3), ("2", "0", 3), ("3", "3", 1), ("4", "4", 1)]
+    )
+
+
 def test_lines_take_the_price_that_held_at_the_end_of_their_day(spark):
     june = [None, *(date(2024, 6, day) for day in range(1, 9))]
     lines = [("p", 2, day) for day in june]
