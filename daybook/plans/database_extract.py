@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import chain
 from typing import Protocol
 
@@ -105,10 +106,11 @@ class DatabaseExtract:
         changes = self.source.changes(table, days)
         with Stage.temporary(self.spark) as stage:
             extracted = days.assign(stage.keep(count_copies(changes)), "run_day")
-            counts = profile(extracted, by=["run_day"]).collect()
-            _log_profile(table, counts)
             cleaned = standardize(extracted.drop(COPIES), table)
-            self.landing.publish(table, cleaned, "run_day", days.days)
+            publish = partial(self.landing.publish, table, cleaned, "run_day", days.days)
+            jobs = [profile(extracted, by=["run_day"]).collect, publish]
+            counts, _ = run_concurrently(self.spark, lambda job: job(), jobs)
+        _log_profile(table, counts)
         return [(table, *row) for row in counts]
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+# Enough for one job per declared table.
+CONCURRENT_JOBS = 16
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",

@@ -215,6 +215,8 @@ def _not_yet_stored(rows: DataFrame, stored: DataFrame, deliveries: DataFrame) -
 
 def _replace_files(table: Table, rows: DataFrame, current: DataFrame, stage: Stage) -> None:
     """Store the rows of the `current` deliveries. Only a file stored before causes a rewrite."""
+    if not table.exists():
+        return table.append(join(rows, current, DELIVERY, "left_semi"))
     current, found = stage.keep_and_measure(current, days=F.collect_set("folder_day"))
     rows = join(rows, current, DELIVERY, "left_semi")
     same_days = table.scan().where(F.col("folder_day").isin(found["days"]))

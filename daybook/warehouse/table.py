@@ -51,6 +51,7 @@ class Table:
         layout = partition_by or {"part": F.lit("all")}
         self._layout = {name: value.cast("string") for name, value in layout.items()}
         self._in_files = [field for field in self.schema if field.name not in self._layout]
+        self._scanned = StructType(self._in_files + [StructField(c, StringType()) for c in layout])
         self._files = FileSystem(spark, path)
 
     def exists(self) -> bool:
@@ -79,18 +80,15 @@ class Table:
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All or some partitions, with the partition columns. An absent table has no rows."""
-        return self.located(partitions).drop(PLACE)
+        files = self._open(partitions)
+        return empty_frame(self.spark, self._scanned) if files is None else files
 
     def located(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Like `scan`, and with each row's file and position as its `PLACE`, for `edit`."""
-        schema = StructType(self._in_files + [StructField(c, StringType()) for c in self._layout])
-        paths = [self.path] if partitions is None else [f"{self.path}/{p}" for p in partitions]
-        present = [path for path in paths if self._files.exists(path)]
-        if not present:
-            return empty_frame(self.spark, schema).withColumn(PLACE, F.lit(None).cast(_PLACE_TYPE))
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        if (files := self._open(partitions)) is None:
+            return self.scan(()).withColumn(PLACE, F.lit(None).cast(_PLACE_TYPE))
         place = F.struct("_metadata.file_path", "_metadata.row_index").cast(_PLACE_TYPE)
-        return rows.withColumn(PLACE, place)
+        return files.withColumn(PLACE, place)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All or some partitions, under the table's schema."""
@@ -163,6 +161,12 @@ class Table:
         rows = rows.to(self.schema).withColumns(self._layout)
         return rows.hint("rebalance", *self._layout) if rebalance and self._partitioned else rows
 
+    def _open(self, partitions: Collection[str] | None) -> DataFrame | None:
+        paths = [self.path] if partitions is None else [f"{self.path}/{p}" for p in partitions]
+        present = [path for path in paths if self._files.exists(path)]
+        reader = self.spark.read.schema(self._scanned).option("basePath", self.path)
+        return reader.parquet(*present) if present else None
+
 
 @dataclass(frozen=True)
 class Edit:
