@@ -73,6 +73,8 @@ class Profiles:
         grams, counts = _count_grams(windows)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
+        # N-grams beyond the length of a profile could never be in place.
+        document_size = min(document_size, self.size)
         if len(grams) > document_size:
             frequent = counts >= np.partition(counts, -document_size)[-document_size]
             grams, counts = grams[frequent], counts[frequent]
@@ -81,7 +83,7 @@ class Profiles:
         rows = np.searchsorted(self.grams, top).clip(max=len(self.grams) - 1)
         ranks = self.ranks[rows]
         listed = (self.grams[rows] == top)[:, None] & (ranks >= 0)
-        moved = np.abs(ranks - np.arange(len(top))[:, None]).clip(max=self.size)
+        moved = np.abs(ranks - np.arange(len(top))[:, None])
         distances = np.where(listed, moved, self.size).sum(axis=0)
         best = distances.argmin()
         return self.languages[best], 1 - distances[best] / (self.size * len(top))
