@@ -52,8 +52,19 @@ def lookup(
 
 
 def expand(parents: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
-    """Left join to a side in which one key may hold a large share of the rows."""
-    return union_all([join(parents, children, on), unmatched(parents, children, on)])
+    """Left join to a side in which one key may hold a large share of the rows.
+
+    Parents with and without children are found by two joins. Both ask for the same rows and
+    columns, so Spark shares the shuffles below them: a side that was made distinct is scanned once.
+    """
+    keys = _as_list(on)
+    children = children.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    # Unlike `distinct`, a count does not let the optimizer give the keys a scan of their own.
+    present = children.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 0")
+    # Equal column names give both joins one seed, and so one shuffle of the parents.
+    present = present.to(children.schema.toNullable())
+    childless = join(parents, present, keys, "left_anti", nulls_match=True)
+    return union_all([join(parents, children, keys, nulls_match=True), childless])
 
 
 def pair_up(left: DataFrame, right: DataFrame, on: Keys, block_rows: int = 1000) -> DataFrame:

@@ -59,3 +59,11 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, hot_side):
     with session_settings(spark, SHUFFLED_AND_EASILY_SKEWED):
         plan = executed_plan(joined.groupBy("key").agg(F.max("text"), F.sum("count")))
     assert "skew=true" in plan
+
+
+def test_expanding_scans_each_distinct_side_once(spark, stage, sides):
+    parents, children = (stage.keep(side).distinct() for side in sides)
+    with session_settings(spark, SHUFFLED_AND_EASILY_SKEWED):
+        expanded = expand(parents, children, "key")
+        assert executed_plan(expanded).count("FileScan") == 2
+        assert bag(expanded, "own", "x") == bag([(1, 10), (1, 11), (2, None), (3, None)])
