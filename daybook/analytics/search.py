@@ -13,6 +13,8 @@ from daybook.storage import materialize
 
 # A word is cut into at most this many segments when looking for its misspellings.
 _SEGMENTS = 16
+# The longest names that are filed under their triples and pairs of words: 300 entries at most.
+_WORDS_FOR_TRIPLES, _WORDS_FOR_PAIRS = 12, 24
 
 
 def top_keywords(searches: DataFrame, places: int = 20) -> DataFrame:
@@ -32,8 +34,8 @@ def top_keywords(searches: DataFrame, places: int = 20) -> DataFrame:
 def catalog_coverage(searches: DataFrame, products: DataFrame) -> DataFrame:
     """For each keyword, the products whose name holds all its words, and those of them in stock.
 
-    A keyword is compared only with the names that hold its rarest word, so a common word does not
-    pair everything. Texts with the same words are compared once, and travel as a digest.
+    A keyword is compared only with its `likely_names`, so common words do not pair everything.
+    Texts with the same words are compared once, and travel as a digest.
     """
     keywords = searches.groupBy(*named(keyword=normal_keyword("argument"))).agg(
         F.count("*").alias("searches")
@@ -45,15 +47,11 @@ def catalog_coverage(searches: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("products"), F.count_if(F.col("stock") > 0).alias("in_stock"))
     )
     word = F.explode("words").alias("word")
-    index = names.select("offered", "products", "in_stock", word)
+    index = names.select("offered", word)
     needs = keywords.select("wanted", F.array_size("words").alias("needed"), word).distinct()
 
-    rarest = (
-        lookup(needs, index.groupBy("word").count(), "word")
-        .groupBy("wanted")
-        .agg(F.min_by("word", F.struct("count", "word")).alias("word"))
-    )
-    candidates = join(join(index, rarest, "word").drop("word"), needs, "wanted")
+    counted = lookup(needs, index.groupBy("word").count(), "word")
+    candidates = join(likely_names(counted, names), needs, "wanted")
     matches = (
         join(candidates, index, ["offered", "word"], "left_semi")
         .groupBy(candidates.drop("word").columns)
@@ -65,6 +63,41 @@ def catalog_coverage(searches: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(keywords, matches, "wanted").drop("wanted", "words").fillna(0)
 
 
+def likely_names(needs: DataFrame, names: DataFrame) -> DataFrame:
+    """Each `wanted` keyword with the names that hold its three rarest words, or all if fewer.
+
+    `needs` has a keyword's every `word` with its `count` in the catalog, and `names` an array of
+    different `words`. Longer names have too many triples, and are found by the two rarest words or
+    the rarest alone. No name that holds all of a keyword's words is missed.
+    """
+    rarest = top_per_group(needs, ["wanted"], ["count", "word"], 3)
+    asked = (
+        rarest.withColumn("depth", F.explode(F.sequence("place", F.lit(3))))
+        .groupBy("wanted", "depth")
+        .agg(F.bit_xor(F.xxhash64("word")).alias("signature"))
+    )
+    length, hashes = F.size("words"), F.transform("words", lambda word: F.xxhash64(word))
+    depth = F.when(length <= _WORDS_FOR_TRIPLES, 3).when(length <= _WORDS_FOR_PAIRS, 2).otherwise(1)
+    subsets = F.when(depth == 1, hashes).otherwise(_subset_hashes(hashes, depth))
+    filed = names.withColumns({"depth": depth, "signature": F.explode(F.array_distinct(subsets))})
+    return join(filed.drop("words"), asked, ["depth", "signature"]).drop("depth", "signature")
+
+
+def _subset_hashes(hashes: Column, largest: Column) -> Column:
+    """The exclusive or of each subset that has from one to `largest` of the hashes."""
+
+    def subset(size: Column, combined: Column) -> Column:
+        return F.struct(*named(size=size, hash=combined))
+
+    def extended(subsets: Column, added: Column) -> Column:
+        small = F.filter(subsets, lambda each: each["size"] < largest)
+        grown = F.transform(small, lambda x: subset(x["size"] + 1, x["hash"].bitwiseXOR(added)))
+        return F.concat(subsets, grown, F.array(subset(F.lit(1), added)))
+
+    none = F.array().cast("array<struct<size: int, hash: long>>")
+    return F.aggregate(hashes, none, extended)["hash"]
+
+
 def _with_word_set(rows: DataFrame, text: str, digest: str) -> DataFrame:
     worded = rows.withColumn("words", F.sort_array(words_of(text)))
     return worded.withColumn(digest, F.unhex(F.sha2(F.array_join("words", " "), 224)))

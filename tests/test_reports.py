@@ -1,6 +1,8 @@
 """Reports on rows built by hand, for what the comparison with SQL does not reach."""
 
+import random
 from datetime import date
+from itertools import combinations
 
 from daybook.analytics import accounts, activity, challenges, dashboard, sales, search
 from daybook.operators.frames import local_frame
@@ -197,3 +199,23 @@ def test_very_long_names_and_keywords_are_matched_whole(spark):
     searches = local_frame(spark, [[keyword] for keyword in keywords], "argument string")
     coverage = search.catalog_coverage(searches, source_table(spark, "products", products))
     assert bag(coverage) == bag(zip(keywords, [1, 1, 1], [1, 0, 2], [1, 0, 1]))
+
+
+def test_coverage_agrees_with_brute_force_for_names_of_every_length(spark):
+    draw, words = random.Random(1).sample, [f"w{number}" for number in range(30)]
+    names = [set(draw(words, length)) for length in [*range(31)] * 3]
+    keywords = {" ".join(draw([*words, "absent"], length)) for length in [*range(1, 7)] * 40}
+    products = source_table(spark, "products", [{"name": " ".join(name)} for name in names])
+    searches = local_frame(spark, [[keyword] for keyword in keywords], "argument string")
+    expected = [(each, sum(set(each.split()) <= name for name in names)) for each in keywords]
+    coverage = search.catalog_coverage(searches, products)
+    assert bag(coverage, "keyword", "matching_products") == bag(expected)
+
+
+def test_keywords_of_common_words_meet_only_the_names_that_hold_them(spark):
+    triples = [("".join(each), list(each)) for each in combinations("abcdefghij", 3)]
+    names = local_frame(spark, triples, "offered string, words array<string>")
+    needs = [(key, word, 36) for key, words in triples for word in words]
+    needs = local_frame(spark, needs, "wanted string, word string, count long")
+    candidates = search.likely_names(needs, names)
+    assert bag(candidates, "wanted", "offered") == bag((key, key) for key, _ in triples)
