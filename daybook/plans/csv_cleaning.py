@@ -6,6 +6,7 @@ from daybook.operators.cleaning import standardize
 from daybook.operators.profiling import COPIES, count_copies, profile
 from daybook.session import run_concurrently
 from daybook.sources.csv_files import read_csv, write_csv
+from daybook.sources.raw_records import read_text_table
 from daybook.storage import FileSystem, Stage
 
 
@@ -13,14 +14,14 @@ def clean_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Clean every `<table>.csv` in a folder into `transformed/`, and return the written tables.
 
     The counts of nulls and duplicates before cleaning go to `profile/<table>.csv`. Only the time
-    columns are parsed, so all other text is passed on as it is. Time text that does not parse
-    fails the job.
+    columns are parsed, so all other text is passed on as it is. A broken record, or time text that
+    does not parse, fails the job. A large file is split over many tasks.
     """
 
     def clean_file(file: str) -> tuple[str, DataFrame]:
         table, target = file.removesuffix(".csv"), f"{folder}/transformed/{file}"
         with Stage.temporary(spark) as stage:
-            counted = stage.keep(count_copies(read_csv(spark, f"{folder}/{file}")))
+            counted = stage.keep(count_copies(read_text_table(spark, f"{folder}/{file}", stage)))
             write_csv(profile(counted), f"{folder}/profile/{file}")
             cleaned = standardize(counted.drop(COPIES), table)
             write_csv(cleaned, target)

@@ -9,7 +9,7 @@ from daybook.operators.profiling import duplicate_counts, null_counts
 from daybook.plans.csv_cleaning import clean_folder
 from daybook.sources.csv_files import read_csv
 from tests.builders import at
-from tests.support import bag
+from tests.support import bag, session_settings
 
 DAY = date(2024, 6, 15)
 
@@ -87,3 +87,21 @@ def test_cleaning_fails_on_a_time_that_does_not_parse(spark, tmp_path):
     (tmp_path / "users.csv").write_text("id,created_at\nu,2024-02-30\n")
     with pytest.raises(Exception, match="not an ISO 8601 time"):
         clean_folder(spark, str(tmp_path))
+
+
+# These records are corrupted on purpose.
+@pytest.mark.parametrize("broken", ['v,"cut', 'v,24" tv', "v", "v,one,more"])
+def test_cleaning_names_a_broken_record_and_writes_nothing(spark, tmp_path, broken):
+    (tmp_path / "users.csv").write_text(f"id,name\nu,Ana\n{broken}\nw,Budi\n")
+    with pytest.raises(ValueError, match="record 2 of .*users.csv"):
+        clean_folder(spark, str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["users.csv"]
+
+
+def test_cleaning_reads_quoted_line_breaks_across_splits(spark, tmp_path):
+    records = "".join(f'{number},"a ""{number}""\n\nb, c"\r\n' for number in range(40))
+    (tmp_path / "users.csv").write_bytes(f"id,home.address\r\n{records}\r\n".encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        cleaned = clean_folder(spark, str(tmp_path))["users"]
+    assert cleaned.columns == ["users_id", "home.address"]
+    assert bag(cleaned) == bag((str(number), f'a "{number}"\n\nb, c') for number in range(40))
