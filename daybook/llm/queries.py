@@ -6,7 +6,7 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
@@ -20,6 +20,7 @@ from daybook.llm.piece_model import read_piece_model
 from daybook.llm.pieces import round_trip_pieces
 from daybook.llm.quality import fit_quality, score_quality
 from daybook.llm.search import quantized, top_k
+from daybook.llm.stored_order import sum_before
 from daybook.llm.urls import Rule, judge_urls, rule_table
 
 URL_RULES = (
@@ -43,10 +44,11 @@ def standard_curriculum(docs: DataFrame) -> Curriculum:
 
     The sources take `SCHEDULES` in turn, in the order of their names with null last.
     """
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    sources = docs.select("source", *named(unnamed=F.isnull("source"), turn=F.lit(1))).distinct()
+    sources = sum_before(sources, "turn", ["unnamed", "source"])
     schedules = F.array(*[F.lit(list(weights)) for weights in SCHEDULES])
-    sources = docs.select("source").distinct()
-    return Curriculum(sources.withColumn("weights", schedules[turn % len(SCHEDULES)]), 1.5, 2)
+    weights = schedules[F.col("turn") % len(SCHEDULES)].alias("weights")
+    return Curriculum(sources.select("source", weights), 1.5, 2)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Carrying the order of a sorted Parquet table into a column."""
+"""Carrying an order into a column, with no task that sees all rows."""
 
-import itertools
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -8,14 +8,30 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import quoted
 from daybook.llm.ids import unused_name
+from daybook.operators.ordered import accumulate
+from daybook.storage import Stage, materialize
+
+
+def sum_before(rows: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
+    """Replace `value` with its sum over all earlier rows in `order`, which must have no ties.
+
+    The rows are cut into ranges that are summed apart. The result is a written table, so Spark
+    knows its true size when it chooses how to join it. No rows give no rows.
+    """
+    part = unused_name(rows)
+    ranged = rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    with Stage.temporary(rows.sparkSession) as stage:
+        ranged = stage.keep(ranged)
+        summed = accumulate(ranged, {value: F.sum}, [], order, F.col(part), inclusive=False)
+        return materialize(summed.drop(part).fillna({value: 0}))
 
 
 def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
     """Number rows from 0 as they lie in their Parquet files, taking the files by name.
 
     Spark reads files in an order of its own, so a later job would otherwise lose a sort. The number
-    is null if the rows do not come from Parquet files. Only a count per file is gathered and sent
-    out again, which is less than the listing that Spark keeps; no row is shuffled.
+    is null if the rows do not come from Parquet files. Each row looks up the first number of its
+    file, so rows are shuffled only if the list of files is too large for Spark to broadcast.
     """
     try:
         origin = rows.metadataColumn("_metadata")
@@ -23,12 +39,9 @@ def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
     except AnalysisException:
         return rows.withColumn(name, F.lit(None).cast("long"))
 
-    paths = rows.select(origin["file_path"].alias("path"))
-    counts = dict(sorted(paths.groupBy("path").count().collect()))
-    firsts = list(zip(counts, itertools.accumulate(counts.values(), initial=0)))
     path, place, first = (unused_name(rows) + each for each in ("path", "place", "first"))
-    files = rows.sparkSession.createDataFrame(firsts, f"{path} string, {first} long")
     placed = rows.select("*", origin["file_path"].alias(path), origin["row_index"].alias(place))
+    files = sum_before(placed.groupBy(path).agg(F.count("*").alias(first)), first, [path])
     others = [quoted(each) for each in rows.columns if each.lower() != name.lower()]
     number = (F.col(first) + F.col(place)).alias(name)
-    return placed.join(F.broadcast(files), path).select(*others, number)
+    return placed.join(files, path).select(*others, number)
