@@ -9,20 +9,21 @@ cannot tell them apart.
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import any_of, named
 from daybook.functions.text import null_if_any
 from daybook.functions.times import before
 from daybook.operators.changes import CHANGE_TIMES
-from daybook.operators.cleaning import clean
-from daybook.operators.frames import local_frame, stack_tables, union_all
+from daybook.operators.cleaning import clean, standardize
+from daybook.operators.frames import local_frame, stack_tables, union_all, with_computed
 from daybook.operators.joins import lookup, unmatched
 from daybook.operators.merge import PLACE
+from daybook.operators.sieve import key_hash, sift
 from daybook.session import run_concurrently
 from daybook.specs import TableSpec
-from daybook.storage import Stage
+from daybook.storage import DENSE, Stage
 from daybook.warehouse.facts import refresh_facts
 from daybook.warehouse.inventory import table_sizes
 from daybook.warehouse.store import Warehouse, without_origin
@@ -58,11 +59,13 @@ def resync(warehouse: Warehouse, sources: Mapping[str, DataFrame], copied_on: da
 
     def repair(name: str) -> tuple:
         spec, table = warehouse.specs[name], warehouse.table(name)
-        with Stage.temporary(warehouse.spark) as stage:
+        with Stage.temporary(warehouse.spark, DENSE) as stage:
+            stored, source, equal_rows = _in_doubt(table.located(), sources[name], spec, stage)
             repairs, counts = stage.keep_and_measure(
-                _repairs(table.located(), _source_rows(sources[name], spec), spec),
+                _repairs(stored, source, spec),
                 **{kind: F.count_if(F.col("repair") == kind) for kind in _REPAIRS},
             )
+            counts["kept_rows"] += equal_rows
             removed = repairs.where(f"{PLACE} IS NOT NULL AND NOT unchanged")
             added = without_origin(repairs.dropna(subset="wanted").select("wanted.*"))
             added = added.withColumn("folder_day", F.lit(str(copied_on)))
@@ -119,6 +122,45 @@ def _findings(stored: DataFrame, source: DataFrame, spec: TableSpec, copied_on:
     )
 
 
+def _in_doubt(
+    stored: DataFrame, source: DataFrame, spec: TableSpec, stage: Stage
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each side's rows at the keys that may need a repair, and the number of other stored rows.
+
+    A key needs none if it is stored once and the source holds that row and no other for it. Only
+    digests are shuffled to find this out: 120 bits of each row's SHA-256.
+    """
+
+    def as_compared(rows: DataFrame) -> DataFrame:
+        rows = _comparable(rows, spec)
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema], "_given")
+
+    def digests(rows: DataFrame, prefix: str, is_stored: bool) -> DataFrame:
+        digest = _digest([F.col(prefix + name) for name in spec.schema.names])
+        rows = with_computed(rows, _digest=digest)
+        high, low = (F.conv(F.substring("_digest", at, 15), 16, 10).cast("long") for at in (1, 16))
+        side = F.lit(is_stored)
+        return rows.select(*named(key=key_hash(spec.key), high=high, low=low, stored=side))
+
+    left = as_compared(stored.withColumn("_given", F.struct("*")))
+    right = as_compared(standardize(source.withColumn("_given", F.struct("*")), spec.name))
+    equal = F.expr(
+        "count_if(stored) = 1 AND count(*) > 1 AND min(high) = max(high) AND min(low) = max(low)"
+    )
+    keys = digests(left, "_given.", True).union(digests(right, "", False)).groupBy("key")
+    doubtful = stage.keep(keys.agg(equal.alias("equal")).where("NOT equal").select("key"))
+    left, right = (sift(s, doubtful, spec.key).caught.select("_given.*") for s in (left, right))
+    left, found = stage.keep_and_measure(left, caught=F.count("*"))
+    return left, stage.keep(_source_rows(right, spec)), stored.count() - found["caught"]
+
+
+def _digest(values: list[Column]) -> Column:
+    """Each value is preceded by its length, so different rows never give the same text."""
+    texts = [value.cast("string") for value in values]
+    sized = [F.concat_ws(":", F.octet_length(text).cast("string"), text) for text in texts]
+    return F.sha2(F.concat_ws(",", *sized), 256)
+
+
 def _repairs(stored: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
     """Each row of either side with its `repair`, its place if stored, and what is `wanted` anew."""
     row = F.struct(*spec.schema.names)

@@ -1,5 +1,7 @@
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from daybook.sources.deliveries import checked_records
 from daybook.specs import SHOP_TABLES
 from daybook.warehouse.drift import reconcile, resync
@@ -7,6 +9,7 @@ from daybook.warehouse.loading import load_latest
 from daybook.warehouse.store import Warehouse
 from tests.builders import at, landed, source_table
 from tests.support import bag, data_files
+from tests.traffic import NOISE_BYTES, noise, numbered_table, shuffled_bytes
 
 COPIED_ON = date(2024, 9, 3)
 
@@ -39,3 +42,16 @@ def test_drift_is_found_and_repaired_for_good(spark, tmp_path):
     load("2024-08-27", "stale,,,,,,7.0,,")
     assert ("products", 5, 0, 0, 0, 5, 0) in bag(resync(warehouse, sources, COPIED_ON))
     assert data_files(f"{warehouse.root}/products") == repaired
+
+
+def test_rows_are_shuffled_once_to_be_stored_and_not_again_for_a_repair(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), {"products": SHOP_TABLES["products"]})
+    products = numbered_table(spark, "products", 2000, description=noise())
+    size = 2000 * NOISE_BYTES
+    seeding = shuffled_bytes(spark, lambda: warehouse.seed({"products": products}))
+
+    stock = F.when(F.col("id") == "7", F.lit(1).cast("bigint"))
+    sources, done = {"products": products.where("id <> '8'").withColumn("stock", stock)}, []
+    repair = shuffled_bytes(spark, lambda: done.extend(bag(resync(warehouse, sources, COPIED_ON))))
+    assert ("products", 1998, 1, 1, 0, 1999, 0) in done
+    assert repair < 0.5 * size and seeding < 1.5 * size
