@@ -5,14 +5,22 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import any_of, named
 from daybook.functions.times import floor_second
 from daybook.operators.cleaning import name_key
 from daybook.operators.frames import union_all
-from daybook.operators.joins import expand, join, lookup
+from daybook.operators.joins import (
+    BLOCK,
+    BLOCKS,
+    crowded_keys,
+    distinct_in_blocks,
+    expand,
+    join,
+    lookup,
+)
 from daybook.operators.profiling import per_column
 from daybook.session import run_concurrently
 from daybook.specs import LoadMode, TableSpec, columns_from
@@ -60,8 +68,8 @@ def transaction_fact(
     prices = products.select(*named(product_id="products_id"), "price")
     links = product_impact_categories.select("product_id", "product_impact_categories_id")
 
-    sold = expand(orders.distinct(), lines.distinct(), "transactions_id")
-    offers = expand(prices.distinct(), links.distinct(), "product_id")
+    sold = expand(orders, lines, "transactions_id", distinct=True)
+    offers = expand(prices, links, "product_id", distinct=True)
     fact = lookup(sold, offers, "product_id")
     return fact.withColumn("price_per_transaction_items", line_amount())
 
@@ -80,7 +88,8 @@ def attempt_states(challenge_logs: DataFrame, challenge_confirmations: DataFrame
 
     No state needs values from both an answer and a proof, so the two are never paired: a user who
     answered and confirmed many times costs the sum of those rows and not their product. Each row
-    only looks up a summary of its attempt.
+    only needs a summary of its attempt. A window gives that in the shuffle that also drops repeats,
+    except for a crowded attempt, which is summed up beforehand and spread over many tasks.
     """
     step = [*ATTEMPT, "status", floor_second("created_at").alias("time")]
     with_id = F.col("challenge_confirmations_id").isNotNull().alias("has_id")
@@ -92,9 +101,16 @@ def attempt_states(challenge_logs: DataFrame, challenge_confirmations: DataFrame
     is_answer = has_id.isNull()
     declined, accepted = (is_answer & status.eqNullSafe(each) for each in (DECLINED, ACCEPTED))
     undecided = is_answer & ~declined & ~accepted
-    attempts = steps.groupBy(*ATTEMPT).agg(
-        *named(accepted=F.some(accepted), undecided=F.some(undecided), proven=F.every(has_id))
-    )
+    folds = dict(accepted=F.some(accepted), undecided=F.some(undecided), proven=F.every(has_id))
+    # Blocks go by the time of the state, so that equal states are in one block.
+    steps = steps.withColumn("time", F.when(~undecided, F.col("time")))
+    steps = distinct_in_blocks(steps, crowded_keys(steps, ATTEMPT, **folds), ATTEMPT, "time")
+    identified = ~any_of(F.col(name).isNull() for name in ATTEMPT)
+    crowded, of_block = F.col(BLOCKS).isNotNull(), Window.partitionBy(*ATTEMPT, BLOCK)
+    summary = {
+        name: F.when(identified, F.when(crowded, F.col(name)).otherwise(fold.over(of_block)))
+        for name, fold in folds.items()
+    }
     proven = F.col("proven")
     gives_a_state = (
         declined
@@ -102,11 +118,9 @@ def attempt_states(challenge_logs: DataFrame, challenge_confirmations: DataFrame
         | (undecided & proven.isNull())
         | (~is_answer & (F.col("undecided") | (F.col("accepted") & has_id)))
     )
-    state = named(
-        status=F.when(declined, NOT_TAKEN).when(accepted, NOT_YET_DONE).when(~is_answer, status),
-        time=F.when(~undecided, F.col("time")),
-    )
-    return lookup(steps, attempts, ATTEMPT).where(gives_a_state).select(*ATTEMPT, *state).distinct()
+    state = F.when(declined, NOT_TAKEN).when(accepted, NOT_YET_DONE).when(~is_answer, status)
+    states = steps.withColumns(summary).where(gives_a_state)
+    return states.select(*ATTEMPT, state.alias("status"), "time", BLOCK).distinct().drop(BLOCK)
 
 
 def challenge_fact(
@@ -275,10 +289,11 @@ class StoredFact:
     def replace(self, rows: DataFrame) -> None:
         """Check each row's required values, and publish it or set it aside accordingly.
 
-        A failure keeps the previous table.
+        A failure keeps the previous table. Parts are few and even, so each task writes its share of
+        every part, and the wide rows are not shuffled.
         """
         always = {f"{table}/part=0" for table in (self._published, self._set_aside)}
-        self.store.replace(rows, {*always, *self._partitions()}, rebalance=self.fact.parts > 1)
+        self.store.replace(rows, {*always, *self._partitions()}, rebalance=False)
 
     def replace_if_complete(self, rows: DataFrame) -> DataFrame:
         """Publish all of `rows` or nothing, and return the check that decided it."""

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.functions.times import wall_clock
+from daybook.operators import joins
 from daybook.sources.deliveries import checked_records
 from daybook.storage import materialize
 from daybook.warehouse import fact_delta
@@ -18,6 +19,7 @@ from daybook.warehouse.facts import (
 from daybook.warehouse.store import Warehouse
 from tests.builders import at, landed, source_table
 from tests.support import bag, data_files
+from tests.traffic import NOISE_BYTES, noise, numbered_table, shuffled_bytes
 
 ANSWERED, PROVEN = at("2024-06-02"), at("2024-06-01")
 
@@ -146,3 +148,33 @@ def test_many_answers_and_proofs_of_one_attempt_are_not_paired(spark):
     )
     steps = materialize(steps)
     assert attempt_states(steps, steps).count() == 100_000
+
+
+def test_crowded_orders_and_attempts_give_the_same_facts(spark, stored, monkeypatch):
+    steps = [
+        {"user_id": user, "challenge_id": "c", "status": status, "created_at": time}
+        for user in ("u", "v", None)
+        for status in (ACCEPTED, DECLINED, NOT_TAKEN, None)
+        for time in (ANSWERED, PROVEN, None)
+    ]
+    answers = source_table(spark, "challenge_logs", steps * 2)
+    proofs = source_table(spark, "challenge_confirmations", steps[12:])
+    proofs = proofs.withColumnRenamed("id", "challenge_confirmations_id")
+    expected = bag(attempt_states(answers, proofs)), bag(stored.all_rows())
+
+    monkeypatch.setattr(joins, "CROWDED_ROWS", 1)
+    stored.rebuild()
+    assert (bag(attempt_states(answers, proofs)), bag(stored.all_rows())) == expected
+    assert max(expected[0].values()) == 1
+
+
+def test_a_rebuild_shuffles_a_line_once_by_order_and_once_by_product(spark, tmp_path):
+    line = {"transaction_id": F.col("id"), "product_id": noise()}
+    tables = {name: source_table(spark, name, rows) for name, rows in SHOP.items()} | {
+        "transactions": numbered_table(spark, "transactions", 2000, user_id=F.lit("u")),
+        "transaction_items": numbered_table(spark, "transaction_items", 2000, **line),
+    }
+    stored = StoredFact(Warehouse(spark, str(tmp_path)), TRANSACTION_FACT)
+    shuffled = shuffled_bytes(spark, lambda: stored.replace(TRANSACTION_FACT.rows(tables)))
+    assert stored.published().count() == 2000
+    assert shuffled < 3 * 2000 * NOISE_BYTES
