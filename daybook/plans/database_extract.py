@@ -15,10 +15,11 @@ from daybook.operators.changes import ExtractDays
 from daybook.operators.cleaning import standardize
 from daybook.operators.frames import local_frame
 from daybook.operators.profiling import COPIES, count_copies, profile
+from daybook.operators.sieve import sift_copies
 from daybook.plans.bookmark import Bookmark
 from daybook.session import run_concurrently
 from daybook.sources.landing import Landing
-from daybook.storage import Stage
+from daybook.storage import DENSE, Stage
 from daybook.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
@@ -104,8 +105,10 @@ class DatabaseExtract:
     def _publish_table(self, table: str, days: ExtractDays) -> list[tuple]:
         """Read the source once for both the files and the profile, and return the latter."""
         changes = self.source.changes(table, days)
-        with Stage.temporary(self.spark) as stage:
-            extracted = days.assign(stage.keep(count_copies(changes)), "run_day")
+        with Stage.temporary(self.spark, DENSE) as stage:
+            copies, single = sift_copies(stage.keep(changes))
+            counted = count_copies(copies).union(single.withColumn(COPIES, F.lit(1)))
+            extracted = days.assign(counted, "run_day")
             cleaned = standardize(extracted.drop(COPIES), table)
             publish = partial(self.landing.publish, table, cleaned, "run_day", days.days)
             jobs = [profile(extracted, by=["run_day"]).collect, publish]

@@ -9,16 +9,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import local_frame
+from daybook.plans.database_extract import DatabaseExtract
 from daybook.sources import raw_records
 from daybook.sources.csv_files import read_csv, write_csv
+from daybook.sources.dataset import Dataset
 from daybook.sources.deliveries import route, routing_outcome, summarize
 from daybook.sources.landing import SUPERSEDED, Landing
 from daybook.sources.quarantine import read_with_quarantine
 from daybook.sources.type_inference import with_inferred_types
 from daybook.storage import FileSystem
+from daybook.warehouse.loading import load_pending
+from daybook.warehouse.store import Warehouse
 from tests.brute_force import split_into_records
 from tests.builders import at, landed, write_files
 from tests.support import bag, data_files, session_settings
+from tests.traffic import NOISE_BYTES, noise, numbered_table, shuffled_bytes
 
 DAYS = [date(2024, 6, day) for day in (15, 16, 17)]
 
@@ -194,3 +199,27 @@ def test_size_never_decides_where_a_record_ends(spark, tmp_path, stage, monkeypa
     )
     report = summarize(landing.records(landing.deliveries(landing.names()).collect(), stage))
     assert bag(report, "data_records", "misshapen_records") == bag([(100, 2), (2, longest < 50)])
+
+
+def test_an_open_field_carries_over_from_one_batch_of_lines_to_the_next(spark, tmp_path, stage):
+    generator = random.Random(1)
+    texts = ["".join(generator.choices('a,,"""\n\n', k=300)) + "a\n" for _ in range(20)]
+    landing = write_files(spark, tmp_path, {f"{n}.csv": f"h\n{t}" for n, t in enumerate(texts)})
+    expected = {f"{n}.csv": ["h", *split_into_records(text)] for n, text in enumerate(texts)}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert records_by_file(landing, stage) == expected
+
+
+def test_a_snapshot_is_shuffled_once_between_source_and_warehouse(spark, tmp_path):
+    columns = {"description": noise(), "created_at": F.lit("2024-06-01 00:00:00")}
+    products = numbered_table(spark, "products", 2000, **columns)
+    products.union(products.where("id = '7'")).write.parquet(f"{tmp_path}/db_products.parquet")
+    landing, warehouse = Landing(spark, f"{tmp_path}/in"), Warehouse(spark, f"{tmp_path}/tables")
+
+    def extract_and_load() -> None:
+        source = Dataset(spark, str(tmp_path))
+        DatabaseExtract(source, landing, f"{tmp_path}/state").run_day(DAYS[0])
+        load_pending(warehouse, landing, landing.names())
+
+    assert shuffled_bytes(spark, extract_and_load) < 1.8 * 2000 * NOISE_BYTES
+    assert bag(warehouse.read("products")) == bag(products)
