@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import union_all
-from daybook.operators.joins import matched
 from daybook.operators.merge import PLACE
+from daybook.operators.sieve import matched_few
 from daybook.sources.deliveries import sound_rows
-from daybook.storage import Stage
+from daybook.storage import DENSE, Stage
 from daybook.warehouse.facts import TRANSACTION_FACT, StoredFact
 from daybook.warehouse.loading import load_latest
 from daybook.warehouse.store import Warehouse
@@ -17,6 +17,12 @@ from daybook.warehouse.table import Table, publish
 
 ADDED, REMOVED = "added", "removed"
 
+# What the fact reads of an order and of its lines. The order's id comes first.
+_ORDER_COLUMNS = {
+    "transactions": ("transactions_id", "user_id", "voucher_id"),
+    "transaction_items": ("transaction_id", "product_id", "quantity"),
+}
+
 
 def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     """Load checked records, bring the stored fact in line and return the rows that changed.
@@ -32,7 +38,7 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
         stored.rebuild()
     was_current = stored.is_current()
 
-    with Stage.temporary(spark) as stage:
+    with Stage.temporary(spark, DENSE) as stage:
         checked = stage.keep(checked.drop("csv_record"), ["table_name"])
         changes = {
             name: sound_rows(checked, warehouse.specs[name]) for name in TRANSACTION_FACT.inputs
@@ -41,7 +47,7 @@ def update_transaction_fact(warehouse: Warehouse, checked: DataFrame) -> DataFra
         load_latest(warehouse, checked)
 
         affected = pending.read()
-        old = stage.keep(matched(stored.located(), affected, "transactions_id", nulls_match=True))
+        old = matched_few(stored.located(), affected, ["transactions_id"], nulls_match=True)
         new = _fact_of(affected, warehouse, stage)
         edit = stored.store.edit(difference(old, new), stage)
         kind = F.when(F.col(PLACE).isNull(), ADDED).otherwise(REMOVED).alias("change_kind")
@@ -59,7 +65,7 @@ def _affected_orders(warehouse: Warehouse, changes: Mapping[str, DataFrame]) ->
 
     def old_and_new(name: str, column: str) -> DataFrame:
         key = warehouse.specs[name].key
-        old = matched(warehouse.read(name), changes[name], key, nulls_match=True)
+        old = matched_few(warehouse.read(name), changes[name], key, nulls_match=True)
         return old.select(column).union(changes[name].select(column))
 
     products = old_and_new("product_impact_categories", "product_id").union(
@@ -70,7 +76,7 @@ def _affected_orders(warehouse: Warehouse, changes: Mapping[str, DataFrame]) ->
         changes["transactions"]
         .select("transactions_id")
         .union(old_and_new("transaction_items", "transaction_id"))
-        .union(matched(lines, products, "product_id").select("transaction_id"))
+        .union(matched_few(lines, products, ["product_id"]).select("transaction_id"))
         .distinct()
     )
 
@@ -78,12 +84,18 @@ def _affected_orders(warehouse: Warehouse, changes: Mapping[str, DataFrame]) ->
 def _fact_of(orders: DataFrame, warehouse: Warehouse, stage: Stage) -> DataFrame:
     """The fact rows of some orders. The fact reads orders and lines twice, so both are staged."""
     tables = {name: warehouse.read(name) for name in TRANSACTION_FACT.inputs}
-    for name, key in (("transactions", "transactions_id"), ("transaction_items", "transaction_id")):
-        tables[name] = stage.keep(matched(tables[name], orders.toDF(key), key, nulls_match=True))
+    for name, (key, *values) in _ORDER_COLUMNS.items():
+        rows = tables[name].select(key, *values)
+        tables[name] = stage.keep(matched_few(rows, orders.toDF(key), [key], nulls_match=True))
     return TRANSACTION_FACT.rows(tables)
 
 
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The edits that turn distinct stored rows into distinct `new` ones."""
-    sides = union_all([old, new]).groupBy(*new.columns).agg(F.max(PLACE).alias(PLACE), F.count("*"))
+    """The edits that turn distinct stored rows into distinct `new` ones.
+
+    Neither side has anything to combine, so rows are shuffled as they come. Those of one line stay
+    together, where the ids that they repeat compress well.
+    """
+    sides = union_all([old, new]).repartition("transactions_id", "product_id")
+    sides = sides.groupBy(*new.columns).agg(F.max(PLACE).alias(PLACE), F.count("*"))
     return sides.toDF(*new.columns, PLACE, "_sides").where("_sides = 1").drop("_sides")
