@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.operators.changes import ExtractDays
 from daybook.plans import daily_run
@@ -16,6 +17,7 @@ from daybook.specs import SHOP_TABLES
 from daybook.warehouse.store import Warehouse
 from tests.builders import activity, at, entry, log_entries, source_table
 from tests.support import bag, data_files
+from tests.traffic import noise, shuffled_bytes
 
 FIRST, SECOND, THIRD = (date(2024, 6, day) for day in (15, 16, 17))
 
@@ -178,3 +180,11 @@ def test_the_daily_run_fails_until_a_changed_source_fits_again(spark, landing, t
     DatabaseExtract(database, landing, state).run_day(FIRST)
     with pytest.raises(daily_run.UnsoundExtract, match="2024-06-15/users.csv"):
         run(**places)
+
+
+def test_a_few_days_are_landed_without_a_shuffle(spark, tmp_path):
+    landing, days = Landing(spark, str(tmp_path)), [date(2024, 6, day) for day in (15, 16, 17)]
+    day = F.date_add(F.lit(days[0]), (F.col("id") % 3).cast("int"))
+    rows = spark.range(300).select(noise().alias("text"), day.alias("day"))
+    assert shuffled_bytes(spark, lambda: landing.publish("notes", rows, "day", days)) == 0
+    assert bag(landing.read("notes", rows.drop("day").schema, days)) == bag(rows)
