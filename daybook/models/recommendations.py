@@ -4,6 +4,8 @@ Every product has a list of the products that repeatedly share its baskets, scor
 its baskets that they are in. One more list holds all products, scored by the share of buyers who
 bought them. A user follows that list and those of their own purchases, and a product scores for
 them the best that any of these lists gives it.
+
+Candidates far outnumber purchases, so ids are replaced by integer codes until the end.
 """
 
 from datetime import date
@@ -17,14 +19,18 @@ from daybook.analytics.sales import order_lines
 from daybook.functions.columns import named
 from daybook.functions.times import before
 from daybook.models.learning import Outcome
+from daybook.operators.codes import CodeBook
 from daybook.operators.frames import union_all
 from daybook.operators.joins import join, lookup, matched, unmatched
 from daybook.operators.ordered import accumulate, top_per_group
+from daybook.operators.sieve import key_hash, sift
 from daybook.session import run_concurrently
 from daybook.storage import Stage, materialize
 
 _PURCHASE = ["user_id", "product_id"]
-_ID_PREFIX = 3
+_CODE_CHUNK_BITS = 16
+# The longest page of the general list that is broadcast to its followers.
+_BROADCAST_ENTRIES = 100_000
 
 
 def recommend(
@@ -38,19 +44,27 @@ def recommend(
     lines = order_lines(
         transactions, transaction_items, user_id="user_id", known=before("created_at", today)
     )
-    lines = materialize(lines.select("transaction_id", *_PURCHASE, "known").dropna())
+    spark, ids = lines.sparkSession, ["transaction_id", *_PURCHASE]
+    lines = materialize(lines.select(*ids, "known").dropna())
+    books = dict(zip(ids, run_concurrently(spark, CodeBook, map(lines.select, ids))))
+    for name, book in books.items():
+        lines = book.encode(lines, name)
+    lines = materialize(lines)
     known, later = lines.where("known"), lines.where(~F.col("known"))
     owned = materialize(known.select(*_PURCHASE).distinct())
 
     lists = _ranked_lists(known, owned)
-    general = owned.select("user_id", F.lit(None).cast("string").alias("because"))
+    general = owned.select("user_id", F.lit(None).cast("bigint").alias("because"))
     general = materialize(general.distinct())
     predictions, popular = run_concurrently(
-        lines.sparkSession,
+        spark,
         lambda followed: _best_new(lists, followed, owned, places),
         [general.union(owned), general],
     )
-    return Outcome(predictions, _hit_rates(later, owned, model=predictions, popularity=popular))
+    quality = _hit_rates(later, owned, model=predictions, popularity=popular)
+    for name in ("product_id", "user_id"):
+        predictions = books[name].decode(predictions, name)
+    return Outcome(predictions, quality)
 
 
 def _ranked_lists(lines: DataFrame, owned: DataFrame) -> DataFrame:
@@ -69,7 +83,7 @@ def _ranked_lists(lines: DataFrame, owned: DataFrame) -> DataFrame:
 
     entries = materialize(union_all([*rules, popularity]))
     entries = entries.withColumns({"cost": -F.col("score"), "position": F.lit(1)})
-    chunk = F.struct("cost", F.substring("product_id", 1, _ID_PREFIX))
+    chunk = F.struct("cost", F.shiftright("product_id", _CODE_CHUNK_BITS))
     ranked = accumulate(entries, {"position": F.sum}, ["because"], ["cost", "product_id"], chunk)
     return ranked.drop("cost")
 
@@ -79,17 +93,16 @@ def _best_new(lists: DataFrame, followed: DataFrame, owned: DataFrame, places: i
 
     Lists are read in pages of doubling length. A user turns a list's page only while its next entry
     could still enter their best, so the result is exact and the work ends long before the lists do.
+    Users who turn no page are settled, and take no part in the later shuffles.
     """
     paged = lists.withColumn("page", F.floor(F.log2(F.ceil(F.col("position") / (2 * places)))))
     standing = F.struct(*named(cost=-F.col("score"), product_id="product_id"))
     with Stage.temporary(lists.sparkSession) as stage:
-        paged, best = stage.keep(paged, ["page"]), []
+        paged, best, settled, bought = stage.keep(paged, ["page"]), [], [], owned
         for page in count():
-            entries = join(
-                followed, paged.where(F.col("page") == page), "because", nulls_match=True
-            )
-            so_far = union_all([*best, unmatched(entries, owned, _PURCHASE)])
-            best = [stage.keep(_best(so_far, places))]
+            short = 2 * places * 2**page <= _BROADCAST_ENTRIES
+            entries = _read_page(followed, paged.where(F.col("page") == page), short)
+            best = [stage.keep(_best(union_all([*best, entries]), bought, places))]
 
             last = best[0].where(F.col("place") == places).select("user_id", standing.alias("last"))
             following = paged.where(F.col("page") == page + 1).groupBy("because")
@@ -100,11 +113,26 @@ def _best_new(lists: DataFrame, followed: DataFrame, owned: DataFrame, places: i
                 lists=F.count("*"),
             )
             if not left["lists"]:
-                return materialize(best[0])
-
-
-def _best(candidates: DataFrame, places: int) -> DataFrame:
-    scores = candidates.groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
+                return materialize(union_all([*settled, *best]))
+            readers = followed.select(key_hash(["user_id"]))
+            unsettled, others = sift(best[0], readers, ["user_id"])
+            best, bought = [unsettled], sift(owned, readers, ["user_id"]).caught
+            settled.append(others)
+
+
+def _read_page(followed: DataFrame, page: DataFrame, short: bool) -> DataFrame:
+    """Each follower with a list's entries. All follow the general list: too many for one task."""
+    is_general = F.col("because").isNull()
+    general = F.broadcast(page.where(is_general)) if short else page.where(is_general)
+    of_all = join(followed.where(is_general), general, "because", nulls_match=True)
+    return of_all.union(join(followed, page, "because"))
+
+
+def _best(candidates: DataFrame, bought: DataFrame, places: int) -> DataFrame:
+    """A purchase strikes out its candidate in the shuffle that finds the candidate's best score."""
+    both = union_all([candidates, bought.withColumn("bought", F.lit(True))])
+    scores = both.groupBy(*_PURCHASE).agg(*named(score=F.max("score"), bought=F.max("bought")))
+    scores = scores.where("bought IS NULL")
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], places)
     return best.select("user_id", "place", "product_id", "score")
 

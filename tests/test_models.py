@@ -7,6 +7,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.functions.times import before
 from daybook.models import queries
@@ -24,6 +25,7 @@ from daybook.sql_checks import statement
 from tests.brute_force import area_under_roc
 from tests.builders import at, source_table
 from tests.support import assert_matches_sql, assert_same_rows, bag, run_sql
+from tests.traffic import NOISE_BYTES, noise, numbered_table, shuffled_bytes
 
 ORDERS = ("transactions", "transaction_items")
 CATEGORIES = ("product_impact_categories", "impact_categories")
@@ -227,3 +229,14 @@ def test_interests_recover_planted_groups_despite_a_user_who_searches_everything
     assert [topics[label] for label in sorted(topics)] == expected
     assert sum(row.searches for row in outcome.quality.collect()) == len(searches)
     assert outcome.quality.first().converged
+
+
+def test_long_ids_are_not_shuffled_with_every_candidate(spark):
+    order = {"user_id": noise(), "created_at": F.lit("2024-06-01 00:00:00")}
+    line = {"transaction_id": F.col("id"), "product_id": noise("id % 100")}
+    orders = numbered_table(spark, "transactions", 1000, **order)
+    lines = numbered_table(spark, "transaction_items", 1000, **line)
+    found = []
+    shuffled = shuffled_bytes(spark, lambda: found.append(recommend(orders, lines, HOLDOUT_START)))
+    assert bag(found[0].predictions, "place") == {(place,): 1000 for place in range(1, 11)}
+    assert shuffled < 12 * 1000 * NOISE_BYTES
