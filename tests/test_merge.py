@@ -1,5 +1,6 @@
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daybook.operators.frames import local_frame
 from daybook.operators.joins import unmatched
@@ -7,6 +8,7 @@ from daybook.operators.merge import PLACE, ambiguous_batches, merge_in_order, me
 from daybook.storage import Stage
 from tests.brute_force import merge_one_by_one
 from tests.support import bag
+from tests.traffic import NOISE_BYTES, noise, shuffled_bytes
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c", None]), st.none() | st.integers(0, 9)), max_size=4
@@ -63,3 +65,15 @@ def test_the_greatest_version_wins_in_any_order_and_however_often(spark):
     older, newer = [("a", "old", 1), (None, "old", 1)], [("a", None, 2), (None, "new", 2)]
     expected = bag([("b", "seed", None), *newer])
     assert merged(older, newer) == merged(newer, older, newer) == merged(newer + older) == expected
+
+
+def test_a_few_changes_do_not_shuffle_all_stored_keys(spark, stage):
+    rows = spark.range(2000).select(noise().alias("key"), F.col("id").alias(PLACE))
+    stored = stage.keep(rows.withColumn("version", F.lit(1)))
+    changes = stage.keep(rows.where(F.col(PLACE) < 3).select("key", F.lit(2).alias("version")))
+
+    def merge() -> None:
+        edits = merge_latest(stored, changes, ["key"], ["version"])
+        assert bag(edits, PLACE, "version") == bag([(0, 1), (1, 1), (2, 1), *[(None, 2)] * 3])
+
+    assert shuffled_bytes(spark, merge) < 0.2 * 2000 * NOISE_BYTES
