@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import named, total
+from daybook.operators.codes import CodeBook
 from daybook.operators.frames import union_all
 from daybook.operators.joins import join, lookup
 from daybook.storage import Stage, materialize
@@ -69,6 +70,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     Up to scale, the limit solves x = 1 + Ax, where A moves mass along the edges with damping. A
     pass of k steps yields `carried` = A^k x and `fresh` = (I + A + ... + A^(k-1)) 1. If their sum
     differs from x by at most e * `fresh` at every node, it is off the limit by at most a share e.
+
+    `fresh` is the same in every pass and is worked out once. A step then shuffles only an integer
+    code and one number for each row.
     """
     with Stage.temporary(edges.sparkSession) as stage:
         counted = stage.keep(edges.groupBy("source", "target").count())
@@ -78,15 +82,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
         ]
         degrees = named(edges_in=total("edges_in"), edges_out=total("edges_out"))
         nodes = stage.keep(union_all(ends).groupBy("node").agg(*degrees))
+        codes = CodeBook(nodes.select("node"), stage.keep)
+        nodes = stage.keep(codes.encode(nodes, "node"))
+        counted = codes.encode(codes.encode(counted, "target"), "source")
         share = damping * F.col("count") / F.col("edges_out")
         shares = join(counted.withColumnRenamed("source", "node"), nodes, "node")
         shares = stage.keep(shares.select("node", "target", share.alias("share")))
 
-        carried, fresh = F.col("carried"), F.col("fresh")
-        state = nodes.withColumn("start", F.lit(1 / (1 - damping)))
+        mass = jumps = nodes.select("node", F.lit(1.0).alias("mass"))
+        for _ in range(_STEPS_PER_PASS - 1):
+            mass = _step(mass, shares, jumps)
+        constants = stage.keep(join(nodes, mass.toDF("node", "fresh"), "node"))
+
+        carried, fresh = F.zeroifnull("mass"), F.col("fresh")
+        state = constants.withColumn("start", F.lit(1 / (1 - damping)))
         while True:
+            mass = state.select("node", *named(mass="start"))
+            for _ in range(_STEPS_PER_PASS):
+                mass = _step(mass, shares)
             state, sums = stage.keep_and_measure(
-                join(state.select(*nodes.columns, "start"), _walk(state, shares), "node"),
+                lookup(state.select(*constants.columns, "start"), mass, "node"),
                 start=total("start"),
                 carried=total(carried),
                 fresh=total(fresh),
@@ -95,17 +110,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
             # Dividing by the sum can double the relative error.
             if 2 * sums["error"] <= tolerance * (1 - sums["error"]):
                 score = F.try_divide(carried + fresh, F.lit(sums["carried"] + sums["fresh"]))
-                return materialize(state.select(*nodes.columns, score.alias("score")))
+                ranks = state.select(*nodes.columns, score.alias("score"))
+                return materialize(codes.decode(ranks, "node"))
             # Scale the mass so that what a pass loses equals what it gains, as in the limit.
             balance = sums["fresh"] / (sums["start"] - sums["carried"])
             state = state.withColumn("start", balance * carried + fresh)
 
 
-def _walk(state: DataFrame, shares: DataFrame) -> DataFrame:
-    jumps = state.select("node", *named(carried=F.lit(0.0), fresh=F.lit(1.0)))
-    mass = state.select("node", *named(carried="start", fresh=F.lit(0.0)))
-    sums = named(carried=F.sum("carried"), fresh=F.sum("fresh"))
-    for _ in range(_STEPS_PER_PASS):
-        moved = join(shares, mass, "node").selectExpr("target", "share * carried", "share * fresh")
-        mass = jumps.union(moved).groupBy("node").agg(*sums)
-    return mass
+def _step(mass: DataFrame, shares: DataFrame, *added: DataFrame) -> DataFrame:
+    moved = join(shares, mass, "node").selectExpr("target AS node", "share * mass AS mass")
+    return union_all([moved, *added]).groupBy("node").agg(F.sum("mass").alias("mass"))

@@ -9,6 +9,7 @@ from daybook.operators.graphs import connected_components, page_rank
 from daybook.sql_checks import statement
 from tests.brute_force import exact_page_rank
 from tests.support import run_sql
+from tests.traffic import NOISE_BYTES, noise, shuffled_bytes
 
 EDGES = "source bigint, target bigint"
 
@@ -47,3 +48,11 @@ def test_browse_rank_is_the_page_rank_of_product_moves(spark, awkward_folder):
 def test_a_graph_without_edges(spark):
     edges = local_frame(spark, [], EDGES)
     assert connected_components(edges).isEmpty() and page_rank(edges).isEmpty()
+
+
+def test_page_rank_does_not_shuffle_long_names_at_every_step(spark, stage):
+    ends = noise("id % 500").alias("source"), noise("pmod(hash(id), 500)").alias("target")
+    edges, ranks = stage.keep(spark.range(0, 2000, 1, 1).select(*ends)), []
+    shuffled = shuffled_bytes(spark, lambda: ranks.append(page_rank(edges)))
+    assert_ranks_are_right(ranks[0], [tuple(edge) for edge in edges.collect()])
+    assert shuffled < 9 * 2000 * NOISE_BYTES
